@@ -1,0 +1,93 @@
+"""Sorting files by their words without labels: clusters and topics."""
+
+from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termtally.analysis.search import tf_idf
+from termtally.functions.numbers import best_first
+from termtally.operators.counting import word_totals
+from termtally.operators.joins import attach
+from termtally.operators.ranking import top_k
+from termtally.operators.vectors import sparse_vectors
+from termtally.storage import pin
+
+_SEED = 7
+
+
+def cluster_files(file_counts: DataFrame, clusters: int = 12, dimensions: int = 1 << 16) -> DataFrame:
+    """Return ``file_name, cluster_no`` from spherical k-means on tf-idf vectors.
+
+    Every word is hashed to one of `dimensions`, so the centres do not grow with the vocabulary.
+    """
+    cells = tf_idf(file_counts, min_files=2).select(
+        "file_name",
+        F.pmod(F.xxhash64("word"), F.lit(dimensions)).alias("index"),
+        F.col("score").alias("value"),
+    )
+    vectors = sparse_vectors(cells, "file_name", dimensions)
+    if vectors.isEmpty():
+        return vectors.select("file_name", F.lit(0).alias("cluster_no"))
+    k_means = KMeans(
+        k=clusters,
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=10,
+        seed=_SEED,
+        predictionCol="cluster_no",
+    )
+    return k_means.fit(vectors).transform(vectors).select("file_name", "cluster_no")
+
+
+def learn_topics(
+    file_counts: DataFrame,
+    topics: int = 12,
+    words_per_topic: int = 15,
+    vocabulary_size: int = 10_000,
+    steps: int = 20,
+) -> DataFrame:
+    """Fit latent Dirichlet allocation, and return ``kind, topic_no, item, rnk, weight``.
+
+    Rows of kind ``word`` rank a topic's leading words by their probability in it. Rows of kind
+    ``file`` rank a file's topics by their share of it, and its shares add up to 1.
+
+    The model's vocabulary is the `vocabulary_size` words found in most files, and in at least
+    two. A file with none of them gets equal shares.
+    """
+    shared = word_totals(file_counts).where(F.col("n_files") >= 2)
+    ranked = top_k(shared, vocabulary_size, (), [F.desc("n_files"), "word"])
+    vocabulary = pin(ranked.select("word", (F.col("rnk") - 1).alias("index")))
+    size = vocabulary.count()
+    if size == 0:
+        schema = "kind string, topic_no int, item string, rnk long, weight double"
+        return file_counts.sparkSession.createDataFrame([], schema)
+
+    cells = attach(file_counts, vocabulary, ["word"]).withColumnRenamed("cnt", "value")
+    vectors = sparse_vectors(cells, "file_name", size)
+    lda = LDA(k=topics, maxIter=steps, subsamplingRate=0.5, learningOffset=1.0, seed=_SEED)
+    model = lda.fit(vectors)
+
+    leading = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "term")
+    words = (
+        model.describeTopics(words_per_topic)
+        .select(F.col("topic").alias("topic_no"), leading)
+        .join(vocabulary, F.col("term.termIndices") == F.col("index"))
+        .select("topic_no", "word", F.col("place") + 1, "term.termWeights")
+    )
+    mixes = model.transform(vectors).select(
+        "file_name", vector_to_array("topicDistribution").alias("mix")
+    )
+    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics))
+    shares = (
+        file_counts.select("file_name")
+        .distinct()
+        .join(mixes, "file_name", "left")
+        .select("file_name", F.posexplode(mix).alias("topic_no", "weight"))
+    )
+    files = top_k(shares, topics, ["file_name"], [best_first("weight"), "topic_no"])
+    return (
+        words.select(F.lit("word"), "*")
+        .union(files.select(F.lit("file"), "topic_no", "file_name", "rnk", "weight"))
+        .toDF("kind", "topic_no", "item", "rnk", "weight")
+    )

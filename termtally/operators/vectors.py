@@ -1,0 +1,39 @@
+"""MLlib input built from rows, without a Python UDF."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from termtally.storage import pin
+
+_SPARSE = 0
+_CELLS_PER_PARTITION = 2_000_000
+_MIN_PARTITIONS = 8
+
+
+def sparse_vectors(cells: DataFrame, key: str, size: int) -> DataFrame:
+    """Turn ``key, index, value`` rows into a sparse vector `features` per key.
+
+    Values with the same index add up, so a vector has at most `size` entries. MLlib's seeded
+    sampling depends on the layout of its input, so the layout here depends on the data alone.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("index", "value")))
+    stored_form = F.struct(
+        F.lit(_SPARSE).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].cast("array<int>").alias("indices"),
+        entries["value"].cast("array<double>").alias("values"),
+    )
+    packed = (
+        cells.groupBy(key, "index")
+        .agg(F.sum("value").alias("value"))
+        .groupBy(key)
+        .agg(stored_form.alias("features"), F.count("*").alias("n_cells"))
+    )
+    # This struct is how MLlib stores a vector in Parquet, so it reads back as one.
+    features = StructField("features", VectorUDT())
+    vectors = pin(packed, StructType([packed.schema[key], features, packed.schema["n_cells"]]))
+    n_cells = vectors.agg(F.sum("n_cells")).first()[0] or 0
+    partitions = _MIN_PARTITIONS + n_cells // _CELLS_PER_PARTITION
+    return vectors.drop("n_cells").repartition(partitions, key).sortWithinPartitions(key)
