@@ -13,6 +13,7 @@ from termtally.operators.counting import CORPUS_NAME, word_totals
 from termtally.operators.joins import attach
 from termtally.operators.words import explode_tokens, only_words, with_fate
 from termtally.rules import Rules
+from termtally.session import local_table
 from termtally.sources.rule_files import pattern_lists
 from termtally.storage import pin
 
@@ -99,7 +100,8 @@ def audit_patterns(lines: DataFrame, patterns: DataFrame) -> DataFrame:
         .groupBy("step")
         .agg(F.count("*").alias("n_lines"), F.sum("matches").alias("n_matches"))
     )
-    statuses = spark.createDataFrame(
+    statuses = local_table(
+        spark,
         [(step, entry.list_name, entry.line_no, entry.status) for step, entry in enumerate(entries)],
         "step int, list_name string, line_no long, status string",
     )

@@ -34,10 +34,11 @@ def heavy_words(words: DataFrame, one_in: int = 1000) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("word"), counters).alias("sketch"),
         F.count("*").alias("n_words"),
     )
-    merged = bundles.agg(
+    # The constant key keeps empty partitions, which this aggregate cannot handle, out of it.
+    merged = bundles.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("n_words").alias("total_words"),
-    ).where(F.col("total_words") > 0)
+    )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     estimates = merged.select(F.inline(leaders).alias("word", "est_cnt"), "total_words")
     return estimates.where(F.col("est_cnt") * one_in >= F.col("total_words"))

@@ -11,6 +11,7 @@ from termtally.operators.counting import word_totals
 from termtally.operators.joins import attach
 from termtally.operators.ranking import top_k
 from termtally.operators.vectors import sparse_vectors
+from termtally.session import local_table
 from termtally.storage import pin
 
 _SEED = 7
@@ -61,7 +62,7 @@ def learn_topics(
     size = vocabulary.count()
     if size == 0:
         schema = "kind string, topic_no int, item string, rnk long, weight double"
-        return file_counts.sparkSession.createDataFrame([], schema)
+        return local_table(file_counts.sparkSession, [], schema)
 
     cells = attach(file_counts, vocabulary, ["word"]).withColumnRenamed("cnt", "value")
     vectors = sparse_vectors(cells, "file_name", size)

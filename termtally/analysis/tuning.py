@@ -10,6 +10,7 @@ from termtally.operators.joins import attach
 from termtally.operators.ranking import DEFAULT_K, frequency_levels, top_k
 from termtally.operators.words import explode_words
 from termtally.rules import Rules
+from termtally.session import local_table
 from termtally.storage import pin
 
 _RESERVE_WORDS = 500
@@ -82,7 +83,7 @@ def grow_stop_list(
     since_ranking: list[str] = []
 
     def banned_table() -> DataFrame:
-        return spark.createDataFrame(banned, "word string, round_no long, n_lists long")
+        return local_table(spark, banned, "word string, round_no long, n_lists long")
 
     leaders = _leading_words(file_counts, k + _RESERVE_WORDS)
     for pass_no in count(1):

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word may hold commas and colons but no space, so the last comma starts the count.
-_REPORT_LINE = r"\A([1-9][0-9]*): ([^ ]+),([0-9]+)\z"
+# A word may hold commas and colons, so it is the last comma that starts the count.
+_REPORT_LINE = r"(?s)\A([1-9][0-9]*): (.+),([0-9]+)\z"
 
 
 def report_line() -> Column:

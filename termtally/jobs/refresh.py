@@ -17,9 +17,13 @@ def refresh_reports(table: FileCountTable, shelf: ReportShelf, k: int = DEFAULT_
     Only reports whose content differs are written. The first refresh, and the first with
     another `k`, ranks every label. Returns the outcomes of `ReportShelf.publish`.
     """
-    last_k, _, last_seen = next(reversed(shelf.publications()), "").partition(":")
-    first_unseen = int(last_seen) if last_k == str(k) else 0
-    name = f"{k}:{len(table.log.finished())}"
+    # A publication's name records its number, its k, and how many batches of the table it saw.
+    number, last_k, seen = map(int, next(reversed(shelf.publications()), "0.0.0").split("."))
+    available = len(table.log.finished())
+    if (last_k, seen) != (k, available):
+        number += 1
+    name = f"{number}.{k}.{available}"
+    first_unseen = seen if last_k == k else 0
 
     own_list = list_columns(F.lit(False), label(base_name(F.col("file_path"))))
     corpus_list = list_columns(F.lit(True), F.lit(None))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.names import label
 from termtally.functions.report_format import report_line
+from termtally.functions.text import LINE_ENDING
 from termtally.operators.counting import LIST, count_lists, counters
 from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.operators.words import as_lines
@@ -99,7 +100,9 @@ def rank_saved_counts(
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}-quarantine"
     require_positive("k", k)
     require_new(spark, output_path, quarantine_path)
-    saved = read_saved_counts(spark, table_path)
+    unprintable = F.when(F.col("word").rlike(LINE_ENDING), "line_break_in_word")
+    reason = F.coalesce("reason", unprintable)
+    saved = read_saved_counts(spark, table_path).withColumn("reason", reason)
     usable = F.col("reason").isNull()
     saved.where(~usable).write.parquet(quarantine_path)
     write_reports(top_k(merge_labels(saved.where(usable)), k), output_path)

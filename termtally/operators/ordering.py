@@ -44,13 +44,13 @@ def number_slices(
     keys = [*by, slice_column]
     spans = sliced.groupBy(*keys).agg(F.min(row_column).alias("_first"), F.count("*").alias("_n"))
     earlier = F.sum("_n").over(_running(by, slice_column)) - F.col("_n")
-    columns = [(earlier - F.col("_first") + 1).alias("_offset")]
+    columns = [(earlier - F.col("_first") + 1).alias(name)]
     if total:
         columns.append(F.sum("_n").over(Window.partitionBy(*by)).alias(total))
     return (
         attach(sliced, spans.select(*keys, *columns), keys, null_safe=True)
-        .withColumn(name, F.col(row_column) + F.col("_offset"))
-        .drop(slice_column, row_column, "_offset")
+        .withColumn(name, F.col(row_column) + F.col(name))
+        .drop(slice_column, row_column)
     )
 
 

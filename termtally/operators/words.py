@@ -39,7 +39,7 @@ def without_short(tokens: DataFrame, min_length: int, column: str = "word") -> D
 def without_stop_words(tokens: DataFrame, rules: Rules, column: str = "word") -> DataFrame:
     """Drop tokens that equal a stop word."""
     if rules.stop_table is None:
-        return tokens.where(~_is_listed(F.col(column), rules))
+        return tokens.where(~F.expr(_is_listed(column, rules)))
     return attach(tokens, rules.stop_table.toDF(column), [column], "left_anti")
 
 
@@ -53,7 +53,7 @@ def with_fate(tokens: DataFrame, rules: Rules) -> DataFrame:
     """Add `fate`: the first of ``stop_word``, ``integer`` and ``short`` to apply, else ``kept``."""
     word = F.col("word")
     if rules.stop_table is None:
-        flagged = tokens.withColumn("_stop", _is_listed(word, rules))
+        flagged = tokens.withColumn("_stop", F.expr(_is_listed("word", rules)))
     else:
         flags = rules.stop_table.withColumn("_stop", F.lit(True))
         flagged = attach(tokens, flags, ["word"], "left")
@@ -70,9 +70,11 @@ def word_sequences(lines: DataFrame, rules: Rules, *keep: str) -> DataFrame:
     """Give each line's words, in order, as the array `words`. Wordless lines give no row."""
     tokens = rules.tokens(min_length=rules.min_length)
     if rules.stop_table is None:
-        words = F.filter(tokens, lambda token: ~is_integer(token) & ~_is_listed(token, rules))
+        unlisted = F.expr(f"filter(tokens, token -> NOT {_is_listed('token', rules)})")
+        words = F.filter(unlisted, lambda token: ~is_integer(token))
         # Going through a generator keeps the filter from tokenizing each line a second time.
-        sequences = lines.select(*keep, F.explode(F.array(words)).alias("words"))
+        tokenized = lines.select(*keep, tokens.alias("tokens"))
+        sequences = tokenized.select(*keep, F.explode(F.array(words)).alias("words"))
         return sequences.where(F.size("words") > 0)
 
     numbered = pin(lines.select(*keep, "line", F.monotonically_increasing_id().alias("_line")))
@@ -85,5 +87,10 @@ def word_sequences(lines: DataFrame, rules: Rules, *keep: str) -> DataFrame:
     )
 
 
-def _is_listed(token: Column, rules: Rules) -> Column:
-    return token.isin(sorted(rules.stop_words)) if rules.stop_words else F.lit(False)
+def _is_listed(column: str, rules: Rules) -> str:
+    """Spell the stop-word test as SQL; `Column.isin` would call into the JVM for every entry."""
+    literals = ", ".join(
+        f"'{word}'" if word.isalnum() else f"string(X'{word.encode().hex()}')"
+        for word in sorted(rules.stop_words)
+    )
+    return f"(`{column}` IN ({literals}))" if literals else "false"

@@ -51,8 +51,7 @@ class Rules:
             stop_words = [row.word for row in table.take(MAX_INLINE_STOP_WORDS + 1)]
             if len(stop_words) > MAX_INLINE_STOP_WORDS:
                 self.stop_table, stop_words = table.distinct(), ()
-        # No token is empty or holds a space, so such entries can never match.
-        self.stop_words = frozenset(word for word in stop_words if word and " " not in word)
+        self.stop_words = frozenset(word for word in stop_words if word)
 
     @property
     def needs_lines(self) -> bool:

@@ -1,15 +1,22 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative and streaming jobs plan many similar queries; these three make each one cheaper.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -41,6 +48,18 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Return settings that list many small folders with a few tasks instead of one task each."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Put a few rows into the plan itself, where reading them needs no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """Return ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative means never."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -8,12 +8,13 @@ import re
 from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.functions.names import base_name, is_hidden
+from termtally.session import task_count
 from termtally.sources.text_files import read_lines
 from termtally.storage import is_folder, pin, to_uri
 
@@ -33,20 +34,20 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     file_system, root = _open_folder(files.sparkSession, folder)
     file_system.create_dir(root)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, body in batch.itertuples(index=False):
+            for path, body in zip(batch["file_path"].to_pylist(), batch["body"].to_pylist()):
                 target = f"{root}/{path}"
                 file_system.create_dir(target.rpartition("/")[0])
                 codec = "gzip" if path.endswith(".gz") else None
                 with file_system.open_output_stream(target, compression=codec) as stream:
                     stream.write(body.encode())
-            yield batch[["file_path"]]
+            yield batch.select(["file_path"])
 
     path = F.col("file_path")
     refusal = F.raise_error(F.concat(F.lit("Not a plain relative path: "), path))
     checked = F.when(path.rlike(_UNSAFE_PATH), refusal).otherwise(path).alias("file_path")
-    written = files.select(checked, "body").mapInPandas(write, "file_path string")
+    written = files.select(checked, "body").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
 
 
@@ -56,22 +57,23 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"No such folder: {folder}")
     file_system, root = _open_folder(spark, folder)
 
-    def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for parent in batch["path"]:
-                found = file_system.get_file_info(fs.FileSelector(parent))
-                entries = [(entry.path, entry.type == fs.FileType.Directory) for entry in found]
-                yield pd.DataFrame(entries, columns=["path", "is_folder"])
+            for parent in batch["path"].to_pylist():
+                if found := file_system.get_file_info(fs.FileSelector(parent)):
+                    are_folders = [entry.type == fs.FileType.Directory for entry in found]
+                    paths = [entry.path for entry in found]
+                    yield pa.record_batch({"path": paths, "is_folder": are_folders})
 
     levels = []
     folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
     while True:
-        level = pin(folders.mapInPandas(children, "path string, is_folder boolean"))
+        level = pin(folders.mapInArrow(children, "path string, is_folder boolean"))
         levels.append(level.where(~F.col("is_folder")))
         subfolders = level.where("is_folder")
         if subfolders.isEmpty():
             break
-        folders = subfolders.repartition(spark.sparkContext.defaultParallelism, "path")
+        folders = subfolders.repartition(task_count(spark), "path")
     relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
     return reduce(DataFrame.union, levels).select(relative.alias("file_path"))
 

@@ -5,7 +5,6 @@ dropped, and undecodable bytes become U+FFFD. Paths with a segment that starts w
 are skipped. Large uncompressed files are read by many tasks.
 """
 
-import re
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +12,17 @@ from pyspark.sql import functions as F
 
 from termtally.functions.names import is_hidden, percent_decode
 from termtally.operators.ordering import number_slices
-from termtally.storage import exists, is_folder, pin, require_input, to_uri
+from termtally.session import listing_settings, temporary_settings
+from termtally.storage import (
+    GLOB_CHARACTER,
+    escape_glob,
+    exists,
+    is_folder,
+    pin,
+    require_input,
+    to_uri,
+)
 
-_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _ANY_AGE = "365000d"
 
 
@@ -44,8 +51,9 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     require_input(spark, path)
     if exists(spark, path):
-        path = _GLOB_CHARACTER.sub(r"\\\g<0>", path)
-    return spark.read.text(path, recursiveFileLookup=True)
+        path = escape_glob(path)
+    with temporary_settings(spark, listing_settings(spark)):
+        return spark.read.text(path, recursiveFileLookup=True)
 
 
 def _tag(scan: DataFrame, path: str, *extra: Column) -> DataFrame:
@@ -65,5 +73,5 @@ def _root_folder(spark: SparkSession, path: str) -> str:
     """Return a folder itself, a file's folder, or the last folder before a glob's wildcard."""
     if is_folder(spark, path):
         return path
-    fixed = path if exists(spark, path) else _GLOB_CHARACTER.split(path)[0]
+    fixed = path if exists(spark, path) else GLOB_CHARACTER.split(path)[0]
     return fixed[: fixed.rfind("/") + 1] or "."

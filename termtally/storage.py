@@ -1,5 +1,6 @@
 """Paths on any Hadoop file system, and the shared folder for intermediate tables."""
 
+import re
 import tempfile
 from functools import cache
 from uuid import uuid4
@@ -8,6 +9,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,10 +29,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def escape_glob(path: str) -> str:
+    """Spell a path so that readers do not take any of it for a wildcard."""
+    return GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
+def has_match(spark: SparkSession, glob: str) -> bool:
+    """Test whether a glob matches any file or folder."""
+    file_system, location = _resolve(spark, glob)
+    return bool(file_system.globStatus(location))
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Reject a file, folder or glob that names nothing."""
-    file_system, location = _resolve(spark, path)
-    if not (file_system.exists(location) or file_system.globStatus(location)):
+    if not (exists(spark, path) or has_match(spark, path)):
         raise FileNotFoundError(f"Input does not exist: {path}")
 
 
@@ -114,7 +127,7 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     require_new(spark, path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def planned_bytes(rows: DataFrame) -> int:

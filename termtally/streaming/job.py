@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termtally.rules import Rules
-from termtally.session import temporary_settings
+from termtally.session import listing_settings, temporary_settings
 
 DEFAULT_DISORDER = timedelta(days=1)
 
@@ -48,13 +48,14 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the checkpoint, then stop."""
-        queries = self.start(stream, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with temporary_settings(self.spark, listing_settings(self.spark)):
+            queries = self.start(stream, availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
 
 def each_batch(updates: DataFrame, store: Callable[[str, DataFrame], bool]) -> DataStreamWriter:

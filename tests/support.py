@@ -1,14 +1,21 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from termtally.session import local_table
 from termtally.sources.tables import SCHEMAS
 
+# Settings under which tiny tables take the paths that large ones do.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a view for each table in the folder."""
@@ -23,7 +30,42 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def rows(table: DataFrame) -> list[tuple]:
     """Return the rows as tuples, sorted with nulls first."""
-    return _sorted_rows(table.toArrow())
+    return sorted_rows(table.toArrow())
+
+
+def lines(spark: SparkSession, *texts: str | None, file_name: str = "f") -> DataFrame:
+    """Make the lines of one file, numbered from 1."""
+    numbered = [(number, file_name, number, text) for number, text in enumerate(texts, 1)]
+    return local_table(spark, numbered, "line_id long, file_name string, line_no long, line string")
+
+
+def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    """Write files below a folder, and return the folder's path."""
+    for name, content in contents.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def report_texts(folder: Path | str) -> dict[str, list[str]]:
+    """Map each list's folder to the lines of its file, requiring one file per list."""
+    files = list(Path(folder).rglob("part-*.txt"))
+    texts = {str(file.parent.relative_to(folder)): file.read_text().splitlines() for file in files}
+    assert len(texts) == len(files)
+    return texts
+
+
+def file_times(folder: Path | str) -> dict[Path, int]:
+    """Map every file below a folder to the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan(table: DataFrame) -> str:
+    """Return the physical plan as text."""
+    with redirect_stdout(StringIO()) as output:
+        table.explain()
+    return output.getvalue()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
@@ -36,7 +78,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Require two Arrow tables to be equal but for row order and floating-point noise."""
     assert actual.column_names == expected.column_names
     assert _types(actual) == _types(expected)
-    assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
+    assert_same_rows(sorted_rows(actual), sorted_rows(expected))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -56,6 +98,7 @@ def _types(table: pa.Table) -> list[str]:
     return [str(getattr(kind, "value_type", kind)) for kind in table.schema.types]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def sorted_rows(table: pa.Table) -> list[tuple]:
+    """Return an Arrow table's rows as tuples, sorted with nulls first."""
     tuples = zip(*(column.to_pylist() for column in table.columns))
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
