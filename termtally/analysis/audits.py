@@ -139,16 +139,14 @@ def _matches_per_line(lines: DataFrame, applied: dict[int, _Pattern]) -> DataFra
             entry = applied[step]
             text = F.col("text" if entry.list_name == current_list else "original")
             current_list = entry.list_name
-            texts = texts.withColumns(
-                {
-                    f"matches_{step}": F.regexp_count(text, F.lit(entry.regex)),
-                    "text": F.regexp_replace(text, entry.regex, " "),
-                }
-            )
+            matches = f"matches_{step}"
+            scrubbed = F.when(F.col(matches) > 0, F.regexp_replace(text, entry.regex, " "))
+            texts = texts.withColumn(matches, F.regexp_count(text, F.lit(entry.regex)))
+            texts = texts.withColumn("text", scrubbed.otherwise(text))
         if steps:
             texts = pin(texts)
-        found = F.map_from_arrays(F.lit(batch), F.array(*(f"matches_{step}" for step in batch)))
-        results = results.union(texts.select(F.explode(found)))
+        found = texts.select(F.posexplode(F.array(*(f"matches_{step}" for step in batch))))
+        results = results.union(found.select(F.get(F.lit(batch), "pos"), "col"))
         texts = texts.select("original", "text")
     return results
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.numbers import uniform_hash
 from termtally.operators.counting import count_words, list_columns, overall
+from termtally.operators.frequent import frequent_values
 from termtally.operators.joins import attach
 from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.rules import Rules
@@ -16,32 +17,16 @@ from termtally.validation import require_positive
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
-_SKETCHES_PER_MERGE = 256
 _SAMPLE_SEED = 1
 
 
 def heavy_words(words: DataFrame, one_in: int = 1000) -> DataFrame:
     """Return ``word, est_cnt, total_words`` for the words that make up one in `one_in` or more.
 
-    Every such word is reported, and none that is less than half as frequent. The frequent-items
-    sketch never underestimates, and with ten counters per possible heavy word it overestimates
-    by less than half the threshold, whatever the order of the rows.
+    Every such word is reported and none that is less than half as frequent. An estimate is never
+    too low, and too high by less than half the threshold.
     """
-    require_positive("one_in", one_in)
-    counters = F.lit(10 * one_in)
-    # Sketches are merged in two steps, so that no task receives one from every other task.
-    bundles = words.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).agg(
-        F.call_function("approx_top_k_accumulate", F.col("word"), counters).alias("sketch"),
-        F.count("*").alias("n_words"),
-    )
-    # The constant key keeps empty partitions, which this aggregate cannot handle, out of it.
-    merged = bundles.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-        F.sum("n_words").alias("total_words"),
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    estimates = merged.select(F.inline(leaders).alias("word", "est_cnt"), "total_words")
-    return estimates.where(F.col("est_cnt") * one_in >= F.col("total_words"))
+    return frequent_values(words, "word", one_in).toDF("word", "est_cnt", "total_words")
 
 
 def vocabulary_sketches(words: DataFrame, by: str) -> DataFrame:

@@ -32,17 +32,19 @@ def compare_rules(
         )
     )
 
-    def listed(column: str, movement: str) -> DataFrame:
+    def listed(column: str, sign: int) -> DataFrame:
         ranked = top_k(counts.where(F.col(column) > 0), k, LIST, [F.desc(column), "word"])
-        return ranked.withColumn("movement", F.lit(movement))
+        return ranked.withColumn("sign", F.lit(sign))
 
+    # A word that is listed under both rule sets cancels out.
+    movement = F.when(F.col("balance") > 0, "entered").otherwise("left")
     return (
-        listed("old_cnt", "left")
-        .union(listed("new_cnt", "entered"))
+        listed("old_cnt", -1)
+        .union(listed("new_cnt", 1))
         .groupBy(*counts.columns)
-        .agg(F.count("*").alias("n_lists"), F.max("movement").alias("movement"))
-        .where(F.col("n_lists") == 1)
-        .select(*LIST, "word", "movement", "old_cnt", "new_cnt")
+        .agg(F.sum("sign").alias("balance"))
+        .where(F.col("balance") != 0)
+        .select(*LIST, "word", movement.alias("movement"), "old_cnt", "new_cnt")
     )
 
 

@@ -1,10 +1,21 @@
-"""File paths, file names and the labels that name reports."""
+"""File paths, file names, the labels that name reports, and the files that hold reports."""
+
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TEXT_SUFFIX = ".txt"
 
+# Characters that some file system refuses in a name. The percent sign must be escaped first.
+_RESERVED = "%/\\:\0\r\n"
+# An escaped name has a percent sign only before two hex digits, so these cannot clash with one.
+_NULL_NAME = "%null"
+_EMPTY_NAME = "%empty"
+_CONTINUED = "%/%"
+_MAX_SEGMENT_BYTES = 240
+_MAX_BYTES_PER_CHARACTER = 4
+
 
 def base_name(path: Column) -> Column:
     """Return what follows the last slash."""
@@ -18,9 +29,7 @@ def is_hidden(path: Column) -> Column:
 
 def label(file_name: Column) -> Column:
     """Name a file's report: drop one final ``.txt``, then every hyphen."""
-    stem = F.when(
-        file_name.endswith(_TEXT_SUFFIX), F.left(file_name, F.length(file_name) - len(_TEXT_SUFFIX))
-    ).otherwise(file_name)
+    stem = F.when(file_name.endswith(_TEXT_SUFFIX), _drop_suffix(file_name)).otherwise(file_name)
     return F.replace(stem, F.lit("-"), F.lit(""))
 
 
@@ -28,3 +37,47 @@ def percent_decode(uri_part: Column) -> Column:
     """Undo the escaping of a URI path, in which a plus sign is not a space."""
     decoded = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
     return F.when(uri_part.contains("%"), decoded).otherwise(uri_part)
+
+
+def names_to_path(*names: Column) -> Column:
+    """Spell any strings as the relative path of a text file, ``<first>/<second>.txt``.
+
+    Ordinary names stay as they are. Reserved characters, and a first character that would hide
+    the file, are percent-encoded; null is ``%null`` and the empty name ``%empty``; a name too
+    long for a file system runs on through subfolders. `path_to_names` undoes all of this.
+    """
+    return F.concat(F.concat_ws("/", *map(_escape_name, names)), F.lit(_TEXT_SUFFIX))
+
+
+def path_to_names(path: Column, how_many: int) -> list[Column]:
+    """Recover the strings from which `names_to_path` made a path."""
+    joined = F.replace(_drop_suffix(path), F.lit(_CONTINUED), F.lit(""))
+    segments = (F.split_part(joined, F.lit("/"), F.lit(place + 1)) for place in range(how_many))
+    return [_restore_name(segment) for segment in segments]
+
+
+def _drop_suffix(name: Column) -> Column:
+    return F.left(name, F.length(name) - len(_TEXT_SUFFIX))
+
+
+def _escape_name(name: Column) -> Column:
+    def escape(text: Column, character: str) -> Column:
+        return F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
+
+    escaped = reduce(escape, _RESERVED, name)
+    visible = F.regexp_replace(F.regexp_replace(escaped, r"\A_", "%5F"), r"\A\.", "%2E")
+    piece = f"(?s)(.{{{_MAX_SEGMENT_BYTES // _MAX_BYTES_PER_CHARACTER}}})"
+    return (
+        F.when(name.isNull(), _NULL_NAME)
+        .when(name == "", _EMPTY_NAME)
+        .when(F.octet_length(visible) <= _MAX_SEGMENT_BYTES, visible)
+        .otherwise(F.regexp_replace(visible, piece, f"$1{_CONTINUED}"))
+    )
+
+
+def _restore_name(segment: Column) -> Column:
+    return (
+        F.when(~segment.contains("%"), segment)
+        .when(segment == _EMPTY_NAME, "")
+        .when(segment != _NULL_NAME, percent_decode(segment))
+    )

@@ -15,12 +15,9 @@ def report_line() -> Column:
 def parse_report_line(line: Column) -> list[Column]:
     """Return the columns `rnk`, `word` and `cnt`; using any fails the job on a malformed line."""
     malformed = F.raise_error(F.concat(F.lit("Malformed report line: "), line))
-
-    def field(group: int) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(line, _REPORT_LINE, group), F.lit("")), malformed)
-
+    checked = F.when(line.rlike(_REPORT_LINE), line).otherwise(malformed)
     return [
-        field(1).cast("long").alias("rnk"),
-        field(2).alias("word"),
-        field(3).cast("long").alias("cnt"),
+        F.substring_index(checked, ":", 1).cast("long").alias("rnk"),
+        F.regexp_extract(checked, _REPORT_LINE, 2).alias("word"),
+        F.substring_index(checked, ",", -1).cast("long").alias("cnt"),
     ]

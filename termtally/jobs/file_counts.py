@@ -1,13 +1,15 @@
 """A stored per-file count table that follows puts and deletes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.operators.joins import attach
 from termtally.operators.versions import STAMP, count_versions, latest_versions
 from termtally.rules import Rules
-from termtally.sources.batches import COMPACT_AFTER, BatchLog, summed_by
-from termtally.storage import pin, save_table
+from termtally.sources.batches import Batch, BatchLog, summed_by
+from termtally.storage import pin, save_table, temporary_pins
 
 _VERSIONS = "file_path string, changed_at timestamp, change_id long"
 _COUNTS = "file_path string, word string, cnt long"
@@ -27,28 +29,18 @@ class FileCountTable:
         self._rules = rules
 
     def versions(self) -> DataFrame:
-        """Return each path's current `changed_at` and `change_id`, and the `batch_no` holding it."""
-        stored = self.log.read("versions", _VERSIONS)
-        stamp = [F.max_by(name, "batch_no").alias(name) for name in STAMP]
-        return stored.groupBy("file_path").agg(*stamp, F.max("batch_no").alias("batch_no"))
+        """Return each path's current `changed_at` and `change_id`, and their `batch_no`."""
+        return self._versions(self.log.live())
 
     def counts(self) -> DataFrame:
         """Return ``file_path, word, cnt`` for the current texts."""
-        rows = self.log.read("counts", _COUNTS)
-        live = self.log.live()
-        if len(live) > 1:
-            # Only paths written after the oldest live batch can have outdated rows.
-            later = self.log.read("versions", _VERSIONS).where(F.col("batch_no") > live[0].number)
-            newest = later.groupBy("file_path").agg(F.max("batch_no").alias("newest"))
-            rows = attach(rows, newest, ["file_path"], "left").where(
-                F.col("newest").isNull() | (F.col("batch_no") == F.col("newest"))
-            )
-        return rows.select("file_path", "word", "cnt")
+        return self._counts(self.log.live())
 
     def totals(self) -> DataFrame:
         """Return ``word, cnt, n_files`` over the current texts."""
-        return summed_by("word")(self.log.read("totals", _TOTALS)).where(F.col("cnt") > 0)
+        return self._totals(self.log.live())
 
+    @temporary_pins()
     def merge(self, name: str, versions: DataFrame) -> bool:
         """Apply a batch of versions in any order; return False if its name was applied before."""
         if self.log.find(name):
@@ -66,21 +58,43 @@ class FileCountTable:
             change = summed_by("word")(_contribution(added, 1).union(_contribution(replaced, -1)))
             change.write.parquet(self.log.location(batch, "totals"))
             winners.select("file_path", *STAMP).write.parquet(self.log.location(batch, "versions"))
-        if len(self.log.live()) >= COMPACT_AFTER:
-            self.compact()
+        while due := self.log.due_for_compaction():
+            self._fold(due)
         return True
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot, without the rows of replaced and deleted texts."""
-        current = {
-            "counts": self.counts(),
-            "totals": self.totals(),
-            "versions": self.versions().drop("batch_no"),
+        """Rewrite the table as one batch, without the rows of replaced and deleted texts."""
+        self._fold(self.log.live())
+
+    def _fold(self, batches: Sequence[Batch]) -> None:
+        tables = {
+            "counts": self._counts(batches),
+            "totals": self._totals(batches),
+            "versions": self._versions(batches).drop("batch_no"),
         }
-        with self.log.writing(snapshot=True) as batch:
-            for table, rows in current.items():
+        with self.log.writing(replaces=batches) as batch:
+            for table, rows in tables.items():
                 rows.write.parquet(self.log.location(batch, table))
 
+    def _versions(self, batches: Sequence[Batch]) -> DataFrame:
+        stored = self.log.read("versions", _VERSIONS, batches)
+        stamp = [F.max_by(name, "batch_no").alias(name) for name in STAMP]
+        return stored.groupBy("file_path").agg(*stamp, F.max("batch_no").alias("batch_no"))
+
+    def _counts(self, batches: Sequence[Batch]) -> DataFrame:
+        rows = self.log.read("counts", _COUNTS, batches)
+        # Only paths written after the oldest batch can have outdated rows.
+        if later := batches[1:]:
+            newest = self._versions(later).select("file_path", F.col("batch_no").alias("newest"))
+            rows = attach(rows, newest, ["file_path"], "left").where(
+                F.col("newest").isNull() | (F.col("batch_no") == F.col("newest"))
+            )
+        return rows.select("file_path", "word", "cnt")
+
+    def _totals(self, batches: Sequence[Batch]) -> DataFrame:
+        sums = summed_by("word")(self.log.read("totals", _TOTALS, batches))
+        return sums.where((F.col("cnt") != 0) | (F.col("n_files") != 0))
+
     def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
         stored = self.versions().select("file_path", "batch_no", _stamp().alias("stored"))
         newer = F.col("stored").isNull() | (_stamp() > F.col("stored"))

@@ -1,5 +1,7 @@
 """Bringing text reports up to date with a stored count table."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,33 +11,51 @@ from termtally.operators.counting import LIST, list_columns
 from termtally.operators.joins import attach
 from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.sources.report_shelf import ReportShelf
+from termtally.storage import temporary_pins
+from termtally.validation import require_positive
+
+
+class _Refresh(NamedTuple):
+    """What a refresh records in the name of its publication."""
+
+    number: int = 0
+    k: int = 0
+    batches_seen: int = 0
+
+    @classmethod
+    def latest(cls, shelf: ReportShelf) -> "_Refresh":
+        names = shelf.publications()
+        return cls(*map(int, names[-1].split("."))) if names else cls()
+
+    @property
+    def name(self) -> str:
+        return ".".join(map(str, self))
 
 
 def refresh_reports(table: FileCountTable, shelf: ReportShelf, k: int = DEFAULT_K) -> DataFrame:
     """Rank again the labels whose files changed since the last refresh, and the corpus.
 
     Only reports whose content differs are written. The first refresh, and the first with
-    another `k`, ranks every label. Returns the outcomes of `ReportShelf.publish`.
+    another `k`, ranks every label. Returns the rows of `ReportShelf.outcomes`.
     """
-    # A publication's name records its number, its k, and how many batches of the table it saw.
-    number, last_k, seen = map(int, next(reversed(shelf.publications()), "0.0.0").split("."))
-    available = len(table.log.finished())
-    if (last_k, seen) != (k, available):
-        number += 1
-    name = f"{number}.{k}.{available}"
-    first_unseen = seen if last_k == k else 0
+    require_positive("k", k)
+    last = _Refresh.latest(shelf)
+    this = _Refresh(last.number + 1, k, len(table.log.finished()))
+    if (this.k, this.batches_seen) == (last.k, last.batches_seen):
+        return shelf.outcomes(None)
+    first_unseen = last.batches_seen if k == last.k else 0
+    changed_files = table.versions().where(F.col("batch_no") >= first_unseen)
 
     own_list = list_columns(F.lit(False), label(base_name(F.col("file_path"))))
     corpus_list = list_columns(F.lit(True), F.lit(None))
-    changed_files = table.versions().where(F.col("batch_no") >= first_unseen)
-    reviewed = changed_files.select(
-        F.inline(F.array(F.struct(*own_list), F.struct(*corpus_list)))
-    ).distinct()
-
-    group_counts = (
-        attach(table.counts().select(*own_list, "word", "cnt"), reviewed, LIST, "left_semi")
-        .groupBy(*LIST, "word")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
-    corpus_counts = table.totals().select(*corpus_list, "word", "cnt")
-    return shelf.publish(name, top_k(group_counts.union(corpus_counts), k), reviewed)
+    both_lists = F.inline(F.array(F.struct(*own_list), F.struct(*corpus_list)))
+    reviewed = changed_files.select(both_lists).distinct()
+    with temporary_pins():
+        group_counts = (
+            attach(table.counts().select(*own_list, "word", "cnt"), reviewed, LIST, "left_semi")
+            .groupBy(*LIST, "word")
+            .agg(F.sum("cnt").alias("cnt"))
+        )
+        corpus_counts = table.totals().select(*corpus_list, "word", "cnt")
+        shelf.publish(this.name, top_k(group_counts.union(corpus_counts), k), reviewed)
+    return shelf.outcomes(this.name)

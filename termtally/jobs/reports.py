@@ -22,7 +22,7 @@ from termtally.sources.reports import write_reports
 from termtally.sources.rule_files import read_rules
 from termtally.sources.saved_counts import read_saved_counts
 from termtally.sources.text_files import read_lines
-from termtally.storage import pin, require_new, save_table
+from termtally.storage import pin, require_new, save_table, temporary_pins
 from termtally.validation import require_columns, require_positive
 
 logger = logging.getLogger(__name__)
@@ -43,6 +43,7 @@ class RunCounters:
         return result
 
 
+@temporary_pins()
 def report_files(
     spark: SparkSession,
     input_path: str,
@@ -68,6 +69,7 @@ def report_files(
     return RunCounters.of(counts)
 
 
+@temporary_pins()
 def count_files(
     spark: SparkSession,
     input_path: str,
@@ -84,6 +86,7 @@ def count_files(
     return RunCounters.of(save_table(counts, table_path))
 
 
+@temporary_pins()
 def rank_saved_counts(
     spark: SparkSession,
     table_path: str,

@@ -73,6 +73,6 @@ class MergedCorpusTable:
             return False
         stored = self.read()
         merged = summed_by("word")(stored.union(additions.select(*stored.columns)))
-        with self.log.writing(name, snapshot=True) as batch:
+        with self.log.writing(name, replaces=self.log.live()) as batch:
             merged.write.parquet(self.log.location(batch, "totals"))
         return True

@@ -4,38 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.operators.counting import LIST
-from termtally.operators.joins import null_safe_join
-from termtally.operators.ranking import DEFAULT_K, top_k
-from termtally.storage import pin
+from termtally.operators.ranking import DEFAULT_K
+from termtally.validation import require_positive
 
 
 def verify_reports(reported: DataFrame, count_table: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Return ``scope, grp, n_lines, n_wrong, agrees`` for every list on either side.
 
     Other tools order tied words differently and may keep different ones at the cutoff, so words
-    are not compared by position. A report agrees if every word has its true count, no word is
-    listed twice, and the counts by rank are the list's `k` highest.
+    are not compared by position. A report agrees if it lists `k` different words, or all there
+    are, under the ranks 1, 2, 3 and so on, each with its true count, and no word further down or
+    left out is more frequent than one above it. That needs no ranking of the true counts.
     """
-    truth = pin(count_table)
-    claims = reported.groupBy(*LIST, "word").agg(
-        F.count("*").alias("n_lines"), F.min("rnk").alias("rnk"), F.min("cnt").alias("claimed")
-    )
-    checked = null_safe_join(claims, truth, [*LIST, "word"], "left").select(
-        *LIST, "rnk", "n_lines", "claimed", (~F.col("claimed").eqNullSafe(F.col("cnt"))).alias("wrong")
-    )
-    expected = top_k(truth, k).select(*LIST, "rnk", F.col("cnt").alias("expected"))
-    ranks = (
-        checked.unionByName(expected, allowMissingColumns=True)
-        .groupBy(*LIST, "rnk")
+    require_positive("k", k)
+    claims = reported.select(*LIST, "word", "rnk", F.col("cnt").alias("claimed"))
+    words = (
+        claims.unionByName(count_table, allowMissingColumns=True)
+        .groupBy(*LIST, "word")
         .agg(
-            F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
-            F.count_if("wrong").alias("n_wrong"),
-            F.max("claimed").eqNullSafe(F.max("expected")).alias("same_count"),
+            F.count("rnk").alias("n_lines"),
+            F.min("rnk").alias("rnk"),
+            F.min("claimed").alias("claimed"),
+            F.max("cnt").alias("cnt"),
         )
     )
-    sound = (F.col("n_lines") == 1) & (F.col("n_wrong") == 0) & F.col("same_count")
-    return ranks.groupBy(*LIST).agg(
+    is_listed, cnt = F.col("n_lines") > 0, F.col("cnt")
+    entry = F.when(F.col("rnk") <= k, F.struct("rnk", "claimed"))
+    lists = words.groupBy(*LIST).agg(
         F.sum("n_lines").alias("n_lines"),
-        F.sum("n_wrong").alias("n_wrong"),
-        F.every(sound).alias("agrees"),
+        F.count_if(is_listed & ~F.col("claimed").eqNullSafe(cnt)).alias("n_wrong"),
+        F.least(F.count(cnt), F.lit(k)).alias("n_due"),
+        F.max(F.when(~is_listed, cnt).otherwise(0)).alias("best_left_out"),
+        F.sort_array(F.collect_list(entry)).alias("entries"),
+    )
+    counts = F.col("entries.claimed")
+    agrees = (
+        (F.col("n_wrong") == 0)
+        & (F.col("n_lines") == F.col("n_due"))
+        & (F.col("entries.rnk") == F.sequence(F.lit(1), "n_due"))
+        & (counts == F.sort_array(counts, asc=False))
+        & (F.array_min(counts) >= F.col("best_left_out"))
     )
+    return lists.select(*LIST, "n_lines", "n_wrong", agrees.alias("agrees"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.arrays import both_ways
 from termtally.operators.joins import attach
-from termtally.session import task_count
+from termtally.session import tasks_for
 from termtally.storage import pin
 
 _EDGES_PER_SHARD = 200_000
@@ -59,36 +59,38 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     each get a copy of its score.
     """
     edges = pin(edges)
-    nodes = pin(
-        edges.groupBy(F.col("src").alias("node")).agg(
-            F.sum("weight").alias("strength"),
-            F.ceil(F.count("*") / _EDGES_PER_SHARD).cast("int").alias("shards"),
-        )
-    )
-    outgoing = attach(edges, nodes.withColumnRenamed("node", "src"), ["src"]).select(
-        "src",
-        F.pmod(F.hash("dst"), F.col("shards")).alias("shard"),
-        F.col("dst").alias("node"),
-        (F.col("weight") / F.col("strength")).alias("share"),
-    )
-    flows = (
-        attach(outgoing, nodes.select("node", "shards"), ["node"])
-        .repartition(task_count(edges.sparkSession), "src", "shard")
-        .persist()
+    degrees = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("strength"),
+        F.ceil(F.count("*") / _EDGES_PER_SHARD).cast("int").alias("shards"),
     )
+    nodes = pin(degrees.withColumn("id", F.monotonically_increasing_id()))
+    tasks = tasks_for(edges.sparkSession, nodes.count())
+    flows = _flows(edges, nodes).repartition(tasks, "from_id", "shard").persist()
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    scores = nodes.select("node", "shards", F.lit(1.0).alias("score"))
+    inflow = F.sum(F.col("score") * F.col("share"))
+    scores = nodes.select("id", "shards", F.lit(1.0).alias("score"))
     try:
         for step in range(1, steps + 1):
-            sources = scores.select(F.col("node").alias("src"), shard, "score")
-            inflow = F.sum(F.col("score") * F.col("share"))
+            sources = scores.select(F.col("id").alias("from_id"), shard, "score")
             scores = (
-                flows.join(sources.hint("shuffle_hash"), ["src", "shard"])
-                .groupBy("node", "shards")
+                flows.join(sources.hint("shuffle_hash"), ["from_id", "shard"])
+                .groupBy("id", "shards")
                 .agg((1 - damping + damping * inflow).alias("score"))
             )
             if step % _STEPS_PER_PIN == 0 or step == steps:
                 scores = pin(scores)
     finally:
         flows.unpersist()
-    return nodes.select("node", "strength").join(scores.select("node", "score"), "node")
+    return nodes.join(scores.select("id", "score"), "id").select("node", "strength", "score")
+
+
+def _flows(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Return the `share` of its score that each `shard` of `from_id` passes on to `id`."""
+    sources = nodes.withColumnsRenamed({"node": "src", "id": "from_id"})
+    outgoing = attach(edges, sources, ["src"]).select(
+        "from_id",
+        F.pmod(F.hash("dst"), F.col("shards")).alias("shard"),
+        F.col("dst").alias("node"),
+        (F.col("weight") / F.col("strength")).alias("share"),
+    )
+    return attach(outgoing, nodes.select("node", "id", "shards"), ["node"]).drop("node")

@@ -1,5 +1,6 @@
 """A lookup join that tolerates hot keys."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_, eq
@@ -7,11 +8,12 @@ from operator import and_, eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtally.operators.frequent import frequent_values
 from termtally.session import broadcast_limit, task_count
 from termtally.storage import pin, planned_bytes
 
-_HOT_SHARE = 0.002
-_MAX_SALTS = 1024
+_PIECES_PER_TASK = 4
+_MAX_PIECES = 4096
 _SALT = "_salt"
 
 
@@ -27,7 +29,8 @@ def attach(
 
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, so the facts do not
     move. Spark sizes an aggregate by its input, so a lookup that seems too large is first
-    written out and measured. If it really is, both sides are shuffled with the hot keys salted.
+    written out and measured. If it really is, one pass over the facts' keys finds the hot ones,
+    and both sides are shuffled with those keys salted.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -38,8 +41,13 @@ def attach(
         lookup = pin(lookup)
     if planned_bytes(lookup) <= limit:
         return _join(facts, F.broadcast(lookup), on, how, null_safe)
-    facts, lookup = _salt_hot_keys(facts, lookup, on)
-    return _join(facts, lookup, [*on, _SALT], how, null_safe).drop(_SALT)
+
+    salts = _salts_per_key(facts, on)
+    # Unlike a random number the partition id is the same when a lost task runs again, and
+    # unlike a hash of the row it also spreads identical rows.
+    spread = facts.withColumn(_SALT, F.spark_partition_id() % salts)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(spread, copies, [*on, _SALT], how, null_safe).drop(_SALT)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -47,20 +55,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return _join(left, right, on, how, null_safe=True)
 
 
-def _salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Spread the facts of each hot key over many salts, and copy its lookup rows to all."""
+def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """Return how many pieces a row's key is cut into, so that each is a part of one task's load."""
     key = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    # One pass in bounded memory finds at most 1 / _HOT_SHARE keys, every hot one among them.
-    hot = key.isin(facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
-    salts = F.when(hot, min(task_count(facts.sparkSession), _MAX_SALTS)).otherwise(1)
-    # Unlike a random number the partition id is the same when a lost task runs again, and
-    # unlike a hash of the row it also spreads identical rows.
-    return (
-        facts.withColumn(_SALT, F.spark_partition_id() % salts),
-        lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    pieces = min(_PIECES_PER_TASK * task_count(facts.sparkSession), _MAX_PIECES)
+    # No more than 2 * pieces keys can be frequent enough to be collected here.
+    hot = frequent_values(facts.select(key.alias("key")), "key", pieces).collect()
+    if not hot:
+        return F.lit(1)
+    keys = [row.value for row in hot]
+    salts = [math.ceil(row.est_cnt * pieces / row.total) for row in hot]
+    by_key = F.map_from_arrays(F.lit(keys).cast("array<long>"), F.lit(salts))
+    return F.when(key.isin(keys), by_key[key]).otherwise(1)
 
 
 def _join(

@@ -10,9 +10,8 @@ from termtally.sources.tables import Tables
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank two-word and three-word phrases, including those that run over a line break."""
     tables = Tables(spark, data_dir)
-    lines = tables.texts().select("line_id", "file_name", "line_no", "line")
-    once = lines.dropna(subset=["file_name"]).distinct()
-    return phrases.frequent_phrases(once, tables.default_rules)
+    lines = tables.distinct_lines("file_name", "line_no").dropna(subset=["file_name"])
+    return phrases.frequent_phrases(lines, tables.default_rules)
 
 
 TOP_PHRASES_SQL = f"""

@@ -73,7 +73,7 @@ SELECT line_id, file_name, line AS clean_line FROM {sql.scrubbed_lines("markup",
 
 
 def _placed_tokens(tables: Tables) -> DataFrame:
-    lines = tables.texts().select("line_id", "line").distinct()
+    lines = tables.distinct_lines()
     tokens = lines.select("line_id", F.posexplode(Rules().tokens()).alias("pos", "word"))
     return tokens.withColumn("pos", F.col("pos").cast("long") + 1)
 

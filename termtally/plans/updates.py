@@ -106,7 +106,7 @@ SELECT day_utc, rnk, word, cnt FROM {sql.top("daily", "day_utc")}"""
 def revision_word_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log which words each put or delete added or removed, and how often."""
     tables = Tables(spark, data_dir)
-    files, changes = tables.texts("text_files"), tables.texts("file_changes")
+    files, changes = tables.texts("text_files"), tables.read("file_changes")
     return word_deltas(files, changes, tables.default_rules)
 
 

@@ -13,11 +13,18 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream's state holds a count for every word, which need not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Iterative and streaming jobs plan many similar queries; these three make each one cheaper.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_HASHED_ROWS_PER_TASK = 1_000_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,6 +55,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Like `task_count`, but enough that a task can hold its share of `n_rows` in a hash table."""
+    return max(task_count(spark), n_rows // _HASHED_ROWS_PER_TASK)
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Return settings that list many small folders with a few tasks instead of one task each."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}

@@ -6,6 +6,7 @@ and a batch whose name is marked is not written twice. Nothing is overwritten, r
 which also suits object stores. A path takes one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,20 +16,25 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.storage import list_names, write_small_file
+from termtally.operators.joins import attach
+from termtally.storage import escape_glob, list_names, write_small_file
 
-COMPACT_AFTER = 24
+logger = logging.getLogger(__name__)
+
+DEFAULT_FAN_IN = 16
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_MARKERS = "_finished"
+
 
 @dataclass(frozen=True)
 class Batch:
-    """One write. A snapshot holds everything, so readers ignore the batches before it."""
+    """One write. It stands for all batches from number `first` on, which readers then ignore."""
 
     number: int
     attempt: str
-    is_snapshot: bool
+    first: int
     name: str
 
     @property
@@ -46,17 +52,19 @@ class BatchLog:
 
     def finished(self) -> list[Batch]:
         """List the finished batches, oldest first."""
-        markers = (name.split("-", 3) for name in list_names(self.spark, f"{self.path}/_finished"))
+        markers = list_names(self.spark, f"{self.path}/{_MARKERS}")
         return [
-            Batch(int(number), attempt, kind == "snapshot", unquote(name))
-            for number, attempt, kind, name in markers
+            Batch(int(number), attempt, int(first), unquote(name))
+            for number, attempt, first, name in (marker.split("-", 3) for marker in markers)
         ]
 
     def live(self) -> list[Batch]:
-        """List the batches that make up the current content."""
-        batches = self.finished()
-        start = max((at for at, batch in enumerate(batches) if batch.is_snapshot), default=0)
-        return batches[start:]
+        """List the batches that make up the current content, oldest first."""
+        live: list[Batch] = []
+        for batch in reversed(self.finished()):
+            if not live or batch.number < live[-1].first:
+                live.append(batch)
+        return live[::-1]
 
     def names(self) -> list[str]:
         """List the names of the finished batches that have one, oldest first."""
@@ -71,22 +79,53 @@ class BatchLog:
         return f"{self.path}/{table}/batch={batch.id}"
 
     @contextmanager
-    def writing(self, name: str = "", *, snapshot: bool = False) -> Iterator[Batch]:
-        """Start a batch, and mark it finished if the block ends without an error."""
-        batch = Batch(len(self.finished()), uuid4().hex, snapshot, name)
-        yield batch
-        marker = f"{batch.id}-{'snapshot' if snapshot else 'delta'}-{quote(name, safe='')}"
-        write_small_file(self.spark, f"{self.path}/_finished/{marker}")
+    def writing(self, name: str = "", *, replaces: Sequence[Batch] = ()) -> Iterator[Batch]:
+        """Start a batch, and mark it finished if the block ends without an error.
 
-    def read(self, table: str, schema: str) -> DataFrame:
-        """Scan a Parquet table over all live batches, with each row's `batch_no`."""
-        folders = [self.location(batch, table) for batch in self.live()]
+        `replaces` are the newest live batches, if the new one holds all that they do.
+        """
+        number = len(self.finished())
+        batch = Batch(number, uuid4().hex, replaces[0].first if replaces else number, name)
+        yield batch
+        if len(self.finished()) != number:
+            raise RuntimeError(f"Another writer changed {self.path}; this batch was not recorded")
+        marker = f"{batch.id}-{batch.first}-{quote(name, safe='')}"
+        write_small_file(self.spark, f"{self.path}/{_MARKERS}/{marker}")
+        logger.info("Finished batch %d (%s) of %s", number, name or "compaction", self.path)
+
+    def read(self, table: str, schema: str, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """Scan a Parquet table over some or all live batches, with each row's `batch_no`."""
+        chosen = self.live() if batches is None else batches
+        folders = [escape_glob(self.location(batch, table)) for batch in chosen]
         reader = self.spark.read.schema(f"{schema}, batch string")
         if folders:
             reader = reader.option("basePath", f"{self.path}/{table}")
         batch_no = F.substring_index("batch", "-", 1).cast("long")
         return reader.parquet(*folders).withColumn("batch_no", batch_no).drop("batch")
 
+    def due_for_compaction(self, fan_in: int = DEFAULT_FAN_IN) -> list[Batch]:
+        """Return the newest `fan_in` live batches if each stands for equally many, else none.
+
+        Folding only such equals keeps the live batches few, and rewrites a row a logarithmic
+        number of times instead of rewriting the whole table again and again.
+        """
+        newest = self.live()[-fan_in:]
+        spans = {batch.number - batch.first for batch in newest}
+        return newest if len(newest) == fan_in > 1 and len(spans) == 1 else []
+
+    def unused_folders(self) -> list[str]:
+        """List the folders of replaced batches and failed attempts.
+
+        They may be deleted while no job is reading or writing this path.
+        """
+        live = {f"batch={batch.id}" for batch in self.live()}
+        return [
+            f"{self.path}/{table}/{folder}"
+            for table in list_names(self.spark, self.path)
+            for folder in list_names(self.spark, f"{self.path}/{table}")
+            if folder.startswith("batch=") and folder not in live
+        ]
+
 
 def summed_by(*keys: str) -> Merge:
     """Merge batches by adding up the other columns of rows with equal keys."""
@@ -119,8 +158,7 @@ class StoredTable:
     Args:
         merge: How the rows of several batches combine: `summed_by`, `latest_by` or `appended`.
         partition_by: Columns by which each batch is cut into folders.
-        compact_after: The number of live batches at which they are folded into a snapshot, or
-            None to do that only when `compact` is called.
+        fan_in: How many batches of equal age are folded into one.
     """
 
     def __init__(
@@ -131,17 +169,20 @@ class StoredTable:
         merge: Merge,
         *,
         partition_by: Sequence[str] = (),
-        compact_after: int | None = COMPACT_AFTER,
+        fan_in: int = DEFAULT_FAN_IN,
     ):
         self.log = BatchLog(spark, path)
         self._schema = schema
         self._merge = merge
         self._partition_by = partition_by
-        self._compact_after = compact_after
+        self._fan_in = fan_in
 
-    def read(self) -> DataFrame:
-        """Return the current rows."""
-        return self._merge(self.log.read("rows", self._schema))
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """Return the current rows, or those with the given `keys` without shuffling the others."""
+        rows = self.log.read("rows", self._schema)
+        if keys is not None:
+            rows = attach(rows, keys, keys.columns, "left_semi", null_safe=True)
+        return self._merge(rows)
 
     def add(self, name: str, rows: DataFrame) -> bool:
         """Add a batch and return True, or return False if one of this name is there already."""
@@ -149,14 +190,17 @@ class StoredTable:
             return False
         with self.log.writing(name) as batch:
             self._write(batch, rows)
-        if self._compact_after and len(self.log.live()) >= self._compact_after:
-            self.compact()
+        while due := self.log.due_for_compaction(self._fan_in):
+            self._fold(due)
         return True
 
     def compact(self) -> None:
-        """Fold all live batches into one snapshot."""
-        with self.log.writing(snapshot=True) as batch:
-            self._write(batch, self.read())
+        """Fold all live batches into one."""
+        self._fold(self.log.live())
+
+    def _fold(self, batches: Sequence[Batch]) -> None:
+        with self.log.writing(replaces=batches) as batch:
+            self._write(batch, self._merge(self.log.read("rows", self._schema, batches)))
 
     def _write(self, batch: Batch, rows: DataFrame) -> None:
         rows.write.partitionBy(*self._partition_by).parquet(self.log.location(batch, "rows"))

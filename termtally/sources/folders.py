@@ -1,12 +1,15 @@
 """Folder trees, listed and written by the executors.
 
-Spark's own readers never show hidden or empty files, and its writers choose the file names.
-These two jobs therefore use Arrow's file systems from inside tasks.
+Spark's own readers never show hidden or empty files, and its writers choose the file names and
+move every file into place from one machine. These jobs therefore use Arrow's file systems from
+inside tasks, which reach local and mounted folders, HDFS, S3, GCS and Azure.
 """
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
+from itertools import groupby
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,34 +24,43 @@ from termtally.storage import is_folder, pin, to_uri
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
 
 
-def _open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", to_uri(spark, folder)))
+def unpack_files(files: DataFrame, folder: str) -> None:
+    """Write ``file_path, body`` rows as files; a path that leads out of the folder is an error."""
+    path = F.col("file_path")
+    refusal = F.raise_error(F.concat(F.lit("Not a plain relative path: "), path))
+    checked = F.when(path.rlike(_UNSAFE_PATH), refusal).otherwise(path)
+    write_files(files.select(checked.alias("file_path"), F.col("body").alias("text")), folder)
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write ``file_path, body`` rows as UTF-8 files, gzipped where the path ends in ``.gz``.
+def write_files(pieces: DataFrame, folder: str) -> None:
+    """Write ``file_path, text`` rows as UTF-8 files, gzipped where the path ends in ``.gz``.
 
-    A path that could lead out of the folder fails the job. A retried task writes the same
-    bytes to the same files, so the folder is complete and right once this returns.
+    The rows of one file must follow each other within one partition. They are streamed, so a
+    file need not fit in memory. Each file is written aside and moved into place when complete,
+    so a lost, repeated or speculative task never leaves half a file where readers look.
     """
-    file_system, root = _open_folder(files.sparkSession, folder)
-    file_system.create_dir(root)
+    file_system, root = _open_folder(pieces.sparkSession, folder)
+    drafts = f"{root}/_drafts-{uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, body in zip(batch["file_path"].to_pylist(), batch["body"].to_pylist()):
-                target = f"{root}/{path}"
-                file_system.create_dir(target.rpartition("/")[0])
-                codec = "gzip" if path.endswith(".gz") else None
-                with file_system.open_output_stream(target, compression=codec) as stream:
-                    stream.write(body.encode())
-            yield batch.select(["file_path"])
-
-    path = F.col("file_path")
-    refusal = F.raise_error(F.concat(F.lit("Not a plain relative path: "), path))
-    checked = F.when(path.rlike(_UNSAFE_PATH), refusal).otherwise(path).alias("file_path")
-    written = files.select(checked, "body").mapInArrow(write, "file_path string")
-    written.write.format("noop").mode("append").save()
+        draft = f"{drafts}/{uuid4().hex}"
+        create_folder = cache(file_system.create_dir)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, own_rows in groupby(rows, key=lambda row: row[0]):
+            codec = "gzip" if path.endswith(".gz") else None
+            with file_system.open_output_stream(draft, codec, buffer_size=1 << 16) as stream:
+                stream.writelines(text.encode() for _, text in own_rows)
+            target = f"{root}/{path}"
+            create_folder(target.rpartition("/")[0])
+            file_system.move(draft, target)
+        return iter(())
+
+    file_system.create_dir(drafts)
+    try:
+        written = pieces.select("file_path", "text").mapInArrow(write, "file_path string")
+        written.write.format("noop").mode("append").save()
+    finally:
+        file_system.delete_dir(drafts)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +115,7 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
         .select("file_path", "file_name", "status", "n_lines", "n_chars", "max_line_chars")
         .fillna(0)
     )
+
+
+def _open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", to_uri(spark, folder)))

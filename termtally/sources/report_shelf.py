@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.operators.counting import LIST
+from termtally.operators.joins import null_safe_join
 from termtally.sources.batches import StoredTable, latest_by
-from termtally.sources.reports import write_reports
-from termtally.storage import pin
+from termtally.sources.reports import report_path, write_reports
+from termtally.storage import pin, temporary_pins
 
 ENTRIES = "entries array<struct<rnk: long, word: string, cnt: long>>"
 
+_INDEX = (
+    f"scope string, grp string, {ENTRIES}, n_lines long,"
+    " outcome string, publication string, edition string"
+)
+
 
 def pack_lists(ranked: DataFrame, *by: str) -> DataFrame:
     """Gather each top-k list into one row, with its ranks in the array `entries`."""
@@ -29,63 +35,59 @@ class ReportShelf:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        schema = f"scope string, grp string, {ENTRIES}, edition string"
-        self._index = StoredTable(spark, f"{path}/index", schema, latest_by(*LIST))
+        self._index = StoredTable(spark, f"{path}/index", _INDEX, latest_by(*LIST))
 
     def publications(self) -> list[str]:
         """List the names given to `publish` so far, oldest first."""
         return self._index.log.names()
 
-    def editions(self) -> DataFrame:
-        """Return ``scope, grp, edition``: the report folder that holds each current list."""
-        folder = F.concat(F.lit(f"{self._path}/"), "edition")
-        return self._current().select(*LIST, folder.alias("edition"))
+    def files(self) -> DataFrame:
+        """Return ``scope, grp, path``: the text file that holds each current report."""
+        path = F.concat_ws("/", F.lit(self._path), "edition", report_path())
+        return self._index.read().where(F.col("n_lines") > 0).select(*LIST, path.alias("path"))
+
+    def read(self, lists: DataFrame | None = None) -> DataFrame:
+        """Return ``scope, grp, rnk, word, cnt`` of all current reports, or of some `lists`."""
+        return self._index.read(lists).select(*LIST, F.inline("entries"))
+
+    def outcomes(self, name: str | None) -> DataFrame:
+        """Say what the latest publication, called `name`, did; None stands for no publication.
 
-    def read(self) -> DataFrame:
-        """Return the current reports as ``scope, grp, rnk, word, cnt``."""
-        return self._current().select(*LIST, F.inline("entries"))
+        Returns ``scope, grp, outcome, n_lines`` for every list with a report before or after,
+        where `outcome` is ``added``, ``removed``, ``rewritten`` or ``unchanged``.
+        """
+        touched = F.col("publication") == F.lit(name)
+        outcome = F.when(touched, F.col("outcome")).otherwise("unchanged")
+        listed = self._index.read().where(touched | (F.col("n_lines") > 0))
+        return listed.select(*LIST, outcome.alias("outcome"), "n_lines")
 
-    def publish(self, name: str, ranked: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
+    @temporary_pins()
+    def publish(self, name: str, ranked: DataFrame, reviewed: DataFrame | None = None) -> bool:
         """Write the lists of `ranked` that differ from the current ones.
 
         Args:
-            name: Names this publication; nothing is written a second time under the same name.
+            name: Names this publication. A name used before writes nothing and returns False.
             ranked: New top-k lists.
-            reviewed: ``scope, grp`` of lists to withdraw unless `ranked` holds them.
-
-        Returns:
-            ``scope, grp, outcome, n_lines`` for every list with a report before or after, where
-            `outcome` is ``added``, ``removed``, ``rewritten`` or ``unchanged``.
+            reviewed: Distinct ``scope, grp`` of lists to withdraw unless `ranked` holds them.
         """
-        compared = pin(self._compare(ranked, reviewed))
-        if name not in self.publications():
-            edition = f"editions/{uuid4().hex}"
-            changed = compared.where(F.col("outcome") != "unchanged").drop("outcome")
-            write_reports(changed.select(*LIST, F.inline("entries")), f"{self._path}/{edition}")
-            self._index.add(name, changed.withColumn("edition", F.lit(edition)))
-        n_lines = F.coalesce(F.array_size("entries"), F.lit(0)).cast("long")
-        return compared.select(*LIST, "outcome", n_lines.alias("n_lines"))
-
-    def _current(self) -> DataFrame:
-        return self._index.read().where(F.col("entries").isNotNull())
-
-    def _compare(self, ranked: DataFrame, reviewed: DataFrame | None) -> DataFrame:
+        if name in self.publications():
+            return False
         offered = pack_lists(ranked, *LIST)
         if reviewed is not None:
-            offered = offered.unionByName(reviewed.select(*LIST), allowMissingColumns=True)
-        before = self._current().select(*LIST, F.col("entries").alias("old"))
-        sides = (
-            before.unionByName(offered.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-            .groupBy(*LIST)
-            .agg(*(F.max(name).alias(name) for name in ("old", "entries", "seen")))
-        )
-        old = F.col("old")
-        new = F.when(F.col("seen"), F.col("entries")).otherwise(old)
-        outcome = (
-            F.when(old.isNull(), "added")
-            .when(new.isNull(), "removed")
-            .when(old != new, "rewritten")
-            .otherwise("unchanged")
+            either = offered.unionByName(reviewed, allowMissingColumns=True)
+            offered = either.groupBy(*LIST).agg(F.max("entries").alias("entries"))
+        changed = pin(self._differences(pin(offered)))
+        edition = f"editions/{uuid4().hex}"
+        write_reports(changed.select(*LIST, F.inline("entries")), f"{self._path}/{edition}")
+        stamps = {"publication": F.lit(name), "edition": F.lit(edition)}
+        return self._index.add(name, changed.withColumns(stamps))
+
+    def _differences(self, offered: DataFrame) -> DataFrame:
+        before = self._index.read(offered.select(*LIST)).select(*LIST, "entries")
+        sides = null_safe_join(offered, before.toDF(*LIST, "old_entries"), LIST, "left")
+        old, new = F.col("old_entries"), F.col("entries")
+        outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("rewritten")
+        n_lines = F.coalesce(F.array_size(new), F.lit(0)).cast("long")
+        return sides.where(~old.eqNullSafe(new)).select(
+            *LIST, new, n_lines.alias("n_lines"), outcome.alias("outcome")
         )
-        known = sides.where(old.isNotNull() | new.isNotNull())
-        return known.select(*LIST, new.alias("entries"), outcome.alias("outcome"))

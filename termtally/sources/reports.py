@@ -1,27 +1,27 @@
-"""Ranked lists as text files: ``<folder>/scope=<scope>/grp=<name>/part-*.txt``.
+"""Ranked lists as text files: ``<folder>/group/<name>.txt`` and ``<folder>/corpus/all.txt``.
 
-Two kinds of name cannot be a folder's name as they are. Spark gives '' the folder of null, so it
-is written with a leading ``~``. A name that is too long for a file system, or that readers would
-skip, is replaced by its digest and kept in the table ``_long_names``. `read_reports` undoes both.
+A folder is complete once it holds the empty file ``_SUCCESS``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.functions.names import names_to_path, path_to_names
 from termtally.functions.report_format import parse_report_line, report_line
 from termtally.operators.counting import CORPUS_NAME, LIST, list_columns
-from termtally.operators.joins import attach
-from termtally.session import listing_settings, local_table, task_count, temporary_settings
-from termtally.sources.text_files import read_lines
-from termtally.storage import escape_glob, exists, has_match, require_input, require_new
+from termtally.session import task_count
+from termtally.sources.folders import write_files
+from termtally.sources.text_files import read_lines, read_short_files
+from termtally.storage import exists, require_new, write_small_file
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_IGNORED_SUFFIX = "._COPYING_"
-_MARKER = "~"
-_MAX_NAME_BYTES = 230
-_LONG_NAMES = "_long_names/table"
+_COMPLETE = "_SUCCESS"
+
+
+def report_path(by: Sequence[str] = LIST) -> Column:
+    """Return the path of a list's file, relative to the report folder."""
+    return names_to_path(*(F.col(column).cast("string") for column in by))
 
 
 def write_reports(ranked: DataFrame, path: str, by: Sequence[str] = LIST) -> None:
@@ -30,72 +30,37 @@ def write_reports(ranked: DataFrame, path: str, by: Sequence[str] = LIST) -> Non
 
 
 def write_grouped_text(
-    rows: DataFrame, path: str, by: Sequence[str], order: str, text: Column
+    rows: DataFrame, path: str, by: Sequence[str], order: str, line: Column
 ) -> None:
-    """Write one text file per group into a new folder. The groups must be of bounded size."""
+    """Write one text file per group into a new folder.
+
+    One task writes each file, so the groups should be of bounded size, as top-k lists are.
+    """
     spark = rows.sparkSession
     require_new(spark, path)
-    names = [F.col(column).cast("string") for column in by]
-    seen = Observation()
-    # The cost is per file, not per byte, so the number of tasks is not left to adaptive planning.
-    (
-        rows.repartition(task_count(spark), *by)
-        .observe(seen, sum(F.count_if(_is_unusable(name)) for name in names).alias("long_names"))
-        .withColumns({column: _folder_name(name) for column, name in zip(by, names)})
-        .sortWithinPartitions(*by, order)
-        .select(*by, text.alias("value"))
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*by)
-        .text(path)
-    )
-    if seen.get.get("long_names"):
-        name = F.col("name")
-        long_names = rows.select(F.explode(F.array(*names)).alias("name")).where(_is_unusable(name))
-        spelled_out = long_names.distinct().select(_folder_name(name).alias("folder"), name)
-        spelled_out.write.parquet(f"{path}/{_LONG_NAMES}")
+    ordered = rows.repartition(task_count(spark), *by).sortWithinPartitions(*by, order)
+    text = F.concat(line, F.lit("\n"))
+    write_files(ordered.select(report_path(by).alias("file_path"), text.alias("text")), path)
+    write_small_file(spark, f"{path}/{_COMPLETE}")
 
 
 def read_reports(spark: SparkSession, path: str, by: Sequence[str] = LIST) -> DataFrame:
-    """Read reports as `by` (strings) and ``rnk, word, cnt, line``; a malformed line is an error."""
-    require_input(spark, path)
-    schema = ", ".join(f"{column} string" for column in ("line", *by))
-    if has_match(spark, f"{escape_glob(path)}/{by[0]}=*"):
-        with temporary_settings(spark, listing_settings(spark)):
-            lines = spark.read.schema(schema).text(escape_glob(path))
-    else:
-        lines = local_table(spark, [], schema)
-    for column in by:
-        lines = _restore_names(lines, column, f"{path}/{_LONG_NAMES}")
+    """Read reports as `by` (strings) and ``rnk, word, cnt, line``.
+
+    An unfinished folder and a malformed line are both errors.
+    """
+    if not exists(spark, f"{path}/{_COMPLETE}"):
+        raise FileNotFoundError(f"No finished reports at {path}")
+    names = dict(zip(by, path_to_names(F.col("file_path"), len(by))))
+    # This drops the empty string after a file's last line ending, but no blank line.
+    split = F.split(F.regexp_replace("text", r"\r?\n\z", ""), r"\r?\n")
+    lines = read_short_files(spark, path).withColumns(names).withColumn("line", F.explode(split))
     return lines.select(*by, *parse_report_line(F.col("line")), "line")
 
 
 def read_flat_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_reports`, for MapReduce output: ``<label>-r-00000``, and ``all`` for the corpus."""
+    """Like `read_reports`, for MapReduce output: ``<label>-r-00000``, the corpus as ``all``."""
     name = F.regexp_replace("file_name", r"-r-[0-9]+\z", "")
     return read_lines(spark, path).select(
         *list_columns(name == CORPUS_NAME, name), *parse_report_line(F.col("line")), "line"
     )
-
-
-def _is_unusable(name: Column) -> Column:
-    # Spark may escape a mark or a control character as three bytes.
-    escapes = F.regexp_count(name, F.lit(r"[\p{Punct}\p{Cntrl}]"))
-    size = F.octet_length(name)
-    too_long = (3 * size > _MAX_NAME_BYTES) & (size + 2 * escapes > _MAX_NAME_BYTES)
-    return too_long | name.endswith(_IGNORED_SUFFIX)
-
-
-def _folder_name(name: Column) -> Column:
-    ambiguous = name.isin("", _NULL_FOLDER) | name.startswith(_MARKER)
-    stand_in = F.when(_is_unusable(name), F.sha2(name, 256)).when(ambiguous, name)
-    return F.coalesce(F.concat(F.lit(_MARKER), stand_in), name)
-
-
-def _restore_names(lines: DataFrame, column: str, long_names_path: str) -> DataFrame:
-    folder = F.col(column)
-    name = F.when(folder.startswith(_MARKER), F.substr(folder, F.lit(2))).otherwise(folder)
-    if not exists(lines.sparkSession, long_names_path):
-        return lines.withColumn(column, name)
-    long_names = lines.sparkSession.read.parquet(long_names_path).toDF(column, "long_name")
-    resolved = attach(lines, long_names, [column], "left")
-    return resolved.withColumn(column, F.coalesce("long_name", name)).drop("long_name")

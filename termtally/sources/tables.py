@@ -28,6 +28,7 @@ SCHEMAS = {
 }
 DEFAULT_STOP_LIST = "general"
 
+_UNIQUE_KEYS = {"documents": "doc_id", "text_files": "file_path"}
 _SPREAD_BYTES = range(1 << 20, 256 << 20)
 
 
@@ -50,12 +51,18 @@ class Tables:
         """Scan a table that is about to be tokenized.
 
         A table of up to a few hundred megabytes may be a single row group, which one core would
-        tokenize alone, so it is spread by its key first. Larger tables are never shuffled here.
+        tokenize alone, so it is spread over the cores first. Larger tables are never shuffled here.
         """
         table = self.read(name)
-        if planned_bytes(table) in _SPREAD_BYTES:
-            return table.repartition(self.spark.sparkContext.defaultParallelism, table.columns[0])
-        return table
+        if planned_bytes(table) not in _SPREAD_BYTES:
+            return table
+        # Copies of a row share its key, but not its place in the file.
+        key = _UNIQUE_KEYS.get(name, "_metadata.row_index")
+        return table.repartition(self.spark.sparkContext.defaultParallelism, key)
+
+    def distinct_lines(self, *columns: str) -> DataFrame:
+        """Return `line_id`, `line` and further columns of `text_lines`, each line once."""
+        return self.read("text_lines").select("line_id", *columns, "line").distinct()
 
     def stop_words(self, *list_names: str) -> DataFrame:
         """Return the entries of the named stop lists as a column `word`."""

@@ -28,35 +28,54 @@ _ANY_AGE = "365000d"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Return ``file_path, file_name, line``; `file_path` is relative to the input's folder."""
-    return _tag(_scan(spark, path), path)
+    return _tag(_scan(spark, path, "text"), path, _line())
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines`, with `line_no` counting from 1 within each file."""
-    split = F.col("_metadata.file_block_start").alias("split")
-    lines = _tag(_scan(spark, path), path, split).withColumn("row", F.monotonically_increasing_id())
-    numbered = number_slices(pin(lines), ["file_path"], "split", "row", "line_no")
+    """Like `read_lines`, with `line_no` counting from 1 within each file.
+
+    Lines are numbered within the piece of the file that one task read, and the lengths of the
+    earlier pieces are added, so no file has to be sorted or to fit into one task.
+    """
+    piece = F.col("_metadata.file_block_start").alias("piece")
+    lines = _tag(_scan(spark, path, "text"), path, _line(), piece)
+    placed = pin(lines.withColumn("row", F.monotonically_increasing_id()))
+    numbered = number_slices(placed, ["file_path"], "piece", "row", "line_no")
     return numbered.select("file_path", "line_no", "file_name", "line")
 
 
+def read_short_files(spark: SparkSession, path: str) -> DataFrame:
+    """Return ``file_path, file_name, text``, a row for each whole uncompressed file.
+
+    For files of a few hundred lines this is several times faster than `read_lines`.
+    """
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
+    return _tag(_scan(spark, path, "binaryFile"), path, text)
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_lines`, as a stream of the files that appear, however old they claim to be."""
     require_input(spark, folder)
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _tag(reader.text(folder), folder)
+    return _tag(reader.text(folder), folder, _line())
+
+
+def _line() -> Column:
+    return F.make_valid_utf8("value").alias("line")
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     require_input(spark, path)
     if exists(spark, path):
         path = escape_glob(path)
     with temporary_settings(spark, listing_settings(spark)):
-        return spark.read.text(path, recursiveFileLookup=True)
+        return spark.read.load(path, file_format, recursiveFileLookup=True)
 
 
-def _tag(scan: DataFrame, path: str, *extra: Column) -> DataFrame:
+def _tag(scan: DataFrame, path: str, *content: Column) -> DataFrame:
+    """Select `content` from the visible files, after the path and the name of each."""
     root = urlsplit(to_uri(scan.sparkSession, _root_folder(scan.sparkSession, path)))
     prefix = f"{'//' if root.netloc else ''}{root.netloc}{root.path.rstrip('/')}/"
     uri = F.col("_metadata.file_path")
@@ -64,8 +83,7 @@ def _tag(scan: DataFrame, path: str, *extra: Column) -> DataFrame:
     return scan.where(~is_hidden(relative)).select(
         percent_decode(relative).alias("file_path"),
         percent_decode(F.col("_metadata.file_name")).alias("file_name"),
-        F.make_valid_utf8("value").alias("line"),
-        *extra,
+        *content,
     )
 
 

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -11,6 +14,8 @@ from pyspark.sql.types import StructType
 
 GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
+_pin_scope: ContextVar[ExitStack | None] = ContextVar("pin_scope", default=None)
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -64,7 +69,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joining the paths inside the JVM saves several calls from Python for every entry.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
@@ -112,14 +121,30 @@ def pin(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
 
     This cuts the lineage and survives the loss of any executor. Later steps also get column
     pruning and the table's real size, which a checkpoint would not give them. The table, and
-    nothing else in the shared folder, is removed when the application ends.
+    nothing else in the shared folder, is removed at the end of the enclosing `temporary_pins`
+    block, or else when the application ends.
     """
     spark = rows.sparkSession
     path = new_work_dir(spark, "pinned")
     rows.write.parquet(path)
     file_system, location = _resolve(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(schema or rows.schema).parquet(path)
+    if scope := _pin_scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
+    return spark.read.schema(schema or rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def temporary_pins() -> Iterator[None]:
+    """Remove the tables that a block or a function pins as soon as it ends.
+
+    Wrap work that writes its results and returns no DataFrame, such as one batch of a stream,
+    so that a long-lived application does not fill the shared folder.
+    """
+    with ExitStack() as scope:
+        scope.callback(_pin_scope.reset, _pin_scope.set(scope))
+        yield
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Count tables kept current from streams of lines or of file changes."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -64,6 +67,7 @@ class DistinctLineCounts(StreamJob):
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         lines = stream.select("line_id", "arrived_at", "file_name", "line")
+        lines = _without_nearby_copies(lines)
         if self._max_disorder is not None:
             lines = lines.withWatermark("arrived_at", interval(self._max_disorder))
         return {"counts": each_batch(lines.dropDuplicates(["line_id", "arrived_at"]), self._store)}
@@ -72,6 +76,21 @@ class DistinctLineCounts(StreamJob):
         return self._table.add(name, count_words(new_lines, self.rules, "file_name"))
 
 
+def _without_nearby_copies(lines: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch of a task's input.
+
+    Streaming deduplication combines nothing before its shuffle, so without this step a flood of
+    copies of one line would all be sent to the same task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["line_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return lines.mapInArrow(thin, lines.schema)
+
+
 class ChangingCorpusTotals(StreamJob):
     """``word, cnt, n_files`` from a stream of file puts and deletes in any order.
 

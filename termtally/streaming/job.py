@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termtally.rules import Rules
 from termtally.session import listing_settings, temporary_settings
+from termtally.storage import temporary_pins
 
 DEFAULT_DISORDER = timedelta(days=1)
 
@@ -61,6 +62,7 @@ class StreamJob(ABC):
 def each_batch(updates: DataFrame, store: Callable[[str, DataFrame], bool]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to `store`, which returns False if it has them."""
 
+    @temporary_pins()
     def handle(rows: DataFrame, batch_id: int) -> None:
         if not store(f"batch{batch_id}", rows):
             # State is saved only when the rows are computed, so a repeated batch still must run.

@@ -5,7 +5,7 @@ never fall, so a list's new top k is among its old top k and those changed words
 therefore ranks only those rows, and the result is still exact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from termtally.functions.names import label
 from termtally.operators.counting import LIST, count_lists
-from termtally.operators.joins import null_safe_join
 from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.operators.words import explode_words
 from termtally.rules import Rules
@@ -45,8 +44,7 @@ class FolderReports(StreamJob):
     def _store(self, name: str, changed: DataFrame) -> bool:
         if name in self.shelf.publications():
             return False
-        self.shelf.publish(name, _rank_again(self.shelf.read(), changed, LIST, self._k))
-        return True
+        return self.shelf.publish(name, _rank_again(self.shelf.read, changed, LIST, self._k))
 
 
 class WindowedTopWords(StreamJob):
@@ -79,7 +77,7 @@ class WindowedTopWords(StreamJob):
         self._table = StoredTable(spark, f"{path}/windows", schema, latest_by("window_start"))
 
     def read(self) -> DataFrame:
-        return self._table.read().select("window_start", F.inline("entries"))
+        return self._lists()
 
     def set_aside(self) -> DataFrame:
         """Return the lines that were not counted, with the `reason`."""
@@ -109,14 +107,21 @@ class WindowedTopWords(StreamJob):
         }
 
     def _store(self, name: str, changed: DataFrame) -> bool:
-        ranked = _rank_again(self.read(), changed, ["window_start"], self._k)
-        self._table.add(name, pack_lists(ranked, "window_start"))
-        return True
+        if self._table.log.find(name):
+            return False
+        ranked = _rank_again(self._lists, changed, ["window_start"], self._k)
+        return self._table.add(name, pack_lists(ranked, "window_start"))
+
+    def _lists(self, windows: DataFrame | None = None) -> DataFrame:
+        return self._table.read(windows).select("window_start", F.inline("entries"))
 
 
-def _rank_again(current: DataFrame, changed: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+def _rank_again(
+    read_lists: Callable[[DataFrame], DataFrame], changed: DataFrame, by: Sequence[str], k: int
+) -> DataFrame:
     """Return the new top `k` of just the lists that have changed counts."""
     risers = pin(top_k(changed, k, by))
-    affected = null_safe_join(current, risers.where(F.col("rnk") == 1).select(*by), by, "left_semi")
-    latest = affected.unionByName(risers).groupBy(*by, "word").agg(F.max("cnt").alias("cnt"))
-    return top_k(latest, k, by)
+    before = read_lists(risers.where(F.col("rnk") == 1).select(*by))
+    # A list has at most 2k rows here, so one shuffle can serve both merging and ranking.
+    candidates = before.unionByName(risers).repartition(*by)
+    return top_k(candidates.groupBy(*by, "word").agg(F.max("cnt").alias("cnt")), k, by)

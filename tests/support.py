@@ -49,11 +49,11 @@ def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
 
 
 def report_texts(folder: Path | str) -> dict[str, list[str]]:
-    """Map each list's folder to the lines of its file, requiring one file per list."""
-    files = list(Path(folder).rglob("part-*.txt"))
-    texts = {str(file.parent.relative_to(folder)): file.read_text().splitlines() for file in files}
-    assert len(texts) == len(files)
-    return texts
+    """Map the relative path of each report file, without its suffix, to its lines."""
+    return {
+        str(file.relative_to(folder).with_suffix("")): file.read_text().splitlines()
+        for file in Path(folder).rglob("*.txt")
+    }
 
 
 def file_times(folder: Path | str) -> dict[Path, int]:

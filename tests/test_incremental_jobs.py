@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from termtally import Rules, read_reports
+from termtally import Rules
 from termtally.jobs.daily_counts import DailyCounts
 from termtally.jobs.file_counts import FileCountTable
 from termtally.jobs.refresh import refresh_reports
@@ -66,18 +66,16 @@ def test_a_refresh_writes_only_the_reports_that_differ(spark, tmp_path):
         ("reordered", "unchanged", 2),
     ]
     second_files = file_times(tmp_path / "shelf")
-    written = {path.parent.name for path in second_files.keys() - first_files if path.suffix == ".txt"}
-    assert written == {"grp=all", "grp=edited", "grp=new"}
+    written = {path.stem for path in second_files.keys() - first_files if path.suffix == ".txt"}
+    assert written == {"all", "edited", "new"}
     assert first_files.items() <= second_files.items()
-
-    on_disk = [
-        row[:-1]
-        for scope, name, edition in rows(shelf.editions())
-        for row in rows(read_reports(spark, edition))
-        if row[:2] == (scope, name)
-    ]
-    assert on_disk == rows(shelf.read())
-    assert "gone" not in {row[1] for row in on_disk}
+    assert {name: Path(path).read_text() for _, name, path in rows(shelf.files())} == {
+        "all": "1: oak,3\n2: elm,2\n3: ash,1\n",
+        "edited": "1: oak,1\n",
+        "idle": "1: elm,1\n2: oak,1\n",
+        "new": "1: ash,1\n",
+        "reordered": "1: elm,1\n2: oak,1\n",
+    }
 
     assert rows(refresh_reports(table, shelf).select("outcome").distinct()) == [("unchanged",)]
     assert file_times(tmp_path / "shelf") == second_files

@@ -33,9 +33,9 @@ TEXTS = {
     "empty.txt": "",
 }
 TOP_THREE = {
-    "scope=corpus/grp=all": ["1: stone,5", "2: river,4", "3: bend,2"],
-    "scope=group/grp=fieldnotes1": ["1: river,3", "2: bend,2", "3: stone,2"],
-    "scope=group/grp=log2": ["1: stone,3", "2: b2b,1", "3: didn,1"],
+    "corpus/all": ["1: stone,5", "2: river,4", "3: bend,2"],
+    "group/fieldnotes1": ["1: river,3", "2: bend,2", "3: stone,2"],
+    "group/log2": ["1: stone,3", "2: b2b,1", "3: didn,1"],
 }
 COUNT_TABLE = "scope string, grp string, word string, cnt long"
 
@@ -76,12 +76,12 @@ def test_equal_labels_add_up_and_a_file_called_all_stays_apart(spark, tmp_path,
     root = write_files(tmp_path / "in", {"a-b.txt": "oak", "x/ab.txt": "oak", "all.txt": "elm"})
     report_files(spark, root, f"{output}/labels")
     assert report_texts(f"{output}/labels") == {
-        "scope=corpus/grp=all": ["1: oak,2", "2: elm,1"],
-        "scope=group/grp=ab": ["1: oak,2"],
-        "scope=group/grp=all": ["1: elm,1"],
+        "corpus/all": ["1: oak,2", "2: elm,1"],
+        "group/ab": ["1: oak,2"],
+        "group/all": ["1: elm,1"],
     }
     report_files(spark, root, f"{output}/names", raw_names=True)
-    assert report_texts(f"{output}/names")["scope=group/grp=a-b.txt"] == ["1: oak,1"]
+    assert report_texts(f"{output}/names")["group/a-b.txt"] == ["1: oak,1"]
 
 
 def test_long_lists_are_written_whole_and_in_rank_order(spark, tmp_path, output):
@@ -90,7 +90,7 @@ def test_long_lists_are_written_whole_and_in_rank_order(spark, tmp_path, output)
     report_files(spark, root, output, k=1200)
     words = sorted(range(1500), key=lambda n: (-(n % 5), n))[:1200]
     expected = [f"{rnk}: w{n:04},{1 + n % 5}" for rnk, n in enumerate(words, 1)]
-    assert list(report_texts(f"{output}/scope=group").values()) == [expected] * 12
+    assert list(report_texts(f"{output}/group").values()) == [expected] * 12
 
 
 @pytest.mark.parametrize(
@@ -139,7 +139,7 @@ def test_unusable_records_are_quarantined_with_the_reason(spark, output):
     records = [(1, "oak------a", 2), (1, None, 1), (1, "elm------a", None), (1, "ash------a", -4)]
     local_table(spark, records, SCHEMAS["legacy_counts"]).write.parquet(f"{output}/saved")
     rank_saved_counts(spark, f"{output}/saved", f"{output}/reports")
-    assert report_texts(f"{output}/reports") == {"scope=group/grp=a": ["1: oak,2"]}
+    assert report_texts(f"{output}/reports") == {"group/a": ["1: oak,2"]}
     assert rows(spark.read.parquet(f"{output}/reports-quarantine")["count_key", "reason"]) == [
         (None, "bad_key"),
         ("ash------a", "count_below_one"),
@@ -176,7 +176,7 @@ def test_a_run_stopped_in_each_stage_ends_like_an_unbroken_one(
     before = file_times(output)
     assert restarted().run(3) == reports
     assert file_times(output) == before
-    assert report_texts(restarted().run(1))["scope=corpus/grp=all"] == ["1: stone,5"]
+    assert report_texts(restarted().run(1))["corpus/all"] == ["1: stone,5"]
 
 
 def test_verification_accepts_any_tie_order_and_nothing_else(spark):
@@ -215,8 +215,8 @@ def test_rejected_requests_are_recorded_and_do_not_stop_the_others(spark, output
         local_table(spark, [], SCHEMAS["stop_words"]),
     ).serve(output)
     assert report_texts(f"{output}/reports") == {
-        "request_id=249": ["1: oak,2"],
-        "request_id=-2": ["1: oak,2", "2: elm,1"],
+        "249": ["1: oak,2"],
+        "-2": ["1: oak,2", "2: elm,1"],
     }
     rejected = spark.read.parquet(f"{output}/rejected").groupBy("verdict").count()
     assert rows(rejected) == [("bad_k", 1), ("no_input", 249)]

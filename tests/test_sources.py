@@ -6,6 +6,7 @@ The corrupt bytes and the unsafe paths in here are made up for the tests.
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from termtally import read_lines, read_reports, read_rules
 from termtally.session import local_table, temporary_settings
-from termtally.sources.batches import StoredTable, latest_by, summed_by
+from termtally.sources.batches import BatchLog, StoredTable, latest_by, summed_by
 from termtally.sources.folders import unpack_files
-from termtally.sources.reports import read_flat_reports, write_reports
+from termtally.sources.reports import read_flat_reports, write_grouped_text, write_reports
 from termtally.sources.rule_files import write_stop_words
 from termtally.sources.saved_counts import read_sequence_files
 from termtally.sources.text_files import read_numbered_lines
-from termtally.storage import new_work_dir, pin
+from termtally.storage import new_work_dir, pin, temporary_pins
 from tests.support import lines, rows, write_files
 
 RANKED = "scope string, grp string, rnk long, word string, cnt long"
@@ -101,13 +102,33 @@ def test_a_short_stop_list_is_written_as_one_sorted_file(spark, tmp_path):
 
 
 def test_any_list_name_survives_a_round_trip(spark, tmp_path):
-    names = [None, "", " ", "~", "~x", "007", "a/b=c%", ".", "__HIVE_DEFAULT_PARTITION__"]
-    names += ["?" * 100, "мост" * 100, "~" + "x" * 300, "x._COPYING_", "tab\there"]
+    names = [None, "", " ", "%null", "%empty", "007", "a/b=c%", ".", "..", "_x", "a:b\\", "%/%"]
+    names += ["?" * 100, "мост" * 100, "_" * 300, "%" * 100, "x._COPYING_", "tab\there\n", "a+b.gz"]
     ranked = local_table(spark, [("group", name, 1, '1: "a",2', 3) for name in names], RANKED)
     write_reports(ranked, str(tmp_path / "out"))
     assert rows(read_reports(spark, str(tmp_path / "out")).drop("line")) == rows(ranked)
 
 
+def test_reports_of_a_failed_run_are_not_read(spark, tmp_path):
+    word = F.when(F.col("id") < 50, "oak").otherwise(F.raise_error(F.lit("made-up failure")))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        write_grouped_text(spark.range(60), str(tmp_path / "out"), ["id"], "id", word)
+    with pytest.raises(FileNotFoundError, match="No finished reports"):
+        read_reports(spark, str(tmp_path / "out"), ["id"])
+
+
+def test_a_file_longer_than_an_arrow_batch_is_written_whole(spark, tmp_path):
+    numbers = spark.range(25).withColumn("half", F.col("id") % 2)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        write_grouped_text(numbers, str(tmp_path / "out"), ["half"], "id", F.col("id"))
+    assert sorted(path.name for path in (tmp_path / "out").glob("[!.]*")) == [
+        "0.txt",
+        "1.txt",
+        "_SUCCESS",
+    ]
+    assert (tmp_path / "out/1.txt").read_text().split() == [str(n) for n in range(1, 25, 2)]
+
+
 def test_flat_reports_are_read_by_file_name(spark, tmp_path):
     root = write_files(tmp_path, {"all-r-00000": "1: a,2\n", "log2-r-00000": "1: a,1\n", "_SUCCESS": ""})
     expected = [("corpus", "all", 1, "a", 2), ("group", "log2", 1, "a", 1)]
@@ -116,7 +137,7 @@ def test_flat_reports_are_read_by_file_name(spark, tmp_path):
 
 @pytest.mark.parametrize("line", ["", "word,3", "1: word", "0: word,3", "1: ,3", "1: word,-3"])
 def test_a_malformed_report_line_is_an_error(spark, tmp_path, line):
-    root = write_files(tmp_path, {"scope=group/grp=x/part-0.txt": f"1: fine,4\n{line}\n"})
+    root = write_files(tmp_path, {"group/x.txt": f"1: fine,4\n{line}\n", "_SUCCESS": ""})
     with pytest.raises(PySparkException, match="Malformed report line"):
         read_reports(spark, root).collect()
 
@@ -130,7 +151,7 @@ def test_sequence_files_are_read_as_packed_records(spark, tmp_path):
 @pytest.mark.parametrize(("merge", "expected"), [(summed_by, 15), (latest_by, 5)])
 def test_a_stored_table_takes_each_batch_once(spark, tmp_path, crash_before_marker, merge, expected):
     schema = "key string, value long"
-    table = StoredTable(spark, str(tmp_path), schema, merge("key"), compact_after=3)
+    table = StoredTable(spark, str(tmp_path), schema, merge("key"), fan_in=2)
     assert rows(table.read()) == []
     for number in range(1, 6):
         batch = local_table(spark, [(None, number)], schema)
@@ -140,7 +161,28 @@ def test_a_stored_table_takes_each_batch_once(spark, tmp_path, crash_before_mark
         assert table.add(f"odd/name-{number}", batch)
         assert not table.add("odd/name-1", batch)
     assert rows(table.read()) == [(None, expected)]
-    assert len(table.log.live()) < 3
+    assert len(table.log.live()) == 2
+    assert len(table.log.unused_folders()) == len(list(tmp_path.glob("rows/*"))) - 2
+
+
+def test_a_batch_is_refused_if_another_writer_got_in_first(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="Another writer"), log.writing("slow"):
+        with log.writing("fast"):
+            pass
+    assert log.names() == ["fast"]
+
+
+def test_temporary_pins_are_removed_and_nothing_else(spark):
+    def folder(table):
+        return Path(urlsplit(table.inputFiles()[0]).path).parent
+
+    before = folder(pin(spark.range(1)))
+    with temporary_pins():
+        inside = folder(pin(spark.range(1)))
+        assert inside.exists()
+    after = folder(pin(spark.range(1)))
+    assert before.exists() and after.exists() and not inside.exists()
 
 
 def _session(master: str, settings: dict[str, str]) -> SimpleNamespace:

@@ -3,6 +3,7 @@
 import gzip
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -107,10 +108,10 @@ def test_an_old_file_can_still_lift_a_word_into_a_list(spark, tmp_path):
     write_files(inbox, {"b/x.txt": "elm elm", "b/y.gz": gzip.compress(b"yew")})
     os.utime(inbox / "b/x.txt", (0, 0))
     job.catch_up(stream_lines(spark, str(inbox)))
-    editions = {name: edition for _, name, edition in rows(job.shelf.editions())}
+    editions = {name: Path(path).parents[1] for _, name, path in rows(job.shelf.files())}
     assert report_texts(editions["x"]) == {
-        "scope=corpus/grp=all": ["1: elm,3"],
-        "scope=group/grp=x": ["1: elm,3"],
-        "scope=group/grp=y.gz": ["1: yew,1"],
+        "corpus/all": ["1: elm,3"],
+        "group/x": ["1: elm,3"],
+        "group/y.gz": ["1: yew,1"],
     }
     assert editions["idle"] != editions["x"]
