@@ -1,58 +1,188 @@
 """Count and rank the words of text files from the command line."""
 
 import argparse
+import inspect
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.sql import functions as F
+
 from termtally.jobs.reports import count_files, rank_saved_counts, report_files
+from termtally.jobs.resumable import ResumableReport
+from termtally.jobs.verification import verify_files
 from termtally.operators.ranking import DEFAULT_K
+from termtally.plans.registry import QUERIES
 from termtally.rules import DEFAULT_MIN_LENGTH
 from termtally.session import build_session
+from termtally.sources.reports import read_flat_reports, read_reports
+from termtally.sources.rule_files import read_rules
+from termtally.sources.saved_counts import read_sequence_files
+from termtally.sources.text_files import stream_lines
+from termtally.storage import pin, require_new, save_table
+from termtally.streaming.rankings import FolderReports
+
+Options = argparse.Namespace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print its counters, if it has any, as JSON."""
+    """Run one command. Bad arguments end the process with status 2, a failed check with 1."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("termtally").setLevel(logging.INFO)
     parser = _parser()
-    options = vars(parser.parse_args(arguments))
-    job = options.pop("job")
+    options = parser.parse_args(arguments)
     try:
-        counters = job(build_session(), **options)
+        options.run(options)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         parser.error(str(error))
-    if counters:
-        print(json.dumps(asdict(counters)))
 
 
-def _parser() -> argparse.ArgumentParser:
-    texts = argparse.ArgumentParser(add_help=False)
-    texts.add_argument("input_path", help="a text file, a folder tree or a glob")
-    rule_file = {"action": "append", "default": [], "metavar": "FILE"}
-    texts.add_argument(
-        "--patterns", dest="pattern_files", help="regexes to blank out; repeatable", **rule_file
+def _report(options: Options) -> None:
+    """Write the top words of each file and of the corpus, and print the run's counters."""
+    counters = report_files(
+        build_session(),
+        options.input,
+        options.output,
+        k=options.k,
+        raw_names=options.raw_names,
+        **_rule_options(options),
     )
-    texts.add_argument(
-        "--stop-words", dest="stop_word_files", help="words to drop; repeatable", **rule_file
+    print(json.dumps(asdict(counters)))
+
+
+def _resume(options: Options) -> None:
+    """Like report, but safe to stop and start again; prints the folder of the reports."""
+    job = ResumableReport(build_session(), options.input, options.state, **_rule_options(options))
+    print(job.run(options.k))
+
+
+def _count(options: Options) -> None:
+    """Save the full count table, and print the run's counters."""
+    counters = count_files(build_session(), options.input, options.table, **_rule_options(options))
+    print(json.dumps(asdict(counters)))
+
+
+def _rank(options: Options) -> None:
+    """Write reports from saved counts, without reading any text."""
+    rank_saved_counts(
+        build_session(),
+        options.table,
+        options.output,
+        k=options.k,
+        quarantine_path=options.quarantine,
     )
-    texts.add_argument("--min-length", type=int, default=DEFAULT_MIN_LENGTH)
 
+
+def _convert(options: Options) -> None:
+    """Turn the SequenceFiles that a MapReduce count left into a table that rank can read."""
+    save_table(read_sequence_files(build_session(), options.input, options.run_id), options.table)
+
+
+def _verify(options: Options) -> None:
+    """Check existing reports against the texts, accepting any order among tied words."""
+    spark = build_session()
+    rules = read_rules(spark, **_rule_options(options))
+    reported = (read_flat_reports if options.flat else read_reports)(spark, options.reports)
+    verdicts = verify_files(reported, options.input, rules, options.k, options.raw_names)
+    failed = pin(verdicts.where(~F.col("agrees")))
+    if n_failed := failed.count():
+        failed.show(truncate=False)
+        raise SystemExit(f"{n_failed} lists disagree with the texts")
+    print("All reports agree with the texts")
+
+
+def _watch(options: Options) -> None:
+    """Keep reports current as new files appear in a folder."""
+    spark = build_session()
+    rules = read_rules(spark, **_rule_options(options))
+    job = FolderReports(spark, options.state, rules, options.k)
+    lines = stream_lines(spark, options.input, options.files_per_batch)
+    if options.every is None:
+        job.catch_up(lines)
+    else:
+        job.run(lines, processingTime=f"{options.every} seconds")
+
+
+def _query(options: Options) -> None:
+    """Run a ready-made query on a folder of Parquet tables, and save its result."""
+    spark = build_session()
+    require_new(spark, options.output)
+    save_table(QUERIES[options.name](spark, options.tables), options.output)
+
+
+def _describe(options: Options) -> None:
+    """List the ready-made queries, or explain one of them."""
+    if options.name:
+        print(inspect.getdoc(QUERIES[options.name]))
+        return
+    for name, query in QUERIES.items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _rule_options(options: Options) -> dict:
+    return {
+        "pattern_files": options.patterns,
+        "stop_word_files": options.stop_words,
+        "min_length": options.min_length,
+    }
+
+
+def _parser() -> argparse.ArgumentParser:
+    texts = argparse.ArgumentParser(add_help=False)
+    texts.add_argument("input", help="a text file, a folder tree or a glob")
+    rule_file = {"action": "append", "default": [], "metavar": "FILE"}
+    texts.add_argument("--patterns", help="regexes to blank out; repeatable", **rule_file)
+    texts.add_argument("--stop-words", help="words to drop; repeatable", **rule_file)
+    texts.add_argument("--min-length", type=int, default=DEFAULT_MIN_LENGTH, metavar="N")
     lists = argparse.ArgumentParser(add_help=False)
     lists.add_argument("-k", type=int, default=DEFAULT_K, help="words per report")
+    names = argparse.ArgumentParser(add_help=False)
+    names.add_argument("--raw-names", action="store_true", help="group by file name, not label")
 
     parser = argparse.ArgumentParser(prog="termtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    report = commands.add_parser("report", parents=[texts, lists], help="texts to reports")
-    report.add_argument("output_path", help="a new folder for the reports")
-    report.add_argument("--raw-names", action="store_true", help="group by file name, not label")
-    report.set_defaults(job=report_files)
+    def command(
+        name: str, run: Callable[[Options], None], *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    report = command("report", _report, texts, lists, names)
+    report.add_argument("output", help="a new folder for the reports")
+
+    resume = command("resume", _resume, texts, lists)
+    resume.add_argument("state", help="the run's folder; give the same one to go on")
+
+    count = command("count", _count, texts)
+    count.add_argument("table", help="a new folder for the count table")
+
+    rank = command("rank", _rank, lists)
+    rank.add_argument("table", help="a count table, or packed count records")
+    rank.add_argument("output", help="a new folder for the reports")
+    rank.add_argument("--quarantine", metavar="FOLDER", help="a new folder for unusable rows")
+
+    convert = command("convert", _convert)
+    convert.add_argument("input", help="SequenceFiles of word------file keys and integer counts")
+    convert.add_argument("table", help="a new folder for the records")
+    convert.add_argument("--run-id", type=int, default=1, metavar="N")
+
+    verify = command("verify", _verify, texts, lists, names)
+    verify.add_argument("reports", help="the folder of the reports")
+    verify.add_argument("--flat", action="store_true", help="files are named <label>-r-00000")
+
+    watch = command("watch", _watch, texts, lists)
+    watch.add_argument("state", help="the folder for checkpoints and reports")
+    watch.add_argument("--every", type=int, metavar="SECONDS", help="keep looking for new files")
+    watch.add_argument("--files-per-batch", type=int, metavar="N")
 
-    count = commands.add_parser("count", parents=[texts], help="texts to a count table")
-    count.add_argument("table_path", help="a new folder for the count table")
-    count.set_defaults(job=count_files)
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="as listed by describe")
+    query.add_argument("tables", help="the folder of the tables")
+    query.add_argument("output", help="a new folder for the result, as Parquet")
 
-    rank = commands.add_parser("rank", parents=[lists], help="a count table to reports")
-    rank.add_argument("table_path", help="a count table, or packed count records")
-    rank.add_argument("output_path", help="a new folder for the reports")
-    rank.set_defaults(job=rank_saved_counts)
+    describe = command("describe", _describe)
+    describe.add_argument("name", nargs="?", choices=QUERIES, metavar="name")
     return parser

@@ -1,6 +1,7 @@
 """Word counts by writing day, loaded by arrival day."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from termtally.operators.counting import count_words
 from termtally.rules import Rules
 from termtally.sources.batches import BatchLog, summed_by
 from termtally.sources.tables import SCHEMAS
+from termtally.validation import require_positive
 
 _COUNTS = "word string, cnt long, day_utc date"
 _QUARANTINE = f"{SCHEMAS['text_lines']}, reason string"
@@ -61,6 +63,18 @@ class DailyCounts:
             undated.write.parquet(self.log.location(batch, "quarantine"))
         return True
 
+    def backfill(self, lines: DataFrame, loads: int) -> None:
+        """Load all arrival dates in up to `loads` ranges, so that a stop loses one at most."""
+        require_positive("loads", loads)
+        day = utc_date(F.col("arrived_at"))
+        first, last = lines.agg(F.min(day), F.max(day)).first()
+        if first is None:
+            return
+        n_days = (last - first).days + 1
+        cuts = sorted({n_days * part // loads for part in range(loads + 1)})
+        for start, end in pairwise(cuts):
+            self.load(lines, first + timedelta(days=start), first + timedelta(days=end - 1))
+
 
 def _arrived_between(first: date, last: date) -> Column:
     arrived = F.col("arrived_at")

@@ -63,8 +63,7 @@ def report_files(
     require_positive("k", k)
     require_new(spark, output_path)
     rules = read_rules(spark, pattern_files, stop_word_files, min_length)
-    group = F.col("file_name") if raw_names else label(F.col("file_name"))
-    counts = pin(count_lists(read_lines(spark, input_path), rules, group))
+    counts = pin(count_path(spark, input_path, rules, raw_names))
     write_reports(top_k(counts, k), output_path)
     return RunCounters.of(counts)
 
@@ -82,7 +81,7 @@ def count_files(
     """Save the full count table, per base name and for the corpus, as a new Parquet table."""
     require_new(spark, table_path)
     rules = read_rules(spark, pattern_files, stop_word_files, min_length)
-    counts = count_lists(read_lines(spark, input_path), rules, F.col("file_name"))
+    counts = count_path(spark, input_path, rules, raw_names=True)
     return RunCounters.of(save_table(counts, table_path))
 
 
@@ -111,6 +110,12 @@ def rank_saved_counts(
     write_reports(top_k(merge_labels(saved.where(usable)), k), output_path)
 
 
+def count_path(spark: SparkSession, path: str, rules: Rules, raw_names: bool = False) -> DataFrame:
+    """Return the lazy count table of text files, by label or, with `raw_names`, by base name."""
+    name = F.col("file_name")
+    return count_lists(read_lines(spark, path), rules, name if raw_names else label(name))
+
+
 def merge_labels(count_table: DataFrame) -> DataFrame:
     """Turn a count table by file name into one by label, adding up equal labels."""
     labelled = count_table.withColumn("grp", label(F.col("grp")))

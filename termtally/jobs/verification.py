@@ -3,11 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termtally.jobs.reports import count_path
 from termtally.operators.counting import LIST
 from termtally.operators.ranking import DEFAULT_K
+from termtally.rules import Rules
 from termtally.validation import require_positive
 
 
+def verify_files(
+    reported: DataFrame, input_path: str, rules: Rules, k: int = DEFAULT_K, raw_names: bool = False
+) -> DataFrame:
+    """Count the text files afresh, and check reports against that with `verify_reports`."""
+    truth = count_path(reported.sparkSession, input_path, rules, raw_names)
+    return verify_reports(reported, truth, k)
+
+
 def verify_reports(reported: DataFrame, count_table: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Return ``scope, grp, n_lines, n_wrong, agrees`` for every list on either side.
 

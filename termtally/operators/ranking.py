@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtally.operators.counting import LIST
+from termtally.operators.counting import LIST, overall, word_totals
 from termtally.operators.joins import attach
 from termtally.operators.ordering import Order, number_rows
 from termtally.storage import pin
@@ -42,6 +42,14 @@ def top_k(
     return ranked.where(F.col("rnk") <= k).select(*by, F.col("rnk").cast("long"), *others)
 
 
+def corpus_list(file_counts: DataFrame, k: int) -> DataFrame:
+    """Rank ``file_name, word, cnt`` rows as one list: ``rnk, word, cnt, n_files, per_million``."""
+    require_positive("k", k)
+    totals = pin(word_totals(file_counts))
+    per_million = F.col("cnt") * 1e6 / overall(totals, F.sum("cnt"))
+    return top_k(totals, k, by=()).withColumn("per_million", per_million)
+
+
 def rank_all(count_table: DataFrame) -> DataFrame:
     """Add `rnk` to every word of every list, with no cutoff."""
     return number_rows(count_table, LIST, by_frequency(), "rnk")

@@ -20,6 +20,12 @@ def explode_tokens(lines: DataFrame, rules: Rules, *keep: str) -> DataFrame:
     return lines.select(*keep, F.explode(rules.tokens()).alias("word"))
 
 
+def place_tokens(lines: DataFrame, rules: Rules, *keep: str) -> DataFrame:
+    """Like `explode_tokens`, with each token's `pos` in its line, from 1."""
+    tokens = lines.select(*keep, F.posexplode(rules.tokens()).alias("pos", "word"))
+    return tokens.withColumn("pos", F.col("pos").cast("long") + 1)
+
+
 def explode_words(lines: DataFrame, rules: Rules, *keep: str) -> DataFrame:
     """Emit one row per occurrence of a word."""
     tokens = lines.select(*keep, F.explode(rules.tokens(min_length=rules.min_length)).alias("word"))

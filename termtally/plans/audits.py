@@ -9,7 +9,12 @@ from termtally.sources.tables import Tables
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per file how many tokens each filter removes."""
+    """Show per file how many tokens each filter removes.
+
+    A file with `n_kept` of 0 gets no report, and the other columns say why.
+
+    Returns ``file_name, n_lines, n_tokens, n_stop, n_integer, n_short, n_kept``.
+    """
     tables = Tables(spark, data_dir)
     return audits.filter_losses(tables.texts(), tables.default_rules)
 
@@ -29,7 +34,13 @@ FROM files LEFT JOIN fates ON file_name IS NOT DISTINCT FROM name GROUP BY ALL""
 
 
 def stop_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each stop-word entry removes, and which are corrupt, repeated or unused."""
+    """Show what each stop-word entry removes, and which are corrupt, repeated or unused.
+
+    Entries match exactly, so a stray capital or space silently disables one. `status` is ``empty``,
+    ``repeat``, ``unmatchable``, ``unused`` or ``used``.
+
+    Returns ``list_name, line_no, word, status, hits, n_files``.
+    """
     tables = Tables(spark, data_dir)
     return audits.audit_stop_words(tables.texts(), tables.read("stop_words"), Rules())
 
@@ -49,7 +60,13 @@ FROM stop_words LEFT JOIN found USING (word)"""
 
 
 def skip_pattern_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each regex removes in its turn, and which are invalid or repeated."""
+    """Show how much each regex removes in its turn, and which are invalid or repeated.
+
+    An applied regex without matches is useless or hidden by an earlier one. `status` is ``empty``,
+    ``repeat``, ``invalid`` or ``applied``.
+
+    Returns ``list_name, line_no, status, n_lines, n_matches``.
+    """
     tables = Tables(spark, data_dir)
     return audits.audit_patterns(tables.texts(), tables.read("skip_patterns"))
 
@@ -76,7 +93,12 @@ FROM entries LEFT JOIN matches USING (list_name, line_no) GROUP BY ALL"""
 
 
 def leftover_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the marks, symbols and invisible characters that survive scrubbing."""
+    """Find the marks, symbols and invisible characters that survive scrubbing.
+
+    Each splits the count of the words it clings to, and is a candidate for a new pattern.
+
+    Returns ``code_point, cnt, n_words, top_word``.
+    """
     return audits.stray_characters(inputs.corpus_counts(Tables(spark, data_dir)))
 
 
@@ -89,7 +111,12 @@ GROUP BY ALL"""
 
 
 def case_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each word's written forms and its usual one."""
+    """Show each word's written forms and its usual one.
+
+    A word that is seldom written in lowercase is likely a name or a speaker's tag.
+
+    Returns ``word, cnt, n_forms, lower_cnt, top_form``.
+    """
     tables = Tables(spark, data_dir)
     return audits.case_variants(tables.texts(), tables.default_rules)
 

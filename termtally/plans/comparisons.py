@@ -12,7 +12,13 @@ from termtally.sources.tables import DEFAULT_STOP_LIST, Tables
 
 
 def catalog_rollup_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank words per author within genre, per genre, and for the whole corpus."""
+    """Rank words per author within genre, per genre, and for the whole corpus.
+
+    Each level keeps 100 words of its own full counts. Unknown genres and authors form groups of
+    their own, which `grain` tells from the totals.
+
+    Returns ``grain, genre, author, rnk, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     lines = with_catalog(tables.texts(), tables.read("file_catalog"), "genre", "author")
     counts = count_words(lines, tables.default_rules, "genre", "author")
@@ -29,7 +35,13 @@ SELECT grain, genre, author, rnk, word, cnt FROM {sql.top("levels", "grain, genr
 
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank words per language, each filtered by its own stop list."""
+    """Rank words per language, each filtered by its own stop list.
+
+    One language's stop word can be another's content word. A language without a list uses the
+    default one.
+
+    Returns ``lang, rnk, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     lines = with_catalog(tables.texts(), tables.read("file_catalog"), "lang")
     counts = count_words(lines, Rules(), "lang")
@@ -53,7 +65,12 @@ _AUTHOR_COUNTS = f"(FROM {sql.counts(sql.CATALOGED_WORDS, 'author')} WHERE autho
 
 
 def author_keyness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the words that each author uses far more than the others do."""
+    """Find the words that each author uses far more than the others do.
+
+    The 25 highest by log-likelihood are kept, among words that the author uses five times or more.
+
+    Returns ``author, rnk, word, cnt, rest_cnt, keyness``.
+    """
     return comparisons.key_words(_author_counts(Tables(spark, data_dir)), "author")
 
 
@@ -72,7 +89,12 @@ FROM {sql.top("scored", "author", 25, "round(keyness, 6) DESC, word")}"""
 
 
 def top_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two authors by their top-100 lists."""
+    """Compare every two authors by their top-100 lists.
+
+    Authors who share many words at similar ranks write alike.
+
+    Returns ``author_a, author_b, n_shared, jaccard, mean_rank_gap``.
+    """
     return comparisons.list_overlap(_author_counts(Tables(spark, data_dir)))
 
 
@@ -91,7 +113,12 @@ FROM pairs LEFT JOIN shared USING (author_a, author_b) GROUP BY author_a, author
 
 
 def word_trends_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the 100 most frequent words across decades of publication."""
+    """Follow the 100 most frequent words across decades of publication.
+
+    Rates are per million words of the decade, so that thin and rich decades can be compared.
+
+    Returns ``word, decade, cnt, per_million, prev_per_million``.
+    """
     tables = Tables(spark, data_dir)
     decade = F.col("pub_year") - F.pmod("pub_year", F.lit(10))
     lines = inputs.lines_with(tables, "pub_year").withColumn("decade", decade)

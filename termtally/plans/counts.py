@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.jobs.exports import export_sorted
-from termtally.operators.counting import count_words, counters, overall, word_totals
-from termtally.operators.ranking import rank_all, top_k, top_k_with_ties
+from termtally.operators.counting import count_words, counters
+from termtally.operators.ranking import corpus_list, rank_all, top_k, top_k_with_ties
 from termtally.plans import inputs, sql
 from termtally.rules import Rules
 from termtally.sources.tables import Tables
-from termtally.storage import new_work_dir, pin, save_table
-from termtally.validation import require_positive
+from termtally.storage import new_work_dir, save_table
 
 
 def group_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each word per file."""
+    """Count each word per file.
+
+    Lines without a file name form one more group.
+
+    Returns ``file_name, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     return count_words(tables.texts(), tables.default_rules, "file_name")
 
@@ -23,7 +27,10 @@ GROUP_WORD_COUNTS_SQL = f"SELECT * FROM {sql.counts(sql.WORDS, 'file_name')}"
 
 
 def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each word over all files."""
+    """Count each word over all files.
+
+    Returns ``word, cnt``.
+    """
     return inputs.corpus_counts(Tables(spark, data_dir))
 
 
@@ -31,7 +38,12 @@ CORPUS_WORD_COUNTS_SQL = f"SELECT * FROM {sql.CORPUS_COUNTS}"
 
 
 def scoped_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each word per file and over all files, in one scan."""
+    """Count each word per file and over all files, in one scan.
+
+    This is the count table from which every report is cut.
+
+    Returns ``scope, grp, word, cnt``.
+    """
     return inputs.file_lists(Tables(spark, data_dir))
 
 
@@ -39,7 +51,13 @@ SCOPED_WORD_COUNTS_SQL = f"SELECT * FROM {sql.LIST_COUNTS}"
 
 
 def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a run's two counters: words kept and count rows made."""
+    """Give a run's two counters: words kept and count rows made.
+
+    They are read off the count table, so retried tasks cannot inflate them, and they can be
+    compared from run to run.
+
+    Returns ``input_words, output_words``.
+    """
     return counters(scoped_word_counts(spark, data_dir))
 
 
@@ -50,7 +68,12 @@ FROM {sql.WORDS}"""
 
 
 def rank_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the whole vocabulary of every file and of the corpus."""
+    """Rank the whole vocabulary of every file and of the corpus.
+
+    For finding where any word stands, not only the leaders. Large lists are ranked in slices.
+
+    Returns ``scope, grp, word, cnt, rnk``.
+    """
     return rank_all(scoped_word_counts(spark, data_dir))
 
 
@@ -60,7 +83,13 @@ FROM {sql.LIST_COUNTS}"""
 
 
 def sort_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole count table of `documents` in one total order, most frequent first."""
+    """Export the whole count table of `documents` in one total order, most frequent first.
+
+    The files hold the rows in order when read by name, so a consumer can stop at any point. No stop
+    words are dropped.
+
+    Returns ``pos, scope, grp, word, cnt``.
+    """
     counts = inputs.source_lists(Tables(spark, data_dir), stop_words=())
     return export_sorted(counts, new_work_dir(spark, "sorted"))
 
@@ -71,7 +100,12 @@ FROM {sql.list_counts(sql.word_rows(sql.DOCUMENT_LINES, "''"), "source")}"""
 
 
 def top_k_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the top 100 words of every single document as one table."""
+    """Save the top 100 words of every single document as one table.
+
+    The right form when there are too many groups to give each a report file.
+
+    Returns ``doc_id, rnk, word, cnt``.
+    """
     rules = Rules(stop_words=inputs.DOCUMENT_STOP_WORDS)
     counts = count_words(inputs.document_lines(Tables(spark, data_dir)), rules, "doc_id")
     return save_table(top_k(counts, by=["doc_id"]), new_work_dir(spark, "ranked"))
@@ -82,11 +116,13 @@ SELECT doc_id, rnk, word, cnt FROM {sql.top(sql.counts(sql.DOCUMENT_WORDS, "doc_
 
 
 def top_k_corpus(spark: SparkSession, data_dir: str, k: int = 5000) -> DataFrame:
-    """Keep a long corpus list, with each word's number of files and its rate per million."""
-    require_positive("k", k)
-    totals = pin(word_totals(group_word_counts(spark, data_dir)))
-    per_million = F.col("cnt") * 1e6 / overall(totals, F.sum("cnt"))
-    return top_k(totals, k, by=()).withColumn("per_million", per_million)
+    """Keep a long corpus list, with each word's number of files and its rate per million.
+
+    The number of files tells a word in general use from one that a single text repeats.
+
+    Returns ``rnk, word, cnt, n_files, per_million``.
+    """
+    return corpus_list(group_word_counts(spark, data_dir), k)
 
 
 TOP_K_CORPUS_SQL = f"""
@@ -98,7 +134,12 @@ SELECT rnk, word, cnt, n_files, per_million FROM {sql.top("totals", "", 5000)}""
 
 
 def top_words_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give top-100 lists of `documents` in which equal counts share a rank and stay together."""
+    """Give top-100 lists of `documents` in which equal counts share a rank and stay together.
+
+    No word is kept or cut because of its spelling, so a list may run past 100 rows.
+
+    Returns ``scope, grp, word, cnt, rnk, n_tied``.
+    """
     return top_k_with_ties(inputs.source_lists(Tables(spark, data_dir)))
 
 

@@ -13,13 +13,24 @@ from termtally.storage import new_work_dir, save_table
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, in bounded memory, the words that make up a thousandth of the corpus or more."""
+    """Find, in bounded memory, the words that make up a thousandth of the corpus or more.
+
+    No word is shuffled, only small sketches. Estimates are off by under one in 2000 of all
+    occurrences.
+
+    Returns ``word, est_cnt, total_words``.
+    """
     tables = Tables(spark, data_dir)
     return estimates.heavy_words(explode_words(tables.texts(), tables.default_rules))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of distinct words per author and in the corpus."""
+    """Estimate the number of distinct words per author and in the corpus.
+
+    HyperLogLog sketches take the place of a shuffle of the vocabulary, at an error near 1%.
+
+    Returns ``scope, grp, n_words, est_distinct``.
+    """
     tables = Tables(spark, data_dir)
     lines = with_catalog(tables.texts(), tables.read("file_catalog"), "author")
     words = explode_words(lines, tables.default_rules, "author")
@@ -27,7 +38,12 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per writing day, and estimate vocabulary sizes from the sketches alone."""
+    """Store one sketch per writing day, and estimate vocabulary sizes from the sketches alone.
+
+    Distinct counts cannot be added across days, but sketches can be merged.
+
+    Returns ``day_utc, est_day, est_week, est_to_date``.
+    """
     tables = Tables(spark, data_dir)
     lines = tables.texts().select(utc_date(F.col("written_at")).alias("day_utc"), "line").dropna()
     words = explode_words(lines, tables.default_rules, "day_utc")
@@ -36,7 +52,12 @@ def approx_rolling_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequency_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a fixed-size frequency sketch, and look up the watched words in it."""
+    """Store a fixed-size frequency sketch, and look up the watched words in it.
+
+    The sketch is built without knowing the words to be asked for, and never answers too low.
+
+    Returns ``word, est_cnt, total_words``.
+    """
     tables = Tables(spark, data_dir)
     rules = tables.default_rules
     sketch = estimates.frequency_sketch(explode_words(tables.texts(), rules))
@@ -46,6 +67,11 @@ def approx_frequency_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the corpus top 100 from a tenth of the lines."""
+    """Preview the corpus top 100 from a tenth of the lines.
+
+    For trying out rules at a tenth of the cost. Every run draws the same lines.
+
+    Returns ``rnk, word, est_cnt``.
+    """
     tables = Tables(spark, data_dir)
     return estimates.preview_top_words(tables.read("text_lines"), tables.default_rules)

@@ -8,7 +8,13 @@ from termtally.sources.tables import Tables
 
 
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank two-word and three-word phrases, including those that run over a line break."""
+    """Rank two-word and three-word phrases, including those that run over a line break.
+
+    Line breaks in verse and wrapped prose say nothing about where a phrase ends. Dropped tokens
+    leave no gap, and each length keeps 100 phrases.
+
+    Returns ``n, rnk, phrase, cnt, n_files``.
+    """
     tables = Tables(spark, data_dir)
     lines = tables.distinct_lines("file_name", "line_no").dropna(subset=["file_name"])
     return phrases.frequent_phrases(lines, tables.default_rules)
@@ -29,7 +35,13 @@ SELECT n, rnk, phrase, cnt, n_files FROM {sql.top("phrases", "n", 100, "cnt DESC
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score adjacent word pairs by how much more often they occur than chance predicts."""
+    """Score adjacent word pairs by how much more often they occur than chance predicts.
+
+    Names and set expressions score high even if their words are rare. A pair needs five
+    occurrences.
+
+    Returns ``first_word, second_word, cnt, pmi``.
+    """
     tables = Tables(spark, data_dir)
     return phrases.associated_pairs(tables.texts(), tables.default_rules)
 
@@ -47,7 +59,12 @@ FROM pairs QUALIFY cnt >= 5"""
 
 
 def word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each word the ten words that most often stand within five places of it."""
+    """List for each word the ten words that most often stand within five places of it.
+
+    Places are counted within a line, after filtering, and a pair must meet three times.
+
+    Returns ``word, rnk, neighbor, cnt``.
+    """
     tables = Tables(spark, data_dir)
     return phrases.frequent_neighbors(tables.texts(), tables.default_rules)
 

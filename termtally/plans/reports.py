@@ -16,7 +16,13 @@ from termtally.storage import new_work_dir, save_table
 
 
 def word_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job from text files and two rule files, and read its reports back."""
+    """Run the whole job from text files and two rule files, and read its reports back.
+
+    `text_files` is unpacked into folders, and the lists ``punctuation`` and ``general`` into rule
+    files. Each label and the corpus get their 100 most frequent words.
+
+    Returns ``scope, grp, rnk, word, cnt, line``.
+    """
     tables = Tables(spark, data_dir)
     output = new_work_dir(spark, "reports")
     report_files(
@@ -33,7 +39,13 @@ WORD_FREQUENCY_REPORT_SQL = sql.report(sql.list_counts(sql.word_rows(sql.FILE_LI
 
 
 def count_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the counting stage alone, from files, and read the saved count table back."""
+    """Run the counting stage alone, from files, and read the saved count table back.
+
+    Counting is the costly stage, so the table can be kept and ranked again with any k. Groups are
+    base names here; labels are made when ranking.
+
+    Returns ``scope, grp, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     output = new_work_dir(spark, "counts")
     count_files(
@@ -50,7 +62,12 @@ COUNT_FILES_TO_TABLE_SQL = f"SELECT * FROM {sql.list_counts(sql.word_rows(sql.FI
 
 
 def report_without_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a first look at a collection: the whole job with no scrubbing and no stop words."""
+    """Take a first look at a collection: the whole job with no scrubbing and no stop words.
+
+    Punctuation stays attached to words, which shows what patterns the collection will need.
+
+    Returns ``scope, grp, rnk, word, cnt, line``.
+    """
     output = new_work_dir(spark, "reports")
     report_files(spark, inputs.text_folder(Tables(spark, data_dir)), output)
     return read_reports(spark, output)
@@ -62,7 +79,13 @@ REPORT_WITHOUT_RULES_SQL = sql.report(
 
 
 def report_with_many_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank `text_lines` under three pattern files and two stop-word files, into one table."""
+    """Rank `text_lines` under three pattern files and two stop-word files, into one table.
+
+    Markup is removed first, then typographic marks, then punctuation: the markup patterns rely on
+    brackets that the punctuation patterns would erase.
+
+    Returns ``scope, grp, rnk, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     rules = read_rules(
         spark,
@@ -84,7 +107,12 @@ FROM {sql.top(sql.list_counts(_THOROUGHLY_CLEANED_WORDS, sql.label()))}"""
 
 
 def report_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job on `documents`, with a list per `source`."""
+    """Run the whole job on `documents`, with a list per `source`.
+
+    This is the route for texts that lie in a table already. It writes nothing.
+
+    Returns ``scope, grp, rnk, word, cnt, line``.
+    """
     documents = Tables(spark, data_dir).texts("documents")
     return report_table(documents, "text", "source", stop_words=inputs.DOCUMENT_STOP_WORDS)
 
@@ -93,7 +121,12 @@ REPORT_FROM_TABLE_SQL = sql.report(sql.SOURCE_COUNTS)
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format the lists of `text_lines`, per file name and overall, as report lines."""
+    """Format the lists of `text_lines`, per file name and overall, as report lines.
+
+    For callers that want the text of the reports without the files.
+
+    Returns ``scope, grp, line``.
+    """
     ranked = top_k(inputs.file_lists(Tables(spark, data_dir)))
     return ranked.select(*LIST, report_line().alias("line"))
 
@@ -102,7 +135,10 @@ REPORT_LINES_SQL = f"SELECT scope, grp, line FROM ({sql.report(sql.LIST_COUNTS)}
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the lists of `documents` as one text file each, and read the lines back."""
+    """Write the lists of `documents` as one text file each, and read the lines back.
+
+    Returns ``scope, grp, line``.
+    """
     output = new_work_dir(spark, "reports")
     write_reports(report_from_table(spark, data_dir), output)
     return read_reports(spark, output).select(*LIST, "line")

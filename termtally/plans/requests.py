@@ -21,7 +21,13 @@ _NAME_MATCHES = """file_name LIKE
 
 
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each request's k, rule lists and regexes, and measure the input it selects."""
+    """Check each request's k, rule lists and regexes, and measure the input it selects.
+
+    No text is read, so mistakes are found cheaply. `verdict` is ``ok``, ``bad_k``,
+    ``unknown_list``, ``bad_regex`` or ``no_input``.
+
+    Returns ``request_id, verdict, n_files, n_lines``.
+    """
     tables = Tables(spark, data_dir)
     verdicts = _request_batch(tables, tables.read("text_lines")).verdicts
     return verdicts.select("request_id", "verdict", "n_files", "n_lines")
@@ -46,7 +52,12 @@ FROM run_requests JOIN sizes USING (request_id)"""
 
 
 def requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a report for every valid request, record the others, and read the reports back."""
+    """Write a report for every valid request, record the others, and read the reports back.
+
+    Each request has its own files, rules and k, but all share one scan of the text.
+
+    Returns ``request_id, rnk, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     output = new_work_dir(spark, "requests")
     _request_batch(tables, tables.texts()).serve(output)

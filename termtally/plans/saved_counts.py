@@ -13,7 +13,12 @@ from termtally.storage import new_work_dir, save_table
 
 
 def saved_counts_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ranking stage alone on `legacy_counts`, and read its reports back."""
+    """Run the ranking stage alone on `legacy_counts`, and read its reports back.
+
+    All runs are added up. Records with a broken key or count go to a quarantine table.
+
+    Returns ``scope, grp, rnk, word, cnt, line``.
+    """
     work = new_work_dir(spark, "rerank")
     rank_saved_counts(spark, Tables(spark, data_dir).path("legacy_counts"), f"{work}/reports")
     return read_reports(spark, f"{work}/reports")
@@ -26,7 +31,13 @@ SAVED_COUNTS_RERANK_SQL = sql.report(f"""(
 
 
 def saved_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the old runs' totals, then merge the counts of `text_files` into them."""
+    """Store the old runs' totals, then merge the counts of `text_files` into them.
+
+    The texts of old runs are gone, so a total over everything has to start from their records. Each
+    source is recorded by name and cannot be added twice.
+
+    Returns ``word, legacy_cnt, fresh_cnt, cnt``.
+    """
     tables = Tables(spark, data_dir)
     corpus = MergedCorpusTable(spark, new_work_dir(spark, "corpus"))
     corpus.merge_records("legacy_counts", tables.read("legacy_counts"))
@@ -46,7 +57,12 @@ FROM legacy FULL JOIN fresh USING (word)"""
 
 
 def saved_counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the words whose run total is not the sum of their per-file counts."""
+    """Find the words whose run total is not the sum of their per-file counts.
+
+    Run this before trusting old records: it exposes lost records and 32-bit sums that wrapped.
+
+    Returns ``run_id, word, total_cnt, files_cnt, fault``.
+    """
     return reconcile(Tables(spark, data_dir).read("legacy_counts"))
 
 
@@ -61,7 +77,13 @@ WHERE total_cnt IS DISTINCT FROM files_cnt"""
 
 
 def saved_counts_refilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the old runs anew with two stop lists and a minimum length of 4 applied."""
+    """Save the old runs anew with two stop lists and a minimum length of 4 applied.
+
+    Stricter filters only remove words, so they need no text. Each run's totals are summed afresh
+    from what is left.
+
+    Returns ``run_id, scope, grp, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     stricter = Rules(stop_words=tables.stop_words("general", "extra"), min_length=4)
     counts = refilter(tables.read("legacy_counts"), stricter)

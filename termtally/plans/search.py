@@ -12,7 +12,13 @@ from termtally.storage import new_work_dir
 
 
 def tf_idf_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten words that best mark each file."""
+    """Find the ten words that best mark each file.
+
+    Plain counts put the same words on top everywhere; tf-idf discounts them by the number of files
+    that share them.
+
+    Returns ``file_name, rnk, word, cnt, n_files, score``.
+    """
     return search.keywords(inputs.file_counts(Tables(spark, data_dir)))
 
 
@@ -26,7 +32,12 @@ FROM {sql.top("scored", "file_name", 10, "round(score, 6) DESC, word")}"""
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the index from each word to the files that hold it, in blocks of 1000 files."""
+    """Save the index from each word to the files that hold it, in blocks of 1000 files.
+
+    Blocks keep rows small even for a word that is in every file.
+
+    Returns ``word, block_no, n_files, file_names, cnts``.
+    """
     tables = Tables(spark, data_dir)
     lines = tables.texts().dropna(subset=["file_name"])
     counts = count_words(lines, tables.default_rules, "file_name")
@@ -43,7 +54,13 @@ GROUP BY ALL"""
 
 
 def file_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the counts as a sparse file-by-word matrix over a numbered vocabulary."""
+    """Save the counts as a sparse file-by-word matrix over a numbered vocabulary.
+
+    This is the input that statistical tools expect. Words of a single file get no number and are
+    summed in `other_cnt`.
+
+    Returns ``file_name, word_ids, cnts, other_cnt``.
+    """
     tables = Tables(spark, data_dir)
     names = tables.read("text_lines").select("file_name").dropna().distinct()
     return export_matrix(inputs.file_counts(tables), names, new_work_dir(spark, "matrix"))
@@ -74,7 +91,12 @@ _TERM_MATCHES = f"""(
 
 
 def watch_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the watched words and phrases, including those that never occur."""
+    """Count the watched words and phrases, including those that never occur.
+
+    Terms are tokenized like lines and nothing is filtered, so stop words can be watched too.
+
+    Returns ``term_id, cnt, n_lines, n_files``.
+    """
     tables = Tables(spark, data_dir)
     return search.count_terms(tables.texts(), tables.read("watch_terms"), Rules())
 
@@ -86,7 +108,12 @@ FROM watch_terms LEFT JOIN {_TERM_MATCHES} USING (term_id) GROUP BY term_id"""
 
 
 def concordance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every occurrence of the watched terms with five tokens on either side."""
+    """Show every occurrence of the watched terms with five tokens on either side.
+
+    For seeing how a term is used, which a count cannot show.
+
+    Returns ``term_id, line_id, pos, file_name, line_no, left_context, right_context``.
+    """
     tables = Tables(spark, data_dir)
     return search.terms_in_context(tables.texts(), tables.read("watch_terms"), Rules())
 
@@ -99,7 +126,12 @@ FROM {_TERM_MATCHES}"""
 
 
 def files_ranked_for_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten files most relevant to each watched term."""
+    """Find the ten files most relevant to each watched term.
+
+    The score is BM25, under which a long file does not win by length alone.
+
+    Returns ``term_id, rnk, file_name, score``.
+    """
     tables = Tables(spark, data_dir)
     terms = tables.read("watch_terms")
     return search.rank_files(inputs.file_counts(tables), terms, tables.default_rules)

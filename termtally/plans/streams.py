@@ -16,7 +16,12 @@ from termtally.streaming.trending import TrendingWords
 
 
 def stream_folder_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the reports current while the files of `text_files` appear in a folder."""
+    """Keep the reports current while the files of `text_files` appear in a folder.
+
+    Full counts are kept, so a word below the cutoff can still rise into a list.
+
+    Returns ``scope, grp, rnk, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     job = FolderReports(spark, new_work_dir(spark, "stream"), tables.default_rules)
     replay_files(job, tables.read("text_files"), new_work_dir(spark, "inbox"))
@@ -29,7 +34,12 @@ FROM {sql.top(sql.list_counts(sql.word_rows(sql.FILE_LINES), sql.label()))}"""
 
 
 def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each word's running count, and when it was first and last written."""
+    """Keep each word's running count, and when it was first and last written.
+
+    Every delivery counts, however late, and each batch stores only the words that it changed.
+
+    Returns ``word, cnt, first_written, last_written``.
+    """
     tables = Tables(spark, data_dir)
     job = RunningCounts(spark, new_work_dir(spark, "stream"), tables.default_rules)
     replay_rows(job, tables.texts(), new_work_dir(spark, "inbox"))
@@ -42,7 +52,12 @@ FROM {sql.WORDS} GROUP BY word"""
 
 
 def stream_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count words per file, taking each line once however often it is delivered."""
+    """Count words per file, taking each line once however often it is delivered.
+
+    For sources that promise delivery at least once. Lines are told apart by id, not by text.
+
+    Returns ``file_name, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     job = DistinctLineCounts(spark, new_work_dir(spark, "stream"), tables.default_rules)
     replay_rows(job, tables.read("text_lines"), new_work_dir(spark, "inbox"))
@@ -54,7 +69,13 @@ SELECT * FROM {sql.counts(sql.word_rows(sql.DISTINCT_LINES), "file_name")}"""
 
 
 def stream_windowed_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the top ten words of 24-hour windows that start every six hours."""
+    """Keep the top ten words of 24-hour windows that start every six hours.
+
+    Windows go by writing time. A line that is undated, arrives before it was written, or arrives
+    more than two hours after goes to a side table.
+
+    Returns ``window_start, rnk, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     job = WindowedTopWords(spark, new_work_dir(spark, "stream"), tables.default_rules)
     replay_rows(job, tables.texts(), new_work_dir(spark, "inbox"))
@@ -71,7 +92,13 @@ FROM {sql.top(sql.counts(sql.word_rows("windowed"), "window_start"), "window_sta
 
 
 def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a word's share of a day is five times its share of the week before."""
+    """Raise an alert when a word's share of a day is five times its share of the week before.
+
+    Days go by arrival, and a word needs ten occurrences in the day, so that rare words do not set
+    off alerts by chance.
+
+    Returns ``day_utc, word, cnt, prior_cnt, lift``.
+    """
     tables = Tables(spark, data_dir)
     job = TrendingWords(spark, new_work_dir(spark, "stream"), tables.default_rules)
     replay_rows(job, tables.texts(), new_work_dir(spark, "inbox"))
@@ -92,7 +119,12 @@ FROM compared WHERE cnt >= 10 AND cnt * p >= 5 * (earlier + 1) * d"""
 
 
 def stream_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep corpus totals current from puts and deletes that arrive out of order."""
+    """Keep corpus totals current from puts and deletes that arrive out of order.
+
+    The words of a replaced or deleted version are taken back, and a stale change is ignored.
+
+    Returns ``word, cnt, n_files``.
+    """
     tables = Tables(spark, data_dir)
     job = ChangingCorpusTotals(spark, new_work_dir(spark, "stream"), tables.default_rules)
     replay_rows(job, tables.read("file_changes"), new_work_dir(spark, "inbox"))

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from termtally.analysis.audits import label_collisions
 from termtally.jobs.exports import export_scrubbed
-from termtally.operators.words import with_fate, without_integers, without_short, without_stop_words
+from termtally.operators.words import (
+    place_tokens,
+    with_fate,
+    without_integers,
+    without_short,
+    without_stop_words,
+)
 from termtally.plans import inputs, sql
 from termtally.rules import DEFAULT_MIN_LENGTH, Rules
 from termtally.sources.folders import file_inventory
@@ -16,7 +22,12 @@ from termtally.storage import new_work_dir, save_table
 
 
 def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load folders of text files into a table of lines, each with its file and place."""
+    """Load folders of text files into a table of lines, each with its file and place.
+
+    Later jobs can then scan one columnar table instead of opening every file again.
+
+    Returns ``file_path, line_no, file_name, line``.
+    """
     lines = read_numbered_lines(spark, inputs.text_folder(Tables(spark, data_dir)))
     return save_table(lines, new_work_dir(spark, "lines"))
 
@@ -25,7 +36,13 @@ TEXT_SCAN_SQL = f"SELECT file_path, line_no, file_name, line FROM {sql.FILE_LINE
 
 
 def file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every file in the input folders with what a run reads from it."""
+    """List every file in the input folders with what a run reads from it.
+
+    Hidden and empty files leave no trace in the reports, so this is where they show up: `status` is
+    ``skipped``, ``empty`` or ``read``.
+
+    Returns ``file_path, file_name, status, n_lines, n_chars, max_line_chars``.
+    """
     return file_inventory(spark, inputs.text_folder(Tables(spark, data_dir)))
 
 
@@ -41,7 +58,12 @@ GROUP BY file_path"""
 
 
 def file_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map file names to report labels, and show the names that would share a report."""
+    """Map file names to report labels, and show the names that would share a report.
+
+    Labels drop hyphens, so different files can be summed into one report without anyone noticing.
+
+    Returns ``file_name, label, n_lines, n_names, named_all``.
+    """
     return label_collisions(Tables(spark, data_dir).read("text_lines"))
 
 
@@ -52,7 +74,10 @@ FROM (SELECT file_name, {sql.label()} AS label, count(*) AS n_lines
 
 
 def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lowercase every line, which is what patterns and stop words get to see."""
+    """Lowercase every line, which is what patterns and stop words get to see.
+
+    Returns ``line_id, file_name, line``.
+    """
     lines = Tables(spark, data_dir).read("text_lines")
     return lines.select("line_id", "file_name", F.lower("line").alias("line"))
 
@@ -61,7 +86,13 @@ LOWERCASE_SQL = "SELECT line_id, file_name, lower(line) AS line FROM text_lines"
 
 
 def regex_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a lowercased copy of the lines, scrubbed by the markup and punctuation files."""
+    """Write a lowercased copy of the lines, scrubbed by the markup and punctuation files.
+
+    Each match becomes one space and nothing else changes, so the copy shows exactly what the
+    tokenizer is given.
+
+    Returns ``line_id, file_name, clean_line``.
+    """
     tables = Tables(spark, data_dir)
     rules = read_rules(spark, inputs.pattern_files(tables, "markup", "punctuation"))
     lines = tables.texts().select("line_id", "file_name", "line")
@@ -73,16 +104,20 @@ SELECT line_id, file_name, line AS clean_line FROM {sql.scrubbed_lines("markup",
 
 
 def _placed_tokens(tables: Tables) -> DataFrame:
-    lines = tables.distinct_lines()
-    tokens = lines.select("line_id", F.posexplode(Rules().tokens()).alias("pos", "word"))
-    return tokens.withColumn("pos", F.col("pos").cast("long") + 1)
+    return place_tokens(tables.distinct_lines(), Rules(), "line_id")
 
 
 _PLACED_TOKENS = f"SELECT line_id, pos, word FROM {sql.token_rows(sql.DISTINCT_LINES)}"
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every token with its place in the line and the filter, if any, that drops it."""
+    """List every token with its place in the line and the filter, if any, that drops it.
+
+    Use it to find out why a word was or was not counted: `fate` is ``stop_word``, ``integer``,
+    ``short`` or ``kept``. A redelivered line is listed once.
+
+    Returns ``line_id, pos, word, fate``.
+    """
     tables = Tables(spark, data_dir)
     return with_fate(_placed_tokens(tables), tables.default_rules)
 
@@ -95,7 +130,12 @@ FROM ({_PLACED_TOKENS})"""
 
 
 def drop_integers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tokens that pass the integer filter alone."""
+    """List the tokens that pass the integer filter alone.
+
+    Years and page numbers go; ``1st`` and Roman numerals stay.
+
+    Returns ``line_id, pos, word``.
+    """
     return without_integers(_placed_tokens(Tables(spark, data_dir)))
 
 
@@ -103,7 +143,12 @@ DROP_INTEGERS_SQL = f"{_PLACED_TOKENS} WHERE NOT regexp_full_match(word, '[-+]?[
 
 
 def min_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tokens that pass the length filter alone."""
+    """List the tokens that pass the length filter alone.
+
+    A token needs three code points, however many bytes they take.
+
+    Returns ``line_id, pos, word``.
+    """
     return without_short(_placed_tokens(Tables(spark, data_dir)), DEFAULT_MIN_LENGTH)
 
 
@@ -111,7 +156,12 @@ MIN_LENGTH_SQL = f"{_PLACED_TOKENS} WHERE length(word) >= 3"
 
 
 def drop_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tokens that pass a stop-word file alone."""
+    """List the tokens that pass a stop-word file alone.
+
+    Entries match exactly, so one in capitals or with padding removes nothing.
+
+    Returns ``line_id, pos, word``.
+    """
     tables = Tables(spark, data_dir)
     rules = read_rules(spark, stop_word_files=inputs.stop_word_files(tables, "general"))
     return without_stop_words(_placed_tokens(tables), rules)

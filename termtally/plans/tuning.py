@@ -14,7 +14,12 @@ from termtally.storage import new_work_dir, pin
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview what the typographic patterns and the extra stop list would do to each list."""
+    """Preview what the typographic patterns and the extra stop list would do to each list.
+
+    `movement` is ``entered`` or ``left``; words that stay in a top 100 are not shown.
+
+    Returns ``scope, grp, word, movement, old_cnt, new_cnt``.
+    """
     tables = Tables(spark, data_dir)
     proposed = Rules(
         patterns=[*tables.patterns("typographic"), *DEFAULT_PATTERNS],
@@ -38,7 +43,13 @@ FROM ranked GROUP BY scope, grp, word HAVING count(*) FILTER (rnk <= 100) = 1"""
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest stop words for each language, and write them as one file per language."""
+    """Suggest stop words for each language, and write them as one file per language.
+
+    A word found in a quarter of a language's files, and in two at least, says little about any of
+    them.
+
+    Returns ``lang, word, n_files, cnt, file_share``.
+    """
     tables = Tables(spark, data_dir)
     lines = inputs.lines_with(tables, "lang")
     counts = count_words(lines, tables.default_rules, "lang", "file_name")
@@ -59,14 +70,25 @@ GROUP BY lang, word, all_files HAVING n_files >= 2 AND file_share >= 0.25"""
 
 
 def stop_list_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ban words until none crowds the files' top ten, and write them as a stop-word file."""
+    """Ban words until none crowds the files' top ten, and write them as a stop-word file.
+
+    A word crowds the lists if it is in one of every twenty, and in three at least. Banning it lets
+    the next words move up, so the test is repeated.
+
+    Returns ``word, round_no, n_lists``.
+    """
     banned = tuning.grow_stop_list(inputs.file_counts(Tables(spark, data_dir)))
     write_stop_words(banned, new_work_dir(spark, "stop-words"))
     return banned
 
 
 def min_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many occurrences and distinct words each minimum length would keep."""
+    """Show how many occurrences and distinct words each minimum length would keep.
+
+    The `kept_` columns cover a length and all greater ones.
+
+    Returns ``word_length, cnt, n_words, kept_cnt, kept_words``.
+    """
     tables = Tables(spark, data_dir)
     any_length = Rules(stop_words=tables.stop_words(DEFAULT_STOP_LIST), min_length=1)
     return tuning.length_profile(count_words(tables.texts(), any_length))
@@ -81,7 +103,12 @@ WINDOW longer AS (ORDER BY word_length DESC)"""
 
 
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each text its top 100 covers, and the k that would cover more."""
+    """Show how much of each text its top 100 covers, and the k that would cover more.
+
+    `k_half` and `k_ninety` are the shortest lists that cover 50% and 90% of the occurrences.
+
+    Returns ``scope, grp, n_words, n_distinct, top_share, k_half, k_ninety``.
+    """
     return tuning.coverage(inputs.file_lists(Tables(spark, data_dir)))
 
 

@@ -1,13 +1,9 @@
 """Keeping counts and reports current as a collection changes, and looking back at the changes."""
 
-from datetime import timedelta
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.analysis.history import daily_top_words, word_deltas
-from termtally.functions.dates import utc_date
 from termtally.jobs.daily_counts import DailyCounts
 from termtally.jobs.file_counts import FileCountTable
 from termtally.jobs.refresh import refresh_reports
@@ -28,7 +24,13 @@ def _stored_originals(tables: Tables) -> FileCountTable:
 
 
 def count_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the counts of `text_files`, then merge `file_changes` in batches as they arrived."""
+    """Store the counts of `text_files`, then merge `file_changes` in batches as they arrived.
+
+    Only changed files are tokenized, and the table ends up equal to a full recount whatever the
+    order of arrival.
+
+    Returns ``file_path, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     table = _stored_originals(tables)
     for number, changes in enumerate(time_slices(tables.read("file_changes"), "arrived_at")):
@@ -42,7 +44,13 @@ SELECT * FROM {sql.counts(sql.word_rows(sql.latest(sql.VERSIONS)), "file_path")}
 
 
 def report_refresh_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish reports, apply `file_changes`, and say what the refresh did to each label."""
+    """Publish reports, apply `file_changes`, and say what the refresh did to each label.
+
+    Only reports whose lines differ are written again, so consumers need to fetch only those.
+    `outcome` is ``added``, ``removed``, ``rewritten`` or ``unchanged``.
+
+    Returns ``label, outcome, n_lines``.
+    """
     tables = Tables(spark, data_dir)
     table = _stored_originals(tables)
     shelf = ReportShelf(spark, new_work_dir(spark, "shelf"))
@@ -69,16 +77,16 @@ FULL JOIN {_label_reports_sql(sql.latest(sql.VERSIONS))} new USING (label)"""
 
 
 def daily_counts_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all of `text_lines`, in several ranges of arrival dates, into counts by writing day."""
+    """Load all of `text_lines`, in several ranges of arrival dates, into counts by writing day.
+
+    A late line is added to the day it was written on. Redelivered lines count once, and undated
+    ones go to a quarantine table.
+
+    Returns ``day_utc, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
-    lines = tables.read("text_lines")
     table = DailyCounts(spark, new_work_dir(spark, "daily"), tables.default_rules)
-    first, last = lines.agg(utc_date(F.min("arrived_at")), utc_date(F.max("arrived_at"))).first()
-    if first is not None:
-        n_days = (last - first).days + 1
-        cuts = sorted({n_days * i // DEFAULT_DELIVERIES for i in range(DEFAULT_DELIVERIES + 1)})
-        for start, end in pairwise(cuts):
-            table.load(lines, first + timedelta(start), first + timedelta(end - 1))
+    table.backfill(tables.read("text_lines"), DEFAULT_DELIVERIES)
     return table.read()
 
 
@@ -88,7 +96,12 @@ FROM {sql.word_rows(sql.DISTINCT_LINES)} WHERE written_at IS NOT NULL GROUP BY A
 
 
 def corpus_top_words_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the corpus top 100 as it stood at the end of each day with a change."""
+    """Rebuild the corpus top 100 as it stood at the end of each day with a change.
+
+    This reproduces past reports from the change log, without stored copies of the collection.
+
+    Returns ``day_utc, rnk, word, cnt``.
+    """
     tables = Tables(spark, data_dir)
     files, changes = tables.read("text_files"), tables.read("file_changes")
     return daily_top_words(files, changes, tables.default_rules)
@@ -104,7 +117,12 @@ SELECT day_utc, rnk, word, cnt FROM {sql.top("daily", "day_utc")}"""
 
 
 def revision_word_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log which words each put or delete added or removed, and how often."""
+    """Log which words each put or delete added or removed, and how often.
+
+    The log traces a jump in a word's count to the edit that caused it.
+
+    Returns ``change_id, word, file_path, old_cnt, new_cnt``.
+    """
     tables = Tables(spark, data_dir)
     files, changes = tables.texts("text_files"), tables.read("file_changes")
     return word_deltas(files, changes, tables.default_rules)

@@ -8,7 +8,13 @@ from termtally.sources.tables import Tables
 
 
 def vocabulary_richness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the vocabulary of each file and of the corpus."""
+    """Describe the vocabulary of each file and of the corpus.
+
+    Low entropy and few words seen once point to a repetitive text. `zipf_slope` is how fast counts
+    fall with rank on logarithmic scales.
+
+    Returns ``scope, grp, n_words, n_distinct, n_once, entropy_bits, zipf_slope``.
+    """
     return vocabulary.richness(inputs.file_lists(Tables(spark, data_dir)))
 
 
@@ -24,7 +30,12 @@ FROM ranked GROUP BY scope, grp"""
 
 
 def frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many words occur once, twice and so on."""
+    """Count how many words occur once, twice and so on.
+
+    This shows how much of the vocabulary and of the text a minimum count would keep.
+
+    Returns ``cnt, n_words, n_words_at_least, share_at_least``.
+    """
     return vocabulary.spectrum(inputs.corpus_counts(Tables(spark, data_dir)))
 
 
@@ -36,7 +47,12 @@ WINDOW higher AS (ORDER BY cnt DESC)"""
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace how the vocabulary grows as works are added in order of publication."""
+    """Trace how the vocabulary grows as works are added in order of publication.
+
+    A curve that flattens means that further texts would bring few new words.
+
+    Returns ``pos, file_name, pub_year, n_words, n_new, total_words, total_distinct``.
+    """
     tables = Tables(spark, data_dir)
     return vocabulary.growth(tables.texts(), tables.read("file_catalog"), tables.default_rules)
 
@@ -57,7 +73,12 @@ WINDOW so_far AS (ORDER BY pos)"""
 
 
 def word_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell evenly spread words from those that are frequent because of a few files."""
+    """Tell evenly spread words from those that are frequent because of a few files.
+
+    `dispersion` runs from 0 (even) to 1, for words with five occurrences or more.
+
+    Returns ``word, cnt, n_files, top_file, dispersion``.
+    """
     return vocabulary.dispersion(inputs.file_counts(Tables(spark, data_dir)))
 
 

@@ -47,17 +47,22 @@ class StreamJob(ABC):
                 for name, writer in self._writers(stream).items()
             ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process whatever has arrived since the checkpoint, then stop."""
+    def run(self, stream: DataFrame, **trigger: str | bool) -> None:
+        """Start the job and wait for it. If one of its queries fails, the others are stopped."""
         with temporary_settings(self.spark, listing_settings(self.spark)):
-            queries = self.start(stream, availableNow=True)
+            queries = self.start(stream, **trigger)
             try:
-                for query in queries:
-                    query.awaitTermination()
+                running = queries
+                while running:
+                    running = [query for query in running if not query.awaitTermination(1)]
             finally:
                 for query in queries:
                     query.stop()
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process whatever has arrived since the checkpoint, then stop."""
+        self.run(stream, availableNow=True)
+
 
 def each_batch(updates: DataFrame, store: Callable[[str, DataFrame], bool]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to `store`, which returns False if it has them."""

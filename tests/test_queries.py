@@ -6,35 +6,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from termtally.plans import (
-    audits,
-    comparisons,
-    counts,
-    estimates,
-    models,
-    phrases,
-    reports,
-    requests,
-    saved_counts,
-    search,
-    streams,
-    text,
-    tuning,
-    updates,
-    vocabulary,
-)
+from termtally.plans.registry import QUERIES
 from tests import brute_force
 from tests.support import MANY_PARTITIONS, assert_same_table, connect, sorted_rows
 
-MODULES = [models, streams, updates, reports, requests, saved_counts, text, counts, audits]
-MODULES += [tuning, comparisons, vocabulary, phrases, search, estimates]
-QUERIES = [
-    function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-]
-
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs) -> Iterator[dict[tuple[Callable, str], Future]]:
@@ -54,7 +29,7 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple[Callable, str], Fu
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", list(QUERIES.values()), ids=list(QUERIES))
 def test_query(query, tables, results, data_dirs):
     result = results[query, tables].result()
     statement = getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
@@ -64,4 +39,5 @@ def test_query(query, tables, results, data_dirs):
         else:
             check = getattr(brute_force, query.__name__)
             check(sorted_rows(result), lambda select: connection.sql(select).fetchall())
+    assert f"Returns ``{', '.join(result.column_names)}``." in query.__doc__
     assert result.num_rows > 0 or tables == "empty"
