@@ -25,17 +25,8 @@ def attribute_authors(
     """
     tokens = explode_tokens(attach(lines, files, ["file_name"]), rules, "file_id", "author")
     counts = pin(tokens.groupBy("file_id", "author", "word").agg(F.count("*").alias("cnt")))
-    shares = pin(_feature_shares(counts, n_features))
+    values = _standardized(pin(_feature_shares(counts, n_features)))
     signed = F.col("author").isNotNull()
-
-    # The mean cancels out of every difference, so dividing by the deviation is enough.
-    deviations = (
-        shares.where(signed)
-        .groupBy("word")
-        .agg(F.stddev_pop("share").alias("deviation"), (F.min("share") < F.max("share")).alias("varies"))
-        .where("varies")
-    )
-    values = attach(shares, deviations, ["word"]).withColumn("value", F.col("share") / F.col("deviation"))
     vector = F.sort_array(F.collect_list(F.struct("word", "value")))["value"]
     profiles = (
         values.where(signed)
@@ -62,6 +53,19 @@ def _feature_shares(counts: DataFrame, n_features: int) -> DataFrame:
     return dense.select("file_id", "author", "word", share.alias("share"))
 
 
+def _standardized(shares: DataFrame) -> DataFrame:
+    """Add `value`, the share in the training set's standard deviations; drop constant features.
+
+    The mean cancels out of every difference, so dividing by the deviation is enough.
+    """
+    training = shares.where(F.col("author").isNotNull())
+    spreads = training.groupBy("word").agg(
+        F.stddev_pop("share").alias("deviation"), (F.min("share") < F.max("share")).alias("varies")
+    )
+    varying = attach(shares, spreads.where("varies"), ["word"])
+    return varying.withColumn("value", F.col("share") / F.col("deviation"))
+
+
 def _nearest_profile(styles: DataFrame, profiles: DataFrame) -> DataFrame:
     """Compare each file with the profiles block by block, so that no row grows with the authors."""
     n_blocks = profiles.count() // _PROFILES_PER_BLOCK + 1

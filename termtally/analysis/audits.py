@@ -102,7 +102,7 @@ def audit_patterns(lines: DataFrame, patterns: DataFrame) -> DataFrame:
     )
     statuses = local_table(
         spark,
-        [(step, entry.list_name, entry.line_no, entry.status) for step, entry in enumerate(entries)],
+        [(step, each.list_name, each.line_no, each.status) for step, each in enumerate(entries)],
         "step int, list_name string, line_no long, status string",
     )
     return statuses.join(hits, "step", "left").fillna(0, ["n_lines", "n_matches"]).drop("step")

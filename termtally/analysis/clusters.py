@@ -1,6 +1,6 @@
 """Sorting files into groups of similar word use, without labels."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +11,12 @@ _SEED = 7
 
 
 def cluster_files(
-    file_counts: DataFrame, clusters: int = 12, dimensions: int = 1 << 16, steps: int = 10
+    file_counts: DataFrame, clusters: int = 12, dimensions: int = 1 << 16, steps: int = 5
 ) -> DataFrame:
-    """Return ``file_name, cluster_no`` from spherical k-means on tf-idf vectors.
+    """Return ``file_name, cluster_no`` from bisecting k-means on tf-idf vectors, by cosine.
+
+    Plain k-means starts from single files, and sparse vectors then stick to that chance start.
+    Splitting the whole collection again and again, in `steps` each, gives steadier groups.
 
     Every word is hashed to one of `dimensions`, so the centres do not grow with the vocabulary.
     A file that shares no telling word with any other has no vector and gets no row.
@@ -26,12 +29,7 @@ def cluster_files(
     vectors = sparse_vectors(cells, "file_name", dimensions)
     if vectors.isEmpty():
         return vectors.select("file_name", F.lit(0).alias("cluster_no"))
-    k_means = KMeans(
-        k=clusters,
-        distanceMeasure="cosine",
-        initMode="random",
-        maxIter=steps,
-        seed=_SEED,
-        predictionCol="cluster_no",
+    k_means = BisectingKMeans(
+        k=clusters, distanceMeasure="cosine", maxIter=steps, seed=_SEED, predictionCol="cluster_no"
     )
     return k_means.fit(vectors).transform(vectors).select("file_name", "cluster_no")

@@ -30,7 +30,11 @@ def rollup_top_words(counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def top_words_per_language(
     counts: DataFrame, stop_words: DataFrame, fallback_list: str, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Rank ``lang, word, cnt`` rows without the stop list named like the language, or the fallback."""
+    """Rank ``lang, word, cnt`` rows per language, each without its own stop words.
+
+    `stop_words` has the columns `list_name` and `word`. A language uses the list named like it
+    or, if there is none, `fallback_list`.
+    """
     own_lists = stop_words.select(F.col("list_name").alias("lang"), "list_name").distinct()
     assigned = attach(counts, own_lists, ["lang"], "left").fillna({"list_name": fallback_list})
     entries = stop_words.select("list_name", "word").distinct()
@@ -49,7 +53,8 @@ def key_words(counts: DataFrame, by: str, k: int = 25, min_count: int = 5) -> Da
     own_term = cnt * F.ln(cnt / (total * (size / corpus_size)))
     rest_term = rest * F.ln(rest / (total * ((corpus_size - size) / corpus_size)))
     keyness = 2 * (own_term + F.when(rest > 0, rest_term).otherwise(0.0))
-    frequent = attach(counts.where(cnt >= min_count), word_totals.where(total >= min_count), ["word"])
+    frequent_totals = word_totals.where(total >= min_count)
+    frequent = attach(counts.where(cnt >= min_count), frequent_totals, ["word"])
     overused = (
         attach(frequent, group_sizes, [by])
         .where(exact_product(cnt, corpus_size) > exact_product(total, size))

@@ -28,10 +28,12 @@ def train_genre_model(counts: DataFrame, model_path: str) -> None:
     require_new(counts.sparkSession, model_path)
     usage = pin(_scaled(counts).groupBy("genre", "word").agg(F.sum("amount").alias("own")))
     own, total = F.col("own"), F.col("total")
-    vocabulary = save_table(usage.groupBy("word").agg(F.sum(own).alias("total")), f"{model_path}/vocabulary")
+    totals = usage.groupBy("word").agg(F.sum(own).alias("total"))
+    vocabulary = save_table(totals, f"{model_path}/vocabulary")
 
     elsewhere = overall(vocabulary, F.sum(total + _SMOOTHING)) - F.sum(own)
-    genres = save_table(usage.groupBy("genre").agg(F.ln(elsewhere).alias("base")), f"{model_path}/genres")
+    bases = usage.groupBy("genre").agg(F.ln(elsewhere).alias("base"))
+    genres = save_table(bases, f"{model_path}/genres")
     if genres.count() > MAX_GENRES:
         raise ValueError(f"A model tells apart at most {MAX_GENRES} genres")
 
@@ -60,8 +62,12 @@ def predict_genres(counts: DataFrame, model_path: str) -> DataFrame:
         .select("file_id", "genre", (F.col("known") * F.col("base")).alias("score"))
     )
     from_lifts = attach(amounts, lifts, ["word"]).select("file_id", "genre", amount * F.col("lift"))
-    scores = from_bases.union(from_lifts).groupBy("file_id", "genre").agg(F.sum("score").alias("score"))
+    parts = from_bases.union(from_lifts)
+    return _likeliest(parts.groupBy("file_id", "genre").agg(F.sum("score").alias("score")))
 
+
+def _likeliest(scores: DataFrame) -> DataFrame:
+    """Pick each file's best genre; the confidence is its share under a softmax of the scores."""
     of_file = Window.partitionBy("file_id")
     return (
         scores.withColumn("odds", F.exp(F.col("score") - F.max("score").over(of_file)))

@@ -77,7 +77,8 @@ def daily_top_words(
     )
     covered = F.slice(days, F.col("since"), F.col("through") - F.col("since") + 1)
     contenders = spans.where(F.col("cnt") >= _lowest_cutoff(spans, k))
-    return top_k(contenders.select(F.explode(covered).alias("day_utc"), "word", "cnt"), k, ["day_utc"])
+    by_date = contenders.select(F.explode(covered).alias("day_utc"), "word", "cnt")
+    return top_k(by_date, k, ["day_utc"])
 
 
 def _lowest_cutoff(spans: DataFrame, k: int) -> int:

@@ -61,18 +61,18 @@ class MergedCorpusTable:
 
     def merge_records(self, name: str, records: DataFrame) -> bool:
         """Add the usable per-file records; return False if `name` was merged before."""
-        counts = usable_file_records(records)
-        return self._merge(name, counts.withColumns({"legacy_cnt": counts.cnt, "fresh_cnt": F.lit(0)}))
+        return self._merge(name, usable_file_records(records), "legacy_cnt")
 
     def merge_counts(self, name: str, counts: DataFrame) -> bool:
         """Add a collection's ``word, cnt`` rows; return False if `name` was merged before."""
-        return self._merge(name, counts.withColumns({"legacy_cnt": F.lit(0), "fresh_cnt": counts.cnt}))
+        return self._merge(name, counts, "fresh_cnt")
 
-    def _merge(self, name: str, additions: DataFrame) -> bool:
+    def _merge(self, name: str, counts: DataFrame, into: str) -> bool:
         if self.log.find(name):
             return False
-        stored = self.read()
-        merged = summed_by("word")(stored.union(additions.select(*stored.columns)))
+        additions = counts.select("word", "cnt", F.col("cnt").alias(into))
+        both = self.read().unionByName(additions, allowMissingColumns=True)
+        merged = summed_by("word")(both.fillna(0))
         with self.log.writing(name, replaces=self.log.live()) as batch:
             merged.write.parquet(self.log.location(batch, "totals"))
         return True

@@ -10,6 +10,8 @@ from termtally.storage import pin
 _SPARSE = 0
 _CELLS_PER_PARTITION = 2_000_000
 _MIN_PARTITIONS = 8
+# In every step of training, each partition sends a summary as large as the model.
+_MAX_PARTITIONS = 10_000
 
 
 def sparse_vectors(cells: DataFrame, key: str, size: int) -> DataFrame:
@@ -35,5 +37,5 @@ def sparse_vectors(cells: DataFrame, key: str, size: int) -> DataFrame:
     features = StructField("features", VectorUDT())
     vectors = pin(packed, StructType([packed.schema[key], features, packed.schema["n_cells"]]))
     n_cells = vectors.agg(F.sum("n_cells")).first()[0] or 0
-    partitions = _MIN_PARTITIONS + n_cells // _CELLS_PER_PARTITION
+    partitions = min(_MIN_PARTITIONS + n_cells // _CELLS_PER_PARTITION, _MAX_PARTITIONS)
     return vectors.drop("n_cells").repartition(partitions, key).sortWithinPartitions(key)

@@ -35,7 +35,10 @@ def word_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reports(spark, output)
 
 
-WORD_FREQUENCY_REPORT_SQL = sql.report(sql.list_counts(sql.word_rows(sql.FILE_LINES), sql.label()))
+_FILE_WORDS = sql.word_rows(
+    sql.scrubbed_lines("punctuation", lines=sql.FILE_LINES), token=sql.SPACED_TOKEN
+)
+WORD_FREQUENCY_REPORT_SQL = sql.report(sql.list_counts(_FILE_WORDS, sql.label()))
 
 
 def count_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,7 @@ def count_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
-COUNT_FILES_TO_TABLE_SQL = f"SELECT * FROM {sql.list_counts(sql.word_rows(sql.FILE_LINES))}"
+COUNT_FILES_TO_TABLE_SQL = f"SELECT * FROM {sql.list_counts(_FILE_WORDS)}"
 
 
 def report_without_rules(spark: SparkSession, data_dir: str) -> DataFrame:

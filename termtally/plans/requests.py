@@ -17,7 +17,8 @@ def _request_batch(tables: Tables, lines: DataFrame) -> RequestBatch:
 
 
 _NAME_MATCHES = """file_name LIKE
-    replace(replace(regexp_replace(name_glob, '[%_!]', '!\\0', 'g'), '*', '%'), '?', '_') ESCAPE '!'"""
+    replace(replace(regexp_replace(name_glob, '[%_!]', '!\\0', 'g'), '*', '%'), '?', '_')
+    ESCAPE '!'"""
 
 
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def literals(values: Iterable[str]) -> str:
 
 def stop_entries(*list_names: str) -> str:
     """Select the non-null entries of stop lists."""
-    return f"SELECT word FROM stop_words WHERE list_name IN ({literals(list_names)}) AND word NOT NULL"
+    names = literals(list_names)
+    return f"SELECT word FROM stop_words WHERE list_name IN ({names}) AND word NOT NULL"
 
 
 GENERAL_STOP_WORDS = stop_entries("general")
@@ -102,7 +103,9 @@ def list_counts(words: str, group: str = "file_name") -> str:
     SELECT 'corpus', 'all', word, count(*) FROM kept GROUP BY ALL)"""
 
 
-def top(rows: str, by: str = "scope, grp", k: int | str = 100, order: str = "cnt DESC, word") -> str:
+def top(
+    rows: str, by: str = "scope, grp", k: int | str = 100, order: str = "cnt DESC, word"
+) -> str:
     """Number each group's rows as `rnk` and keep the first `k`."""
     partition = f"PARTITION BY {by}" if by else ""
     return f"""(
@@ -138,12 +141,12 @@ def replace_each(text: str, regexes: str) -> str:
     return f"list_reduce({steps}, lambda t, r: regexp_replace(t, r, ' ', 'g'))"
 
 
-def scrubbed_lines(*list_names: str) -> str:
-    """Select `text_lines` with `line` lowercased and scrubbed by the pattern lists in order."""
+def scrubbed_lines(*list_names: str, lines: str = "text_lines") -> str:
+    """Select `lines` with `line` lowercased and scrubbed by the pattern lists in order."""
     names = f"[{literals(list_names)}]"
     return f"""(
     SELECT t.* REPLACE ({replace_each("lower(line)", "regexes")} AS line)
-    FROM text_lines t, (
+    FROM {lines} t, (
         SELECT list(skip_regex ORDER BY place) AS regexes
         FROM (SELECT skip_regex, min((list_position({names}, list_name), line_no)) AS place
               FROM skip_patterns WHERE list_name IN {names} AND skip_regex <> '' GROUP BY ALL)))"""

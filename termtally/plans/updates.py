@@ -131,7 +131,8 @@ def revision_word_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 REVISION_WORD_DELTAS_SQL = f"""
 WITH previous AS (
     SELECT change_id, file_path,
-           lag(line) OVER (PARTITION BY file_path ORDER BY changed_at NULLS FIRST, change_id) AS line
+           lag(line) OVER (PARTITION BY file_path ORDER BY changed_at NULLS FIRST, change_id)
+           AS line
     FROM {sql.VERSIONS} QUALIFY change_id IS NOT NULL)
 SELECT change_id, word, file_path, coalesce(old.cnt, 0) AS old_cnt, coalesce(new.cnt, 0) AS new_cnt
 FROM {sql.counts(sql.word_rows("previous"), "change_id", "file_path")} old

@@ -41,7 +41,8 @@ def _has_layout(table: DataFrame, layout: dict[str, set[str]]) -> bool:
 def read_sequence_files(spark: SparkSession, path: str, run_id: int) -> DataFrame:
     """Read one run's Hadoop SequenceFiles of text keys and integer counts as packed records."""
     require_input(spark, path)
-    pairs = spark.createDataFrame(spark.sparkContext.sequenceFile(path), "count_key string, cnt long")
+    # Spark reads this format through the RDD interface only.
+    pairs = spark.sparkContext.sequenceFile(path).toDF("count_key string, cnt long")
     return pairs.select(F.lit(run_id).cast("long").alias("run_id"), "count_key", "cnt")
 
 

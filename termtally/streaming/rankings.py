@@ -101,10 +101,8 @@ class WindowedTopWords(StreamJob):
             .select(F.col("window.start").alias("window_start"), "word", "cnt")
         )
         others = stream.where(reason.isNotNull()).withColumn("reason", reason)
-        return {
-            "windows": each_batch(counts, self._store),
-            "set_aside": others.writeStream.format("parquet").option("path", f"{self.path}/set_aside"),
-        }
+        side_table = others.writeStream.format("parquet").option("path", f"{self.path}/set_aside")
+        return {"windows": each_batch(counts, self._store), "set_aside": side_table}
 
     def _store(self, name: str, changed: DataFrame) -> bool:
         if self._table.log.find(name):

@@ -14,14 +14,14 @@ DEFAULT_DELIVERIES = 3
 
 
 def time_slices(table: DataFrame, column: str, n: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
-    """Cut a table into `n` equally long periods of a timestamp column that has no nulls."""
+    """Cut a table into `n` periods of similar size by a timestamp column that has no nulls."""
     require_positive("n", n)
-    first, last = table.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    if first is None:
-        return [table]
-    cuts = (F.timestamp_micros(F.lit(first + (last + 1 - first) * i // n)) for i in range(n + 1))
     time = F.col(column)
-    return [table.where((time >= start) & (time < end)) for start, end in pairwise(cuts)]
+    shares = [part / n for part in range(1, n)]
+    cuts = shares and table.agg(F.percentile_approx(F.unix_micros(time), shares)).first()[0]
+    reached = [time >= F.timestamp_micros(F.lit(cut)) for cut in cuts or []]
+    periods = pairwise([F.lit(True), *reached, F.lit(False)])
+    return [table.where(started & ~ended) for started, ended in periods]
 
 
 def replay_rows(job: StreamJob, table: DataFrame, inbox: str, n: int = DEFAULT_DELIVERIES) -> None:

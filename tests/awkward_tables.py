@@ -21,7 +21,9 @@ _TYPES = {
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_COMMON = "river the stone and bridge été мост harbour harbours harbor arbours lantern lanterns".split()
+_COMMON = (
+    "river the stone and bridge été мост harbour harbours harbor arbours lantern lanterns".split()
+)
 _RARE = [a + b + c for a in "bdgk" for b in ("al", "or", "ümb", "eline") for c in "aeioustnmxyz"]
 _ODD_TEXTS = [
     "",

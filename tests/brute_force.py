@@ -182,7 +182,7 @@ def _ranked_lists(rows: Rows) -> dict[str, list[float]]:
     return lists
 
 
-def _assert_close_neighbors(rows: Rows, names: list[str], vectors: np.ndarray) -> None:
+def assert_close_neighbors(rows: Rows, names: list[str], vectors: np.ndarray) -> None:
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, 0)
     places = {name: at for at, name in enumerate(names)}
@@ -193,7 +193,7 @@ def _assert_close_neighbors(rows: Rows, names: list[str], vectors: np.ndarray) -
 
 
 def related_files(rows: Rows, select: Select) -> None:
-    _assert_close_neighbors(rows, *_unit_vectors(select))
+    assert_close_neighbors(rows, *_unit_vectors(select))
 
 
 def similar_words(rows: Rows, select: Select) -> None:
@@ -215,7 +215,7 @@ def similar_words(rows: Rows, select: Select) -> None:
     for word, context, pmi in cells:
         vectors[names[word], contexts[context]] = pmi
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    _assert_close_neighbors(rows, list(names), vectors)
+    assert_close_neighbors(rows, list(names), vectors)
 
 
 def file_clusters(rows: Rows, select: Select) -> None:

@@ -4,10 +4,11 @@ import random
 from collections import Counter
 from itertools import accumulate, groupby, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termtally.operators import graphs
+from termtally.operators import block_products, graphs, neighbors
 from termtally.operators.joins import attach
 from termtally.operators.neighbors import nearest_neighbors
 from termtally.operators.ordering import number_rows, running_sums, with_preceding
@@ -41,7 +42,8 @@ def test_running_sums(skewed, either_join):
 @pytest.mark.parametrize("n_rows", [6, 1500], ids=["one row per slice", "long slices"])
 def test_preceding_items_cross_slices(skewed, either_join, n_rows):
     hot = skewed.where((F.col("key") == "hot") & (F.col("place") < n_rows))
-    found = with_preceding(hot.withColumn("own", F.array("place")), ["key"], ["place"], "own", 3, "x")
+    items = hot.withColumn("own", F.array("place"))
+    found = with_preceding(items, ["key"], ["place"], "own", 3, "x")
     expected = [(place, list(range(max(0, place - 3), place))) for place in range(n_rows)]
     assert rows(found.select("place", "x")) == expected
 
@@ -82,22 +84,53 @@ def test_connected_components_of_long_chains_and_hubs(spark):
     links = [*pairwise(nodes[:200]), *((nodes[200], node) for node in nodes[201:600])]
     links += [*zip(nodes[600::2], nodes[601::2]), links[0], links[0][::-1]]
     found = graphs.connected_components(local_table(spark, links, "src long, dst long"))
-    assert rows(found) == sorted((n, min(group)) for n, group in brute_force.components(links).items())
+    groups = brute_force.components(links)
+    assert rows(found) == sorted((node, min(group)) for node, group in groups.items())
 
 
 def test_page_rank_with_a_sharded_hub(spark, either_join, monkeypatch):
     monkeypatch.setattr(graphs, "_EDGES_PER_SHARD", 10)
     links = [("hub", f"n{n}", n + 1) for n in range(50)] + [("n1", "n2", 3), ("x", "y", 1)]
     edges = links + [(second, first, weight) for first, second, weight in links]
-    found = graphs.page_rank(local_table(spark, edges, "src string, dst string, weight long"), 6, 0.85)
+    table = local_table(spark, edges, "src string, dst string, weight long")
+    found = graphs.page_rank(table, steps=6, damping=0.85)
     assert_same_rows(rows(found), brute_force.page_rank(edges, steps=6))
 
 
 def test_nearest_neighbors_with_many_copies(spark, either_join):
-    weights = [(f"copy{n}", feature, 1.0, 300) for n in range(300) for feature in "abc"]
-    weights += [("left", "x", 3.0, 2), ("left", "y", 4.0, 1), ("right", "x", 2.0, 2)]
-    weights += [("alone", "z", 1.0, 1)]
-    table = local_table(spark, weights, "item string, feature string, weight double, holders long")
+    weights = [(f"copy{n}", feature, 1.0) for n in range(300) for feature in "abc"]
+    weights += [("left", "x", 3.0), ("left", "y", 4.0), ("right", "x", 2.0), ("alone", "z", 1.0)]
+    table = local_table(spark, weights, "item string, feature string, weight double")
     found = rows(nearest_neighbors(table, k=3))
     assert_same_rows(found[-2:], [("left", "right", 1, 0.6), ("right", "left", 1, 0.6)])
     assert [similarity for *_, similarity in found[:-2]] == [1.0] * 900
+
+
+@pytest.fixture
+def uneven_vectors():
+    """Sparse vectors, of which one has every feature; a few features are in most vectors."""
+    chance = np.random.default_rng(4)
+    present = chance.random((120, 900)) < 3 / np.arange(1, 901)
+    present[0] = True
+    return chance.random(present.shape) * present
+
+
+def test_nearest_neighbors_with_many_blocks_and_vectors_cut_into_pieces(
+    spark, uneven_vectors, monkeypatch
+):
+    monkeypatch.setattr(neighbors, "_ITEMS_PER_BLOCK", 16)
+    monkeypatch.setattr(neighbors, "_CELLS_PER_PIECE", 20)
+    cells = [(str(i), j, weight) for (i, j), weight in np.ndenumerate(uneven_vectors) if weight]
+    table = local_table(spark, cells, "item string, feature long, weight double")
+    unit = uneven_vectors / np.linalg.norm(uneven_vectors, axis=1, keepdims=True)
+    names = [str(i) for i in range(len(unit))]
+    brute_force.assert_close_neighbors(rows(nearest_neighbors(table, k=5)), names, unit)
+
+
+def test_block_products_equal_a_dense_product(uneven_vectors, monkeypatch):
+    monkeypatch.setattr(block_products, "_DENSE_COLUMNS", 7)
+    cells = np.nonzero(uneven_vectors)
+    expected = uneven_vectors @ uneven_vectors.T
+    np.fill_diagonal(expected, 0)
+    found = block_products.dot_products(len(uneven_vectors), *cells, uneven_vectors[cells])
+    assert np.allclose(found, expected)

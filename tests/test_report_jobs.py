@@ -47,7 +47,8 @@ def texts(tmp_path):
 
 @pytest.fixture
 def rule_files(tmp_path):
-    root = write_files(tmp_path / "rules", {"marks": r"\p{Punct}", "stop": "the\r\nand", "bad": "("})
+    contents = {"marks": r"\p{Punct}", "stop": "the\r\nand", "bad": "("}
+    root = write_files(tmp_path / "rules", contents)
     return {"pattern_files": [f"{root}/marks"], "stop_word_files": [f"{root}/stop"]}
 
 
@@ -103,7 +104,9 @@ def test_long_lists_are_written_whole_and_in_rank_order(spark, tmp_path, output)
         ({"pattern_files": ["rules/bad"]}, ValueError),
     ],
 )
-def test_bad_arguments_fail_before_writing(spark, tmp_path, texts, rule_files, output, change, error):
+def test_bad_arguments_fail_before_writing(
+    spark, tmp_path, texts, rule_files, output, change, error
+):
     arguments = {"input_path": texts, "output_path": output} | rule_files | change
     for name in rule_files:
         arguments[name] = [str(tmp_path / path) for path in arguments[name]]

@@ -130,7 +130,8 @@ def test_a_file_longer_than_an_arrow_batch_is_written_whole(spark, tmp_path):
 
 
 def test_flat_reports_are_read_by_file_name(spark, tmp_path):
-    root = write_files(tmp_path, {"all-r-00000": "1: a,2\n", "log2-r-00000": "1: a,1\n", "_SUCCESS": ""})
+    contents = {"all-r-00000": "1: a,2\n", "log2-r-00000": "1: a,1\n", "_SUCCESS": ""}
+    root = write_files(tmp_path, contents)
     expected = [("corpus", "all", 1, "a", 2), ("group", "log2", 1, "a", 1)]
     assert rows(read_flat_reports(spark, root).drop("line")) == expected
 
@@ -149,7 +150,9 @@ def test_sequence_files_are_read_as_packed_records(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("merge", "expected"), [(summed_by, 15), (latest_by, 5)])
-def test_a_stored_table_takes_each_batch_once(spark, tmp_path, crash_before_marker, merge, expected):
+def test_a_stored_table_takes_each_batch_once(
+    spark, tmp_path, crash_before_marker, merge, expected
+):
     schema = "key string, value long"
     table = StoredTable(spark, str(tmp_path), schema, merge("key"), fan_in=2)
     assert rows(table.read()) == []

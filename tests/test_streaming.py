@@ -66,9 +66,10 @@ def test_crashes_around_a_stored_batch_lose_and_double_nothing(
     *troubled, last = time_slices(table, table.columns[-1])
     for delivery, crash in zip(troubled, [crash_before, crash_after], strict=True):
         stream = deliver(delivery)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(batches, "write_small_file", crash)
-            job.catch_up(stream)
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                job.catch_up(stream)
         job.catch_up(stream)
     job.catch_up(deliver(last))
     if job_type is TrendingWords:
@@ -88,7 +89,7 @@ def test_a_line_delivered_again_weeks_later_counts_once(spark, tmp_path, max_dis
 
 
 def test_lines_outside_the_lateness_are_set_aside(spark, tmp_path):
-    delays = [timedelta(0), timedelta(hours=2), timedelta(hours=2, seconds=1), -timedelta(seconds=1)]
+    delays = [timedelta(seconds=seconds) for seconds in (0, 7200, 7201, -1)]
     times = [START - delay for delay in delays] + [None]
     arrivals = [(number, "f", 1, "oak", written, START) for number, written in enumerate(times)]
     job = WindowedTopWords(spark, str(tmp_path / "job"), Rules())

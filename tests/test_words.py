@@ -84,7 +84,8 @@ def test_a_thousand_patterns_apply_in_order(spark):
 
 
 def test_a_long_stop_table_is_joined_with_the_same_result(spark, either_join):
-    entries = spark.range(MAX_INLINE_STOP_WORDS + 1).select(F.concat(F.lit("w"), "id").alias("word"))
+    numbers = spark.range(MAX_INLINE_STOP_WORDS + 1)
+    entries = numbers.select(F.concat(F.lit("w"), "id").alias("word"))
     rules = Rules(stop_words=entries)
     assert rules.stop_table is not None
     texts = lines(spark, "zeta w10 alpha 123", "zeta w10 alpha 123", "w11")
