@@ -88,7 +88,7 @@ def _verify(options: Options) -> None:
     failed = pin(verdicts.where(~F.col("agrees")))
     if n_failed := failed.count():
         failed.show(truncate=False)
-        raise SystemExit(f"{n_failed} lists disagree with the texts")
+        raise SystemExit(f"Lists that disagree with the texts: {n_failed}")
     print("All reports agree with the texts")
 
 

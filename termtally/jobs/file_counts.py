@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from termtally.operators.joins import attach
 from termtally.operators.versions import STAMP, count_versions, latest_versions
 from termtally.rules import Rules
-from termtally.sources.batches import Batch, BatchLog, summed_by
-from termtally.storage import pin, save_table, temporary_pins
+from termtally.sources.batches import DEFAULT_FAN_IN, Batch, BatchLog, summed_by
+from termtally.storage import pin, planned_bytes, save_table, temporary_pins
 
 _VERSIONS = "file_path string, changed_at timestamp, change_id long"
 _COUNTS = "file_path string, word string, cnt long"
 _TOTALS = "word string, cnt long, n_files long"
 
+_SKIP_FROM_BYTES = 256 << 20
+_MAX_NAMED_PATHS = 5_000
+
 
 class FileCountTable:
     """The word counts of each path's latest version, and their totals over the corpus.
@@ -22,11 +25,13 @@ class FileCountTable:
     A batch tokenizes only the files that it changes. It stores their version stamps, their new
     counts, which take the place of all the path's earlier rows, and what that does to the
     totals. A deleted file keeps its stamp, so that an older put cannot bring it back.
+    `fan_in` batches of equal age are folded into one, which drops the rows that they outdated.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules):
+    def __init__(self, spark: SparkSession, path: str, rules: Rules, fan_in: int = DEFAULT_FAN_IN):
         self.log = BatchLog(spark, path)
         self._rules = rules
+        self._fan_in = fan_in
 
     def versions(self) -> DataFrame:
         """Return each path's current `changed_at` and `change_id`, and their `batch_no`."""
@@ -46,19 +51,15 @@ class FileCountTable:
         if self.log.find(name):
             return False
         winners = pin(self._newer_than_stored(latest_versions(versions)))
-        replaced = attach(
-            self.log.read("counts", _COUNTS),
-            winners.select("file_path", "batch_no"),
-            ["file_path", "batch_no"],
-            "left_semi",
-        )
+        replaced = self._stored_counts(winners.select("file_path", "batch_no").dropna())
         with self.log.writing(name) as batch:
-            counts = count_versions(winners, self._rules, "file_path")
-            added = save_table(counts, self.log.location(batch, "counts"))
+            # A body is one row, so its counts fit the task that holds it.
+            counts = count_versions(winners.repartition("file_path"), self._rules, "file_path")
+            added = save_table(_by_path(counts), self.log.location(batch, "counts"))
             change = summed_by("word")(_contribution(added, 1).union(_contribution(replaced, -1)))
             change.write.parquet(self.log.location(batch, "totals"))
             winners.select("file_path", *STAMP).write.parquet(self.log.location(batch, "versions"))
-        while due := self.log.due_for_compaction():
+        while due := self.log.due_for_compaction(self._fan_in):
             self._fold(due)
         return True
 
@@ -68,7 +69,7 @@ class FileCountTable:
 
     def _fold(self, batches: Sequence[Batch]) -> None:
         tables = {
-            "counts": self._counts(batches),
+            "counts": _by_path(self._counts(batches)),
             "totals": self._totals(batches),
             "versions": self._versions(batches).drop("batch_no"),
         }
@@ -95,12 +96,29 @@ class FileCountTable:
         sums = summed_by("word")(self.log.read("totals", _TOTALS, batches))
         return sums.where((F.col("cnt") != 0) | (F.col("n_files") != 0))
 
+    def _stored_counts(self, wanted: DataFrame) -> DataFrame:
+        """Return the rows of the given ``file_path, batch_no``.
+
+        A few paths in a large table are also named in a filter, which lets the scan skip the row
+        groups that hold none of them.
+        """
+        rows = self.log.read("counts", _COUNTS)
+        if planned_bytes(rows) >= _SKIP_FROM_BYTES:
+            paths = [row.file_path for row in wanted.take(_MAX_NAMED_PATHS + 1)]
+            if len(paths) <= _MAX_NAMED_PATHS:
+                rows = rows.where(F.col("file_path").isin(paths))
+        return attach(rows, wanted, wanted.columns, "left_semi")
+
     def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
         stored = self.versions().select("file_path", "batch_no", _stamp().alias("stored"))
         newer = F.col("stored").isNull() | (_stamp() > F.col("stored"))
         return versions.join(stored, "file_path", "left").where(newer).drop("stored")
 
 
+def _by_path(counts: DataFrame) -> DataFrame:
+    return counts.sortWithinPartitions("file_path")
+
+
 def _stamp() -> Column:
     return F.struct(*STAMP)
 

@@ -9,6 +9,7 @@ from termtally.session import tasks_for
 from termtally.storage import pin
 
 _EDGES_PER_SHARD = 200_000
+_EDGES_PER_TASK = 2_000_000
 _STEPS_PER_PIN = 5
 
 
@@ -64,7 +65,7 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
         F.ceil(F.count("*") / _EDGES_PER_SHARD).cast("int").alias("shards"),
     )
     nodes = pin(degrees.withColumn("id", F.monotonically_increasing_id()))
-    tasks = tasks_for(edges.sparkSession, nodes.count())
+    tasks = tasks_for(edges.sparkSession, edges.count(), _EDGES_PER_TASK)
     flows = _flows(edges, nodes).repartition(tasks, "from_id", "shard").persist()
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     inflow = F.sum(F.col("score") * F.col("share"))

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -24,7 +25,6 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_HASHED_ROWS_PER_TASK = 1_000_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,9 +55,9 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """Like `task_count`, but enough that a task can hold its share of `n_rows` in a hash table."""
-    return max(task_count(spark), n_rows // _HASHED_ROWS_PER_TASK)
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Size a partitioning that adaptive execution cannot change later: every core, or more."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

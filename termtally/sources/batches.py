@@ -184,6 +184,11 @@ class StoredTable:
             rows = attach(rows, keys, keys.columns, "left_semi", null_safe=True)
         return self._merge(rows)
 
+    def read_batch(self, name: str) -> DataFrame:
+        """Return the rows that were added under a name."""
+        batches = [batch for batch in self.log.finished() if batch.name == name]
+        return appended(self.log.read("rows", self._schema, batches))
+
     def add(self, name: str, rows: DataFrame) -> bool:
         """Add a batch and return True, or return False if one of this name is there already."""
         if self.log.find(name):

@@ -7,6 +7,7 @@ inside tasks, which reach local and mounted folders, HDFS, S3, GCS and Azure.
 
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import cache, reduce
 from itertools import groupby
 from uuid import uuid4
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from termtally.functions.names import base_name, is_hidden
 from termtally.session import task_count
 from termtally.sources.text_files import read_lines
-from termtally.storage import is_folder, pin, to_uri
+from termtally.storage import pin, require_folder, to_uri
 
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
 
@@ -60,13 +61,14 @@ def write_files(pieces: DataFrame, folder: str) -> None:
         written = pieces.select("file_path", "text").mapInArrow(write, "file_path string")
         written.write.format("noop").mode("append").save()
     finally:
-        file_system.delete_dir(drafts)
+        # A task that is still being killed may get in the way; readers skip what it leaves.
+        with suppress(OSError):
+            file_system.delete_dir(drafts)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Return the relative `file_path` of every file, with one Spark job per level of folders."""
-    if not is_folder(spark, folder):
-        raise FileNotFoundError(f"No such folder: {folder}")
+    require_folder(spark, folder)
     file_system, root = _open_folder(spark, folder)
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

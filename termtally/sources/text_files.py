@@ -19,6 +19,7 @@ from termtally.storage import (
     exists,
     is_folder,
     pin,
+    require_folder,
     require_input,
     to_uri,
 )
@@ -55,11 +56,12 @@ def read_short_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_lines`, as a stream of the files that appear, however old they claim to be."""
-    require_input(spark, folder)
+    require_folder(spark, folder)
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _tag(reader.text(folder), folder, _line())
+    with temporary_settings(spark, listing_settings(spark)):
+        return _tag(reader.text(escape_glob(folder)), folder, _line())
 
 
 def _line() -> Column:

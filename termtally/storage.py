@@ -51,6 +51,12 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input does not exist: {path}")
 
 
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Reject a path that is not an existing folder."""
+    if not is_folder(spark, path):
+        raise FileNotFoundError(f"No such folder: {path}")
+
+
 def require_new(spark: SparkSession, *paths: str) -> None:
     """Reject output paths that exist already."""
     for path in paths:

@@ -1,17 +1,22 @@
 """Running a stored table through an incremental job, oldest rows first."""
 
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termtally.session import task_count, tasks_for, temporary_settings
 from termtally.sources.folders import unpack_files
 from termtally.sources.text_files import stream_lines
+from termtally.storage import planned_bytes
 from termtally.streaming.job import StreamJob
 from termtally.validation import require_positive
 
 DEFAULT_DELIVERIES = 3
 
+_BYTES_PER_STATE_PARTITION = 32 << 20
+
 
 def time_slices(table: DataFrame, column: str, n: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
     """Cut a table into `n` periods of similar size by a timestamp column that has no nulls."""
@@ -26,13 +31,23 @@ def time_slices(table: DataFrame, column: str, n: int = DEFAULT_DELIVERIES) -> l
 
 def replay_rows(job: StreamJob, table: DataFrame, inbox: str, n: int = DEFAULT_DELIVERIES) -> None:
     """Deliver rows to a folder by `arrived_at`; the job resumes for each delivery, then stops."""
-    for delivery in time_slices(table, "arrived_at", n):
-        delivery.write.mode("append").parquet(inbox)
-        job.catch_up(job.spark.readStream.schema(table.schema).parquet(inbox))
+    with _state_sized_for(table):
+        for delivery in time_slices(table, "arrived_at", n):
+            delivery.write.mode("append").parquet(inbox)
+            job.catch_up(job.spark.readStream.schema(table.schema).parquet(inbox))
 
 
 def replay_files(job: StreamJob, files: DataFrame, inbox: str, n: int = DEFAULT_DELIVERIES) -> None:
     """Unpack files to a folder by `modified_at`; the job resumes for each delivery, then stops."""
-    for delivery in time_slices(files, "modified_at", n):
-        unpack_files(delivery, inbox)
-        job.catch_up(stream_lines(job.spark, inbox))
+    with _state_sized_for(files):
+        for delivery in time_slices(files, "modified_at", n):
+            unpack_files(delivery, inbox)
+            job.catch_up(stream_lines(job.spark, inbox))
+
+
+def _state_sized_for(table: DataFrame) -> AbstractContextManager[None]:
+    """A stream keeps the partitions that it starts with, and pays for each one in every batch."""
+    spark = table.sparkSession
+    partitions = tasks_for(spark, planned_bytes(table), _BYTES_PER_STATE_PARTITION)
+    settings = {"spark.sql.shuffle.partitions": str(min(partitions, task_count(spark)))}
+    return temporary_settings(spark, settings)

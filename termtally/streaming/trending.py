@@ -85,7 +85,8 @@ class TrendingWords(StreamJob):
     def _store(self, name: str, lines: DataFrame) -> bool:
         counts = count_words(lines, self.rules, "day_utc")
         is_new = self._daily.add(name, counts.hint("rebalance", "day_utc"))
-        self._judge_through(lines.agg(F.date_sub(F.max("day_utc"), 1)).first()[0])
+        last_full_day = F.date_sub(F.max("day_utc"), 1)
+        self._judge_through(self._daily.read_batch(name).agg(last_full_day).first()[0])
         return is_new
 
     def _judge_through(self, last: date | None) -> None:

@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 from termtally import build_session
 from termtally.session import temporary_settings
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import MANY_PARTITIONS, NO_BROADCASTS
+from tests.small_corpus import RULE_FILES, TEXTS
+from tests.support import MANY_PARTITIONS, NO_BROADCASTS, write_files
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1"
             " -XX:ReservedCodeCacheSize=512m",
@@ -43,6 +45,22 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
+@pytest.fixture
+def texts(tmp_path: Path) -> str:
+    return write_files(tmp_path / "texts", TEXTS)
+
+
+@pytest.fixture
+def rule_files(tmp_path: Path) -> dict[str, list[str]]:
+    root = write_files(tmp_path / "rules", RULE_FILES)
+    return {"pattern_files": [f"{root}/marks"], "stop_word_files": [f"{root}/stop"]}
+
+
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    return str(tmp_path / "out")
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test over many partitions, once with broadcast lookups and once with salted ones."""

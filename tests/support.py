@@ -1,8 +1,6 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -63,9 +61,7 @@ def file_times(folder: Path | str) -> dict[Path, int]:
 
 def plan(table: DataFrame) -> str:
     """Return the physical plan as text."""
-    with redirect_stdout(StringIO()) as output:
-        table.explain()
-    return output.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from termtally import Rules
+from termtally.jobs import file_counts
 from termtally.jobs.daily_counts import DailyCounts
 from termtally.jobs.file_counts import FileCountTable
 from termtally.jobs.refresh import refresh_reports
@@ -47,6 +48,18 @@ def test_the_latest_version_wins_whatever_the_order_of_arrival(
     assert rows(table.totals()) == [("ash", 1, 1), ("oak", 2, 1)]
 
 
+def test_folding_the_newer_batches_keeps_what_they_took_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_counts, "_SKIP_FROM_BYTES", 0)
+    table = FileCountTable(spark, str(tmp_path), Rules(), fan_in=3)
+    table.merge("first", versions(spark, ("a", 1, "oak oak"), ("b", 1, "elm"), ("c", 1, "ash")))
+    table.compact()
+    for hour, (path, body) in enumerate([("a", "oak"), ("b", ""), ("d", "oak")], 2):
+        table.merge(f"hour {hour}", versions(spark, (path, hour, body)))
+    assert len(table.log.live()) == 2
+    assert rows(table.counts()) == [("a", "oak", 1), ("c", "ash", 1), ("d", "oak", 1)]
+    assert rows(table.totals()) == [("ash", 1, 1), ("oak", 2, 2)]
+
+
 def test_a_refresh_writes_only_the_reports_that_differ(spark, tmp_path):
     table = FileCountTable(spark, str(tmp_path / "counts"), Rules())
     shelf = ReportShelf(spark, str(tmp_path / "shelf"))

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL or a brute-force check, on three sets of tables."""
 
 import inspect
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -8,7 +9,7 @@ import pytest
 
 from termtally.plans.registry import QUERIES
 from tests import brute_force
-from tests.support import MANY_PARTITIONS, assert_same_table, connect, sorted_rows
+from tests.support import MANY_PARTITIONS, assert_same_table, connect, plan, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +20,9 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple[Callable, str], Fu
         session = spark.newSession()
         for name, value in MANY_PARTITIONS.items() if tables == "awkward" else ():
             session.conf.set(name, value)
-        return query(session, data_dirs[tables]).toArrow()
+        result = query(session, data_dirs[tables])
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
+        return result.toArrow()
 
     selected = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]

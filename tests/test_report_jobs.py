@@ -1,6 +1,5 @@
 """The report jobs from files to files, and what they refuse."""
 
-import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +10,6 @@ from termtally import (
     ResumableReport,
     Rules,
     RunCounters,
-    cli,
     count_files,
     rank_saved_counts,
     read_reports,
@@ -23,40 +21,12 @@ from termtally.jobs.requests import RequestBatch
 from termtally.jobs.verification import verify_reports
 from termtally.session import local_table
 from termtally.sources.tables import SCHEMAS
+from tests.small_corpus import TEXTS, TOP_THREE
 from tests.support import file_times, lines, report_texts, rows, write_files
 
-TEXTS = {
-    "field-notes-1.txt": "The RIVER, the river; the River's bend!\n"
-    "stone-bridge 2024 3.14 1st ox\n\nbend\tstone\n",
-    "log-2.txt": "River and stone... STONE? stone_wall\r\n-500 b2b didn't",
-    "noise.txt": "the and 1234 ?!\n",
-    "empty.txt": "",
-}
-TOP_THREE = {
-    "corpus/all": ["1: stone,5", "2: river,4", "3: bend,2"],
-    "group/fieldnotes1": ["1: river,3", "2: bend,2", "3: stone,2"],
-    "group/log2": ["1: stone,3", "2: b2b,1", "3: didn,1"],
-}
 COUNT_TABLE = "scope string, grp string, word string, cnt long"
 
 
-@pytest.fixture
-def texts(tmp_path):
-    return write_files(tmp_path / "texts", TEXTS)
-
-
-@pytest.fixture
-def rule_files(tmp_path):
-    contents = {"marks": r"\p{Punct}", "stop": "the\r\nand", "bad": "("}
-    root = write_files(tmp_path / "rules", contents)
-    return {"pattern_files": [f"{root}/marks"], "stop_word_files": [f"{root}/stop"]}
-
-
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "out")
-
-
 def test_files_to_reports(spark, texts, rule_files, output):
     assert report_files(spark, texts, output, k=3, **rule_files) == RunCounters(16, 18)
     assert report_texts(output) == TOP_THREE
@@ -249,17 +219,3 @@ def test_no_scrubbed_text_is_written_with_an_invalid_pattern(spark, output):
     with pytest.raises(ValueError, match="Invalid pattern"):
         export_scrubbed(lines(spark, "text"), Rules(["[z-a]"]), output)
     assert not Path(output).exists()
-
-
-def test_command_line(spark, texts, rule_files, output, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    rules = ["--patterns", *rule_files["pattern_files"]]
-    rules += ["--stop-words", *rule_files["stop_word_files"]]
-    cli.main(["report", texts, f"{output}/direct", "-k", "3", *rules])
-    assert json.loads(capsys.readouterr().out) == {"input_words": 16, "output_words": 18}
-    cli.main(["count", texts, f"{output}/counts", *rules])
-    cli.main(["rank", f"{output}/counts", f"{output}/staged", "-k", "3"])
-    assert report_texts(f"{output}/direct") == report_texts(f"{output}/staged") == TOP_THREE
-    with pytest.raises(SystemExit):
-        cli.main(["report", texts, f"{output}/direct"])
-    assert "already exists" in capsys.readouterr().err

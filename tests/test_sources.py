@@ -9,16 +9,19 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from termtally import read_lines, read_reports, read_rules
 from termtally.session import local_table, temporary_settings
+from termtally.sources import folders
 from termtally.sources.batches import BatchLog, StoredTable, latest_by, summed_by
 from termtally.sources.folders import unpack_files
 from termtally.sources.reports import read_flat_reports, write_grouped_text, write_reports
 from termtally.sources.rule_files import write_stop_words
 from termtally.sources.saved_counts import read_sequence_files
+from termtally.sources.tables import Tables
 from termtally.sources.text_files import read_numbered_lines
 from termtally.storage import new_work_dir, pin, temporary_pins
 from tests.support import lines, rows, write_files
@@ -117,6 +120,38 @@ def test_reports_of_a_failed_run_are_not_read(spark, tmp_path):
         read_reports(spark, str(tmp_path / "out"), ["id"])
 
 
+def test_a_task_that_dies_halfway_through_a_file_leaves_no_trace(spark, tmp_path):
+    def fail_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 7 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "failed").touch()
+                raise OSError("made-up crash")
+            yield batch
+
+    pieces = spark.range(40, numPartitions=1).selectExpr(
+        "concat(id div 20, '.txt') AS file_path", "concat(id, '\\n') AS text"
+    )
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        unsteady = pieces.mapInArrow(fail_first_attempt, pieces.schema)
+        folders.write_files(unsteady, str(tmp_path / "out"))
+    assert (tmp_path / "failed").exists()
+    assert {path.name: path.read_text().split() for path in (tmp_path / "out").iterdir()} == {
+        "0.txt": [str(n) for n in range(20)],
+        "1.txt": [str(n) for n in range(20, 40)],
+    }
+
+
+def test_copies_of_one_line_are_spread_over_the_cores(spark, tmp_path):
+    line_id = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(0)
+    table = spark.range(120_000, numPartitions=1).select(
+        line_id.alias("line_id"), F.sha2(line_id.cast("string"), 256).alias("line")
+    )
+    table.write.parquet(str(tmp_path / "text_lines.parquet"))
+    loads = rows(Tables(spark, str(tmp_path)).texts().groupBy(F.spark_partition_id()).count())
+    even = 120_000 / spark.sparkContext.defaultParallelism
+    assert max(load for _, load in loads) < 1.2 * even
+
+
 def test_a_file_longer_than_an_arrow_batch_is_written_whole(spark, tmp_path):
     numbers = spark.range(25).withColumn("half", F.col("id") % 2)
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
