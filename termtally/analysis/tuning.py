@@ -11,7 +11,7 @@ from termtally.operators.ranking import DEFAULT_K, frequency_levels, top_k
 from termtally.operators.words import explode_words
 from termtally.rules import Rules
 from termtally.session import local_table
-from termtally.storage import pin
+from termtally.storage import pin, temporary_pins
 
 _RESERVE_WORDS = 500
 
@@ -67,6 +67,7 @@ def widespread_words(
     )
 
 
+@temporary_pins()
 def grow_stop_list(
     file_counts: DataFrame, k: int = 10, min_lists: int = 3, one_in: int = 20
 ) -> DataFrame:

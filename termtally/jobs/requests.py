@@ -21,6 +21,7 @@ from termtally.validation import collect_settings
 
 MAX_SELECTIONS = 20_000
 _GLOBS_PER_PASS = 200
+_SELECTION = ("name_glob", "pattern_list")
 
 
 class RequestBatch:
@@ -74,8 +75,12 @@ class RequestBatch:
         """Return ``request_id, rnk, word, cnt`` for every valid request."""
         valid = self.verdicts.where(F.col("verdict") == "ok")
         largest_k, used_lists = valid.agg(F.max("top_k"), F.collect_set("pattern_list")).first()
-        settings = valid.select("request_id", "stop_list", "top_k")
-        counts = attach(self._count(valid, sorted(used_lists)), settings, ["request_id"])
+        # Requests for the same files under the same patterns share one count, named by the first.
+        selections = valid.groupBy(*_SELECTION).agg(F.min("request_id").alias("selection"))
+        settings = attach(valid, selections, _SELECTION, null_safe=True).select(
+            "selection", "request_id", "stop_list", "top_k"
+        )
+        counts = attach(self._count(selections, sorted(used_lists)), settings, ["selection"])
         entries = self._stop_words.select(F.col("list_name").alias("stop_list"), "word").distinct()
         words = attach(counts, entries, ["stop_list", "word"], "left_anti")
         return (
@@ -102,13 +107,12 @@ class RequestBatch:
         ]
         return pin(reduce(DataFrame.union, passes))
 
-    def _count(self, valid: DataFrame, used_lists: list[str]) -> DataFrame:
-        """Tokenize each line once per pattern list that wants it, however many requests do."""
-        wanted = valid.select("name_glob", "pattern_list", "request_id")
+    def _count(self, selections: DataFrame, used_lists: list[str]) -> DataFrame:
+        """Tokenize each line once per pattern list that wants it, however many selections do."""
         audiences = (
-            attach(self._selected_files, wanted, ["name_glob"])
+            attach(self._selected_files, selections, ["name_glob"])
             .groupBy("file_name", "pattern_list")
-            .agg(F.sort_array(F.collect_list("request_id")).alias("audience"))
+            .agg(F.sort_array(F.collect_list("selection")).alias("audience"))
         )
         tokens = F.when(F.col("pattern_list").isNull(), _tokens(()))
         for name in used_lists:
@@ -118,8 +122,8 @@ class RequestBatch:
             without_integers(lines.select("audience", F.explode(tokens).alias("word")))
             .groupBy("audience", "word")
             .agg(F.count("*").alias("cnt"))
-            .select(F.explode("audience").alias("request_id"), "word", "cnt")
-            .groupBy("request_id", "word")
+            .select(F.explode("audience").alias("selection"), "word", "cnt")
+            .groupBy("selection", "word")
             .agg(F.sum("cnt").alias("cnt"))
         )
 

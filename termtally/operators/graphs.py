@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from termtally.functions.arrays import both_ways
 from termtally.operators.joins import attach
 from termtally.session import tasks_for
-from termtally.storage import pin
+from termtally.storage import pin, pin_result
 
 _EDGES_PER_SHARD = 200_000
 _EDGES_PER_TASK = 2_000_000
 _STEPS_PER_PIN = 5
 
 
+@pin_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node, component`` for every linked node; a component is named by its least node.
 
@@ -52,6 +53,7 @@ def _all_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
+@pin_result
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Return ``node, strength, score`` after a fixed number of steps from scores of 1.
 

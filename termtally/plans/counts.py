@@ -1,7 +1,6 @@
 """Count tables, and the ways to rank them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termtally.jobs.exports import export_sorted
 from termtally.operators.counting import count_words, counters

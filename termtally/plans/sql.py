@@ -16,7 +16,9 @@ BODY_TEXT = r"regexp_replace(body, '^\x{FEFF}', '')"
 
 DISTINCT_LINES = "(SELECT DISTINCT * FROM text_lines)"
 NAMED_LINES = "(SELECT * FROM text_lines WHERE file_name IS NOT NULL)"
-CATALOGED_LINES = "(SELECT * FROM text_lines LEFT JOIN file_catalog USING (file_name))"
+CATALOGED_LINES = """(
+    WITH joined AS MATERIALIZED (SELECT * FROM text_lines LEFT JOIN file_catalog USING (file_name))
+    SELECT * FROM joined)"""
 DOCUMENT_LINES = "(SELECT doc_id, source, text AS line FROM documents)"
 
 FILE_LINES = rf"""(

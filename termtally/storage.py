@@ -2,16 +2,19 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+P = ParamSpec("P")
+
 GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 _pin_scope: ContextVar[ExitStack | None] = ContextVar("pin_scope", default=None)
@@ -145,14 +148,26 @@ def pin(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
 def temporary_pins() -> Iterator[None]:
     """Remove the tables that a block or a function pins as soon as it ends.
 
-    Wrap work that writes its results and returns no DataFrame, such as one batch of a stream,
-    so that a long-lived application does not fill the shared folder.
+    Wrap work whose results no longer read those tables, such as one batch of a stream, so that
+    a long-lived application does not fill the shared folder.
     """
     with ExitStack() as scope:
         scope.callback(_pin_scope.reset, _pin_scope.set(scope))
         yield
 
 
+def pin_result(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function that pins many steps pin its result and remove the steps."""
+
+    @wraps(compute)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with temporary_pins():
+            return outside.run(pin, compute(*arguments, **options))
+
+    return run
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the rows as read back from it."""
     spark = rows.sparkSession

@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, and storing each batch exactly once."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
@@ -11,6 +12,8 @@ from termtally.rules import Rules
 from termtally.session import listing_settings, temporary_settings
 from termtally.storage import temporary_pins
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DISORDER = timedelta(days=1)
 
 # No job waits for the watermark to emit rows, so batches without input would only cost time.
@@ -58,12 +61,21 @@ class StreamJob(ABC):
             finally:
                 for query in queries:
                     query.stop()
+                    _log_progress(self.path, query)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the checkpoint, then stop."""
         self.run(stream, availableNow=True)
 
 
+def _log_progress(path: str, query: StreamingQuery) -> None:
+    batches = query.recentProgress
+    logger.info("%s: %d rows in the last batches", path, sum(each.numInputRows for each in batches))
+    states = (state for each in batches for state in each.stateOperators)
+    if ignored := sum(state.numRowsDroppedByWatermark for state in states):
+        logger.warning("%s: %d rows were further behind than max_disorder allows", path, ignored)
+
+
 def each_batch(updates: DataFrame, store: Callable[[str, DataFrame], bool]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to `store`, which returns False if it has them."""
 

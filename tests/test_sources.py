@@ -23,7 +23,7 @@ from termtally.sources.rule_files import write_stop_words
 from termtally.sources.saved_counts import read_sequence_files
 from termtally.sources.tables import Tables
 from termtally.sources.text_files import read_numbered_lines
-from termtally.storage import new_work_dir, pin, temporary_pins
+from termtally.storage import new_work_dir, pin, pin_result, temporary_pins
 from tests.support import lines, rows, write_files
 
 RANKED = "scope string, grp string, rnk long, word string, cnt long"
@@ -222,6 +222,14 @@ def test_temporary_pins_are_removed_and_nothing_else(spark):
     after = folder(pin(spark.range(1)))
     assert before.exists() and after.exists() and not inside.exists()
 
+    @pin_result
+    def doubled():
+        step = pin(spark.range(2))
+        return step.select(step.id * 2, F.lit(str(folder(step))).alias("step"))
+
+    values, steps = zip(*rows(doubled()))
+    assert values == (0, 2) and not Path(steps[0]).exists()
+
 
 def _session(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
