@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termtally.functions.numbers import best_first
 from termtally.operators.counting import overall
 from termtally.operators.joins import attach
-from termtally.storage import pin, require_input, require_new, save_table
+from termtally.storage import pin, read_table, require_new, save_table
 
 MAX_GENRES = 10_000
 
@@ -44,10 +44,9 @@ def train_genre_model(counts: DataFrame, model_path: str) -> None:
 
 def predict_genres(counts: DataFrame, model_path: str) -> DataFrame:
     """Return ``file_id, predicted_genre, confidence`` for ``file_id, word, cnt`` rows."""
-    spark = counts.sparkSession
-    require_input(spark, model_path)
     vocabulary, genres, lifts = (
-        spark.read.parquet(f"{model_path}/{table}") for table in ("vocabulary", "genres", "lifts")
+        read_table(counts.sparkSession, f"{model_path}/{table}")
+        for table in ("vocabulary", "genres", "lifts")
     )
     amounts = _scaled(counts)
     amount = F.col("amount")

@@ -12,6 +12,7 @@ from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.rules import DEFAULT_MIN_LENGTH
 from termtally.sources.batches import BatchLog
 from termtally.sources.reports import write_reports
+from termtally.storage import read_table
 from termtally.validation import require_positive
 
 
@@ -58,7 +59,7 @@ class ResumableReport:
         name = f"reports-{self._fingerprint()}-top{k}"
         stage = self.stages.find(name)
         if stage is None:
-            ranked = top_k(merge_labels(self.spark.read.parquet(self.count())), k)
+            ranked = top_k(merge_labels(read_table(self.spark, self.count())), k)
             with self.stages.writing(name) as stage:
                 write_reports(ranked, self.stages.location(stage, "reports"))
         return self.stages.location(stage, "reports")

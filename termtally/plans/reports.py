@@ -12,7 +12,7 @@ from termtally.plans import inputs, sql
 from termtally.sources.reports import read_reports, write_reports
 from termtally.sources.rule_files import read_rules
 from termtally.sources.tables import Tables
-from termtally.storage import new_work_dir, save_table
+from termtally.storage import new_work_dir, read_table, save_table
 
 
 def word_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def count_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         pattern_files=inputs.pattern_files(tables, "punctuation"),
         stop_word_files=inputs.stop_word_files(tables, "general"),
     )
-    return spark.read.parquet(output)
+    return read_table(spark, output)
 
 
 COUNT_FILES_TO_TABLE_SQL = f"SELECT * FROM {sql.list_counts(_FILE_WORDS)}"

@@ -6,10 +6,12 @@ inside tasks, which reach local and mounted folders, HDFS, S3, GCS and Azure.
 """
 
 import re
+import string
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import cache, reduce
 from itertools import groupby
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -120,4 +122,6 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", to_uri(spark, folder)))
+    # Hadoop leaves letters outside ASCII unescaped, and has its own names for S3.
+    uri = quote(to_uri(spark, folder), safe=string.punctuation)
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))

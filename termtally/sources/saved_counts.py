@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.operators.counting import CORPUS, CORPUS_NAME, GROUP, LIST, list_columns
-from termtally.storage import require_input
+from termtally.storage import read_table, require_input
 
 # What separates the word from the file name in a packed key.
 KEY_SEPARATOR = "------"
@@ -21,8 +21,7 @@ _PACKED_RECORDS = {"run_id": _INTEGER, "count_key": _TEXT, "cnt": _INTEGER}
 
 def read_saved_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet in either layout as a count table with a `reason` on every unusable row."""
-    require_input(spark, path)
-    saved = spark.read.parquet(path)
+    saved = read_table(spark, path)
     if _has_layout(saved, _PACKED_RECORDS):
         return unpack_records(saved)
     if _has_layout(saved, _COUNT_TABLE):

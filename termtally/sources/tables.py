@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termtally.rules import Rules
 from termtally.sources.rule_files import pattern_lists
-from termtally.storage import planned_bytes
+from termtally.storage import planned_bytes, read_table
 
 SCHEMAS = {
     "text_lines": "line_id long, file_name string, line_no long, line string,"
@@ -45,7 +45,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """Scan a table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return read_table(self.spark, self.path(name), SCHEMAS[name])
 
     def texts(self, name: str = "text_lines") -> DataFrame:
         """Scan a table that is about to be tokenized.

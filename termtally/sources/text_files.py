@@ -25,6 +25,12 @@ from termtally.storage import (
 )
 
 _ANY_AGE = "365000d"
+_READ_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # Hadoop's usual local file system looks for checksum files, and fails on names with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +63,7 @@ def read_short_files(spark: SparkSession, path: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_lines`, as a stream of the files that appear, however old they claim to be."""
     require_folder(spark, folder)
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", _ANY_AGE)
+    reader = spark.readStream.options(**_READ_OPTIONS).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     with temporary_settings(spark, listing_settings(spark)):
@@ -73,7 +79,7 @@ def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     if exists(spark, path):
         path = escape_glob(path)
     with temporary_settings(spark, listing_settings(spark)):
-        return spark.read.load(path, file_format, recursiveFileLookup=True)
+        return spark.read.load(path, file_format, **_READ_OPTIONS)
 
 
 def _tag(scan: DataFrame, path: str, *content: Column) -> DataFrame:

@@ -141,7 +141,7 @@ def pin(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         scope.callback(file_system.delete, location, True)
     else:
         file_system.deleteOnExit(location)
-    return spark.read.schema(schema or rows.schema).parquet(escape_glob(path))
+    return read_table(spark, path, schema or rows.schema)
 
 
 @contextmanager
@@ -173,7 +173,15 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     require_new(spark, path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return read_table(spark, path, rows.schema)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Scan the Parquet table at exactly this path, even if it holds brackets or stars."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No such table: {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(escape_glob(path))
 
 
 def planned_bytes(rows: DataFrame) -> int:

@@ -20,7 +20,7 @@ from termtally.rules import Rules
 from termtally.sources.batches import StoredTable, latest_by
 from termtally.sources.report_shelf import ENTRIES, ReportShelf, pack_lists
 from termtally.sources.tables import SCHEMAS
-from termtally.storage import pin
+from termtally.storage import pin, read_table
 from termtally.streaming.job import DEFAULT_DISORDER, StreamJob, each_batch, interval
 from termtally.validation import require_positive
 
@@ -82,7 +82,7 @@ class WindowedTopWords(StreamJob):
     def set_aside(self) -> DataFrame:
         """Return the lines that were not counted, with the `reason`."""
         schema = f"{SCHEMAS['text_lines']}, reason string"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/set_aside")
+        return read_table(self.spark, f"{self.path}/set_aside", schema)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")

@@ -181,6 +181,7 @@ def _text_files(chance: random.Random) -> list[tuple]:
         "a/mark-and-ending.txt": f"{mark}\n",
         "a/two-marks.txt.gz": f"{mark}{mark}river\r\n{mark}stone\r",
         "a/wordless.txt": "the 12 ox\n",
+        "a/at 12:30.txt": "noon",
     }
     visible = ["top.txt", "a/all.txt", "a/-.txt", "a/a-b.txt", "b/ab.txt", "a/same.txt"]
     visible += ["b/same.txt", "b/c/d e+f%20g.txt.gz", "k=v/[x]{y}*.txt", "b/ü😀.txt", "b/~x"]

@@ -31,6 +31,14 @@ def test_files_to_reports(spark, texts, rule_files, output):
     assert report_texts(output) == TOP_THREE
 
 
+def test_folders_may_have_any_name(spark, tmp_path, rule_files):
+    root = tmp_path / "_é [1] {a,b}* 100%25+#?"
+    texts = write_files(root / "texts", TEXTS)
+    reports = ResumableReport(spark, texts, str(root / "run"), **rule_files).run(3)
+    assert report_texts(reports) == TOP_THREE
+    assert read_reports(spark, reports).count() == 9
+
+
 def test_the_two_stages_and_the_table_route_give_the_same(spark, texts, rule_files, output):
     assert count_files(spark, texts, f"{output}/counts", **rule_files) == RunCounters(16, 18)
     rank_saved_counts(spark, f"{output}/counts", f"{output}/reports", k=3)

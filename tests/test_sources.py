@@ -64,6 +64,14 @@ def test_missing_input_is_an_error(spark, tmp_path, path):
         read_lines(spark, f"{tmp_path}/{path}")
 
 
+def test_a_file_name_may_hold_a_colon(spark, tmp_path):
+    root = write_files(tmp_path, {"log 12:30.txt": "oak", "a:b/c:d": "elm"})
+    assert rows(read_lines(spark, root).drop("file_name")) == [
+        ("a:b/c:d", "elm"),
+        ("log 12:30.txt", "oak"),
+    ]
+
+
 def test_a_file_read_by_many_tasks_is_numbered_through(spark, tmp_path, either_join):
     root = write_files(tmp_path, {"big.txt": "".join(f"{n}\r\n" for n in range(1, 5001))})
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
