@@ -14,6 +14,7 @@ from termtally.storage import pin, planned_bytes
 
 _PIECES_PER_TASK = 4
 _MAX_PIECES = 4096
+_STREAM_SALTS = 16
 _SALT = "_salt"
 
 
@@ -57,6 +58,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
     """Return how many pieces a row's key is cut into, so that each is a part of one task's load."""
+    if facts.isStreaming:
+        # The hot keys of a stream cannot be known beforehand, so all keys are cut alike.
+        return F.lit(_STREAM_SALTS)
     key = F.xxhash64(*(F.col(name).cast("string") for name in on))
     pieces = min(_PIECES_PER_TASK * task_count(facts.sparkSession), _MAX_PIECES)
     # No more than 2 * pieces keys can be frequent enough to be collected here.

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from termtally import Rules
 from termtally.plans import streams
+from termtally.rules import MAX_INLINE_STOP_WORDS
 from termtally.session import local_table, temporary_settings
 from termtally.sources import batches
 from termtally.sources.folders import unpack_files
@@ -116,3 +118,14 @@ def test_an_old_file_can_still_lift_a_word_into_a_list(spark, tmp_path):
         "group/y.gz": ["1: yew,1"],
     }
     assert editions["idle"] != editions["x"]
+
+
+def test_a_stream_takes_a_long_stop_list_and_a_large_k(spark, tmp_path, either_join):
+    numbers = spark.range(MAX_INLINE_STOP_WORDS + 1)
+    rules = Rules(stop_words=numbers.select(F.concat(F.lit("w"), "id").alias("word")))
+    job = FolderReports(spark, str(tmp_path / "job"), rules, k=2000)
+    for folder in "ab":
+        inbox = write_files(tmp_path / "inbox", {f"{folder}/x.txt": f"oak w123 {folder * 3}"})
+        job.catch_up(stream_lines(spark, inbox))
+    ranked = [(1, "oak", 2), (2, "aaa", 1), (3, "bbb", 1)]
+    assert rows(job.read().drop("scope")) == [(grp, *row) for grp in ("all", "x") for row in ranked]
