@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.fingerprints import require_same_settings
 from termtally.functions.dates import utc_date, utc_midnight
 from termtally.operators.counting import count_words
 from termtally.rules import Rules
@@ -44,6 +45,7 @@ class DailyCounts:
         """
         if last < first:
             raise ValueError(f"The range from {first} to {last} is empty")
+        require_same_settings(self.log.spark, self.log.path, self._rules.fingerprint)
         loaded = [tuple(map(date.fromisoformat, name.split(".."))) for name in self.log.names()]
         if (first, last) in loaded:
             return False

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.fingerprints import require_same_settings
 from termtally.operators.joins import attach
 from termtally.operators.versions import STAMP, count_versions, latest_versions
 from termtally.rules import Rules
@@ -48,6 +49,7 @@ class FileCountTable:
     @temporary_pins()
     def merge(self, name: str, versions: DataFrame) -> bool:
         """Apply a batch of versions in any order; return False if its name was applied before."""
+        require_same_settings(self.log.spark, self.log.path, self._rules.fingerprint)
         if self.log.find(name):
             return False
         winners = pin(self._newer_than_stored(latest_versions(versions)))

@@ -1,69 +1,62 @@
 """A report run that can be stopped anywhere and started again."""
 
-import hashlib
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from termtally.jobs.reports import count_files, merge_labels
+from termtally.fingerprints import fingerprint
+from termtally.jobs.reports import count_path, merge_labels
 from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.rules import DEFAULT_MIN_LENGTH
 from termtally.sources.batches import BatchLog
 from termtally.sources.reports import write_reports
+from termtally.sources.rule_files import read_rules
 from termtally.storage import read_table
 from termtally.validation import require_positive
 
 
-@dataclass(frozen=True)
 class ResumableReport:
-    """Counting and ranking as two stages, each recorded under `run_path` once it is complete.
+    """Counting and ranking as two stages, each recorded in `stages` once it is complete.
 
-    A restart skips the recorded stages and does the others afresh in new folders, so whatever
-    a stopped attempt left behind is never read. Stages are recorded together with their
-    arguments: another `k` reuses the counts, and other input or rule paths count again.
+    A restart skips the recorded stages and does the others afresh in new folders under
+    `run_path`, so whatever a stopped attempt left behind is never read. Stages are recorded
+    together with their settings: another `k` reuses the counts, and another input path or an
+    edited rule file counts again. Changes to the texts themselves are not noticed.
     """
 
-    spark: SparkSession
-    input_path: str
-    run_path: str
-    pattern_files: Sequence[str] = ()
-    stop_word_files: Sequence[str] = ()
-    min_length: int = DEFAULT_MIN_LENGTH
-
-    @property
-    def stages(self) -> BatchLog:
-        """The record of complete stages."""
-        return BatchLog(self.spark, self.run_path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_path: str,
+        run_path: str,
+        *,
+        pattern_files: Sequence[str] = (),
+        stop_word_files: Sequence[str] = (),
+        min_length: int = DEFAULT_MIN_LENGTH,
+    ):
+        self.spark = spark
+        self.stages = BatchLog(spark, run_path)
+        self._input_path = input_path
+        self._rules = read_rules(spark, pattern_files, stop_word_files, min_length)
+        self._settings = fingerprint(input_path, self._rules.fingerprint)
 
     def count(self) -> str:
         """Make sure that a complete count table exists, and return its path."""
-        name = f"counts-{self._fingerprint()}"
+        name = f"counts-{self._settings}"
         stage = self.stages.find(name)
         if stage is None:
+            counts = count_path(self.spark, self._input_path, self._rules, raw_names=True)
             with self.stages.writing(name) as stage:
-                count_files(
-                    self.spark,
-                    self.input_path,
-                    self.stages.location(stage, "counts"),
-                    pattern_files=self.pattern_files,
-                    stop_word_files=self.stop_word_files,
-                    min_length=self.min_length,
-                )
+                counts.write.parquet(self.stages.location(stage, "counts"))
         return self.stages.location(stage, "counts")
 
     def run(self, k: int = DEFAULT_K) -> str:
         """Make sure that complete reports exist, and return their folder."""
         require_positive("k", k)
-        name = f"reports-{self._fingerprint()}-top{k}"
+        name = f"reports-{self._settings}-top{k}"
         stage = self.stages.find(name)
         if stage is None:
             ranked = top_k(merge_labels(read_table(self.spark, self.count())), k)
             with self.stages.writing(name) as stage:
                 write_reports(ranked, self.stages.location(stage, "reports"))
         return self.stages.location(stage, "reports")
-
-    def _fingerprint(self) -> str:
-        arguments = [self.input_path, self.pattern_files, self.stop_word_files, self.min_length]
-        return hashlib.sha256(json.dumps(arguments).encode()).hexdigest()[:16]

@@ -1,10 +1,12 @@
 """The rules that decide what counts as a word."""
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.fingerprints import fingerprint
 from termtally.functions.patterns import (
     ASCII_PUNCTUATION,
     distinct_patterns,
@@ -58,6 +60,14 @@ class Rules:
         """Whether a pattern could behave differently on a whole text than line by line."""
         return not all(map(matched_characters, self.patterns))
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A digest that tells whether stored counts were made under these rules."""
+        stop_words = sorted(self.stop_words)
+        if self.stop_table is not None:
+            stop_words = self.stop_table.agg(F.bit_xor(F.xxhash64("word"))).first()[0]
+        return fingerprint(self.patterns, stop_words, self.min_length)
+
     def validate(self, spark: SparkSession) -> None:
         """Reject the rules if a pattern is not a valid Java regex."""
         for pattern in self.patterns:

@@ -66,8 +66,9 @@ class DistinctLineCounts(StreamJob):
         return self._table.read()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = stream.select("line_id", "arrived_at", "file_name", "line")
-        lines = _without_nearby_copies(lines)
+        # A watermark starts at the epoch, and would take a zero timestamp for one seen long ago.
+        arrived_at = F.greatest("arrived_at", F.timestamp_seconds(F.lit(1))).alias("arrived_at")
+        lines = _without_nearby_copies(stream.select("line_id", arrived_at, "file_name", "line"))
         if self._max_disorder is not None:
             lines = lines.withWatermark("arrived_at", interval(self._max_disorder))
         return {"counts": each_batch(lines.dropDuplicates(["line_id", "arrived_at"]), self._store)}

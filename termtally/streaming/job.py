@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from termtally.fingerprints import require_same_settings
 from termtally.rules import Rules
 from termtally.session import listing_settings, temporary_settings
 from termtally.storage import temporary_pins
@@ -24,13 +25,15 @@ class StreamJob(ABC):
     """A streaming job whose checkpoints and results lie together under `path`.
 
     Starting a job again on the same path resumes it. After a crash Spark repeats the last batch,
-    and the stored tables recognise it by its number, so nothing is lost or counted twice.
+    and the stored tables recognise it by its number, so nothing is lost or counted twice. A
+    restart with other rules, or other values of the `settings` that shape the result, is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules):
+    def __init__(self, spark: SparkSession, path: str, rules: Rules, *settings: object):
         self.spark = spark
         self.path = path
         self.rules = rules
+        self._settings = settings
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -42,6 +45,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job; `trigger` takes the arguments of `DataStreamWriter.trigger`."""
+        self.rules.validate(self.spark)
+        require_same_settings(self.spark, self.path, self.rules.fingerprint, *self._settings)
         with temporary_settings(self.spark, _STREAM_SETTINGS):
             return [
                 (writer.trigger(**trigger) if trigger else writer)

@@ -29,7 +29,7 @@ class FolderReports(StreamJob):
     """Reports per file label and for the corpus, from the lines of files as they appear."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules, k: int = DEFAULT_K):
-        super().__init__(spark, path, rules)
+        super().__init__(spark, path, rules, k)
         require_positive("k", k)
         self._k = k
         self.shelf = ReportShelf(spark, f"{path}/reports")
@@ -67,7 +67,7 @@ class WindowedTopWords(StreamJob):
         lateness: timedelta = timedelta(hours=2),
         max_disorder: timedelta = DEFAULT_DISORDER,
     ):
-        super().__init__(spark, path, rules)
+        super().__init__(spark, path, rules, k, length, slide, lateness)
         require_positive("k", k)
         self._k = k
         self._window = (interval(length), interval(slide))

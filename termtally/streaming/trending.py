@@ -58,7 +58,7 @@ class TrendingWords(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, rules: Rules, min_count: int = 10, min_lift: int = 5
     ):
-        super().__init__(spark, path, rules)
+        super().__init__(spark, path, rules, min_count, min_lift)
         self._min_count = min_count
         self._min_lift = min_lift
         self._daily = StoredTable(

@@ -46,6 +46,8 @@ def test_the_latest_version_wins_whatever_the_order_of_arrival(
     assert file_times(tmp_path) == before
     assert rows(table.counts()) == [("a", "oak", 2), ("c", "ash", 1)]
     assert rows(table.totals()) == [("ash", 1, 1), ("oak", 2, 1)]
+    with pytest.raises(ValueError, match="other rules"):
+        FileCountTable(spark, str(tmp_path), Rules(min_length=4)).merge("stricter", second)
 
 
 def test_folding_the_newer_batches_keeps_what_they_took_back(spark, tmp_path, monkeypatch):

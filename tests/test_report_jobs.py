@@ -158,6 +158,9 @@ def test_a_run_stopped_in_each_stage_ends_like_an_unbroken_one(
     assert file_times(output) == before
     assert report_texts(restarted().run(1))["corpus/all"] == ["1: stone,5"]
 
+    Path(*rule_files["stop_word_files"]).write_text("the\nand\nriver")
+    assert report_texts(restarted().run(1))["group/log2"] == ["1: afterwards,1"]
+
 
 def test_verification_accepts_any_tie_order_and_nothing_else(spark):
     reports = {

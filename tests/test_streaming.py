@@ -90,6 +90,15 @@ def test_a_line_delivered_again_weeks_later_counts_once(spark, tmp_path, max_dis
     assert rows(job.read()) == [("f", "oak", 30)]
 
 
+def test_a_flood_of_copies_with_a_zero_timestamp_counts_once(spark, tmp_path):
+    copies = spark.range(50_000).selectExpr(
+        "7L AS line_id", "timestamp_seconds(0) AS arrived_at", "'f' AS file_name", "'oak' AS line"
+    )
+    job = DistinctLineCounts(spark, str(tmp_path / "job"), Rules())
+    replay_rows(job, copies, str(tmp_path / "inbox"))
+    assert rows(job.read()) == [("f", "oak", 1)]
+
+
 def test_lines_outside_the_lateness_are_set_aside(spark, tmp_path):
     delays = [timedelta(seconds=seconds) for seconds in (0, 7200, 7201, -1)]
     times = [START - delay for delay in delays] + [None]
@@ -119,6 +128,10 @@ def test_an_old_file_can_still_lift_a_word_into_a_list(spark, tmp_path):
     }
     assert editions["idle"] != editions["x"]
 
+    for rules, k in [(Rules(), 2), (Rules(stop_words=["oak"]), 1)]:
+        with pytest.raises(ValueError, match="other rules or settings"):
+            FolderReports(spark, job.path, rules, k).catch_up(stream_lines(spark, str(inbox)))
+
 
 def test_a_stream_takes_a_long_stop_list_and_a_large_k(spark, tmp_path, either_join):
     numbers = spark.range(MAX_INLINE_STOP_WORDS + 1)
