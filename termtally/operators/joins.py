@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termtally.operators.frequent import frequent_values
 from termtally.session import broadcast_limit, task_count
-from termtally.storage import pin, planned_bytes
+from termtally.storage import is_stored, pin, planned_bytes
 
 _PIECES_PER_TASK = 4
 _MAX_PIECES = 4096
@@ -25,6 +25,7 @@ def attach(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join a lookup table, which has few rows per key, to facts whose keys may be skewed.
 
@@ -36,9 +37,10 @@ def attach(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         null_safe: Whether null is a key like any other, as it is for the name of a list.
+        broadcast_bytes: Another limit than the session's, for facts that are costly to move.
     """
-    limit = broadcast_limit(facts.sparkSession)
-    if planned_bytes(lookup) > limit:
+    limit = broadcast_limit(facts.sparkSession) if broadcast_bytes is None else broadcast_bytes
+    if planned_bytes(lookup) > limit and not is_stored(lookup):
         lookup = pin(lookup)
     if planned_bytes(lookup) <= limit:
         return _join(facts, F.broadcast(lookup), on, how, null_safe)

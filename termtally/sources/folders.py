@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termtally.functions.names import base_name, is_hidden
 from termtally.session import task_count
@@ -25,6 +26,7 @@ from termtally.sources.text_files import read_lines
 from termtally.storage import pin, require_folder, to_uri
 
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
+_ENTRY = StructType().add("path", "string").add("is_folder", "boolean").add("n_bytes", "long")
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -42,7 +44,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     file need not fit in memory. Each file is written aside and moved into place when complete,
     so a lost, repeated or speculative task never leaves half a file where readers look.
     """
-    file_system, root = _open_folder(pieces.sparkSession, folder)
+    file_system, root = open_folder(pieces.sparkSession, folder)
     drafts = f"{root}/_drafts-{uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,9 +71,9 @@ def write_files(pieces: DataFrame, folder: str) -> None:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the relative `file_path` of every file, with one Spark job per level of folders."""
+    """Return every file's relative `file_path` and `n_bytes`, with one job per level of folders."""
     require_folder(spark, folder)
-    file_system, root = _open_folder(spark, folder)
+    file_system, root = open_folder(spark, folder)
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,19 +81,20 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                 if found := file_system.get_file_info(fs.FileSelector(parent)):
                     are_folders = [entry.type == fs.FileType.Directory for entry in found]
                     paths = [entry.path for entry in found]
-                    yield pa.record_batch({"path": paths, "is_folder": are_folders})
+                    sizes = [entry.size or 0 for entry in found]
+                    yield pa.record_batch([paths, are_folders, sizes], _ENTRY.fieldNames())
 
     levels = []
     folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
     while True:
-        level = pin(folders.mapInArrow(children, "path string, is_folder boolean"))
+        level = pin(folders.mapInArrow(children, _ENTRY))
         levels.append(level.where(~F.col("is_folder")))
         subfolders = level.where("is_folder")
         if subfolders.isEmpty():
             break
         folders = subfolders.repartition(task_count(spark), "path")
     relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-    return reduce(DataFrame.union, levels).select(relative.alias("file_path"))
+    return reduce(DataFrame.union, levels).select(relative.alias("file_path"), "n_bytes")
 
 
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +124,8 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """Return the Arrow file system of a folder, which tasks can use, and the folder's path in it."""
     # Hadoop leaves letters outside ASCII unescaped, and has its own names for S3.
     uri = quote(to_uri(spark, folder), safe=string.punctuation)
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))

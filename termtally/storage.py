@@ -184,6 +184,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.parquet(escape_glob(path))
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Test whether the rows are a whole table on disk, so that writing them again gains nothing."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """Return Spark's size for a plan: bytes on disk for a scan, scaled by the columns kept."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
