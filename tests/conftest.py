@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from termtally import build_session
 from termtally.session import temporary_settings
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.small_corpus import RULE_FILES, TEXTS
-from tests.support import MANY_PARTITIONS, NO_BROADCASTS, write_files
+from tests.support import MANY_PARTITIONS, NO_BROADCASTS, recording, write_files
 
 
 @pytest.fixture(scope="session")
@@ -37,13 +38,31 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def plan_recorder() -> Iterator[None]:
+    actions = {DataFrameWriter: ["parquet", "save"], DataFrame: ["checkpoint", "collect", "toArrow"]}
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, names in actions.items():
+            for name in names:
+                patch.setattr(kind, name, recording(getattr(kind, name)))
+        yield
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture

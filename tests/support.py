@@ -1,11 +1,14 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from termtally.session import local_table
 from termtally.sources.tables import SCHEMAS
@@ -13,6 +16,10 @@ from termtally.sources.tables import SCHEMAS
 # Settings under which tiny tables take the paths that large ones do.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# What the names of plan nodes that run Python hold.
+PYTHON_STEPS = ["Python", "Pandas", "Arrow"]
+
+_plans: ContextVar[list[str] | None] = ContextVar("plans", default=None)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -64,6 +71,28 @@ def plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the plan of everything that this thread writes, pins or fetches within a block."""
+    plans = []
+    token = _plans.set(plans)
+    try:
+        yield plans
+    finally:
+        _plans.reset(token)
+
+
+def recording(action: Callable) -> Callable:
+    """Wrap a method of a DataFrame or of its writer so that `recorded_plans` sees its plan."""
+
+    def run(owner: DataFrame | DataFrameWriter, *arguments: object, **options: object) -> object:
+        if (plans := _plans.get()) is not None:
+            plans.append(plan(owner._df if isinstance(owner, DataFrameWriter) else owner))
+        return action(owner, *arguments, **options)
+
+    return run
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same column names, types and rows, allowing for floating-point noise."""
     with connect(data_dir) as connection:

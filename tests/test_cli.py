@@ -74,9 +74,9 @@ def test_watch(run, spark, texts, rules, output):
     assert found == TOP_THREE
 
 
-def test_query(run, spark, data_dirs, output):
-    run("query", "file_label", data_dirs["awkward"], output)
-    assert_matches_sql(spark.read.parquet(output), text.FILE_LABEL_SQL, data_dirs["awkward"])
+def test_query(run, spark, awkward_dir, output):
+    run("query", "file_label", awkward_dir, output)
+    assert_matches_sql(spark.read.parquet(output), text.FILE_LABEL_SQL, awkward_dir)
 
 
 def test_every_query_is_described_and_in_the_guide(run):

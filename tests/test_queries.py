@@ -9,34 +9,36 @@ import pytest
 
 from termtally.plans.registry import QUERIES
 from tests import brute_force
-from tests.support import MANY_PARTITIONS, assert_same_table, connect, plan, sorted_rows
+from tests.support import MANY_PARTITIONS, assert_same_table, connect, recorded_plans, sorted_rows
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dirs) -> Iterator[dict[tuple[Callable, str], Future]]:
+def results(request, spark) -> Iterator[dict[tuple[Callable, str], Future]]:
     """Start all selected cases ahead of their tests; one small query cannot keep the cores busy."""
 
-    def run(query, tables):
+    def run(query, tables, data_dir):
         session = spark.newSession()
         for name, value in MANY_PARTITIONS.items() if tables == "awkward" else ():
             session.conf.set(name, value)
-        result = query(session, data_dirs[tables])
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
-        return result.toArrow()
+        with recorded_plans() as plans:
+            result = query(session, data_dir).toArrow()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+        return result
 
     selected = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in cases}
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for _, tables in cases}
+    yield {case: pool.submit(run, *case, folders[case[1]]) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", list(QUERIES.values()), ids=list(QUERIES))
-def test_query(query, tables, results, data_dirs):
+def test_query(request, query, tables, results):
     result = results[query, tables].result()
     statement = getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
-    with connect(data_dirs[tables]) as connection:
+    with connect(request.getfixturevalue(f"{tables}_dir")) as connection:
         if statement:
             assert_same_table(result, connection.sql(statement).to_arrow_table())
         else:

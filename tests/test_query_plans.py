@@ -11,8 +11,8 @@ from termtally.sources.tables import Tables
 from tests.support import plan
 
 
-def test_the_report_is_one_pruned_scan_and_two_shuffles(spark, data_dirs):
-    documents = Tables(spark, data_dirs["sample"]).read("documents")
+def test_the_report_is_one_pruned_scan_and_two_shuffles(spark, sample_dir):
+    documents = Tables(spark, sample_dir).read("documents")
     text = plan(report_table(documents, "text", "source", stop_words=["the"]))
     assert text.count("FileScan") == 1
     assert "ReadSchema: struct<text:string,source:string>" in text
@@ -20,22 +20,22 @@ def test_the_report_is_one_pruned_scan_and_two_shuffles(spark, data_dirs):
     assert "Python" not in text
 
 
-def test_counts_are_summed_and_lists_trimmed_before_each_shuffle(spark, data_dirs):
-    lines = Tables(spark, data_dirs["sample"]).read("text_lines")
+def test_counts_are_summed_and_lists_trimmed_before_each_shuffle(spark, sample_dir):
+    lines = Tables(spark, sample_dir).read("text_lines")
     steps = plan(top_k(count_lists(lines, Rules(), F.col("file_name")))).splitlines()
     trimming, summing = (steps[at + 1] for at, step in enumerate(steps) if "Exchange" in step)
     assert "WindowGroupLimit" in trimming and "Partial" in trimming
     assert "partial_count" in summing
 
 
-def test_a_punctuation_file_costs_one_regex_pass(spark, data_dirs):
-    lines = Tables(spark, data_dirs["sample"]).read("text_lines")
+def test_a_punctuation_file_costs_one_regex_pass(spark, sample_dir):
+    lines = Tables(spark, sample_dir).read("text_lines")
     text = plan(count_words(lines, Rules([f"\\{mark}" for mark in string.punctuation])))
     assert text.count("regexp_") == 1
 
 
-def test_a_long_corpus_list_needs_no_sort_of_the_vocabulary(spark, data_dirs):
-    lines = Tables(spark, data_dirs["sample"]).read("text_lines")
+def test_a_long_corpus_list_needs_no_sort_of_the_vocabulary(spark, sample_dir):
+    lines = Tables(spark, sample_dir).read("text_lines")
     text = plan(top_k(count_words(lines, Rules()), 5000, by=()))
     assert "TakeOrderedAndProject(limit=5000" in text
     assert text.count("Exchange") == 1

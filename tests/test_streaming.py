@@ -44,9 +44,9 @@ def few_state_partitions(spark):
     ids=["running", "distinct", "windowed", "trending", "changes", "folder"],
 )
 def test_crashes_around_a_stored_batch_lose_and_double_nothing(
-    spark, tmp_path, data_dirs, monkeypatch, job_type, table_name, expected
+    spark, tmp_path, awkward_dir, monkeypatch, job_type, table_name, expected
 ):
-    tables, inbox = Tables(spark, data_dirs["awkward"]), str(tmp_path / "inbox")
+    tables, inbox = Tables(spark, awkward_dir), str(tmp_path / "inbox")
     table = tables.read(table_name)
     job = job_type(spark, str(tmp_path / "job"), tables.default_rules)
     write_marker = batches.write_small_file
@@ -77,7 +77,7 @@ def test_crashes_around_a_stored_batch_lose_and_double_nothing(
     if job_type is TrendingWords:
         job.finish()
         job.finish()
-    assert_matches_sql(job.read(), expected, data_dirs["awkward"])
+    assert_matches_sql(job.read(), expected, awkward_dir)
 
 
 @pytest.mark.parametrize("max_disorder", [timedelta(hours=1), None])
