@@ -1,35 +1,82 @@
 """Sorting files into groups of similar word use, without labels."""
 
-from pyspark.ml.clustering import BisectingKMeans
-from pyspark.sql import DataFrame
+import logging
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.analysis.search import tf_idf
-from termtally.operators.vectors import sparse_vectors
+from termtally.functions.numbers import uniform_hash
+from termtally.operators.joins import attach
+from termtally.storage import pin, pin_result
+from termtally.validation import require_positive
 
-_SEED = 7
+logger = logging.getLogger(__name__)
 
 
-def cluster_files(
-    file_counts: DataFrame, clusters: int = 12, dimensions: int = 1 << 16, steps: int = 5
-) -> DataFrame:
-    """Return ``file_name, cluster_no`` from bisecting k-means on tf-idf vectors, by cosine.
+@pin_result
+def cluster_files(file_counts: DataFrame, clusters: int = 12, tolerance: float = 0.002) -> DataFrame:
+    """Return ``file_name, cluster_no`` from spherical k-means on unit tf-idf vectors.
 
-    Plain k-means starts from single files, and sparse vectors then stick to that chance start.
-    Splitting the whole collection again and again, in `steps` each, gives steadier groups.
+    The aim is *cohesion*: the sum, over the clusters, of the length of their summed vectors. In
+    each step files move to where they add most to it. That leaves a file's own vector out of its
+    cluster, without which sparse vectors would stick to their chance start. Moves made together
+    can undo each other, so a step that loses cohesion is tried again with half the files. The
+    search ends when a step gains less than `tolerance`, however many steps that takes.
 
-    Every word is hashed to one of `dimensions`, so the centres do not grow with the vocabulary.
-    A file that shares no telling word with any other has no vector and gets no row.
+    The centres are a table with a row per word, so every word has a weight of its own. A file
+    that shares no telling word with any other has no vector and gets no row.
     """
-    cells = tf_idf(file_counts, min_files=2).select(
-        "file_name",
-        F.pmod(F.xxhash64("word"), F.lit(dimensions)).alias("index"),
-        F.col("score").alias("value"),
-    )
-    vectors = sparse_vectors(cells, "file_name", dimensions)
-    if vectors.isEmpty():
-        return vectors.select("file_name", F.lit(0).alias("cluster_no"))
-    k_means = BisectingKMeans(
-        k=clusters, distanceMeasure="cosine", maxIter=steps, seed=_SEED, predictionCol="cluster_no"
-    )
-    return k_means.fit(vectors).transform(vectors).select("file_name", "cluster_no")
+    require_positive("clusters", clusters)
+    scores = pin(tf_idf(file_counts, min_files=2).select("file_name", "word", "score"))
+    norms = pin(scores.groupBy("file_name").agg(F.sqrt(F.sum(F.pow("score", 2))).alias("norm")))
+    value = (F.col("score") / F.col("norm")).alias("value")
+    cells = pin(attach(scores, norms, ["file_name"]).select("file_name", "word", value))
+    dealt = F.pmod(F.hash("file_name"), F.lit(clusters)).alias("cluster_no")
+    grouping, share = _Grouping(cells, norms.select("file_name", dealt), clusters), 1.0
+    for step in count():
+        may_move = uniform_hash("file_name", F.lit(step)) < share
+        trial = _Grouping(cells, grouping.improved(may_move), clusters)
+        gain = round(trial.cohesion - grouping.cohesion, 6)
+        logger.info("Step %d brings the cohesion to %.3f", step, trial.cohesion)
+        if gain < 0:
+            share /= 2
+        elif gain > tolerance * grouping.cohesion:
+            grouping = trial
+        else:
+            return trial.members
+
+
+class _Grouping:
+    """An assignment of the files, with the summed vector of each cluster and its length."""
+
+    def __init__(self, cells: DataFrame, members: DataFrame, clusters: int):
+        self._cells = cells
+        self._names = [f"cluster_{number}" for number in range(clusters)]
+        self.members = pin(members)
+        sums = (
+            F.expr(f"sum(if(cluster_no = {number}, value, 0)) AS {name}")
+            for number, name in enumerate(self._names)
+        )
+        self._centres = pin(attach(cells, self.members, ["file_name"]).groupBy("word").agg(*sums))
+        lengths = self._centres.selectExpr(*(f"sqrt(sum({name} * {name}))" for name in self._names))
+        self._lengths = [length or 0.0 for length in lengths.first()]
+        self.cohesion = sum(self._lengths)
+
+    def improved(self, may_move: Column) -> DataFrame:
+        """Put each file that may move into the cluster whose length it adds most to."""
+        dots = F.expr(f"array({', '.join(f'sum(value * {name})' for name in self._names)})")
+        files = attach(self._cells, self._centres, ["word"]).groupBy("file_name").agg(dots.alias("dots"))
+
+        def added_length(dot: Column, number: Column) -> Column:
+            length = F.lit(self._lengths)[number]
+            sign = F.when(number == F.col("cluster_no"), -1).otherwise(1)
+            otherwise = F.sqrt(F.greatest(length * length + 2 * sign * dot + 1, F.lit(0.0)))
+            # The last digits depend on the order of summing, and must not decide a tie.
+            return F.rint(sign * (otherwise - length) * 1e6)
+
+        gains = F.transform("dots", added_length)
+        best = (F.array_position(gains, F.array_max(gains)) - 1).cast("int")
+        chosen = F.when(may_move, best).otherwise(F.col("cluster_no")).alias("cluster_no")
+        return files.join(self.members, "file_name").select("file_name", chosen)
