@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from termtally.functions.dates import utc_date
 from termtally.operators.counting import overall
-from termtally.operators.joins import null_safe_join
 from termtally.operators.ordering import with_preceding
 from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.operators.versions import (
-    STAMP,
     changed_versions,
-    count_versions,
-    latest_versions,
+    count_chosen,
+    latest_stamps,
     newest_first,
     original_versions,
+    stamps_of,
 )
 from termtally.rules import Rules
 from termtally.storage import pin
@@ -22,19 +21,20 @@ from termtally.storage import pin
 
 def word_deltas(files: DataFrame, changes: DataFrame, rules: Rules) -> DataFrame:
     """Return ``change_id, word, file_path, old_cnt, new_cnt`` wherever a change moves a count."""
-    versions = original_versions(files).union(changed_versions(changes).distinct())
-    stamps = versions.select("file_path", *STAMP, F.array("change_id").alias("own"))
-    successors = with_preceding(stamps, ["file_path"], newest_first(), "own", 1, "newer").select(
-        "file_path", "change_id", F.get("newer", 0).alias("next_id")
+    versions = original_versions(files).union(changed_versions(changes))
+    stamps = stamps_of(versions).withColumn("own", F.array("change_id"))
+    involved = (
+        with_preceding(stamps, ["file_path"], newest_first(), "own", 1, "newer")
+        .withColumn("next_id", F.get("newer", 0))
+        .where(F.coalesce("change_id", "next_id").isNotNull())
+        .drop("own", "newer")
     )
-    involved = successors.where(F.coalesce("change_id", "next_id").isNotNull())
-    linked = null_safe_join(versions, involved, ["file_path", "change_id"], "inner")
 
     # A version's counts are the new side of its own change and the old side of the next one.
     none = F.lit(0).cast("long")
     sides = F.stack(F.lit(2), "change_id", none, "cnt", "next_id", "cnt", none)
     return (
-        count_versions(linked, rules, "file_path", "change_id", "next_id")
+        count_chosen(versions, involved, rules, "file_path", "change_id", "next_id")
         .select("file_path", "word", sides.alias("change_id", "old_cnt", "new_cnt"))
         .where(F.col("change_id").isNotNull())
         .groupBy("change_id", "word", "file_path")
@@ -56,9 +56,9 @@ def daily_top_words(
     versions = original_versions(files).union(changed_versions(changes))
     # Days are numbered from 1. Originals are there from the first day unless replaced on it.
     day_no = F.coalesce(F.array_position(days, utc_date(F.col("changed_at"))), F.lit(1))
-    closing = latest_versions(versions.withColumn("since", day_no.cast("int")), "since")
+    closing = latest_stamps(stamps_of(versions).withColumn("since", day_no.cast("int")), "since")
     until = F.lead("since").over(Window.partitionBy("file_path").orderBy("since"))
-    counts = count_versions(closing.withColumn("until", until), rules, "since", "until")
+    counts = count_chosen(versions, closing.withColumn("until", until), rules, "since", "until")
 
     movements = F.stack(F.lit(2), "since", "cnt", "until", -F.col("cnt")).alias("since", "change")
     by_day = Window.partitionBy("word").orderBy("since")

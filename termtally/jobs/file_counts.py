@@ -6,19 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.fingerprints import require_same_settings
-from termtally.operators.joins import attach
-from termtally.operators.versions import STAMP, count_versions, latest_versions
+from termtally.operators.joins import attach, null_safe_join
+from termtally.operators.versions import STAMP, VERSION, count_once, latest_stamps, stamps_of
 from termtally.rules import Rules
 from termtally.sources.batches import DEFAULT_FAN_IN, Batch, BatchLog, summed_by
-from termtally.storage import pin, planned_bytes, save_table, temporary_pins
+from termtally.storage import pin, temporary_pins
+from termtally.validation import require_positive
 
-_VERSIONS = "file_path string, changed_at timestamp, change_id long"
-_COUNTS = "file_path string, word string, cnt long"
+_VERSIONS = "file_path string, changed_at timestamp, change_id long, shard int"
+_COUNTS = "file_path string, word string, cnt long, shard int"
 _TOTALS = "word string, cnt long, n_files long"
 
-_SKIP_FROM_BYTES = 256 << 20
-_MAX_NAMED_PATHS = 5_000
-
 
 class FileCountTable:
     """The word counts of each path's latest version, and their totals over the corpus.
@@ -27,12 +25,24 @@ class FileCountTable:
     counts, which take the place of all the path's earlier rows, and what that does to the
     totals. A deleted file keeps its stamp, so that an older put cannot bring it back.
     `fan_in` batches of equal age are folded into one, which drops the rows that they outdated.
+
+    Stamps and counts lie in `shards` folders by a hash of the path, and a batch reads only the
+    shards of its own paths. Give a table about one shard per gigabyte of counts it will hold.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules, fan_in: int = DEFAULT_FAN_IN):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: Rules,
+        fan_in: int = DEFAULT_FAN_IN,
+        shards: int = 8,
+    ):
+        require_positive("shards", shards)
         self.log = BatchLog(spark, path)
         self._rules = rules
         self._fan_in = fan_in
+        self._shards = shards
 
     def versions(self) -> DataFrame:
         """Return each path's current `changed_at` and `change_id`, and their `batch_no`."""
@@ -48,19 +58,26 @@ class FileCountTable:
 
     @temporary_pins()
     def merge(self, name: str, versions: DataFrame) -> bool:
-        """Apply a batch of versions in any order; return False if its name was applied before."""
-        require_same_settings(self.log.spark, self.log.path, self._rules.fingerprint)
+        """Apply a batch of versions in any order; return False if its name was applied before.
+
+        `versions` is read twice: for the stamps, and for the bodies of the winners.
+        """
+        require_same_settings(self.log.spark, self.log.path, self._rules.fingerprint, self._shards)
         if self.log.find(name):
             return False
-        winners = pin(self._newer_than_stored(latest_versions(versions)))
-        replaced = self._stored_counts(winners.select("file_path", "batch_no").dropna())
+        stamps = pin(stamps_of(versions))
+        touched = F.col("shard").isin(stamps.agg(F.collect_set(self._shard())).first()[0])
+        winners = pin(self._newer_than_stored(latest_stamps(stamps), touched))
+        outdated = winners.select("file_path", "batch_no").dropna()
+        stored = self.log.read("counts", _COUNTS).where(touched)
+        replaced = attach(stored, outdated, outdated.columns, "left_semi")
         with self.log.writing(name) as batch:
-            # A body is one row, so its counts fit the task that holds it.
-            counts = count_versions(winners.repartition("file_path"), self._rules, "file_path")
-            added = save_table(_by_path(counts), self.log.location(batch, "counts"))
+            counts = count_once(_bodies_of(winners, versions, stamps), self._rules, "file_path")
+            self._write_shards(counts, batch, "counts")
+            added = self.log.read("counts", _COUNTS, [batch])
             change = summed_by("word")(_contribution(added, 1).union(_contribution(replaced, -1)))
             change.write.parquet(self.log.location(batch, "totals"))
-            winners.select("file_path", *STAMP).write.parquet(self.log.location(batch, "versions"))
+            self._write_shards(winners.select(*VERSION), batch, "versions")
         while due := self.log.due_for_compaction(self._fan_in):
             self._fold(due)
         return True
@@ -70,17 +87,21 @@ class FileCountTable:
         self._fold(self.log.live())
 
     def _fold(self, batches: Sequence[Batch]) -> None:
-        tables = {
-            "counts": _by_path(self._counts(batches)),
-            "totals": self._totals(batches),
-            "versions": self._versions(batches).drop("batch_no"),
-        }
         with self.log.writing(replaces=batches) as batch:
-            for table, rows in tables.items():
-                rows.write.parquet(self.log.location(batch, table))
+            self._write_shards(self._counts(batches), batch, "counts")
+            self._totals(batches).write.parquet(self.log.location(batch, "totals"))
+            self._write_shards(self._versions(batches).drop("batch_no"), batch, "versions")
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64("file_path"), F.lit(self._shards)).cast("int")
 
-    def _versions(self, batches: Sequence[Batch]) -> DataFrame:
-        stored = self.log.read("versions", _VERSIONS, batches)
+    def _write_shards(self, rows: DataFrame, batch: Batch, table: str) -> None:
+        dealt = rows.withColumn("shard", self._shard()).hint("rebalance", "shard")
+        ordered = dealt.sortWithinPartitions("shard", "file_path")
+        ordered.write.partitionBy("shard").parquet(self.log.location(batch, table))
+
+    def _versions(self, batches: Sequence[Batch], shards: Column | str = "true") -> DataFrame:
+        stored = self.log.read("versions", _VERSIONS, batches).where(shards)
         stamp = [F.max_by(name, "batch_no").alias(name) for name in STAMP]
         return stored.groupBy("file_path").agg(*stamp, F.max("batch_no").alias("batch_no"))
 
@@ -98,27 +119,24 @@ class FileCountTable:
         sums = summed_by("word")(self.log.read("totals", _TOTALS, batches))
         return sums.where((F.col("cnt") != 0) | (F.col("n_files") != 0))
 
-    def _stored_counts(self, wanted: DataFrame) -> DataFrame:
-        """Return the rows of the given ``file_path, batch_no``.
-
-        A few paths in a large table are also named in a filter, which lets the scan skip the row
-        groups that hold none of them.
-        """
-        rows = self.log.read("counts", _COUNTS)
-        if planned_bytes(rows) >= _SKIP_FROM_BYTES:
-            paths = [row.file_path for row in wanted.take(_MAX_NAMED_PATHS + 1)]
-            if len(paths) <= _MAX_NAMED_PATHS:
-                rows = rows.where(F.col("file_path").isin(paths))
-        return attach(rows, wanted, wanted.columns, "left_semi")
-
-    def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
-        stored = self.versions().select("file_path", "batch_no", _stamp().alias("stored"))
+    def _newer_than_stored(self, stamps: DataFrame, shards: Column) -> DataFrame:
+        current = self._versions(self.log.live(), shards)
+        stored = current.select("file_path", "batch_no", _stamp().alias("stored"))
         newer = F.col("stored").isNull() | (_stamp() > F.col("stored"))
-        return versions.join(stored, "file_path", "left").where(newer).drop("stored")
+        return stamps.join(stored, "file_path", "left").where(newer).drop("stored")
 
 
-def _by_path(counts: DataFrame) -> DataFrame:
-    return counts.sortWithinPartitions("file_path")
+def _bodies_of(winners: DataFrame, versions: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Return the rows of the winning versions with their `copies`.
+
+    Only the exceptions are joined: versions that lose or have copies. A first load has none, so
+    its bodies are not shuffled however many there are.
+    """
+    copies = F.col("copies")
+    judged = null_safe_join(stamps.drop("copies"), winners.drop("batch_no"), VERSION, "left")
+    exceptions = judged.fillna({"copies": 0}).where(copies != 1)
+    marked = attach(versions, exceptions, VERSION, "left", null_safe=True)
+    return marked.fillna({"copies": 1}).where(copies > 0)
 
 
 def _stamp() -> Column:

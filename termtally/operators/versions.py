@@ -2,7 +2,8 @@
 
 A *version* has the columns ``file_path, changed_at, change_id, body``. Versions of a path are
 ordered by `changed_at`, then `change_id`. Both are null for an original, which therefore comes
-before every change. A delete is a version with an empty body.
+before every change. A delete is a version with an empty body, and rows with the same path and stamp
+are copies. Jobs decide on the stamps alone, and fetch the bodies they need afterwards.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from termtally.functions.names import is_hidden
 from termtally.functions.text import drop_byte_order_mark
 from termtally.operators.counting import count_words
+from termtally.operators.joins import attach
 from termtally.operators.ranking import top_k
 from termtally.operators.words import as_lines
 from termtally.rules import Rules
 
 STAMP = ("changed_at", "change_id")
+VERSION = ("file_path", *STAMP)
 
 
 def original_versions(files: DataFrame) -> DataFrame:
@@ -41,9 +44,29 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last(name) for name in STAMP]
 
 
-def latest_versions(versions: DataFrame, *per: str) -> DataFrame:
+def stamps_of(versions: DataFrame) -> DataFrame:
+    """Return each version once, without its body and with its number of `copies`."""
+    return versions.groupBy(*VERSION).agg(F.count("*").alias("copies"))
+
+
+def latest_stamps(stamps: DataFrame, *per: str) -> DataFrame:
     """Keep the latest version of each path, or of each path and value of `per`."""
-    return top_k(versions, 1, ["file_path", *per], newest_first()).drop("rnk")
+    return top_k(stamps, 1, ["file_path", *per], newest_first()).drop("rnk")
+
+
+def count_chosen(versions: DataFrame, stamps: DataFrame, rules: Rules, *by: str) -> DataFrame:
+    """Count the versions that have a row in `stamps`; a body crosses one shuffle at most."""
+    return count_once(attach(versions, stamps, VERSION, null_safe=True), rules, *by)
+
+
+def count_once(versions: DataFrame, rules: Rules, *by: str) -> DataFrame:
+    """Like `count_versions`, taking as one the rows of a version that has so many `copies`.
+
+    Dividing afterwards spares bringing the copies together. Versions with different numbers of
+    copies are not added up, even if equal in `by`.
+    """
+    counts = count_versions(versions, rules, *by, "copies")
+    return counts.select(*by, "word", F.expr("cnt div copies").alias("cnt"))
 
 
 def count_versions(versions: DataFrame, rules: Rules, *by: str) -> DataFrame:
