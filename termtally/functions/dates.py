@@ -1,6 +1,6 @@
 """Calendar days that do not depend on the session's time zone."""
 
-from datetime import date, datetime, time, timezone
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date((midnight / _MICROS_PER_DAY).cast("int"))
 
 
-def utc_midnight(day: date) -> Column:
-    """Return the start of a UTC date as a literal, which scans can use to skip data."""
-    return F.lit(datetime.combine(day, time.min, timezone.utc))
+def utc_midnight(day: date, days_later: int = 0) -> Column:
+    """Return the start of a UTC date as a constant, which scans can use to skip data.
+
+    It is counted in microseconds, so it may lie beyond the last date that Python has.
+    """
+    days = (day - date(1970, 1, 1)).days + days_later
+    return F.timestamp_micros(F.lit(days * _MICROS_PER_DAY))

@@ -80,4 +80,4 @@ class DailyCounts:
 
 def _arrived_between(first: date, last: date) -> Column:
     arrived = F.col("arrived_at")
-    return (arrived >= utc_midnight(first)) & (arrived < utc_midnight(last + timedelta(days=1)))
+    return (arrived >= utc_midnight(first)) & (arrived < utc_midnight(last, days_later=1))
