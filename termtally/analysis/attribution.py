@@ -1,8 +1,9 @@
 """Naming a file's likely author by its use of the commonest tokens (Burrows, 2002)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtally.operators.counting import overall
 from termtally.operators.joins import attach
 from termtally.operators.ranking import top_k
 from termtally.operators.words import explode_tokens
@@ -10,7 +11,7 @@ from termtally.rules import Rules
 from termtally.session import task_count
 from termtally.storage import pin
 
-_PROFILES_PER_BLOCK = 128
+_PROFILES_PER_BLOCK = 4096
 
 
 def attribute_authors(
@@ -67,19 +68,25 @@ def _standardized(shares: DataFrame) -> DataFrame:
 
 
 def _nearest_profile(styles: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Compare each file with the profiles block by block, so that no row grows with the authors."""
+    """Send the profiles to the files in bounded blocks; each file keeps the nearest so far."""
+
+    def rate(candidate: Column) -> Column:
+        gaps = F.zip_with("style", candidate["profile"], lambda own, usual: F.abs(own - usual))
+        distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap) / F.size("style")
+        return F.struct(distance.alias("distance"), candidate["author"].alias("author"))
+
+    def order(rated: Column) -> Column:
+        figures = [rated[name].alias(name) for name in ("author", "distance")]
+        return F.struct(F.round(rated["distance"], 9).alias("rounded"), *figures)
+
     n_blocks = profiles.count() // _PROFILES_PER_BLOCK + 1
-    blocks = profiles.groupBy(F.pmod(F.hash("author"), F.lit(n_blocks)).alias("block")).agg(
-        F.collect_list(F.struct("author", "profile")).alias("profiles")
-    )
-    visits = styles.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    gaps = F.zip_with("style", "profile", lambda own, usual: F.abs(own - usual))
-    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap) / F.size("style")
-    nearest = F.min(F.struct(F.round("distance", 9), "author", "distance"))
-    return (
-        attach(visits, blocks, ["block"])
-        .select("file_id", "style", F.inline("profiles"))
-        .withColumn("distance", distance)
-        .groupBy("file_id")
-        .agg(nearest["author"].alias("predicted_author"), nearest["distance"].alias("distance"))
-    )
+    for number in range(n_blocks):
+        block = profiles.where(F.pmod(F.hash("author"), F.lit(n_blocks)) == number)
+        candidates = overall(block, F.collect_list(F.struct("author", "profile")))
+        nearest = F.array_min(F.transform(F.transform("candidates", rate), order))
+        if number:
+            styles, nearest = pin(styles), F.least("nearest", nearest)
+        styles = styles.withColumn("candidates", candidates).withColumn("nearest", nearest)
+        styles = styles.drop("candidates")
+    named = F.col("nearest.author").alias("predicted_author")
+    return styles.select("file_id", named, "nearest.distance")

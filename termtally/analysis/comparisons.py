@@ -1,11 +1,12 @@
 """Word use compared across authors, genres, languages and decades."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.numbers import best_first, exact_product
 from termtally.operators.counting import overall
 from termtally.operators.joins import attach
+from termtally.operators.neighbors import nearest_neighbors
 from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.session import task_count
 from termtally.storage import pin
@@ -66,36 +67,60 @@ def key_words(counts: DataFrame, by: str, k: int = 25, min_count: int = 5) -> Da
 def list_overlap(author_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Compare every two authors' top-`k` lists: shared words, Jaccard index and mean rank gap.
 
-    The result has a row per pair. Each author is first reduced to one row of at most `k` ranks,
-    and the pairs are made tile by tile, so that every task gets a small part of them.
+    The result has a row per pair; for many authors, `nearest_lists` is the form to use. Each
+    author is first reduced to one row of at most `k` ranks, and the pairs are made in one triangle
+    of tiles, so that every task gets a small part of them.
     """
-    ranks = F.map_from_entries(F.collect_list(F.struct("word", "rnk"))).alias("ranks")
-    lists = pin(top_k(author_counts, k, ["author"]).groupBy("author").agg(ranks))
-    tiles = lists.count() // _AUTHORS_PER_TILE + 1
+    lists = _rank_maps(author_counts, k)
+    last_tile = lists.count() // _AUTHORS_PER_TILE
+    own_tile = F.pmod(F.hash("author"), F.lit(last_tile + 1))
 
-    def side(own: str, other: str) -> DataFrame:
+    def side(own: str, other: str, partners: Column) -> DataFrame:
         return lists.select(
-            F.pmod(F.hash("author"), F.lit(tiles)).alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias(f"tile_{other}"),
+            own_tile.alias(f"tile_{own}"),
+            F.explode(partners).alias(f"tile_{other}"),
             F.col("author").alias(f"author_{own}"),
             F.col("ranks").alias(f"ranks_{own}"),
         )
 
-    tile = ["tile_a", "tile_b"]
-    gaps = F.map_zip_with("ranks_a", "ranks_b", lambda _, a, b: F.abs(a - b))
+    tile, authors = ["tile_a", "tile_b"], ["author_a", "author_b"]
     pairs = (
-        side("a", "b")
+        side("a", "b", F.sequence(own_tile, F.lit(last_tile)))
         .repartition(task_count(lists.sparkSession), *tile)
-        .join(side("b", "a"), tile)
-        .where(F.col("author_a") < F.col("author_b"))
-        .select("author_a", "author_b", F.map_values(gaps).alias("either"))
-        .withColumn("shared", F.array_compact("either"))
+        .join(side("b", "a", F.sequence(F.lit(0), own_tile)), tile)
+        .where("tile_a < tile_b or author_a < author_b")
+        .withColumns({"author_a": F.least(*authors), "author_b": F.greatest(*authors)})
     )
+    return _overlap(pairs, *authors)
+
+
+def nearest_lists(author_counts: DataFrame, n: int = 5, k: int = DEFAULT_K) -> DataFrame:
+    """Rank for each `author` the `n` others whose top-`k` lists have most words in common.
+
+    Lists are compared by cosine, with `nearest_neighbors`, so the work does not grow with the
+    number of pairs. The figures of each returned pair are those of `list_overlap`.
+    """
+    lists = _rank_maps(author_counts, k)
+    members = lists.select("author", F.explode(F.map_keys("ranks")), F.lit(1.0))
+    nearest = nearest_neighbors(members.toDF("item", "feature", "weight"), n)
+    for name, side in (("item", "a"), ("other", "b")):
+        nearest = attach(nearest, lists.toDF(name, f"ranks_{side}"), [name])
+    named = nearest.withColumnsRenamed({"item": "author", "other": "other_author"})
+    return _overlap(named, "author", "other_author", "rnk")
+
+
+def _rank_maps(author_counts: DataFrame, k: int) -> DataFrame:
+    ranks = F.map_from_entries(F.collect_list(F.struct("word", "rnk"))).alias("ranks")
+    return pin(top_k(author_counts, k, ["author"]).groupBy("author").agg(ranks))
+
+
+def _overlap(pairs: DataFrame, *keep: str) -> DataFrame:
+    gaps = F.map_zip_with("ranks_a", "ranks_b", lambda _, a, b: F.abs(a - b))
+    compared = pairs.select(*keep, F.map_values(gaps).alias("either"))
     n_shared = F.size("shared").cast("long")
     gap_sum = F.aggregate("shared", F.lit(0.0), lambda total, gap: total + gap)
-    return pairs.select(
-        "author_a",
-        "author_b",
+    return compared.withColumn("shared", F.array_compact("either")).select(
+        *keep,
         n_shared.alias("n_shared"),
         (n_shared / F.size("either")).alias("jaccard"),
         F.try_divide(gap_sum, n_shared).alias("mean_rank_gap"),

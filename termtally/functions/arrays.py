@@ -9,13 +9,9 @@ def tail(items: Column, n: int) -> Column:
     return F.slice(items, F.greatest(F.size(items) - n + 1, F.lit(1)), n)
 
 
-def sliding(items: Column, *names: str, starts: Column | None = None) -> Column:
-    """Generate a row for each item, or each of the first `starts`, with it and its successors.
-
-    Successors past the end of the array are null.
-    """
-    length = F.size(items) if starts is None else starts
-    shifted = [F.slice(items, offset + 1, length) for offset in range(len(names))]
+def sliding(items: Column, *names: str) -> Column:
+    """Generate a row for each item, with it and its successors; those past the end are null."""
+    shifted = [F.slice(items, offset + 1, F.size(items)) for offset in range(len(names))]
     return F.inline(F.arrays_zip(*shifted)).alias(*names)
 
 

@@ -28,8 +28,7 @@ def export_scrubbed(lines: DataFrame, rules: Rules, path: str) -> DataFrame:
 def export_sorted(count_table: DataFrame, path: str) -> DataFrame:
     """Save all counts, numbered as `pos`, in files that hold them in order when read by name."""
     files = min(task_count(count_table.sparkSession), _MAX_ORDERED_FILES)
-    ordered = total_order(count_table).repartitionByRange(files, "pos").sortWithinPartitions("pos")
-    return save_table(ordered, path)
+    return save_table(total_order(count_table, files), path)
 
 
 def export_index(file_counts: DataFrame, path: str, block_size: int = 1000) -> DataFrame:
@@ -54,28 +53,45 @@ def number_vocabulary(file_counts: DataFrame, min_files: int = 2) -> DataFrame:
     return numbered.select((F.col("word_id") - 1).alias("word_id"), *shared.columns)
 
 
-def export_matrix(file_counts: DataFrame, file_names: DataFrame, path: str) -> DataFrame:
-    """Save the tables ``vocabulary`` and ``matrix`` in a new folder, and return the matrix.
+def export_matrix_blocks(file_counts: DataFrame, path: str, block_words: int = 65_536) -> DataFrame:
+    """Save the tables ``vocabulary`` and ``blocks`` in a new folder, and return the blocks.
 
-    The matrix has a sparse row ``file_name, word_ids, cnts, other_cnt`` for each of `file_names`,
-    wordless ones too; `other_cnt` counts the occurrences of words outside the vocabulary.
+    A row ``file_name, block_no, word_ids, cnts, other_cnt`` has a file's counts for `block_words`
+    consecutive word numbers, so it stays small however large the file. Block 0 also counts, as
+    `other_cnt`, the occurrences of words outside the vocabulary.
     """
+    require_positive("block_words", block_words)
     require_new(file_counts.sparkSession, path)
     vocabulary = save_table(number_vocabulary(file_counts), f"{path}/vocabulary")
     cells = attach(file_counts, vocabulary.select("word", "word_id"), ["word"], "left")
     known = F.col("word_id").isNotNull()
-    rows = (
-        cells.unionByName(file_names, allowMissingColumns=True)
+    block_no = F.expr(f"coalesce(word_id div {block_words}, 0)").alias("block_no")
+    own = F.sort_array(F.collect_list(F.when(known, F.struct("word_id", "cnt"))))
+    blocks = cells.groupBy("file_name", block_no).agg(
+        own["word_id"].alias("word_ids"),
+        own["cnt"].alias("cnts"),
+        F.sum(F.when(known, 0).otherwise(F.col("cnt"))).alias("other_cnt"),
+    )
+    return save_table(blocks, f"{path}/blocks")
+
+
+def export_matrix(file_counts: DataFrame, file_names: DataFrame, path: str) -> DataFrame:
+    """Like `export_matrix_blocks`, and also save and return a ``matrix`` of one row per file.
+
+    Each of `file_names`, wordless ones too, gets ``file_name, word_ids, cnts, other_cnt`` by joining
+    its finished blocks end to end. A row is as long as its file's vocabulary; tools that can read
+    the blocks should.
+    """
+    blocks = export_matrix_blocks(file_counts, path)
+    block = F.when(F.col("block_no").isNotNull(), F.struct("block_no", "word_ids", "cnts"))
+    in_order = F.sort_array(F.collect_list(block))
+    matrix = (
+        blocks.unionByName(file_names, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
-            F.sort_array(F.collect_list(F.when(known, F.struct("word_id", "cnt")))).alias("cells"),
-            F.sum(F.when(~known, F.col("cnt"))).alias("other_cnt"),
+            F.flatten(in_order["word_ids"]).alias("word_ids"),
+            F.flatten(in_order["cnts"]).alias("cnts"),
+            F.coalesce(F.sum("other_cnt"), F.lit(0)).alias("other_cnt"),
         )
     )
-    matrix = rows.select(
-        "file_name",
-        F.col("cells.word_id").alias("word_ids"),
-        F.col("cells.cnt").alias("cnts"),
-        F.coalesce("other_cnt", F.lit(0)).alias("other_cnt"),
-    )
     return save_table(matrix, f"{path}/matrix")

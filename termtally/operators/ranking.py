@@ -1,19 +1,22 @@
 """Ranking count tables. Equal counts are ordered by word, so every result is repeatable."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.operators.counting import LIST, overall, word_totals
 from termtally.operators.joins import attach
 from termtally.operators.ordering import Order, number_rows
-from termtally.storage import pin
+from termtally.storage import pin, pin_partitions
 from termtally.validation import require_positive
 
 DEFAULT_K = 100
 
 _MAX_HEAP_ROWS = 20_000
+# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 def by_frequency(tie_break: str = "word") -> Order:
@@ -42,6 +45,35 @@ def top_k(
     return ranked.where(F.col("rnk") <= k).select(*by, F.col("rnk").cast("long"), *others)
 
 
+def top_k_per_row(sequences: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Replace each row's non-empty array `words` by its top `k` as ``rnk, word, cnt`` rows.
+
+    The words are sorted and their runs measured where the row lies, so nothing is shuffled.
+    """
+    require_positive("k", k)
+    words, starts = F.col("words"), F.col("starts")
+    places = F.sequence(F.lit(0), F.size(words) - 1)
+
+    def run(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(words))
+        return F.struct((start - end).alias("minus_cnt"), start.alias("start"))
+
+    leaders = F.slice(F.sort_array(F.transform(starts, run)), 1, k)
+    entries = F.transform(
+        leaders,
+        lambda leader, number: F.struct(
+            (number + 1).cast("long").alias("rnk"),
+            words[leader["start"]].alias("word"),
+            (-leader["minus_cnt"]).cast("long").alias("cnt"),
+        ),
+    )
+    return (
+        sequences.withColumn("words", F.sort_array(words))
+        .withColumn("starts", F.filter(places, lambda at: ~words[at].eqNullSafe(F.get(words, at - 1))))
+        .select(*sequences.drop("words").columns, F.inline(entries))
+    )
+
+
 def corpus_list(file_counts: DataFrame, k: int) -> DataFrame:
     """Rank ``file_name, word, cnt`` rows as one list: ``rnk, word, cnt, n_files, per_million``."""
     require_positive("k", k)
@@ -55,10 +87,19 @@ def rank_all(count_table: DataFrame) -> DataFrame:
     return number_rows(count_table, LIST, by_frequency(), "rnk")
 
 
-def total_order(count_table: DataFrame) -> DataFrame:
-    """Number the rows of all lists together as `pos`, most frequent first."""
-    numbered = number_rows(count_table, [], [*by_frequency(), *LIST], "pos")
-    return numbered.select("pos", *count_table.columns)
+def total_order(count_table: DataFrame, partitions: int) -> DataFrame:
+    """Sort the rows of all lists together, most frequent first, and number them as `pos`.
+
+    One range shuffle makes the partitions, which stay in order. Only their sizes are collected.
+    """
+    order = [*by_frequency(), *LIST]
+    sliced = count_table.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    sliced = pin_partitions(sliced)
+    sizes = dict(sliced.groupBy(F.spark_partition_id()).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(partitions)), initial=1)
+    first = F.from_json(F.lit(str(list(firsts))), "array<long>")[F.spark_partition_id()]
+    within = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    return sliced.select((first + within).alias("pos"), "*")
 
 
 def frequency_levels(counts: DataFrame, by: Sequence[str] = LIST) -> DataFrame:

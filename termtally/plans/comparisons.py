@@ -112,6 +112,16 @@ SELECT author_a, author_b, count(gap) AS n_shared, n_shared / (n_both - n_shared
 FROM pairs LEFT JOIN shared USING (author_a, author_b) GROUP BY author_a, author_b, n_both"""
 
 
+def nearest_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for each author the five whose top-100 lists are most like their own.
+
+    Unlike the comparison of all pairs, the result grows only in proportion to the authors.
+
+    Returns ``author, other_author, rnk, n_shared, jaccard, mean_rank_gap``.
+    """
+    return comparisons.nearest_lists(_author_counts(Tables(spark, data_dir)))
+
+
 def word_trends_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the 100 most frequent words across decades of publication.
 

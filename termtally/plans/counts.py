@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtally.jobs.exports import export_sorted
 from termtally.operators.counting import count_words, counters
-from termtally.operators.ranking import corpus_list, rank_all, top_k, top_k_with_ties
+from termtally.operators.ranking import corpus_list, rank_all, top_k_per_row, top_k_with_ties
+from termtally.operators.words import word_sequences
 from termtally.plans import inputs, sql
 from termtally.rules import Rules
 from termtally.sources.tables import Tables
@@ -106,8 +107,8 @@ def top_k_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``doc_id, rnk, word, cnt``.
     """
     rules = Rules(stop_words=inputs.DOCUMENT_STOP_WORDS)
-    counts = count_words(inputs.document_lines(Tables(spark, data_dir)), rules, "doc_id")
-    return save_table(top_k(counts, by=["doc_id"]), new_work_dir(spark, "ranked"))
+    documents = word_sequences(inputs.document_lines(Tables(spark, data_dir)), rules, "doc_id")
+    return save_table(top_k_per_row(documents), new_work_dir(spark, "ranked"))
 
 
 TOP_K_PER_GROUP_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.analysis import search
-from termtally.jobs.exports import export_index, export_matrix
+from termtally.jobs.exports import export_index, export_matrix, export_matrix_blocks
 from termtally.operators.counting import count_words
 from termtally.plans import inputs, sql
 from termtally.rules import Rules
@@ -66,17 +66,37 @@ def file_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_matrix(inputs.file_counts(tables), names, new_work_dir(spark, "matrix"))
 
 
+_NUMBERED_CELLS = f"""(
+    WITH cells AS {sql.FILE_COUNTS}
+    FROM cells LEFT JOIN (
+        SELECT word, row_number() OVER (ORDER BY sum(cnt) DESC, word) - 1 AS id
+        FROM cells GROUP BY word HAVING count(*) >= 2) USING (word))"""
+
+_SPARSE_ROW = """
+    coalesce(list(id ORDER BY id) FILTER (id IS NOT NULL), []) AS word_ids,
+    coalesce(list(cnt ORDER BY id) FILTER (id IS NOT NULL), []) AS cnts,
+    coalesce(sum(cnt) FILTER (id IS NULL), 0)::BIGINT AS other_cnt"""
+
 FILE_TERM_MATRIX_SQL = f"""
-WITH cells AS {sql.FILE_COUNTS},
-vocabulary AS (
-    SELECT word, row_number() OVER (ORDER BY sum(cnt) DESC, word) - 1 AS id
-    FROM cells GROUP BY word HAVING count(*) >= 2)
-SELECT file_name, coalesce(list(id ORDER BY id) FILTER (id IS NOT NULL), []) AS word_ids,
-       coalesce(list(cnt ORDER BY id) FILTER (id IS NOT NULL), []) AS cnts,
-       coalesce(sum(cnt) FILTER (id IS NULL), 0)::BIGINT AS other_cnt
+SELECT file_name, {_SPARSE_ROW}
 FROM (SELECT DISTINCT file_name FROM {sql.NAMED_LINES})
-LEFT JOIN cells USING (file_name) LEFT JOIN vocabulary USING (word)
-GROUP BY file_name"""
+LEFT JOIN {_NUMBERED_CELLS} USING (file_name) GROUP BY file_name"""
+
+
+def file_term_blocks(spark: SparkSession, data_dir: str, block_words: int = 4096) -> DataFrame:
+    """Save the sparse file-by-word matrix in blocks of 4,096 word numbers.
+
+    No row grows with the size of a file, so this form also suits a file that holds much of the text.
+
+    Returns ``file_name, block_no, word_ids, cnts, other_cnt``.
+    """
+    counts = inputs.file_counts(Tables(spark, data_dir))
+    return export_matrix_blocks(counts, new_work_dir(spark, "matrix"), block_words)
+
+
+FILE_TERM_BLOCKS_SQL = f"""
+SELECT file_name, coalesce(id // 4096, 0) AS block_no, {_SPARSE_ROW}
+FROM {_NUMBERED_CELLS} GROUP BY file_name, block_no"""
 
 _TERM_MATCHES = f"""(
     WITH terms AS (SELECT term_id, {sql.tokens("term")} AS wanted FROM watch_terms),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termtally.rules import Rules
 from termtally.sources.rule_files import pattern_lists
-from termtally.storage import planned_bytes, read_table
+from termtally.storage import read_table
 
 SCHEMAS = {
     "text_lines": "line_id long, file_name string, line_no long, line string,"
@@ -25,11 +25,14 @@ SCHEMAS = {
     "run_requests": "request_id long, name_glob string, pattern_list string, stop_list string,"
     " top_k int",
     "watch_terms": "term_id long, term string",
+    "archive_texts": "run_id long, file_name string, content binary",
+    "archive_reports": "run_id long, report_name string, line_no long, line string",
+    "sequence_files": "run_id long, file_path string, content binary",
 }
 DEFAULT_STOP_LIST = "general"
+TEXT_PARTITIONS = "spark.termtally.textPartitions"
 
 _UNIQUE_KEYS = {"documents": "doc_id", "text_files": "file_path"}
-_SPREAD_BYTES = range(1 << 20, 256 << 20)
 
 
 @dataclass(frozen=True)
@@ -50,15 +53,16 @@ class Tables:
     def texts(self, name: str = "text_lines") -> DataFrame:
         """Scan a table that is about to be tokenized.
 
-        A table of up to a few hundred megabytes may be a single row group, which one core would
-        tokenize alone, so it is spread over the cores first. Larger tables are never shuffled here.
+        It is not shuffled unless the session sets `TEXT_PARTITIONS`. That helps with a table of a
+        single row group, which one core would otherwise tokenize alone.
         """
         table = self.read(name)
-        if planned_bytes(table) not in _SPREAD_BYTES:
+        partitions = self.spark.conf.get(TEXT_PARTITIONS, None)
+        if partitions is None:
             return table
         # Copies of a row share its key, but not its place in the file.
         key = _UNIQUE_KEYS.get(name, "_metadata.row_index")
-        return table.repartition(self.spark.sparkContext.defaultParallelism, key)
+        return table.repartition(int(partitions), key)
 
     def distinct_lines(self, *columns: str) -> DataFrame:
         """Return `line_id`, `line` and further columns of `text_lines`, each line once."""

@@ -48,6 +48,13 @@ def has_match(spark: SparkSession, glob: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def glob_matches(spark: SparkSession, glob: str, folder: str) -> list[str]:
+    """List what a glob matches, relative to a folder above it."""
+    file_system, location = _resolve(spark, glob)
+    root = file_system.makeQualified(_resolve(spark, folder)[1]).toString().rstrip("/")
+    return [path[len(root) + 1 :] for path in _paths(spark, file_system.globStatus(location))]
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Reject a file, folder or glob that names nothing."""
     if not (exists(spark, path) or has_match(spark, path)):
@@ -78,11 +85,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
+
+
+def _paths(spark: SparkSession, entries: JavaObject) -> list[str]:
     # Joining the paths inside the JVM saves several calls from Python for every entry.
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
     joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    return joined.split("\0") if joined else []
 
 
 def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
@@ -144,6 +154,14 @@ def pin(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     return read_table(spark, path, schema or rows.schema)
 
 
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows in the shared folder; unlike `pin`, this keeps partitions and their order."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(new_work_dir(spark, "checkpoints"))
+    return rows.checkpoint()
+
+
 @contextmanager
 def temporary_pins() -> Iterator[None]:
     """Remove the tables that a block or a function pins as soon as it ends.

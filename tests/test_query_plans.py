@@ -1,14 +1,17 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import re
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from termtally import Rules, report_table
 from termtally.operators.counting import count_lists, count_words
 from termtally.operators.ranking import top_k
+from termtally.plans import counts, phrases, updates
 from termtally.sources.tables import Tables
-from tests.support import plan
+from tests.support import plan, recorded_plans
 
 
 def test_the_report_is_one_pruned_scan_and_two_shuffles(spark, sample_dir):
@@ -39,3 +42,32 @@ def test_a_long_corpus_list_needs_no_sort_of_the_vocabulary(spark, sample_dir):
     text = plan(top_k(count_words(lines, Rules()), 5000, by=()))
     assert "TakeOrderedAndProject(limit=5000" in text
     assert text.count("Exchange") == 1
+
+
+def steps_of(query, spark, data_dir):
+    with recorded_plans() as plans:
+        query(spark, data_dir).toArrow()
+    return plans
+
+
+def test_lists_per_document_need_no_shuffle(spark, sample_dir):
+    assert "Exchange" not in "".join(steps_of(counts.top_k_per_group, spark, sample_dir))
+
+
+def test_the_sorted_export_has_one_range_shuffle(spark, awkward_dir):
+    text = "".join(steps_of(counts.sort_by_frequency, spark, awkward_dir))
+    assert text.count("Exchange rangepartitioning") == 1
+
+
+def test_phrases_put_only_the_edges_of_lines_in_order(spark, awkward_dir):
+    text = "".join(steps_of(phrases.top_phrases, spark, awkward_dir))
+    assert len(re.findall(r"Exchange.*\bline#", text)) == 1
+    assert not re.search(r"(Exchange|FileScan).*\bwords#", text)
+
+
+@pytest.mark.parametrize(
+    "query", [updates.count_table_upsert, updates.revision_word_deltas, updates.corpus_top_words_as_of]
+)
+def test_file_bodies_are_never_a_key_and_never_written(spark, awkward_dir, query):
+    text = "".join(steps_of(query, spark, awkward_dir))
+    assert not re.search(r"(Exchange|Aggregate|Window|InsertInto).*\bbody\b", text)
