@@ -9,6 +9,13 @@ from dataclasses import asdict
 
 from pyspark.sql import functions as F
 
+from termtally.jobs.flat_reports import (
+    ReportArchive,
+    export_flat_reports,
+    read_flat_reports,
+    verify_flat_reports,
+)
+from termtally.jobs.old_runs import rerank_old_runs
 from termtally.jobs.reports import count_files, rank_saved_counts, report_files
 from termtally.jobs.resumable import ResumableReport
 from termtally.jobs.verification import verify_files
@@ -16,11 +23,12 @@ from termtally.operators.ranking import DEFAULT_K
 from termtally.plans.registry import QUERIES
 from termtally.rules import DEFAULT_MIN_LENGTH
 from termtally.session import build_session
-from termtally.sources.reports import read_flat_reports, read_reports
+from termtally.sources.report_shelf import ReportShelf
+from termtally.sources.reports import read_reports
 from termtally.sources.rule_files import read_rules
-from termtally.sources.saved_counts import read_sequence_files
+from termtally.sources.sequence_files import read_sequence_files
 from termtally.sources.text_files import stream_lines
-from termtally.storage import pin, require_new, save_table
+from termtally.storage import pin, require_folder, require_new, save_table
 from termtally.streaming.rankings import FolderReports
 
 Options = argparse.Namespace
@@ -54,7 +62,7 @@ def _report(options: Options) -> None:
 def _resume(options: Options) -> None:
     """Like report, but safe to stop and start again; prints the folder of the reports."""
     job = ResumableReport(build_session(), options.input, options.state, **_rule_options(options))
-    print(job.run(options.k))
+    print(job.run(options.k, options.publish))
 
 
 def _count(options: Options) -> None:
@@ -76,16 +84,48 @@ def _rank(options: Options) -> None:
 
 def _convert(options: Options) -> None:
     """Turn the SequenceFiles that a MapReduce count left into a table that rank can read."""
-    save_table(read_sequence_files(build_session(), options.input, options.run_id), options.table)
+    records, faults = read_sequence_files(build_session(), options.input)
+    if fault := faults.first():
+        raise ValueError(f"Cannot convert {fault.file_path}: {fault.reason}")
+    save_table(records.withColumn("run_id", F.lit(options.run_id).cast("long")), options.table)
+
+
+def _rerank(options: Options) -> None:
+    """Convert the SequenceFiles of many old runs and rank each run; torn files are set aside."""
+    rerank_old_runs(build_session(), options.runs, options.table, options.output, k=options.k)
+
+
+def _flat(options: Options) -> None:
+    """Like report, but into one flat folder of files named <label>-r-00000."""
+    spark, rule_options = build_session(), _rule_options(options)
+    export_flat_reports(spark, options.input, options.output, k=options.k, **rule_options)
+
+
+def _import(options: Options) -> None:
+    """Add one run's flat reports to a stored table, unless that run is in it already."""
+    spark = build_session()
+    lines = read_flat_reports(spark, options.reports)
+    run_id = F.lit(options.run_id).cast("long")
+    ReportArchive(spark, options.archive).load(lines.withColumn("run_id", run_id))
+
+
+def _publish(options: Options) -> None:
+    """Make a plain folder hold exactly the current reports of a shelf."""
+    spark = build_session()
+    require_folder(spark, options.shelf)
+    ReportShelf(spark, options.shelf, options.folder).align_folder()
 
 
 def _verify(options: Options) -> None:
     """Check existing reports against the texts, accepting any order among tied words."""
-    spark = build_session()
-    rules = read_rules(spark, **_rule_options(options))
-    reported = (read_flat_reports if options.flat else read_reports)(spark, options.reports)
-    verdicts = verify_files(reported, options.input, rules, options.k, options.raw_names)
-    failed = pin(verdicts.where(~F.col("agrees")))
+    spark, rule_options = build_session(), _rule_options(options)
+    if options.flat:
+        judged = verify_flat_reports(spark, options.input, options.reports, k=options.k, **rule_options)
+        failed = pin(judged.where("verdict != 'agrees'"))
+    else:
+        reported, rules = read_reports(spark, options.reports), read_rules(spark, **rule_options)
+        judged = verify_files(reported, options.input, rules, options.k, options.raw_names)
+        failed = pin(judged.where("not agrees"))
     if n_failed := failed.count():
         failed.show(truncate=False)
         raise SystemExit(f"Lists that disagree with the texts: {n_failed}")
@@ -96,7 +136,7 @@ def _watch(options: Options) -> None:
     """Keep reports current as new files appear in a folder."""
     spark = build_session()
     rules = read_rules(spark, **_rule_options(options))
-    job = FolderReports(spark, options.state, rules, options.k)
+    job = FolderReports(spark, options.state, rules, options.k, options.publish)
     lines = stream_lines(spark, options.input, options.files_per_batch)
     if options.every is None:
         job.catch_up(lines)
@@ -139,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     lists.add_argument("-k", type=int, default=DEFAULT_K, help="words per report")
     names = argparse.ArgumentParser(add_help=False)
     names.add_argument("--raw-names", action="store_true", help="group by file name, not label")
+    plain = argparse.ArgumentParser(add_help=False)
+    plain.add_argument("--publish", metavar="FOLDER", help="keep the current reports in this folder")
 
     parser = argparse.ArgumentParser(prog="termtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -153,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, texts, lists, names)
     report.add_argument("output", help="a new folder for the reports")
 
-    resume = command("resume", _resume, texts, lists)
+    resume = command("resume", _resume, texts, lists, plain)
     resume.add_argument("state", help="the run's folder; give the same one to go on")
 
     count = command("count", _count, texts)
@@ -165,15 +207,32 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("--quarantine", metavar="FOLDER", help="a new folder for unusable rows")
 
     convert = command("convert", _convert)
-    convert.add_argument("input", help="SequenceFiles of word------file keys and integer counts")
+    convert.add_argument("input", help="a folder of SequenceFiles with word------file keys")
     convert.add_argument("table", help="a new folder for the records")
     convert.add_argument("--run-id", type=int, default=1, metavar="N")
 
+    rerank = command("rerank", _rerank, lists)
+    rerank.add_argument("runs", help="a folder with one folder per run, named by its number")
+    rerank.add_argument("table", help="a new folder for the records")
+    rerank.add_argument("output", help="a new folder for the reports")
+
+    flat = command("flat", _flat, texts, lists)
+    flat.add_argument("output", help="a new folder for the reports")
+
+    load = command("import", _import)
+    load.add_argument("reports", help="a folder of files named <label>-r-00000")
+    load.add_argument("archive", help="the folder of the stored table")
+    load.add_argument("--run-id", type=int, required=True, metavar="N")
+
+    publish = command("publish", _publish)
+    publish.add_argument("shelf", help="the shelf of a refresh, or STATE/reports of a watch")
+    publish.add_argument("folder", help="a new folder, or one published to before")
+
     verify = command("verify", _verify, texts, lists, names)
     verify.add_argument("reports", help="the folder of the reports")
     verify.add_argument("--flat", action="store_true", help="files are named <label>-r-00000")
 
-    watch = command("watch", _watch, texts, lists)
+    watch = command("watch", _watch, texts, lists, plain)
     watch.add_argument("state", help="the folder for checkpoints and reports")
     watch.add_argument("--every", type=int, metavar="SECONDS", help="keep looking for new files")
     watch.add_argument("--files-per-batch", type=int, metavar="N")

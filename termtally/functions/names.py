@@ -33,6 +33,11 @@ def label(file_name: Column) -> Column:
     return F.replace(stem, F.lit("-"), F.lit(""))
 
 
+def flat_label(file_name: Column) -> Column:
+    """Name a file's flat report: drop every ``txt`` with the character before it, then hyphens."""
+    return F.replace(F.regexp_replace(file_name, "(?s).txt", ""), F.lit("-"), F.lit(""))
+
+
 def percent_decode(uri_part: Column) -> Column:
     """Undo the escaping of a URI path, in which a plus sign is not a space."""
     decoded = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

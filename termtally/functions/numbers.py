@@ -14,6 +14,11 @@ def exact_product(left: Column, right: Column) -> Column:
     return left.cast("decimal(19,0)") * right.cast("decimal(19,0)")
 
 
+def floor_divide(number: Column, divisor: int) -> Column:
+    """Divide 64-bit integers exactly, rounding down also below zero."""
+    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+
+
 def most_frequent(value: str, weight: str = "cnt") -> Column:
     """Aggregate to the value with the greatest weight; ties go to the first by code point."""
     return F.min(F.struct(-F.col(weight), value))[value]

@@ -12,6 +12,23 @@ def report_line() -> Column:
     return F.concat(F.col("rnk"), F.lit(": "), F.col("word"), F.lit(","), F.col("cnt"))
 
 
+def stored_line() -> Column:
+    """Like `report_line`, but always on one line.
+
+    Tokens hold no line break, but saved words can. Such a word is percent-encoded, and a tab in
+    place of the space before it says so. `restore_line` undoes this.
+    """
+    word = F.col("word")
+    encoded = F.concat(F.col("rnk"), F.lit(":\t"), F.url_encode(word), F.lit(","), F.col("cnt"))
+    return F.when(word.contains("\n") | word.contains("\r"), encoded).otherwise(report_line())
+
+
+def restore_line(line: Column) -> Column:
+    """Turn a `stored_line` back into a `report_line`."""
+    is_encoded = line.contains("\t") & line.rlike(r"\A[0-9]+:\t")
+    return F.when(is_encoded, F.url_decode(F.translate(line, "\t", "+"))).otherwise(line)
+
+
 def parse_report_line(line: Column) -> list[Column]:
     """Return the columns `rnk`, `word` and `cnt`; using any fails the job on a malformed line."""
     malformed = F.raise_error(F.concat(F.lit("Malformed report line: "), line))

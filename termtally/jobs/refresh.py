@@ -42,6 +42,7 @@ def refresh_reports(table: FileCountTable, shelf: ReportShelf, k: int = DEFAULT_
     last = _Refresh.latest(shelf)
     this = _Refresh(last.number + 1, k, len(table.log.finished()))
     if (this.k, this.batches_seen) == (last.k, last.batches_seen):
+        shelf.align_folder()
         return shelf.outcomes(None)
     first_unseen = last.batches_seen if k == last.k else 0
     changed_files = table.versions().where(F.col("batch_no") >= first_unseen)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from termtally.functions.names import label
 from termtally.functions.report_format import report_line
-from termtally.functions.text import LINE_ENDING
 from termtally.operators.counting import LIST, count_lists, counters
 from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.operators.words import as_lines
@@ -102,9 +101,7 @@ def rank_saved_counts(
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}-quarantine"
     require_positive("k", k)
     require_new(spark, output_path, quarantine_path)
-    unprintable = F.when(F.col("word").rlike(LINE_ENDING), "line_break_in_word")
-    reason = F.coalesce("reason", unprintable)
-    saved = read_saved_counts(spark, table_path).withColumn("reason", reason)
+    saved = read_saved_counts(spark, table_path)
     usable = F.col("reason").isNull()
     saved.where(~usable).write.parquet(quarantine_path)
     write_reports(top_k(merge_labels(saved.where(usable)), k), output_path)
@@ -116,10 +113,10 @@ def count_path(spark: SparkSession, path: str, rules: Rules, raw_names: bool = F
     return count_lists(read_lines(spark, path), rules, name if raw_names else label(name))
 
 
-def merge_labels(count_table: DataFrame) -> DataFrame:
+def merge_labels(count_table: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Turn a count table by file name into one by label, adding up equal labels."""
     labelled = count_table.withColumn("grp", label(F.col("grp")))
-    return labelled.groupBy(*LIST, "word").agg(F.sum("cnt").alias("cnt"))
+    return labelled.groupBy(*within, *LIST, "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def report_table(

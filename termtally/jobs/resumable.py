@@ -9,7 +9,8 @@ from termtally.jobs.reports import count_path, merge_labels
 from termtally.operators.ranking import DEFAULT_K, top_k
 from termtally.rules import DEFAULT_MIN_LENGTH
 from termtally.sources.batches import BatchLog
-from termtally.sources.reports import write_reports
+from termtally.sources.report_folder import ReportFolder
+from termtally.sources.reports import read_reports, write_reports
 from termtally.sources.rule_files import read_rules
 from termtally.storage import read_table
 from termtally.validation import require_positive
@@ -50,8 +51,8 @@ class ResumableReport:
                 counts.write.parquet(self.stages.location(stage, "counts"))
         return self.stages.location(stage, "counts")
 
-    def run(self, k: int = DEFAULT_K) -> str:
-        """Make sure that complete reports exist, and return their folder."""
+    def run(self, k: int = DEFAULT_K, publish_to: str | None = None) -> str:
+        """Make sure that complete reports exist, also in `publish_to`, and return their folder."""
         require_positive("k", k)
         name = f"reports-{self._settings}-top{k}"
         stage = self.stages.find(name)
@@ -59,4 +60,7 @@ class ResumableReport:
             ranked = top_k(merge_labels(read_table(self.spark, self.count())), k)
             with self.stages.writing(name) as stage:
                 write_reports(ranked, self.stages.location(stage, "reports"))
-        return self.stages.location(stage, "reports")
+        reports = self.stages.location(stage, "reports")
+        if publish_to:
+            ReportFolder(self.spark, publish_to).publish(read_reports(self.spark, reports))
+        return publish_to or reports

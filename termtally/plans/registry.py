@@ -10,6 +10,7 @@ from termtally.plans import (
     comparisons,
     counts,
     estimates,
+    migration,
     models,
     phrases,
     reports,
@@ -30,6 +31,7 @@ _MODULES = (
     text,
     counts,
     saved_counts,
+    migration,
     requests,
     updates,
     streams,

@@ -14,10 +14,9 @@ from termtally.operators.words import (
 )
 from termtally.plans import inputs, sql
 from termtally.rules import DEFAULT_MIN_LENGTH, Rules
-from termtally.sources.folders import file_inventory
 from termtally.sources.rule_files import read_rules
 from termtally.sources.tables import Tables
-from termtally.sources.text_files import read_numbered_lines
+from termtally.sources.text_files import file_inventory, read_numbered_lines
 from termtally.storage import new_work_dir, save_table
 
 

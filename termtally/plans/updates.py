@@ -11,6 +11,7 @@ from termtally.operators.counting import GROUP
 from termtally.operators.versions import changed_versions, original_versions
 from termtally.plans import sql
 from termtally.sources.report_shelf import ReportShelf
+from termtally.sources.reports import read_reports
 from termtally.sources.tables import Tables
 from termtally.storage import new_work_dir
 from termtally.streaming.replay import DEFAULT_DELIVERIES, time_slices
@@ -53,7 +54,7 @@ def report_refresh_changed_files(spark: SparkSession, data_dir: str) -> DataFram
     """
     tables = Tables(spark, data_dir)
     table = _stored_originals(tables)
-    shelf = ReportShelf(spark, new_work_dir(spark, "shelf"))
+    shelf = ReportShelf(spark, new_work_dir(spark, "shelf"), new_work_dir(spark, "current"))
     refresh_reports(table, shelf)
     table.merge("changes", changed_versions(tables.read("file_changes")))
     outcomes = refresh_reports(table, shelf).where(F.col("scope") == GROUP)
@@ -76,6 +77,28 @@ FROM {_label_reports_sql(sql.ORIGINALS)} old
 FULL JOIN {_label_reports_sql(sql.latest(sql.VERSIONS))} new USING (label)"""
 
 
+def current_reports_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one plain folder of reports current through `file_changes`, and read what it holds.
+
+    A report's path follows from its label, so any tool can fetch it without asking an index.
+
+    Returns ``scope, grp, rnk, line``.
+    """
+    tables, folder = Tables(spark, data_dir), new_work_dir(spark, "current")
+    table = _stored_originals(tables)
+    shelf = ReportShelf(spark, new_work_dir(spark, "shelf"), publish_to=folder)
+    refresh_reports(table, shelf)
+    for number, changes in enumerate(time_slices(tables.read("file_changes"), "arrived_at")):
+        table.merge(f"changes{number}", changed_versions(changes))
+        refresh_reports(table, shelf)
+    return read_reports(spark, folder).drop("word", "cnt")
+
+
+_CURRENT_COUNTS = sql.list_counts(sql.word_rows(sql.latest(sql.VERSIONS)), sql.label(sql.BASE_NAME))
+
+CURRENT_REPORTS_FOLDER_SQL = f"SELECT scope, grp, rnk, line FROM ({sql.report(_CURRENT_COUNTS)})"
+
+
 def daily_counts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all of `text_lines`, in several ranges of arrival dates, into counts by writing day.
 

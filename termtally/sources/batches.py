@@ -158,6 +158,7 @@ class StoredTable:
     Args:
         merge: How the rows of several batches combine: `summed_by`, `latest_by` or `appended`.
         partition_by: Columns by which each batch is cut into folders.
+        sort_by: Columns by which each file is ordered, so that filters on them skip most of it.
         fan_in: How many batches of equal age are folded into one.
     """
 
@@ -169,12 +170,14 @@ class StoredTable:
         merge: Merge,
         *,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         fan_in: int = DEFAULT_FAN_IN,
     ):
         self.log = BatchLog(spark, path)
         self._schema = schema
         self._merge = merge
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self._fan_in = fan_in
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
@@ -208,4 +211,6 @@ class StoredTable:
             self._write(batch, self._merge(self.log.read("rows", self._schema, batches)))
 
     def _write(self, batch: Batch, rows: DataFrame) -> None:
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         rows.write.partitionBy(*self._partition_by).parquet(self.log.location(batch, "rows"))

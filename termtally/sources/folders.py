@@ -20,41 +20,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termtally.functions.names import base_name, is_hidden
 from termtally.session import task_count
-from termtally.sources.text_files import read_lines
 from termtally.storage import pin, require_folder, to_uri
 
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
 _ENTRY = StructType().add("path", "string").add("is_folder", "boolean").add("n_bytes", "long")
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
+def unpack_files(files: DataFrame, folder: str, compress: bool = True) -> None:
     """Write ``file_path, body`` rows as files; a path that leads out of the folder is an error."""
     path = F.col("file_path")
     refusal = F.raise_error(F.concat(F.lit("Not a plain relative path: "), path))
     checked = F.when(path.rlike(_UNSAFE_PATH), refusal).otherwise(path)
-    write_files(files.select(checked.alias("file_path"), F.col("body").alias("text")), folder)
+    write_files(files.select(checked.alias("file_path"), F.col("body").alias("text")), folder, compress)
 
 
-def write_files(pieces: DataFrame, folder: str) -> None:
-    """Write ``file_path, text`` rows as UTF-8 files, gzipped where the path ends in ``.gz``.
+def write_files(
+    pieces: DataFrame, folder: str, compress: bool = True, drafts_in: str | None = None
+) -> None:
+    """Write ``file_path, text`` rows, strings or bytes, gzipped where the path ends in ``.gz``.
 
     The rows of one file must follow each other within one partition. They are streamed, so a
     file need not fit in memory. Each file is written aside and moved into place when complete,
     so a lost, repeated or speculative task never leaves half a file where readers look.
     """
     file_system, root = open_folder(pieces.sparkSession, folder)
-    drafts = f"{root}/_drafts-{uuid4().hex}"
+    _, drafts = open_folder(pieces.sparkSession, f"{drafts_in or folder}/_drafts-{uuid4().hex}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draft = f"{drafts}/{uuid4().hex}"
         create_folder = cache(file_system.create_dir)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for path, own_rows in groupby(rows, key=lambda row: row[0]):
-            codec = "gzip" if path.endswith(".gz") else None
+            codec = "gzip" if compress and path.endswith(".gz") else None
             with file_system.open_output_stream(draft, codec, buffer_size=1 << 16) as stream:
-                stream.writelines(text.encode() for _, text in own_rows)
+                stream.writelines(content for _, content in own_rows)
             target = f"{root}/{path}"
             create_folder(target.rpartition("/")[0])
             file_system.move(draft, target)
@@ -62,8 +62,8 @@ def write_files(pieces: DataFrame, folder: str) -> None:
 
     file_system.create_dir(drafts)
     try:
-        written = pieces.select("file_path", "text").mapInArrow(write, "file_path string")
-        written.write.format("noop").mode("append").save()
+        contents = pieces.select("file_path", F.col("text").cast("binary"))
+        contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
     finally:
         # A task that is still being killed may get in the way; readers skip what it leaves.
         with suppress(OSError):
@@ -97,33 +97,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, levels).select(relative.alias("file_path"), "n_bytes")
 
 
-def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Say what a run reads from each file: `status` is ``skipped``, ``empty`` or ``read``."""
-    length = F.length("line").cast("long")
-    sizes = (
-        read_lines(spark, folder)
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sum(length).alias("n_chars"),
-            F.max(length).alias("max_line_chars"),
-        )
-    )
-    path = F.col("file_path")
-    status = (
-        F.when(is_hidden(path), "skipped")
-        .when(F.col("n_lines").isNull(), "empty")
-        .otherwise("read")
-    )
-    return (
-        list_files(spark, folder)
-        .join(sizes, "file_path", "left")
-        .withColumns({"file_name": base_name(path), "status": status})
-        .select("file_path", "file_name", "status", "n_lines", "n_chars", "max_line_chars")
-        .fillna(0)
-    )
-
-
 def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """Return the Arrow file system of a folder, which tasks can use, and the folder's path in it."""
     # Hadoop leaves letters outside ASCII unescaped, and has its own names for S3.

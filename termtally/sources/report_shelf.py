@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termtally.operators.counting import LIST
 from termtally.operators.joins import null_safe_join
 from termtally.sources.batches import StoredTable, latest_by
+from termtally.sources.report_folder import ReportFolder
 from termtally.sources.reports import report_path, write_reports
 from termtally.storage import pin, temporary_pins
 
@@ -31,10 +32,15 @@ class ReportShelf:
     An edition is a report folder with just the lists that differ from before, so the files of
     unchanged reports are never touched. A report is withdrawn by taking it out of the index. The
     index is written last, so readers go from one consistent set of reports to the next.
+
+    For readers that cannot consult the index, `publish_to` names a `ReportFolder` that follows
+    every publication.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, publish_to: str | None = None):
         self._path = path
+        self._folder = ReportFolder(spark, publish_to) if publish_to else None
+        self._aligned = False
         self._index = StoredTable(spark, f"{path}/index", _INDEX, latest_by(*LIST))
 
     def publications(self) -> list[str]:
@@ -61,6 +67,12 @@ class ReportShelf:
         listed = self._index.read().where(touched | (F.col("n_lines") > 0))
         return listed.select(*LIST, outcome.alias("outcome"), "n_lines")
 
+    def align_folder(self) -> None:
+        """Compare the plain folder with the index and mend it, unless it is known to agree."""
+        if self._folder and not self._aligned and self.publications():
+            self._folder.publish(self.read())
+            self._aligned = True
+
     @temporary_pins()
     def publish(self, name: str, ranked: DataFrame, reviewed: DataFrame | None = None) -> bool:
         """Write the lists of `ranked` that differ from the current ones.
@@ -80,7 +92,13 @@ class ReportShelf:
         edition = f"editions/{uuid4().hex}"
         write_reports(changed.select(*LIST, F.inline("entries")), f"{self._path}/{edition}")
         stamps = {"publication": F.lit(name), "edition": F.lit(edition)}
-        return self._index.add(name, changed.withColumns(stamps))
+        was_aligned, self._aligned = self._aligned, False
+        self._index.add(name, changed.withColumns(stamps))
+        if was_aligned:
+            self._folder.update(changed.select(*LIST, F.inline("entries")), changed.where("n_lines = 0"))
+            self._aligned = True
+        self.align_folder()
+        return True
 
     def _differences(self, offered: DataFrame) -> DataFrame:
         before = self._index.read(offered.select(*LIST)).select(*LIST, "entries")

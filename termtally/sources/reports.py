@@ -5,18 +5,20 @@ A folder is complete once it holds the empty file ``_SUCCESS``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.names import names_to_path, path_to_names
-from termtally.functions.report_format import parse_report_line, report_line
-from termtally.operators.counting import CORPUS_NAME, LIST, list_columns
+from termtally.functions.report_format import parse_report_line, restore_line, stored_line
+from termtally.operators.counting import LIST
 from termtally.session import task_count
 from termtally.sources.folders import write_files
-from termtally.sources.text_files import read_lines, read_short_files
+from termtally.sources.text_files import read_short_files
 from termtally.storage import exists, require_new, write_small_file
 
-_COMPLETE = "_SUCCESS"
+COMPLETE = "_SUCCESS"
+
+_LINES_PER_CHUNK = 10_000
 
 
 def report_path(by: Sequence[str] = LIST) -> Column:
@@ -26,22 +28,41 @@ def report_path(by: Sequence[str] = LIST) -> Column:
 
 def write_reports(ranked: DataFrame, path: str, by: Sequence[str] = LIST) -> None:
     """Write ``rnk, word, cnt`` rows as one file per list, in rank order and without a header."""
-    write_grouped_text(ranked, path, by, "rnk", report_line())
+    write_grouped_text(ranked, path, by, "rnk", stored_line())
+
+
+def joined_lines(order: str, line: Column) -> Column:
+    """Aggregate rows to one text of lines in the given order, each with its line feed."""
+    ended = F.concat(line, F.lit("\n")).alias("line")
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, ended)))["line"], "")
 
 
 def write_grouped_text(
-    rows: DataFrame, path: str, by: Sequence[str], order: str, line: Column
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    order: str,
+    line: Column,
+    file_path: Column | None = None,
 ) -> None:
-    """Write one text file per group into a new folder.
+    """Write one text file per group into a new folder, by default at its `report_path`.
 
-    One task writes each file, so the groups should be of bounded size, as top-k lists are.
+    One task writes each file, so the groups should be of bounded size, as top-k lists are. Lines
+    are joined into chunks before they leave the JVM, so Python handles about one value per file.
     """
     spark = rows.sparkSession
     require_new(spark, path)
-    ordered = rows.repartition(task_count(spark), *by).sortWithinPartitions(*by, order)
-    text = F.concat(line, F.lit("\n"))
-    write_files(ordered.select(report_path(by).alias("file_path"), text.alias("text")), path)
-    write_small_file(spark, f"{path}/{_COMPLETE}")
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(order))
+    chunks = (
+        rows.repartition(task_count(spark), *by)
+        .withColumn("chunk", F.ceil(place / _LINES_PER_CHUNK))
+        .groupBy(*by, "chunk")
+        .agg(joined_lines(order, line).alias("text"))
+        .sortWithinPartitions(*by, "chunk")
+    )
+    file_path = report_path(by) if file_path is None else file_path
+    write_files(chunks.withColumn("file_path", file_path), path)
+    write_small_file(spark, f"{path}/{COMPLETE}")
 
 
 def read_reports(spark: SparkSession, path: str, by: Sequence[str] = LIST) -> DataFrame:
@@ -49,18 +70,11 @@ def read_reports(spark: SparkSession, path: str, by: Sequence[str] = LIST) -> Da
 
     An unfinished folder and a malformed line are both errors.
     """
-    if not exists(spark, f"{path}/{_COMPLETE}"):
+    if not exists(spark, f"{path}/{COMPLETE}"):
         raise FileNotFoundError(f"No finished reports at {path}")
     names = dict(zip(by, path_to_names(F.col("file_path"), len(by))))
     # This drops the empty string after a file's last line ending, but no blank line.
     split = F.split(F.regexp_replace("text", r"\r?\n\z", ""), r"\r?\n")
     lines = read_short_files(spark, path).withColumns(names).withColumn("line", F.explode(split))
-    return lines.select(*by, *parse_report_line(F.col("line")), "line")
-
-
-def read_flat_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_reports`, for MapReduce output: ``<label>-r-00000``, the corpus as ``all``."""
-    name = F.regexp_replace("file_name", r"-r-[0-9]+\z", "")
-    return read_lines(spark, path).select(
-        *list_columns(name == CORPUS_NAME, name), *parse_report_line(F.col("line")), "line"
-    )
+    restored = lines.withColumn("line", restore_line(F.col("line")))
+    return restored.select(*by, *parse_report_line(F.col("line")), "line")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.operators.counting import CORPUS, CORPUS_NAME, GROUP, LIST, list_columns
-from termtally.storage import read_table, require_input
+from termtally.storage import read_table
 
 # What separates the word from the file name in a packed key.
 KEY_SEPARATOR = "------"
@@ -37,16 +37,13 @@ def _has_layout(table: DataFrame, layout: dict[str, set[str]]) -> bool:
     return all(types.get(name) in allowed for name, allowed in layout.items())
 
 
-def read_sequence_files(spark: SparkSession, path: str, run_id: int) -> DataFrame:
-    """Read one run's Hadoop SequenceFiles of text keys and integer counts as packed records."""
-    require_input(spark, path)
-    # Spark reads this format through the RDD interface only.
-    pairs = spark.sparkContext.sequenceFile(path).toDF("count_key string, cnt long")
-    return pairs.select(F.lit(run_id).cast("long").alias("run_id"), "count_key", "cnt")
+def unpack_records(records: DataFrame) -> DataFrame:
+    """Apply `split_keys` to packed records, of which identical ones count once."""
+    return split_keys(records.select(*_PACKED_RECORDS).distinct())
 
 
-def unpack_records(records: DataFrame) -> DataFrame:
-    """Add ``scope, grp, word, reason`` to packed records; identical records count once.
+def split_keys(records: DataFrame) -> DataFrame:
+    """Add ``scope, grp, word, reason`` to packed records.
 
     Words can end in hyphens, so a key splits at its rightmost separator. `reason` is null for a
     usable record, else the first of ``bad_key``, ``null_count`` and ``count_below_one``.
@@ -54,8 +51,7 @@ def unpack_records(records: DataFrame) -> DataFrame:
     key = F.col("count_key")
     name = F.when(key.contains(KEY_SEPARATOR), F.substring_index(key, KEY_SEPARATOR, -1))
     word = F.left(key, F.length(key) - F.length(name) - len(KEY_SEPARATOR)).alias("word")
-    distinct = records.select(*_PACKED_RECORDS).distinct()
-    unpacked = distinct.select("*", *list_columns(name == CORPUS_NAME, name), word)
+    unpacked = records.select("*", *list_columns(name == CORPUS_NAME, name), word)
     return _with_reason(unpacked, F.col("grp") != "")
 
 

@@ -10,13 +10,17 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.functions.names import is_hidden, percent_decode
+from termtally.functions.names import base_name, is_hidden, percent_decode
+from termtally.functions.text import BYTE_ORDER_MARK
 from termtally.operators.ordering import number_slices
-from termtally.session import listing_settings, temporary_settings
+from termtally.session import listing_settings, local_table, temporary_settings
+from termtally.sources.folders import list_files
+from termtally.sources.plain_files import COMPRESSED_NAME, misread_files, read_plain_lines
 from termtally.storage import (
     GLOB_CHARACTER,
     escape_glob,
     exists,
+    glob_matches,
     is_folder,
     pin,
     require_folder,
@@ -35,7 +39,7 @@ _READ_OPTIONS = {
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Return ``file_path, file_name, line``; `file_path` is relative to the input's folder."""
-    return _tag(_scan(spark, path, "text"), path, _line())
+    return _pieces(spark, path).drop("piece")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,9 +48,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines are numbered within the piece of the file that one task read, and the lengths of the
     earlier pieces are added, so no file has to be sorted or to fit into one task.
     """
-    piece = F.col("_metadata.file_block_start").alias("piece")
-    lines = _tag(_scan(spark, path, "text"), path, _line(), piece)
-    placed = pin(lines.withColumn("row", F.monotonically_increasing_id()))
+    placed = pin(_pieces(spark, path).withColumn("row", F.monotonically_increasing_id()))
     numbered = number_slices(placed, ["file_path"], "piece", "row", "line_no")
     return numbered.select("file_path", "line_no", "file_name", "line")
 
@@ -61,7 +63,11 @@ def read_short_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_lines`, as a stream of the files that appear, however old they claim to be."""
+    """Like `read_lines`, as a stream of the files that appear, however old they claim to be.
+
+    A stream believes file names: it waits for a ``._COPYING_`` file to get its final name, and
+    decompresses whatever has the suffix of a compression format.
+    """
     require_folder(spark, folder)
     reader = spark.readStream.options(**_READ_OPTIONS).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
@@ -70,6 +76,55 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
         return _tag(reader.text(escape_glob(folder)), folder, _line())
 
 
+def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Say what a run reads from each file: `status` is ``skipped``, ``empty`` or ``read``.
+
+    A plain file that has content and yet gave no line, say because it came later, is ``unread``.
+    """
+    length = F.length("line").cast("long")
+    sizes = (
+        read_lines(spark, folder)
+        .groupBy("file_path")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum(length).alias("n_chars"),
+            F.max(length).alias("max_line_chars"),
+        )
+    )
+    path = F.col("file_path")
+    has_content = (F.col("n_bytes") > len(BYTE_ORDER_MARK.encode())) & ~path.rlike(COMPRESSED_NAME)
+    status = (
+        F.when(is_hidden(path), "skipped")
+        .when(F.col("n_lines").isNotNull(), "read")
+        .when(has_content, "unread")
+        .otherwise("empty")
+    )
+    return (
+        list_files(spark, folder)
+        .join(sizes, "file_path", "left")
+        .withColumns({"file_name": base_name(path), "status": status})
+        .select("file_path", "file_name", "status", "n_lines", "n_chars", "max_line_chars")
+        .fillna(0)
+    )
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Return ``file_path, file_name, line`` and the `piece` of the file that one task reads."""
+    piece = F.col("_metadata.file_block_start").alias("piece")
+    lines = _tag(_scan(spark, path, "text"), path, _line(), piece)
+    folder = _root_folder(spark, path)
+    starts = glob_matches(spark, escape_glob(path) if exists(spark, path) else path, folder)
+    misread = misread_files(spark, folder, starts)
+    if not misread:
+        return lines
+    files = local_table(spark, [(name,) for name in misread], "file_path string")
+    aside = read_plain_lines(files, folder).select(
+        "file_path", base_name(F.col("file_path")), "line", F.lit(0)
+    )
+    # As this filter needs only the names, the scan does not open the files that it rejects.
+    return lines.where(~F.col("file_path").isin(misread)).union(aside)
+
+
 def _line() -> Column:
     return F.make_valid_utf8("value").alias("line")
 

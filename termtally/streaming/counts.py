@@ -1,10 +1,5 @@
 """Count tables kept current from streams of lines or of file changes."""
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,8 +9,9 @@ from termtally.operators.counting import count_words
 from termtally.operators.versions import changed_versions
 from termtally.operators.words import explode_words
 from termtally.rules import Rules
-from termtally.sources.batches import StoredTable, latest_by, summed_by
-from termtally.streaming.job import DEFAULT_DISORDER, StreamJob, each_batch, interval
+from termtally.sources.batches import StoredTable, appended, latest_by, summed_by
+from termtally.storage import pin
+from termtally.streaming.job import StreamJob, each_batch
 
 
 class RunningCounts(StreamJob):
@@ -45,51 +41,32 @@ class RunningCounts(StreamJob):
 class DistinctLineCounts(StreamJob):
     """``file_name, word, cnt`` from a stream that delivers some lines more than once.
 
-    A copy carries the `arrived_at` of the line's first receipt. Ids are therefore remembered for
-    only `max_disorder`, the most that first deliveries may be out of `arrived_at` order: whatever
-    is older has been counted already. With None, any order is fine and all ids are kept.
+    Every id is kept in a stored table, so a line counts once however late it first comes and
+    however long after it is repeated. A copy carries the `arrived_at` of the line's first receipt,
+    so a batch needs only the stored ids of its own span of time, and the scan skips the others.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        rules: Rules,
-        max_disorder: timedelta | None = DEFAULT_DISORDER,
-    ):
+    def __init__(self, spark: SparkSession, path: str, rules: Rules):
         super().__init__(spark, path, rules)
-        self._max_disorder = max_disorder
         schema = "file_name string, word string, cnt long"
         self._table = StoredTable(spark, f"{path}/counts", schema, summed_by("file_name", "word"))
+        self._seen = StoredTable(spark, f"{path}/seen", "line_id long, arrived long", appended)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        # A watermark starts at the epoch, and would take a zero timestamp for one seen long ago.
-        arrived_at = F.greatest("arrived_at", F.timestamp_seconds(F.lit(1))).alias("arrived_at")
-        lines = _without_nearby_copies(stream.select("line_id", arrived_at, "file_name", "line"))
-        if self._max_disorder is not None:
-            lines = lines.withWatermark("arrived_at", interval(self._max_disorder))
-        return {"counts": each_batch(lines.dropDuplicates(["line_id", "arrived_at"]), self._store)}
-
-    def _store(self, name: str, new_lines: DataFrame) -> bool:
-        return self._table.add(name, count_words(new_lines, self.rules, "file_name"))
-
-
-def _without_nearby_copies(lines: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch of a task's input.
-
-    Streaming deduplication combines nothing before its shuffle, so without this step a flood of
-    copies of one line would all be sent to the same task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["line_id"].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
-    return lines.mapInArrow(thin, lines.schema)
+        return {"counts": each_batch(stream, self._store)}
+
+    def _store(self, name: str, lines: DataFrame) -> bool:
+        if not self._seen.log.find(name):
+            ids = pin(lines.select("line_id", F.unix_micros("arrived_at").alias("arrived")).distinct())
+            first, last = ids.agg(F.min("arrived"), F.max("arrived")).first()
+            known = self._seen.read().where(F.col("arrived").between(first, last))
+            self._seen.add(name, ids.join(known, "line_id", "left_anti"))
+        once = lines.select("line_id", "file_name", "line").dropDuplicates(["line_id"])
+        new = once.join(self._seen.read_batch(name), "line_id", "left_semi")
+        return self._table.add(name, count_words(new, self.rules, "file_name"))
 
 
 class ChangingCorpusTotals(StreamJob):

@@ -3,7 +3,6 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,9 +14,7 @@ from termtally.storage import temporary_pins
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_DISORDER = timedelta(days=1)
-
-# No job waits for the watermark to emit rows, so batches without input would only cost time.
+# No job waits for a watermark to emit rows, so batches without input would only cost time.
 _STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
@@ -76,9 +73,6 @@ class StreamJob(ABC):
 def _log_progress(path: str, query: StreamingQuery) -> None:
     batches = query.recentProgress
     logger.info("%s: %d rows in the last batches", path, sum(each.numInputRows for each in batches))
-    states = (state for each in batches for state in each.stateOperators)
-    if ignored := sum(state.numRowsDroppedByWatermark for state in states):
-        logger.warning("%s: %d rows were further behind than max_disorder allows", path, ignored)
 
 
 def each_batch(updates: DataFrame, store: Callable[[str, DataFrame], bool]) -> DataStreamWriter:
@@ -91,8 +85,3 @@ def each_batch(updates: DataFrame, store: Callable[[str, DataFrame], bool]) -> D
             rows.write.format("noop").mode("append").save()
 
     return updates.writeStream.outputMode("update").foreachBatch(handle)
-
-
-def interval(duration: timedelta) -> str:
-    """Spell a duration the way windows and watermarks take it."""
-    return f"{duration // timedelta(milliseconds=1)} milliseconds"

@@ -1,42 +1,57 @@
-"""Top-k lists kept current from streams.
+"""Top-k lists kept current from streams."""
 
-Full counts live in Spark's state store, which emits only the counts that a batch changed. Counts
-never fall, so a list's new top k is among its old top k and those changed words. Each batch
-therefore ranks only those rows, and the result is still exact.
-"""
-
-from collections.abc import Callable, Sequence
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termtally.functions.names import label
-from termtally.operators.counting import LIST, count_lists
+from termtally.functions.numbers import floor_divide
+from termtally.operators.counting import LIST, count_lists, count_words
+from termtally.operators.joins import attach
 from termtally.operators.ranking import DEFAULT_K, top_k
-from termtally.operators.words import explode_words
 from termtally.rules import Rules
-from termtally.sources.batches import StoredTable, latest_by
+from termtally.sources.batches import StoredTable, appended, latest_by, summed_by
 from termtally.sources.report_shelf import ENTRIES, ReportShelf, pack_lists
 from termtally.sources.tables import SCHEMAS
-from termtally.storage import pin, read_table
-from termtally.streaming.job import DEFAULT_DISORDER, StreamJob, each_batch, interval
+from termtally.storage import pin
+from termtally.streaming.job import StreamJob, each_batch
 from termtally.validation import require_positive
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 class FolderReports(StreamJob):
-    """Reports per file label and for the corpus, from the lines of files as they appear."""
+    """Reports per file label and for the corpus, from the lines of files as they appear.
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules, k: int = DEFAULT_K):
+    Full counts live in Spark's state store, which emits only the counts that a batch changed.
+    Counts never fall, so a list's new top k is among its old top k and those changed words. Each
+    batch therefore ranks only those rows, and the result is still exact. `publish_to` names a
+    plain folder that is kept equal to the current reports.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: Rules,
+        k: int = DEFAULT_K,
+        publish_to: str | None = None,
+    ):
         super().__init__(spark, path, rules, k)
         require_positive("k", k)
         self._k = k
-        self.shelf = ReportShelf(spark, f"{path}/reports")
+        self.shelf = ReportShelf(spark, f"{path}/reports", publish_to)
 
     def read(self) -> DataFrame:
         return self.shelf.read()
 
+    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+        self.shelf.align_folder()
+        return super().start(stream, **trigger)
+
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         counts = count_lists(stream, self.rules, label(F.col("file_name")))
         return {"reports": each_batch(counts, self._store)}
@@ -44,16 +59,21 @@ class FolderReports(StreamJob):
     def _store(self, name: str, changed: DataFrame) -> bool:
         if name in self.shelf.publications():
             return False
-        return self.shelf.publish(name, _rank_again(self.shelf.read, changed, LIST, self._k))
+        risers = pin(top_k(changed, self._k))
+        before = self.shelf.read(risers.where(F.col("rnk") == 1).select(*LIST))
+        # A list has at most 2k rows here, so one shuffle can serve both merging and ranking.
+        candidates = before.unionByName(risers).repartition(*LIST)
+        counts = candidates.groupBy(*LIST, "word").agg(F.max("cnt").alias("cnt"))
+        return self.shelf.publish(name, top_k(counts, self._k))
 
 
 class WindowedTopWords(StreamJob):
     """``window_start, rnk, word, cnt`` for sliding windows of `written_at`, open ones included.
 
-    A line counts if it arrived no earlier than it was written and at most `lateness` after.
-    That is decided from the row alone, so the result does not depend on batch limits, and the
-    watermark only frees the state of windows that no such line can reach any more.
-    `max_disorder` is the most that the stream may be out of `arrived_at` order.
+    A line counts if it arrived no earlier than it was written and at most `lateness` after, and
+    is set aside otherwise. That is decided from the row alone, so the result depends neither on
+    batch limits nor on the order of the stream. Counts are stored by *pane*, the longest period
+    that no window cuts, and a batch ranks again only the windows over its own panes.
     """
 
     def __init__(
@@ -65,61 +85,65 @@ class WindowedTopWords(StreamJob):
         length: timedelta = timedelta(hours=24),
         slide: timedelta = timedelta(hours=6),
         lateness: timedelta = timedelta(hours=2),
-        max_disorder: timedelta = DEFAULT_DISORDER,
     ):
         super().__init__(spark, path, rules, k, length, slide, lateness)
         require_positive("k", k)
+        if not timedelta(0) < slide <= length:
+            raise ValueError(f"slide must be positive and at most {length}, got {slide}")
         self._k = k
-        self._window = (interval(length), interval(slide))
-        self._lateness = lateness
-        self._max_disorder = max_disorder
+        self._lateness = lateness // _MICROSECOND
+        self._pane_micros = math.gcd(length // _MICROSECOND, slide // _MICROSECOND)
+        pane = self._pane_micros * _MICROSECOND
+        self._length, self._slide = length // pane, slide // pane
+        self._panes = StoredTable(
+            spark,
+            f"{path}/panes",
+            "word string, cnt long, pane long",
+            summed_by("pane", "word"),
+            sort_by=["pane"],
+        )
         schema = f"window_start timestamp, {ENTRIES}"
-        self._table = StoredTable(spark, f"{path}/windows", schema, latest_by("window_start"))
+        self._lists = StoredTable(spark, f"{path}/windows", schema, latest_by("window_start"))
+        schema = f"{SCHEMAS['text_lines']}, reason string"
+        self._set_aside = StoredTable(spark, f"{path}/set_aside", schema, appended)
 
     def read(self) -> DataFrame:
-        return self._lists()
+        return self._lists.read().select("window_start", F.inline("entries"))
 
     def set_aside(self) -> DataFrame:
         """Return the lines that were not counted, with the `reason`."""
-        schema = f"{SCHEMAS['text_lines']}, reason string"
-        return read_table(self.spark, f"{self.path}/set_aside", schema)
+        return self._set_aside.read()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
         reason = (
             F.when(F.col("written_at").isNull(), "no_written_at")
             .when(delay < 0, "early")
-            .when(delay > self._lateness // timedelta(microseconds=1), "late")
+            .when(delay > self._lateness, "late")
         )
-        on_time = stream.where(reason.isNull()).withWatermark(
-            "written_at", interval(self._lateness + self._max_disorder)
+        return {"windows": each_batch(stream.withColumn("reason", reason), self._store)}
+
+    def _store(self, name: str, lines: DataFrame) -> bool:
+        on_time = F.col("reason").isNull()
+        self._set_aside.add(name, lines.where(~on_time))
+        pane = floor_divide(F.unix_micros("written_at"), self._pane_micros)
+        placed = lines.where(on_time).withColumn("pane", pane)
+        self._panes.add(name, count_words(placed, self.rules, "pane"))
+        return self._lists.add(name, self._rank(self._panes.read_batch(name).select("pane")))
+
+    def _rank(self, changed: DataFrame) -> DataFrame:
+        """Return the packed lists of all windows that hold one of the changed panes."""
+        pane, first = F.col("pane"), F.col("first")
+        numbers = F.sequence(
+            floor_divide(pane - self._length, self._slide) + 1, floor_divide(pane, self._slide)
         )
-        counts = (
-            explode_words(on_time, self.rules, "written_at")
-            .groupBy(F.window("written_at", *self._window), "word")
-            .agg(F.count("*").alias("cnt"))
-            .select(F.col("window.start").alias("window_start"), "word", "cnt")
+        windows = changed.distinct().select(F.explode(numbers).alias("number")).distinct()
+        members = pin(
+            windows.select((F.col("number") * self._slide).alias("first")).withColumn(
+                "pane", F.explode(F.sequence(first, first + self._length - 1))
+            )
         )
-        others = stream.where(reason.isNotNull()).withColumn("reason", reason)
-        side_table = others.writeStream.format("parquet").option("path", f"{self.path}/set_aside")
-        return {"windows": each_batch(counts, self._store), "set_aside": side_table}
-
-    def _store(self, name: str, changed: DataFrame) -> bool:
-        if self._table.log.find(name):
-            return False
-        ranked = _rank_again(self._lists, changed, ["window_start"], self._k)
-        return self._table.add(name, pack_lists(ranked, "window_start"))
-
-    def _lists(self, windows: DataFrame | None = None) -> DataFrame:
-        return self._table.read(windows).select("window_start", F.inline("entries"))
-
-
-def _rank_again(
-    read_lists: Callable[[DataFrame], DataFrame], changed: DataFrame, by: Sequence[str], k: int
-) -> DataFrame:
-    """Return the new top `k` of just the lists that have changed counts."""
-    risers = pin(top_k(changed, k, by))
-    before = read_lists(risers.where(F.col("rnk") == 1).select(*by))
-    # A list has at most 2k rows here, so one shuffle can serve both merging and ranking.
-    candidates = before.unionByName(risers).repartition(*by)
-    return top_k(candidates.groupBy(*by, "word").agg(F.max("cnt").alias("cnt")), k, by)
+        stored = self._panes.read().where(pane.between(*members.agg(F.min(pane), F.max(pane)).first()))
+        start = F.timestamp_micros(first * self._pane_micros).alias("window_start")
+        counts = attach(stored, members, ["pane"]).groupBy(start, "word").agg(F.sum("cnt").alias("cnt"))
+        return pack_lists(top_k(counts, self._k, ["window_start"]), "window_start")

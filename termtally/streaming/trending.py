@@ -1,6 +1,6 @@
 """Alerts for words whose share of a day's arrivals jumps."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from termtally.functions.numbers import exact_product
 from termtally.operators.counting import count_words
 from termtally.operators.joins import attach
 from termtally.rules import Rules
-from termtally.sources.batches import StoredTable, appended, summed_by
+from termtally.sources.batches import StoredTable, latest_by, summed_by
 from termtally.streaming.job import StreamJob, each_batch
 
 BASELINE_DAYS = 7
@@ -49,10 +49,11 @@ def surges(daily_counts: DataFrame, min_count: int, min_lift: int) -> DataFrame:
 
 
 class TrendingWords(StreamJob):
-    """Alerts from a stream of lines in `arrived_at` order, each written once.
+    """Alerts from a stream of lines, each written once.
 
     Counts are stored by day of arrival. A day is judged when a line of a later day shows that it
-    is over, and that reads only the folders of the day and its baseline.
+    is over, and that reads only the folders of the day and its baseline. Lines for a day that was
+    judged already have it judged again, and only the alerts that they change are written anew.
     """
 
     def __init__(
@@ -68,15 +69,16 @@ class TrendingWords(StreamJob):
             summed_by("day_utc", "word"),
             partition_by=["day_utc"],
         )
-        schema = "day_utc date, word string, cnt long, prior_cnt long, lift double"
-        self._alerts = StoredTable(spark, f"{path}/alerts", schema, appended)
+        schema = "day_utc date, word string, alert struct<cnt: long, prior_cnt: long, lift: double>"
+        self._alerts = StoredTable(spark, f"{path}/alerts", schema, latest_by("day_utc", "word"))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().dropna(subset="alert").select("day_utc", "word", "alert.*")
 
     def finish(self) -> None:
         """Judge the last day too. Call this only when the stream has ended."""
-        self._judge_through(self._daily.read().agg(F.max("day_utc")).first()[0])
+        if last := self._daily.read().agg(F.max("day_utc")).first()[0]:
+            self._judge("end", last, last)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         lines = stream.select(utc_date(F.col("arrived_at")).alias("day_utc"), "line")
@@ -85,19 +87,25 @@ class TrendingWords(StreamJob):
     def _store(self, name: str, lines: DataFrame) -> bool:
         counts = count_words(lines, self.rules, "day_utc")
         is_new = self._daily.add(name, counts.hint("rebalance", "day_utc"))
-        last_full_day = F.date_sub(F.max("day_utc"), 1)
-        self._judge_through(self._daily.read_batch(name).agg(last_full_day).first()[0])
+        span = F.min("day_utc"), F.date_sub(F.max("day_utc"), 1)
+        first_changed, last_full = self._daily.read_batch(name).agg(*span).first()
+        if first_changed:
+            self._judge(name, first_changed, last_full)
         return is_new
 
-    def _judge_through(self, last: date | None) -> None:
-        """Write the alerts of all days up to `last` that have not been judged yet."""
-        judged = [date.fromisoformat(name) for name in self._alerts.log.names()]
-        if last is None or (judged and last <= judged[-1]):
-            return
-        day = F.col("day_utc")
+    def _judge(self, occasion: str, first_changed: date, last_full: date) -> None:
+        """Judge the days that are over, if they are new or their counts or baseline changed."""
+        judged = [date.fromisoformat(name.split()[0]) for name in self._alerts.log.names()[-1:]]
+        last, day = max([last_full, *judged]), F.col("day_utc")
         needed = pending = day <= last
         if judged:
-            needed &= day > judged[-1] - timedelta(days=BASELINE_DAYS)
-            pending &= day > judged[-1]
-        alerts = surges(self._daily.read().where(needed), self._min_count, self._min_lift)
-        self._alerts.add(last.isoformat(), alerts.where(pending))
+            first = F.least(F.lit(first_changed), F.date_add(F.lit(judged[0]), 1))
+            needed &= day >= F.date_sub(first, BASELINE_DAYS)
+            pending &= day >= first
+        found = surges(self._daily.read().where(needed), self._min_count, self._min_lift)
+        alert = F.struct("cnt", "prior_cnt", "lift").alias("alert")
+        new = found.where(pending).select("day_utc", "word", alert)
+        old = self._alerts.read().where(pending).withColumnRenamed("alert", "old")
+        sides = new.join(old, ["day_utc", "word"], "full")
+        changed = sides.where(~F.col("alert").eqNullSafe(F.col("old"))).drop("old")
+        self._alerts.add(f"{last} {occasion}", changed)

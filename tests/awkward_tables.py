@@ -5,6 +5,7 @@ Everything here is made up for the tests, including the deliberately corrupt tex
 
 import random
 import string
+import struct
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -19,6 +20,7 @@ _TYPES = {
     "long": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 _COMMON = (
@@ -84,6 +86,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
             for doc_id, text in enumerate([None, *_ODD_TEXTS * 2, _prose(chance, 900)])
         ],
         "legacy_counts": _legacy_counts(),
+        "archive_texts": _archive_texts(),
+        "archive_reports": _archive_reports(),
+        "sequence_files": _sequence_files(),
         "stop_words": _numbered(
             general=["the", "and", "the", None, "", " bend", "River", "didn't", "2024", "ab😀"],
             extra=["stone", "never", "back\\slash", "${spark.master}", "echo\nbridge"],
@@ -182,6 +187,7 @@ def _text_files(chance: random.Random) -> list[tuple]:
         "a/two-marks.txt.gz": f"{mark}{mark}river\r\n{mark}stone\r",
         "a/wordless.txt": "the 12 ox\n",
         "a/at 12:30.txt": "noon",
+        "a/-_mytxt-1.txt": "a😀 dusk",
     }
     visible = ["top.txt", "a/all.txt", "a/-.txt", "a/a-b.txt", "b/ab.txt", "a/same.txt"]
     visible += ["b/same.txt", "b/c/d e+f%20g.txt.gz", "k=v/[x]{y}*.txt", "b/ü😀.txt", "b/~x"]
@@ -242,3 +248,69 @@ def _legacy_counts() -> list[tuple]:
         (1, "none------x.txt", None),
         *((3, key, 1) for key in [None, "", "cut---", "------", "------all", "word------"]),
     ]
+
+
+def _archive_texts() -> list[tuple]:
+    same = ["right", "tied", "short", "gap", "unsorted", "stale", "twice", "garbled", "lost"]
+    return [
+        *((1, f"{name}.txt", b"oak oak, ELM\r\nash") for name in same),
+        (2, "all.txt", b"\xef\xbb\xbfriver caf\xe9"),
+        (2, "mytxt-1.txt.gz", "a😀 ox river".encode()),
+        (2, "_hidden.txt", b"secret"),
+        (2, "empty.txt", b""),
+    ]
+
+
+def _archive_reports() -> list[tuple]:
+    oak, ash, elm = "1: oak,2", "2: ash,1", "3: elm,1"
+    reports = {
+        (1, "right"): [oak, ash, elm],
+        (1, "tied"): [oak, "2: elm,1", "3: ash,1"],
+        (1, "short"): [oak, ash],
+        (1, "gap"): [oak, ash],
+        (1, "unsorted"): ["1: ash,1", "2: oak,2", elm],
+        (1, "stale"): ["1: oak,3", ash, elm],
+        (1, "twice"): [oak, ash, "3: ash,1"],
+        (1, "garbled"): [None, "", "3: elm,01", "5: ash,1", "5: ,1", f"6: oak,{10**18}", "7: oak"],
+        (2, "all"): ["1: river,2", "2: caf\N{REPLACEMENT CHARACTER},1", "3: a😀,1"],
+        (-3, ""): ['1: "a, b": 1,2,7'],
+    }
+    lines = [
+        (run_id, f"{label}-r-00000", line_no, line)
+        for (run_id, label), own in reports.items()
+        for line_no, line in enumerate(own, 1)
+    ]
+    return [*lines, (1, "gap-r-00000", 4, "4: elm,1"), (2, "notes", 1, oak)]
+
+
+def sequence_file(*records: tuple[bytes, int]) -> bytes:
+    """Spell records as a SequenceFile, with a marker before each but the first."""
+    classes = b"\x19org.apache.hadoop.io.Text\x20org.apache.hadoop.io.IntWritable"
+    marker, spelled = bytes(range(16)), []
+    for key, cnt in records:
+        text = (bytes([len(key)]) if len(key) < 128 else b"\x8e" + len(key).to_bytes(2, "big")) + key
+        spelled.append(struct.pack(">ii", len(text) + 4, len(text)) + text + struct.pack(">i", cnt))
+    return b"SEQ\x06" + classes + bytes(6) + marker + (b"\xff" * 4 + marker).join(spelled)
+
+
+def _sequence_files() -> list[tuple]:
+    largest = 2**31 - 1
+    sound = sequence_file(
+        *[(b"flood------a-b.txt", largest)] * 2,
+        (b"flood------ab.txt", 2),
+        (b"dash--------all", 1),
+        (b"caf\xe9------all.txt", 1),
+        (b"x" * 300 + b"------all", 4),
+        *((key, 1) for key in (b"", b"cut---", b"------all", b"a\rb------all", b"oak------a\n")),
+        (b"zero------all", 0),
+        (b"wrapped------all", -5),
+    )
+    return [
+        (1, "part-r-00000", sound),
+        (1, "part-r-00001", sound[:-1]),
+        (1, "part-r-00002", sequence_file()),
+        (1, "part-r-00003", b""),
+        (1, "_temporary/0/part-r-00000", sound),
+        (1, "notes.txt", b"counted on a Tuesday"),
+        (-2, "deep/part.gz", sequence_file((b"flood------ab.txt", 1))),
+    ]

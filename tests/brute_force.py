@@ -4,6 +4,9 @@ Each takes the query's rows and a function that runs SQL on the same tables.
 """
 
 import math
+import re
+import string
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import timedelta
@@ -12,7 +15,8 @@ from itertools import combinations, count
 import numpy as np
 import pytest
 
-from termtally.plans import sql
+from termtally.plans import comparisons, sql
+from tests.awkward_tables import sequence_file
 from tests.support import assert_same_rows
 
 Rows = list[tuple]
@@ -208,7 +212,7 @@ def similar_words(rows: Rows, select: Select) -> None:
             FROM pairs GROUP BY word)
         SELECT p.word, context, ln(cnt / w.total / c.chance) AS pmi
         FROM pairs p JOIN totals w USING (word) JOIN totals c ON c.word = context
-        WHERE w.total >= 50 AND c.total >= 50 AND pmi > 0""")
+        WHERE w.total >= 50 AND pmi > 0""")
     names = {name: at for at, name in enumerate({cell[0] for cell in cells})}
     contexts = {name: at for at, name in enumerate({cell[1] for cell in cells})}
     vectors = np.zeros((len(names), len(contexts)))
@@ -218,6 +222,17 @@ def similar_words(rows: Rows, select: Select) -> None:
     assert_close_neighbors(rows, list(names), vectors)
 
 
+def nearest_authors(rows: Rows, select: Select) -> None:
+    figures = {frozenset(row[:2]): row[2:] for row in select(comparisons.TOP_LIST_OVERLAP_SQL)}
+    assert_same_rows([row[3:] for row in rows], [figures[frozenset(row[:2])] for row in rows])
+    shared = defaultdict(list)
+    for pair, (n_shared, *_) in figures.items():
+        for author in pair:
+            shared[author].append(n_shared)
+    best = sum(sum(sorted(own)[-5:]) for own in shared.values())
+    assert sum(row[3] for row in rows) >= 0.9 * best
+
+
 def file_clusters(rows: Rows, select: Select) -> None:
     names, vectors = _unit_vectors(select)
     assert [name for name, _ in rows] == names
@@ -239,6 +254,9 @@ def topic_model(rows: Rows, select: Select) -> None:
     assert set(mixes) == {name for name, _, _ in cells}
     assert set(topics) == set(range(12) if cells else [])
     assert all(sum(mix.values()) == pytest.approx(1) for mix in mixes.values())
+    if len(mixes) >= 150:
+        leads = Counter(topic for kind, topic, _, rnk, _ in rows if (kind, rnk) == ("file", 1))
+        assert sum(n_files >= len(mixes) / 50 for n_files in leads.values()) >= 9
     for ranked in [*mixes.values(), *topics.values()]:
         assert all(ranked[rnk] >= ranked[rnk + 1] - 1e-6 for rnk in range(1, len(ranked)))
 
@@ -252,3 +270,62 @@ def genre_classifier(rows: Rows, select: Select) -> None:
     assert all(genre in training.values() and 0 <= share <= 1 for _, genre, share in rows)
     if len(training) >= 100:
         assert np.mean([genre == genres[file] for file, genre, _ in rows if genres[file]]) >= 0.65
+
+
+def flat_report_verification(rows: Rows, select: Select) -> None:
+    stop_words = {word for (word,) in select(sql.GENERAL_STOP_WORDS)}
+    truth, reports = defaultdict(Counter), defaultdict(dict)
+    for run_id, name, content in select("FROM archive_texts WHERE file_name[1] NOT IN ('_', '.')"):
+        text = content.decode("utf-8-sig", errors="replace").lower()
+        words = [
+            token
+            for token in re.split(f"[{re.escape(string.punctuation)} \t\r\n\f]", text)
+            if len(token.encode("utf-16-le")) >= 6 and token.strip(string.digits)
+        ]
+        for label in {re.sub("(?s).txt", "", name).replace("-", ""), "all"}:
+            truth[run_id, f"{label}-r-00000"].update(word for word in words if word not in stop_words)
+    for run_id, name, line_no, line in select("FROM archive_reports"):
+        reports[run_id, name][line_no] = line or ""
+    expected = []
+    for key in sorted({*reports, *(key for key in truth if truth[key])}):
+        counts, lines = truth[key], reports[key]
+        words = {at: line.partition(": ")[2].rpartition(",")[0] for at, line in lines.items()}
+        right = {w for at, w in words.items() if counts[w] and lines[at] == f"{at}: {w},{counts[w]}"}
+        due = dict(enumerate(sorted(counts.values(), reverse=True)[:100], 1))
+        cases = {
+            "missing": not lines,
+            "orphan": not counts,
+            "wrong": len(right) < len(lines),
+            "agrees": {at: counts[word] for at, word in words.items()} == due,
+            "incomplete": True,
+        }
+        expected.append((*key, len(lines), len(right), next(filter(cases.get, cases))))
+    assert rows == expected
+
+
+def _whole_records(content: bytes) -> Rows:
+    at, records = len(sequence_file()), []
+    if len(content) < at or content[: at - 16] != sequence_file()[:-16]:
+        return []
+    while at + 8 <= len(content):
+        size, key_size = struct.unpack_from(">ii", content, at)
+        record, at = content[at + 8 : at + 8 + size], at + (20 if size == -1 else 8 + size)
+        if len(record) == size:
+            key = record[{0x8F: 2, 0x8E: 3}.get(record[0], 1) : key_size]
+            records.append((key.decode(errors="replace"), *struct.unpack(">i", record[key_size:])))
+    return records if at == len(content) else []
+
+
+def sequence_file_rerank(rows: Rows, select: Select) -> None:
+    lists = defaultdict(Counter)
+    for run_id, _, content in select(f"FROM sequence_files WHERE {sql.IS_VISIBLE}"):
+        for key, cnt in _whole_records(content):
+            word, _, name = key.rpartition("------")
+            if word and name and cnt > 0 and not re.search("[\r\n]", key):
+                scope = "corpus" if name == "all" else "group"
+                lists[run_id, scope, name.removesuffix(".txt").replace("-", "")][word] += cnt
+    assert rows == [
+        (*key, rnk, word, counts[word], f"{rnk}: {word},{counts[word]}")
+        for key, counts in sorted(lists.items())
+        for rnk, word in enumerate(sorted(counts, key=lambda word: (-counts[word], word))[:100], 1)
+    ]

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from termtally import cli
+from termtally.jobs.flat_reports import ReportArchive
 from termtally.plans import text
 from termtally.plans.registry import QUERIES
-from termtally.sources.report_shelf import ReportShelf
 from tests.small_corpus import TOP_THREE
 from tests.support import assert_matches_sql, report_texts, rows, write_files
 
@@ -46,6 +46,8 @@ def test_count_then_rank(run, texts, rules, output):
 
 def test_resume_prints_where_the_reports_are(run, texts, rules, output):
     assert report_texts(run("resume", texts, output, "-k", "3", *rules)) == TOP_THREE
+    run("resume", texts, output, "-k", "3", "--publish", f"{output}-current", *rules)
+    assert report_texts(f"{output}-current") == TOP_THREE
 
 
 def test_convert_then_rank(run, spark, output):
@@ -67,11 +69,18 @@ def test_verify_fails_for_a_wrong_report_but_not_for_another_tie_order(run, text
         run("verify", texts, write_files(tmp_path / "old", reports), "--flat", "-k", "2", *rules)
 
 
-def test_watch(run, spark, texts, rules, output):
-    run("watch", texts, output, "-k", "3", *rules)
-    files = rows(ReportShelf(spark, f"{output}/reports").files())
-    found = {f"{scope}/{name}": Path(path).read_text().splitlines() for scope, name, path in files}
-    assert found == TOP_THREE
+def test_watch_and_publish(run, texts, rules, output):
+    run("watch", texts, f"{output}/state", "-k", "3", "--publish", f"{output}/current", *rules)
+    run("publish", f"{output}/state/reports", f"{output}/copy")
+    assert report_texts(f"{output}/current") == report_texts(f"{output}/copy") == TOP_THREE
+
+
+def test_flat_reports_verify_and_import(run, spark, texts, rules, output):
+    run("flat", texts, f"{output}/flat", "-k", "3", *rules)
+    assert Path(output, "flat/all-r-00000").read_text().splitlines() == TOP_THREE["corpus/all"]
+    assert "agree" in run("verify", texts, f"{output}/flat", "--flat", "-k", "3", *rules)
+    run("import", f"{output}/flat", f"{output}/archive", "--run-id", "4")
+    assert rows(ReportArchive(spark, f"{output}/archive").read())[0] == (4, "corpus", "all", 1, "stone", 5)
 
 
 def test_query(run, spark, awkward_dir, output):

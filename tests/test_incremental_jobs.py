@@ -1,21 +1,22 @@
 """Stored tables and reports that follow a changing collection."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 
 from termtally import Rules
-from termtally.jobs import file_counts
 from termtally.jobs.daily_counts import DailyCounts
 from termtally.jobs.file_counts import FileCountTable
 from termtally.jobs.refresh import refresh_reports
 from termtally.jobs.saved_counts import MergedCorpusTable
 from termtally.session import local_table
+from termtally.sources import report_folder
+from termtally.sources.report_folder import ReportFolder
 from termtally.sources.report_shelf import ReportShelf
 from termtally.sources.tables import SCHEMAS
 from tests.awkward_tables import START
-from tests.support import file_times, rows
+from tests.support import file_times, recorded_plans, report_texts, rows, write_files
 
 
 def versions(spark, *changes):
@@ -50,8 +51,7 @@ def test_the_latest_version_wins_whatever_the_order_of_arrival(
         FileCountTable(spark, str(tmp_path), Rules(min_length=4)).merge("stricter", second)
 
 
-def test_folding_the_newer_batches_keeps_what_they_took_back(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(file_counts, "_SKIP_FROM_BYTES", 0)
+def test_folding_the_newer_batches_keeps_what_they_took_back(spark, tmp_path):
     table = FileCountTable(spark, str(tmp_path), Rules(), fan_in=3)
     table.merge("first", versions(spark, ("a", 1, "oak oak"), ("b", 1, "elm"), ("c", 1, "ash")))
     table.compact()
@@ -99,6 +99,54 @@ def test_a_refresh_writes_only_the_reports_that_differ(spark, tmp_path):
         assert max(row[2] for row in rows(shelf.read())) == longest
 
 
+def test_a_small_batch_reads_only_its_own_shard(spark, tmp_path):
+    table = FileCountTable(spark, str(tmp_path), Rules())
+    table.merge("first", versions(spark, *((f"f{number}", 1, "oak") for number in range(40))))
+    with recorded_plans() as plans:
+        table.merge("second", versions(spark, *[("f7", 2, "elm elm")] * 3))
+    scans = [step for plan in plans for step in plan.splitlines() if "FileScan" in step]
+    stored = [scan for scan in scans if ",shard#" in scan and "PartitionFilters: []" not in scan]
+    assert len(stored) >= 2
+    assert rows(table.totals()) == [("elm", 2, 1), ("oak", 39, 39)]
+
+
+def test_a_plain_folder_holds_exactly_the_current_reports(spark, tmp_path, monkeypatch):
+    table, folder = FileCountTable(spark, str(tmp_path / "counts"), Rules()), tmp_path / "current"
+    shelf = ReportShelf(spark, str(tmp_path / "shelf"), str(folder))
+    table.merge("first", versions(spark, ("a", 1, "oak"), ("gone", 1, "elm"), ("idle", 1, "ash")))
+    refresh_reports(table, shelf, k=1)
+    idle_since = file_times(folder)[folder / "group/idle.txt"]
+    table.merge("second", versions(spark, ("a", 2, "yew yew"), ("gone", 2, "")))
+    refresh_reports(table, shelf, k=1)
+    yew, ash = ["1: yew,2"], ["1: ash,1"]
+    assert report_texts(folder) == {"corpus/all": yew, "group/a": yew, "group/idle": ash}
+    assert list(report_texts(tmp_path / "current-history").values()) == [["1: elm,1"]]
+
+    table.merge("third", versions(spark, ("a", 3, "")))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        # A made-up fault between writing the new reports and withdrawing the old.
+        patch.setattr(report_folder, "open_folder", None)
+        refresh_reports(table, shelf, k=1)
+    refresh_reports(table, shelf, k=1)
+    assert report_texts(folder) == {"corpus/all": ash, "group/idle": ash}
+    assert file_times(folder)[folder / "group/idle.txt"] == idle_since
+
+
+def test_a_folder_of_other_files_is_not_published_to(spark, tmp_path):
+    folder = write_files(tmp_path / "mine", {"group/notes.txt": "keep"})
+    with pytest.raises(FileExistsError, match="not published there"):
+        ReportFolder(spark, folder).publish(ReportShelf(spark, str(tmp_path / "shelf")).read())
+    assert report_texts(folder) == {"group/notes": ["keep"]}
+
+
+def test_a_line_that_arrives_on_the_last_day_of_the_calendar_is_loaded(spark, tmp_path):
+    never = datetime(9999, 12, 31, 12, tzinfo=timezone.utc)
+    arrivals = [(1, "f", 1, "oak", START, START), (2, "f", 2, "oak", START, never)]
+    table = DailyCounts(spark, str(tmp_path), Rules())
+    table.backfill(local_table(spark, arrivals, SCHEMAS["text_lines"]), loads=2)
+    assert rows(table.read()) == [(START.date(), "oak", 2)]
+
+
 def test_a_collection_is_merged_once(spark, tmp_path):
     corpus = MergedCorpusTable(spark, str(tmp_path))
     records = [(run, "oak------a", 2**31 - 1) for run in (1, 2)]

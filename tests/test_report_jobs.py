@@ -127,6 +127,17 @@ def test_unusable_records_are_quarantined_with_the_reason(spark, output):
     ]
 
 
+def test_a_saved_word_with_a_line_break_keeps_its_rank(spark, output):
+    records = [(1, "a\rb +%\n------x", 9), (1, "a%0Db:\tc------x", 2)]
+    local_table(spark, records, SCHEMAS["legacy_counts"]).write.parquet(f"{output}/saved")
+    rank_saved_counts(spark, f"{output}/saved", f"{output}/reports")
+    assert rows(read_reports(spark, f"{output}/reports")["rnk", "word", "line"]) == [
+        (1, "a\rb +%\n", "1: a\rb +%\n,9"),
+        (2, "a%0Db:\tc", "2: a%0Db:\tc,2"),
+    ]
+    assert len(report_texts(f"{output}/reports")["group/x"]) == 2
+
+
 def test_a_table_with_another_schema_is_not_ranked(spark, output):
     local_table(spark, [], "run_id long, count_key string, cnt double").write.parquet(output)
     with pytest.raises(ValueError, match="schema"):

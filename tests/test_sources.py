@@ -3,6 +3,7 @@
 The corrupt bytes and the unsafe paths in here are made up for the tests.
 """
 
+import bz2
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,14 +16,13 @@ from pyspark.sql import functions as F
 
 from termtally import read_lines, read_reports, read_rules
 from termtally.session import local_table, temporary_settings
-from termtally.sources import folders
+from termtally.sources import folders, reports
 from termtally.sources.batches import BatchLog, StoredTable, latest_by, summed_by
 from termtally.sources.folders import unpack_files
-from termtally.sources.reports import read_flat_reports, write_grouped_text, write_reports
+from termtally.sources.reports import write_grouped_text, write_reports
 from termtally.sources.rule_files import write_stop_words
-from termtally.sources.saved_counts import read_sequence_files
-from termtally.sources.tables import Tables
-from termtally.sources.text_files import read_numbered_lines
+from termtally.sources.tables import TEXT_PARTITIONS, Tables
+from termtally.sources.text_files import file_inventory, read_numbered_lines
 from termtally.storage import new_work_dir, pin, pin_result, temporary_pins
 from tests.support import lines, rows, write_files
 
@@ -64,6 +64,23 @@ def test_missing_input_is_an_error(spark, tmp_path, path):
         read_lines(spark, f"{tmp_path}/{path}")
 
 
+@pytest.mark.parametrize("folders_alone", ["32", "1"], ids=["few folders", "many folders"])
+def test_plain_files_are_read_whatever_their_names_suggest(spark, tmp_path, folders_alone):
+    names = ["s/b._COPYING_", "s/NOTES.GZ", "s/notes.gzip", "t/u/a b+%.deflate", "t/x.bz2", "t/y"]
+    contents = dict.fromkeys(names, "\N{ZERO WIDTH NO-BREAK SPACE}lost\r\n\rwords\x85")
+    contents["t/real.bz2"] = bz2.compress("lost\n\nwords\x85".encode())
+    root = write_files(tmp_path / "texts", contents | {"s/_h.GZ": "hidden", "s/none.GZ": ""})
+    setting = {"spark.sql.sources.parallelPartitionDiscovery.threshold": folders_alone}
+    with temporary_settings(spark, setting):
+        found = rows(read_numbered_lines(spark, root).drop("file_name"))
+        statuses = dict(rows(file_inventory(spark, root)["file_path", "status"]))
+    expected = [(1, "lost"), (2, ""), (3, "words\x85")]
+    assert found == [(name, *line) for name in sorted(contents) for line in expected]
+    assert statuses == dict.fromkeys(contents, "read") | {"s/_h.GZ": "skipped", "s/none.GZ": "empty"}
+    for path in (f"{root}/s/b._COPYING_", f"{root}/*/NOTES.*"):
+        assert read_lines(spark, path).count() == 3
+
+
 def test_a_file_name_may_hold_a_colon(spark, tmp_path):
     root = write_files(tmp_path, {"log 12:30.txt": "oak", "a:b/c:d": "elm"})
     assert rows(read_lines(spark, root).drop("file_name")) == [
@@ -149,18 +166,19 @@ def test_a_task_that_dies_halfway_through_a_file_leaves_no_trace(spark, tmp_path
     }
 
 
-def test_copies_of_one_line_are_spread_over_the_cores(spark, tmp_path):
+def test_copies_of_one_line_are_spread_over_the_cores_on_request(spark, tmp_path):
     line_id = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(0)
     table = spark.range(120_000, numPartitions=1).select(
         line_id.alias("line_id"), F.sha2(line_id.cast("string"), 256).alias("line")
     )
     table.write.parquet(str(tmp_path / "text_lines.parquet"))
-    loads = rows(Tables(spark, str(tmp_path)).texts().groupBy(F.spark_partition_id()).count())
-    even = 120_000 / spark.sparkContext.defaultParallelism
-    assert max(load for _, load in loads) < 1.2 * even
+    with temporary_settings(spark, {TEXT_PARTITIONS: "8"}):
+        loads = rows(Tables(spark, str(tmp_path)).texts().groupBy(F.spark_partition_id()).count())
+    assert max(load for _, load in loads) < 1.2 * 120_000 / 8
 
 
-def test_a_file_longer_than_an_arrow_batch_is_written_whole(spark, tmp_path):
+def test_a_file_longer_than_an_arrow_batch_is_written_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "_LINES_PER_CHUNK", 2)
     numbers = spark.range(25).withColumn("half", F.col("id") % 2)
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         write_grouped_text(numbers, str(tmp_path / "out"), ["half"], "id", F.col("id"))
@@ -172,13 +190,6 @@ def test_a_file_longer_than_an_arrow_batch_is_written_whole(spark, tmp_path):
     assert (tmp_path / "out/1.txt").read_text().split() == [str(n) for n in range(1, 25, 2)]
 
 
-def test_flat_reports_are_read_by_file_name(spark, tmp_path):
-    contents = {"all-r-00000": "1: a,2\n", "log2-r-00000": "1: a,1\n", "_SUCCESS": ""}
-    root = write_files(tmp_path, contents)
-    expected = [("corpus", "all", 1, "a", 2), ("group", "log2", 1, "a", 1)]
-    assert rows(read_flat_reports(spark, root).drop("line")) == expected
-
-
 @pytest.mark.parametrize("line", ["", "word,3", "1: word", "0: word,3", "1: ,3", "1: word,-3"])
 def test_a_malformed_report_line_is_an_error(spark, tmp_path, line):
     root = write_files(tmp_path, {"group/x.txt": f"1: fine,4\n{line}\n", "_SUCCESS": ""})
@@ -186,12 +197,6 @@ def test_a_malformed_report_line_is_an_error(spark, tmp_path, line):
         read_reports(spark, root).collect()
 
 
-def test_sequence_files_are_read_as_packed_records(spark, tmp_path):
-    path = str(tmp_path / "records")
-    spark.sparkContext.parallelize([("été------all", 2)], 1).saveAsSequenceFile(path)
-    assert rows(read_sequence_files(spark, path, run_id=9)) == [(9, "été------all", 2)]
-
-
 @pytest.mark.parametrize(("merge", "expected"), [(summed_by, 15), (latest_by, 5)])
 def test_a_stored_table_takes_each_batch_once(
     spark, tmp_path, crash_before_marker, merge, expected

@@ -2,7 +2,7 @@
 
 import gzip
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -80,16 +80,49 @@ def test_crashes_around_a_stored_batch_lose_and_double_nothing(
     assert_matches_sql(job.read(), expected, awkward_dir)
 
 
-@pytest.mark.parametrize("max_disorder", [timedelta(hours=1), None])
-def test_a_line_delivered_again_weeks_later_counts_once(spark, tmp_path, max_disorder):
+def test_a_line_delivered_again_weeks_later_counts_once(spark, tmp_path):
     arrivals = [(day, "f", day, "oak", None, START + timedelta(day)) for day in range(30)]
     lines = local_table(spark, arrivals, SCHEMAS["text_lines"])
-    job = DistinctLineCounts(spark, str(tmp_path / "job"), Rules(), max_disorder)
+    job = DistinctLineCounts(spark, str(tmp_path / "job"), Rules())
     replay_rows(job, lines, str(tmp_path / "inbox"))
     replay_rows(job, lines, str(tmp_path / "inbox"), n=1)
     assert rows(job.read()) == [("f", "oak", 30)]
 
 
+def deliver_in_turn(job, inbox, *deliveries):
+    """Send batches of ``(line_id, line, written_at, arrived_at)`` in the given order."""
+    for delivery in deliveries:
+        arrivals = [(line_id, "f", 1, *rest) for line_id, *rest in delivery]
+        replay_rows(job, local_table(job.spark, arrivals, SCHEMAS["text_lines"]), str(inbox), n=1)
+
+
+def test_a_first_delivery_five_days_behind_counts(spark, tmp_path):
+    job = DistinctLineCounts(spark, str(tmp_path / "job"), Rules())
+    deliveries = [[(day, "oak", None, START + timedelta(day))] for day in (5, 6, 1)]
+    deliver_in_turn(job, tmp_path / "inbox", *deliveries)
+    assert rows(job.read()) == [("f", "oak", 3)]
+
+
+def test_every_line_is_in_four_windows_or_set_aside_whatever_its_age(spark, tmp_path):
+    long_ago = datetime(1965, 3, 1, 7, tzinfo=timezone.utc)
+    job = WindowedTopWords(spark, str(tmp_path / "job"), Rules())
+    first = [(1, "oak", START, START), (2, "oak", None, START), (3, "elm", long_ago, long_ago)]
+    deliver_in_turn(job, tmp_path / "inbox", first, [(4, "elm", long_ago, long_ago)])
+    found = rows(job.read())
+    assert found[:4] == [(long_ago - timedelta(hours=back), 1, "elm", 2) for back in (19, 13, 7, 1)]
+    assert sum(cnt for *_, cnt in found) / 4 + job.set_aside().count() == 4
+
+
+def test_lines_out_of_order_raise_and_withdraw_alerts(spark, tmp_path):
+    days = [START + timedelta(day) for day in range(3)]
+    job = TrendingWords(spark, str(tmp_path / "job"), Rules(), min_count=2, min_lift=4)
+    in_order = [(1, "oak " * 20, None, days[0]), (2, "elm elm", None, days[1]), (3, "", None, days[2])]
+    deliver_in_turn(job, tmp_path / "inbox", in_order)
+    assert rows(job.read()) == [(days[1].date(), "elm", 2, 0, 20.0)]
+    deliver_in_turn(job, tmp_path / "inbox", [(4, "ash " * 14, None, days[1])])
+    assert rows(job.read()) == [(days[1].date(), "ash", 14, 0, 17.5)]
+
+
 def test_a_flood_of_copies_with_a_zero_timestamp_counts_once(spark, tmp_path):
     copies = spark.range(50_000).selectExpr(
         "7L AS line_id", "timestamp_seconds(0) AS arrived_at", "'f' AS file_name", "'oak' AS line"
