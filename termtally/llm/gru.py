@@ -67,14 +67,15 @@ class Gru:
         for layer in (network.entry[:, :-1], network.recurrence):
             layer[:] = draws.normal(0, layer.shape[1] ** -0.5, layer.shape)
         # Update gates start with memories from two steps to some fifty.
-        network.entry[settings.hidden : 2 * settings.hidden, -1] = np.linspace(0, 4, settings.hidden)
+        _, update_gates, _ = np.split(network.entry, 3)
+        update_gates[:, -1] = np.linspace(0, 4, settings.hidden)
         by_class = np.maximum(shares, 1e-20).reshape(settings.classes, -1)
         network.class_layer[:, -1] = np.log(by_class.sum(axis=1))
         network.member_layers[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return network
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Return the natural log probability of each of the documents that `symbols` holds in a row.
+        """Return the natural log probability of each document that `symbols` holds in a row.
 
         A document stays in one lane, and the state is carried from window to window, so every
         symbol is predicted from all of the document before it.
@@ -192,7 +193,8 @@ class _Output:
         settings = network.settings
         classes, members = np.divmod(targets.ravel(), settings.members)
         self._network, self._shape = network, targets.shape
-        order, columns = np.argsort(classes.astype(np.uint16), kind="stable"), np.arange(targets.size)
+        order = np.argsort(classes.astype(np.uint16), kind="stable")
+        columns = np.arange(targets.size)
         self._unsort = np.empty_like(order)
         self._unsort[order] = columns
         bounds = np.append(0, np.cumsum(np.bincount(classes, minlength=settings.classes))).tolist()

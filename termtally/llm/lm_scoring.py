@@ -132,7 +132,8 @@ class RecurrentLanguageModel:
         scored = map_batches(
             docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")),
             score_blocks,
-            "doc_id long, n_tokens long, symbol_logs double, common_logs double, rare array<string>",
+            "doc_id long, n_tokens long, symbol_logs double, common_logs double,"
+            " rare array<string>",
         )
         scored = pin(scored.withColumn("row", F.monotonically_increasing_id()))
         tokens = scored.select("row", F.explode("rare").alias("token"))

@@ -68,7 +68,8 @@ class SubwordClassifier:
         if weights is None:
             # All tasks start from one output layer, so their embeddings can be averaged.
             draws = np.random.default_rng(settings.seed)
-            output = draws.normal(0, settings.dimensions**-0.5, settings.dimensions * settings.classes)
+            output = draws.normal(size=(settings.dimensions, settings.classes))
+            output /= math.sqrt(settings.dimensions)
             weights = np.append(np.zeros(n_embedded), output).astype(np.float32)
         self.settings, self.weights = settings, weights
         self.embeddings = weights[:n_embedded].reshape(-1, settings.dimensions)
@@ -123,7 +124,8 @@ class SubwordClassifier:
     def descend(self, examples: list[Example]) -> None:
         """Take one gradient step per example and epoch, at a rate that falls to zero."""
         draws = np.random.default_rng(self.settings.seed)
-        order = np.concatenate([draws.permutation(len(examples)) for _ in range(self.settings.epochs)])
+        epochs = [draws.permutation(len(examples)) for _ in range(self.settings.epochs)]
+        order = np.concatenate(epochs)
         rates = np.linspace(self.settings.learning_rate, 0, len(order), endpoint=False)
         for number, rate in zip(order.tolist(), rates.tolist()):
             buckets, shares, label = examples[number]

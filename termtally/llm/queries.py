@@ -66,7 +66,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the quality of all documents with a classifier learned from four fifths of the labels."""
+    """Score all documents with a quality classifier learned from four fifths of the labels."""
     docs, held_out = table(spark, data_dir), in_fold(5, 0)
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     guesses = SubwordClassifier.fit(docs, labels.where(~held_out)).predict(docs)

@@ -65,7 +65,8 @@ def build_index(
     distinct = parts.select("shingle").distinct()
     tokens = pin(distinct.withColumn("token", F.monotonically_increasing_id()))
     widths = parts.agg(F.collect_set("width")).first()[0]
-    found = attach(_shingle_rows(docs, widths), tokens, ["shingle"], broadcast_bytes=broadcast_bytes)
+    corpus = _shingle_rows(docs, widths)
+    found = attach(corpus, tokens, ["shingle"], broadcast_bytes=broadcast_bytes)
     hits = pin(found.drop("shingle"))
     frequencies = pin(hits.groupBy("token").agg(F.count("*").alias("frequency")))
     weighed = tokens.join(frequencies, "token", "left").fillna({"frequency": 0})
@@ -94,4 +95,5 @@ def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
     # In decimals, 0.8 of 15 is 12 and not a little more.
     needed = F.ceil(size * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
     prefix = F.slice("members", 1, size - F.col("needed") + 1)
-    return sets.withColumn("needed", needed).select("*", F.posexplode(prefix).alias("rank", "token"))
+    sized = sets.withColumn("needed", needed)
+    return sized.select("*", F.posexplode(prefix).alias("rank", "token"))

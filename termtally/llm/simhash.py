@@ -101,7 +101,8 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return kept
     name = unused_name(docs, "leader")
-    return kept.union(join_findings(docs, repeated, name, "inner").dropDuplicates([name]).drop(name))
+    once = join_findings(docs, repeated, name, "inner").dropDuplicates([name])
+    return kept.union(once.drop(name))
 
 
 def spanning_links(prints: DataFrame, max_distance: int = 3, trie_size: int = 2048) -> DataFrame:
@@ -122,7 +123,8 @@ def spanning_links(prints: DataFrame, max_distance: int = 3, trie_size: int = 20
 
     unsigned_order = [F.col("fingerprint") < 0, "fingerprint"]
     tries = _deal_into_tries(prints, max_distance + 1, trie_size).repartition(*_TRIE)
-    return map_batches(tries.sortWithinPartitions(*_TRIE, *unsigned_order), join, "src long, dst long")
+    in_order = tries.sortWithinPartitions(*_TRIE, *unsigned_order)
+    return map_batches(in_order, join, "src long, dst long")
 
 
 def _deal_into_tries(prints: DataFrame, parts: int, trie_size: int) -> DataFrame:

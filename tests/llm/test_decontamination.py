@@ -77,7 +77,8 @@ def test_filters_lose_no_window_below_full_containment(spark, tenths, broadcast_
                     shared = len(members & set(runs(window, 2)))
                     if 10 * shared >= tenths * len(members):
                         span = at, at + len(passage) - 1
-                        expected.add((doc_id, item_id, *span, shared / len(members), window == passage))
+                        figures = shared / len(members), window == passage
+                        expected.add((doc_id, item_id, *span, *figures))
     windows = find_passages(
         documents(spark, docs), local_table(spark, items, ITEM), 7, tenths / 10, 2, broadcast_bytes
     )

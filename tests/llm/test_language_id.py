@@ -30,7 +30,8 @@ def test_a_profile_is_the_bundle_of_its_trigram_vectors():
 
 def test_binding_tells_the_order_of_letters():
     encoder = Hypervectors()
-    vectors = np.array([bound(encoder, gram) for gram in ("abc", "bca", "cba", "aab", "aaa", "日本語")])
+    grams = ["abc", "bca", "cba", "aab", "aaa", "日本語"]
+    vectors = np.array([bound(encoder, gram) for gram in grams])
     assert set(vectors.ravel()) == {-1, 1}
     assert vectors @ vectors.T / encoder.dimensions == pytest.approx(np.eye(6), abs=0.1)
 
@@ -50,8 +51,9 @@ def test_held_out_rows_teach_nothing(spark, folder):
 
 
 def test_odd_rows_and_ties(spark):
-    lessons = [("abc", "b"), ("abc", "a"), ("где", "ru"), ("12", "digits"), (None, "x"), ("y", None)]
-    model = LanguageProfiles.fit(local_table(spark, lessons, "text string, lang string").coalesce(2))
+    lessons = [("abc", "b"), ("abc", "a"), ("где", "ru"), ("12", "n"), (None, "x"), ("y", None)]
+    table = local_table(spark, lessons, "text string, lang string")
+    model = LanguageProfiles.fit(table.coalesce(2))
     assert model.languages == ("a", "b", "ru")
     found = rows(model.predict(documents(spark, [(1, "ABC"), (2, "Где?"), (3, "́"), *ODD])))
     assert len(found) == 3 + len(ODD) and all(0 <= score <= 1 for *_, score in found)

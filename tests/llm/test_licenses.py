@@ -35,7 +35,8 @@ def phrase_places(doc_id, text):
     ]
     starts = [at for at, _ in places]
     labels = ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    ends = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), *ends, labels
 
 
 def test_query_finds_every_phrase_and_labels_notices(spark, folder, sample_docs):

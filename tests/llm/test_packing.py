@@ -18,7 +18,6 @@ from termtally.llm import queries, tokenizing
 from termtally.llm.packing import BestFit, cut_pieces, join_sequences, pack_pieces
 from termtally.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder
 from tests.llm.corpus import ODD, documents, ordered, prose
-from tests.support import rows
 
 
 def tokenizer_path(name=DEFAULT_TOKENIZER):

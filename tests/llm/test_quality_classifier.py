@@ -31,15 +31,18 @@ def test_scores_are_the_softmax_of_the_mean_embedding_of_each_text_alone(spark):
     model = SubwordClassifier(settings)
     model.embeddings[:] = np.random.default_rng(0).normal(0, 5, model.embeddings.shape)
     docs = list(enumerate(text for _, text in ODD))
-    for (_, text), (_, found) in zip(docs, rows(model.predict(documents(spark, docs))), strict=True):
-        odds = np.exp(model.embeddings[buckets_of(text, 8)].mean(axis=0, dtype=float) @ model.output)
+    guesses = rows(model.predict(documents(spark, docs)))
+    for (_, text), (_, found) in zip(docs, guesses, strict=True):
+        mean = model.embeddings[buckets_of(text, 8)].mean(axis=0, dtype=float)
+        odds = np.exp(mean @ model.output)
         assert found == pytest.approx(odds / odds.sum(), abs=1e-4)
 
 
 def test_unseen_words_are_judged_by_their_letters_from_a_bounded_sample(spark):
     alphabets = ["abcde", "fghij", "KLMNO"]
     docs = [(n, prose(n, 30, letters=alphabets[n % 3])) for n in range(300)]
-    lessons = [*((n, n % 3) for n in range(200)), (250, None), (251, 7), (None, 1), (0, 0), (910, 1)]
+    lessons = [(n, n % 3) for n in range(200)]
+    lessons += [(250, None), (251, 7), (None, 1), (0, 0), (910, 1)]
     labels = local_table(spark, lessons, "doc_id long, label int")
     settings = ClassifierSettings(classes=3, max_examples=40)
     model = SubwordClassifier.fit(documents(spark, docs + ODD), labels, settings)

@@ -40,7 +40,8 @@ def counted(text):
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)}
     worded = [line for line in lines if spaced_words(line)]
     n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
-    return len(words), sum(map(len, words)), n_symbols, len(worded) - len(set(worded)), len(repeated)
+    n_dup_lines = len(worded) - len(set(worded))
+    return len(words), sum(map(len, words)), n_symbols, n_dup_lines, len(repeated)
 
 
 @settings(deadline=None)
@@ -55,7 +56,8 @@ def test_measures_of_a_block_are_those_of_each_text(pieces):
 def test_query_equals_brute_force_and_keeps_clean_documents(spark, folder, sample_dir, sample_docs):
     docs = sample_docs[:900] + ODD
     found = rows(queries.quality_verdicts(spark, folder(documents=docs)))
-    assert [row[:6] for row in found] == ordered([(doc_id, *counted(text)) for doc_id, text in docs])
+    expected = [(doc_id, *counted(text)) for doc_id, text in docs]
+    assert [row[:6] for row in found] == ordered(expected)
     for _, n_words, *_, n_repeat_words, base_failed, kept in found:
         assert base_failed == (n_words < 20 or 100 * n_repeat_words > 30 * n_words)
         assert not (base_failed and kept)
@@ -78,7 +80,8 @@ def test_later_rules_never_see_rejected_texts():
         seen.extend(texts.to_pylist())
         return np.zeros(len(texts))
 
-    rules = [Rule("short", (measures.n_words,), lambda n: n < 2), Rule("spy", (spy,), lambda n: n > 0)]
+    short = Rule("short", (measures.n_words,), lambda n: n < 2)
+    rules = [short, Rule("spy", (spy,), lambda n: n > 0)]
     run_cascade(pa.array(["a", "a b", ""]), rules, {})
     assert seen == ["a b"]
 

@@ -34,7 +34,7 @@ def test_documents_are_stitched_across_blocks_and_sections(spark, tmp_path, dtyp
     contents = {name: np.array(tokens, dtype).tobytes() for name, tokens in files.items()}
     folder = write_files(tmp_path / "tokens", contents | {"_notes": b"odd"})
     found = count_tokens(spark, folder, SEPARATOR, dtype, block_tokens, blocks_per_section=3)
-    assert rows(found) == sorted(row for name, tokens in files.items() for row in walk(name, tokens))
+    assert rows(found) == sorted(row for file in files.items() for row in walk(*file))
 
 
 def test_a_folder_without_tokens_has_no_documents(spark, tmp_path):
