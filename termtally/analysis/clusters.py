@@ -16,7 +16,9 @@ logger = logging.getLogger(__name__)
 
 
 @pin_result
-def cluster_files(file_counts: DataFrame, clusters: int = 12, tolerance: float = 0.002) -> DataFrame:
+def cluster_files(
+    file_counts: DataFrame, clusters: int = 12, tolerance: float = 0.002
+) -> DataFrame:
     """Return ``file_name, cluster_no`` from spherical k-means on unit tf-idf vectors.
 
     The aim is *cohesion*: the sum, over the clusters, of the length of their summed vectors. In
@@ -67,7 +69,8 @@ class _Grouping:
     def improved(self, may_move: Column) -> DataFrame:
         """Put each file that may move into the cluster whose length it adds most to."""
         dots = F.expr(f"array({', '.join(f'sum(value * {name})' for name in self._names)})")
-        files = attach(self._cells, self._centres, ["word"]).groupBy("file_name").agg(dots.alias("dots"))
+        weighed = attach(self._cells, self._centres, ["word"])
+        files = weighed.groupBy("file_name").agg(dots.alias("dots"))
 
         def added_length(dot: Column, number: Column) -> Column:
             length = F.lit(self._lengths)[number]

@@ -120,7 +120,8 @@ def _verify(options: Options) -> None:
     """Check existing reports against the texts, accepting any order among tied words."""
     spark, rule_options = build_session(), _rule_options(options)
     if options.flat:
-        judged = verify_flat_reports(spark, options.input, options.reports, k=options.k, **rule_options)
+        paths = options.input, options.reports
+        judged = verify_flat_reports(spark, *paths, k=options.k, **rule_options)
         failed = pin(judged.where("verdict != 'agrees'"))
     else:
         reported, rules = read_reports(spark, options.reports), read_rules(spark, **rule_options)
@@ -180,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     names = argparse.ArgumentParser(add_help=False)
     names.add_argument("--raw-names", action="store_true", help="group by file name, not label")
     plain = argparse.ArgumentParser(add_help=False)
-    plain.add_argument("--publish", metavar="FOLDER", help="keep the current reports in this folder")
+    plain.add_argument("--publish", metavar="FOLDER", help="keep the current reports here")
 
     parser = argparse.ArgumentParser(prog="termtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -78,9 +78,9 @@ def export_matrix_blocks(file_counts: DataFrame, path: str, block_words: int = 6
 def export_matrix(file_counts: DataFrame, file_names: DataFrame, path: str) -> DataFrame:
     """Like `export_matrix_blocks`, and also save and return a ``matrix`` of one row per file.
 
-    Each of `file_names`, wordless ones too, gets ``file_name, word_ids, cnts, other_cnt`` by joining
-    its finished blocks end to end. A row is as long as its file's vocabulary; tools that can read
-    the blocks should.
+    Each of `file_names`, wordless ones too, gets ``file_name, word_ids, cnts, other_cnt`` by
+    joining its finished blocks end to end. A row is as long as its file's vocabulary; tools that
+    can read the blocks should.
     """
     blocks = export_matrix_blocks(file_counts, path)
     block = F.when(F.col("block_no").isNotNull(), F.struct("block_no", "word_ids", "cnts"))

@@ -46,7 +46,8 @@ def export_flat_reports(
     require_new(spark, output_path)
     rules = read_rules(spark, **rule_options)
     ranked = top_k(flat_counts(read_lines(spark, input_path), rules), k, ["report_name"])
-    write_grouped_text(ranked, output_path, ["report_name"], "rnk", report_line(), F.col("report_name"))
+    name = F.col("report_name")
+    write_grouped_text(ranked, output_path, ["report_name"], "rnk", report_line(), file_path=name)
 
 
 def verify_flat_reports(
@@ -58,7 +59,7 @@ def verify_flat_reports(
 
 
 def read_flat_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the report lines of a folder as they are, also where a label starts like a hidden name."""
+    """Return a folder's report lines as they are, even where a label starts with ``_`` or ``.``."""
     path = F.col("file_path")
     reports = list_files(spark, folder).where(path.endswith(SUFFIX) & ~path.contains("/"))
     return read_plain_lines(reports, folder).withColumnRenamed("file_path", "report_name")
@@ -77,7 +78,8 @@ def flat_counts(lines: DataFrame, rules: Rules, within: Sequence[str] = ()) -> D
     counts = count_words(labelled, lenient, *within, "grp").where(
         (F.length("word") >= rules.min_length) | (units >= rules.min_length)
     )
-    lists = sum_lists(counts, within).where((F.col("scope") == CORPUS) | (F.col("grp") != CORPUS_NAME))
+    has_report = (F.col("scope") == CORPUS) | (F.col("grp") != CORPUS_NAME)
+    lists = sum_lists(counts, within).where(has_report)
     return lists.select(*within, F.concat("grp", F.lit(SUFFIX)).alias("report_name"), "word", "cnt")
 
 
@@ -114,13 +116,14 @@ def judge_reports(
         F.sort_array(F.collect_list(leading))["cnt"].alias("listed"),
     )
     n_lines, n_due, listed = F.col("n_lines"), F.col("n_due"), F.col("listed")
-    is_whole = (n_lines == n_due) & (F.size(listed) == n_due)
-    in_order = (listed == F.sort_array(listed, False)) & (F.array_min(listed) >= F.col("best_left_out"))
+    is_whole = (n_lines == n_due) & (F.size(listed) == n_due) & (F.col("last_line") == n_due)
+    are_best = F.array_min(listed) >= F.col("best_left_out")
+    in_order = listed == F.sort_array(listed, asc=False)
     verdict = (
         F.when(n_lines == 0, "missing")
         .when(n_due == 0, "orphan")
         .when(F.col("n_right") < n_lines, "wrong")
-        .when(is_whole & (F.col("last_line") == n_due) & in_order, "agrees")
+        .when(is_whole & are_best & in_order, "agrees")
         .otherwise("incomplete")
     )
     return reports.select(*report, "n_lines", "n_right", verdict.alias("verdict"))
@@ -133,7 +136,7 @@ class ReportArchive:
         self.log = BatchLog(spark, path)
 
     def read(self) -> DataFrame:
-        """Return ``run_id, scope, grp, rnk, word, cnt``, with ranks and ties as they were written."""
+        """Return ``run_id, scope, grp, rnk, word, cnt``, with ranks and ties as written."""
         schema = "run_id long, scope string, grp string, rnk long, word string, cnt long"
         return self.log.read("entries", schema).drop("batch_no")
 
@@ -156,9 +159,9 @@ class ReportArchive:
         label = F.left(name, F.length(name) - len(SUFFIX))
         new = attach(report_lines, loaded, ["run_id"], "left_anti")
         judged = new.select("*", *_claimed()).withColumn("reason", reason)
-        entry = [*list_columns(label == CORPUS_NAME, label), F.col("line_no").alias("rnk"), "word", "cnt"]
+        entry = [*list_columns(label == CORPUS_NAME, label), F.col("line_no").alias("rnk")]
         tables = {
-            "entries": judged.where("reason is null").select("run_id", *entry),
+            "entries": judged.where("reason is null").select("run_id", *entry, "word", "cnt"),
             "quarantine": judged.where("reason is not null").drop("word", "cnt"),
             "runs": new.select("run_id").distinct(),
         }
@@ -168,7 +171,7 @@ class ReportArchive:
 
 
 def _claimed() -> list[Column]:
-    """Return the `word` and `cnt` of a line, both null unless it is well-formed and in its place."""
+    """Return a line's `word` and `cnt`, both null unless it is well-formed and in its place."""
     rank, word, cnt = (F.regexp_extract("line", _LINE, group) for group in (1, 2, 3))
     in_place = rank == F.col("line_no").cast("string")
     return [F.when(in_place, word).alias("word"), F.when(in_place, cnt).cast("long").alias("cnt")]

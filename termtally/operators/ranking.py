@@ -53,6 +53,7 @@ def top_k_per_row(sequences: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     require_positive("k", k)
     words, starts = F.col("words"), F.col("starts")
     places = F.sequence(F.lit(0), F.size(words) - 1)
+    changes = F.filter(places, lambda at: ~words[at].eqNullSafe(F.get(words, at - 1)))
 
     def run(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get(starts, number + 1), F.size(words))
@@ -69,7 +70,7 @@ def top_k_per_row(sequences: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
     return (
         sequences.withColumn("words", F.sort_array(words))
-        .withColumn("starts", F.filter(places, lambda at: ~words[at].eqNullSafe(F.get(words, at - 1))))
+        .withColumn("starts", changes)
         .select(*sequences.drop("words").columns, F.inline(entries))
     )
 

@@ -86,7 +86,7 @@ LEFT JOIN {_NUMBERED_CELLS} USING (file_name) GROUP BY file_name"""
 def file_term_blocks(spark: SparkSession, data_dir: str, block_words: int = 4096) -> DataFrame:
     """Save the sparse file-by-word matrix in blocks of 4,096 word numbers.
 
-    No row grows with the size of a file, so this form also suits a file that holds much of the text.
+    No row grows with the size of a file, so this form also suits one that holds much of the text.
 
     Returns ``file_name, block_no, word_ids, cnts, other_cnt``.
     """

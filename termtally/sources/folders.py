@@ -32,7 +32,7 @@ def unpack_files(files: DataFrame, folder: str, compress: bool = True) -> None:
     path = F.col("file_path")
     refusal = F.raise_error(F.concat(F.lit("Not a plain relative path: "), path))
     checked = F.when(path.rlike(_UNSAFE_PATH), refusal).otherwise(path)
-    write_files(files.select(checked.alias("file_path"), F.col("body").alias("text")), folder, compress)
+    write_files(files.select(checked, "body").toDF("file_path", "text"), folder, compress)
 
 
 def write_files(
@@ -98,7 +98,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """Return the Arrow file system of a folder, which tasks can use, and the folder's path in it."""
+    """Return a folder's Arrow file system, which tasks can use, and the folder's path in it."""
     # Hadoop leaves letters outside ASCII unescaped, and has its own names for S3.
     uri = quote(to_uri(spark, folder), safe=string.punctuation)
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))

@@ -37,8 +37,9 @@ class ReportFolder:
     def publish(self, ranked: DataFrame) -> None:
         """Make the folder hold these top-k lists and no others; equal files are left untouched."""
         self._claim()
-        present = read_short_files(self.spark, self.path).where(F.col("file_path").rlike(_REPORT_FILE))
-        sides = _texts(ranked).join(present.toDF("file_path", "name", "old"), "file_path", "full")
+        files = read_short_files(self.spark, self.path).withColumnRenamed("text", "old")
+        present = files.where(F.col("file_path").rlike(_REPORT_FILE))
+        sides = _texts(ranked).join(present, "file_path", "full")
         self._apply(sides.where(~F.col("text").eqNullSafe(F.col("old"))))
 
     @temporary_pins()

@@ -90,12 +90,13 @@ class ReportShelf:
             offered = either.groupBy(*LIST).agg(F.max("entries").alias("entries"))
         changed = pin(self._differences(pin(offered)))
         edition = f"editions/{uuid4().hex}"
-        write_reports(changed.select(*LIST, F.inline("entries")), f"{self._path}/{edition}")
+        entries = changed.select(*LIST, F.inline("entries"))
+        write_reports(entries, f"{self._path}/{edition}")
         stamps = {"publication": F.lit(name), "edition": F.lit(edition)}
         was_aligned, self._aligned = self._aligned, False
         self._index.add(name, changed.withColumns(stamps))
         if was_aligned:
-            self._folder.update(changed.select(*LIST, F.inline("entries")), changed.where("n_lines = 0"))
+            self._folder.update(entries, withdrawn=changed.where("n_lines = 0"))
             self._aligned = True
         self.align_folder()
         return True

@@ -85,7 +85,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
+    paths = _paths(spark, file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in paths)
 
 
 def _paths(spark: SparkSession, entries: JavaObject) -> list[str]:

@@ -60,7 +60,8 @@ class DistinctLineCounts(StreamJob):
 
     def _store(self, name: str, lines: DataFrame) -> bool:
         if not self._seen.log.find(name):
-            ids = pin(lines.select("line_id", F.unix_micros("arrived_at").alias("arrived")).distinct())
+            arrived = F.unix_micros("arrived_at").alias("arrived")
+            ids = pin(lines.select("line_id", arrived).distinct())
             first, last = ids.agg(F.min("arrived"), F.max("arrived")).first()
             known = self._seen.read().where(F.col("arrived").between(first, last))
             self._seen.add(name, ids.join(known, "line_id", "left_anti"))

@@ -143,7 +143,9 @@ class WindowedTopWords(StreamJob):
                 "pane", F.explode(F.sequence(first, first + self._length - 1))
             )
         )
-        stored = self._panes.read().where(pane.between(*members.agg(F.min(pane), F.max(pane)).first()))
+        lowest, highest = members.agg(F.min(pane), F.max(pane)).first()
+        stored = self._panes.read().where(pane.between(lowest, highest))
         start = F.timestamp_micros(first * self._pane_micros).alias("window_start")
-        counts = attach(stored, members, ["pane"]).groupBy(start, "word").agg(F.sum("cnt").alias("cnt"))
+        shared_out = attach(stored, members, ["pane"])
+        counts = shared_out.groupBy(start, "word").agg(F.sum("cnt").alias("cnt"))
         return pack_lists(top_k(counts, self._k, ["window_start"]), "window_start")

@@ -288,7 +288,8 @@ def sequence_file(*records: tuple[bytes, int]) -> bytes:
     classes = b"\x19org.apache.hadoop.io.Text\x20org.apache.hadoop.io.IntWritable"
     marker, spelled = bytes(range(16)), []
     for key, cnt in records:
-        text = (bytes([len(key)]) if len(key) < 128 else b"\x8e" + len(key).to_bytes(2, "big")) + key
+        size = bytes([len(key)]) if len(key) < 128 else b"\x8e" + len(key).to_bytes(2, "big")
+        text = size + key
         spelled.append(struct.pack(">ii", len(text) + 4, len(text)) + text + struct.pack(">i", cnt))
     return b"SEQ\x06" + classes + bytes(6) + marker + (b"\xff" * 4 + marker).join(spelled)
 

@@ -283,14 +283,15 @@ def flat_report_verification(rows: Rows, select: Select) -> None:
             if len(token.encode("utf-16-le")) >= 6 and token.strip(string.digits)
         ]
         for label in {re.sub("(?s).txt", "", name).replace("-", ""), "all"}:
-            truth[run_id, f"{label}-r-00000"].update(word for word in words if word not in stop_words)
+            truth[run_id, f"{label}-r-00000"].update(w for w in words if w not in stop_words)
     for run_id, name, line_no, line in select("FROM archive_reports"):
         reports[run_id, name][line_no] = line or ""
     expected = []
     for key in sorted({*reports, *(key for key in truth if truth[key])}):
         counts, lines = truth[key], reports[key]
         words = {at: line.partition(": ")[2].rpartition(",")[0] for at, line in lines.items()}
-        right = {w for at, w in words.items() if counts[w] and lines[at] == f"{at}: {w},{counts[w]}"}
+        known = [(at, word) for at, word in words.items() if counts[word]]
+        right = {word for at, word in known if lines[at] == f"{at}: {word},{counts[word]}"}
         due = dict(enumerate(sorted(counts.values(), reverse=True)[:100], 1))
         cases = {
             "missing": not lines,

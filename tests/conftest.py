@@ -40,7 +40,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session", autouse=True)
 def plan_recorder() -> Iterator[None]:
-    actions = {DataFrameWriter: ["parquet", "save"], DataFrame: ["checkpoint", "collect", "toArrow"]}
+    actions = {
+        DataFrameWriter: ["parquet", "save"],
+        DataFrame: ["checkpoint", "collect", "toArrow"],
+    }
     with pytest.MonkeyPatch.context() as patch:
         for kind, names in actions.items():
             for name in names:

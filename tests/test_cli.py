@@ -80,7 +80,8 @@ def test_flat_reports_verify_and_import(run, spark, texts, rules, output):
     assert Path(output, "flat/all-r-00000").read_text().splitlines() == TOP_THREE["corpus/all"]
     assert "agree" in run("verify", texts, f"{output}/flat", "--flat", "-k", "3", *rules)
     run("import", f"{output}/flat", f"{output}/archive", "--run-id", "4")
-    assert rows(ReportArchive(spark, f"{output}/archive").read())[0] == (4, "corpus", "all", 1, "stone", 5)
+    archived = rows(ReportArchive(spark, f"{output}/archive").read())
+    assert archived[0] == (4, "corpus", "all", 1, "stone", 5)
 
 
 def test_query(run, spark, awkward_dir, output):

@@ -46,13 +46,16 @@ def test_every_kind_of_report_gets_its_verdict(spark, awkward_dir):
 
 
 def test_importing_a_run_again_doubles_nothing(spark, awkward_dir, output):
-    lines, archive = Tables(spark, awkward_dir).read("archive_reports"), ReportArchive(spark, output)
+    lines = Tables(spark, awkward_dir).read("archive_reports")
+    archive = ReportArchive(spark, output)
     archive.load(lines.where("run_id = 1"))
     archive.load(lines)
     loaded = rows(archive.read())
     reasons = Counter(row.reason for row in archive.quarantined().collect())
     assert loaded[0] == (-3, "group", "", 1, '"a, b": 1,2', 7)
-    assert reasons == Counter(malformed_line=4, null_line=1, not_a_report=1, rank_is_not_line_number=1)
+    assert reasons == Counter(
+        malformed_line=4, null_line=1, not_a_report=1, rank_is_not_line_number=1
+    )
     assert len(loaded) + reasons.total() == lines.count()
 
 

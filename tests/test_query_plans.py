@@ -66,7 +66,8 @@ def test_phrases_put_only_the_edges_of_lines_in_order(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [updates.count_table_upsert, updates.revision_word_deltas, updates.corpus_top_words_as_of]
+    "query",
+    [updates.count_table_upsert, updates.revision_word_deltas, updates.corpus_top_words_as_of],
 )
 def test_file_bodies_are_never_a_key_and_never_written(spark, awkward_dir, query):
     text = "".join(steps_of(query, spark, awkward_dir))

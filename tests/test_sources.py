@@ -76,7 +76,8 @@ def test_plain_files_are_read_whatever_their_names_suggest(spark, tmp_path, fold
         statuses = dict(rows(file_inventory(spark, root)["file_path", "status"]))
     expected = [(1, "lost"), (2, ""), (3, "words\x85")]
     assert found == [(name, *line) for name in sorted(contents) for line in expected]
-    assert statuses == dict.fromkeys(contents, "read") | {"s/_h.GZ": "skipped", "s/none.GZ": "empty"}
+    others = {"s/_h.GZ": "skipped", "s/none.GZ": "empty"}
+    assert statuses == dict.fromkeys(contents, "read") | others
     for path in (f"{root}/s/b._COPYING_", f"{root}/*/NOTES.*"):
         assert read_lines(spark, path).count() == 3
 

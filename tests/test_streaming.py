@@ -116,7 +116,8 @@ def test_every_line_is_in_four_windows_or_set_aside_whatever_its_age(spark, tmp_
 def test_lines_out_of_order_raise_and_withdraw_alerts(spark, tmp_path):
     days = [START + timedelta(day) for day in range(3)]
     job = TrendingWords(spark, str(tmp_path / "job"), Rules(), min_count=2, min_lift=4)
-    in_order = [(1, "oak " * 20, None, days[0]), (2, "elm elm", None, days[1]), (3, "", None, days[2])]
+    texts = ["oak " * 20, "elm elm", ""]
+    in_order = [(number, text, None, days[number]) for number, text in enumerate(texts)]
     deliver_in_turn(job, tmp_path / "inbox", in_order)
     assert rows(job.read()) == [(days[1].date(), "elm", 2, 0, 20.0)]
     deliver_in_turn(job, tmp_path / "inbox", [(4, "ash " * 14, None, days[1])])

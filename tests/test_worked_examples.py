@@ -49,7 +49,8 @@ def one_list(spark):
 
 @pytest.fixture
 def revisions(spark):
-    files = local_table(spark, [("a", "oak oak elm", START), ("b", "ash", START)], SCHEMAS["text_files"])
+    originals = [("a", "oak oak elm", START), ("b", "ash", START)]
+    files = local_table(spark, originals, SCHEMAS["text_files"])
     changes = [
         (2, "a", "put", "elm oak", 0),
         (1, "a", "put", "oak elm", 0),
@@ -103,8 +104,8 @@ def test_reconcile_and_refilter(spark):
 
 
 def test_a_surge_may_lie_exactly_on_both_limits(spark):
-    cells = [(0, "oak", 19), (0, "elm", 1), (7, "elm", 10), (7, "ash", 9), (7, "oak", 1), (8, "oak", 10)]
-    counts = [(DAYS[day], *rest) for day, *rest in cells]
+    days = {0: {"oak": 19, "elm": 1}, 7: {"elm": 10, "ash": 9, "oak": 1}, 8: {"oak": 10}}
+    counts = [(DAYS[day], *cell) for day in days for cell in days[day].items()]
     found = surges(local_table(spark, counts, "day_utc date, word string, cnt long"), 10, 5)
     expect(found, (DAYS[7], "elm", 10, 1, 5.0), (DAYS[8], "oak", 10, 1, 10.0))
 
@@ -119,7 +120,8 @@ def test_key_words_and_keywords(file_counts):
         ("c", 1, "ash", 4, 0, 8 * math.log(3)),
     )
     found = search.keywords(file_counts, 1)["file_name", "word", "score"]
-    expect(found, *((name, "elm", 2 * math.log(1.5)) for name in "ab"), ("c", "ash", 4 * math.log(3)))
+    tied = [(name, "elm", 2 * math.log(1.5)) for name in "ab"]
+    expect(found, *tied, ("c", "ash", 4 * math.log(3)))
 
 
 def test_searching_for_terms(spark, file_counts):
@@ -127,7 +129,8 @@ def test_searching_for_terms(spark, file_counts):
     score = 2 * math.log(1 + 1.5 / 2.5) * 2.2 * 2 / (2 + 1.2)
     expect(search.rank_files(file_counts, terms, Rules()), (1, 1, "a", score), (1, 2, "b", score))
     text = lines(spark, "An oak, elm; oak elm", "oak")
-    expect(search.count_terms(text.union(text), terms, Rules()), (1, 4, 2, 1), (2, 0, 0, 0), (3, 0, 0, 0))
+    found = search.count_terms(text.union(text), terms, Rules())
+    expect(found, (1, 4, 2, 1), (2, 0, 0, 0), (3, 0, 0, 0))
     found = search.terms_in_context(text.union(text), terms, Rules(), context=1)
     expect(found, (1, 1, 2, "f", 1, "an", "oak"), (1, 1, 4, "f", 1, "elm", ""))
 
@@ -163,8 +166,10 @@ def test_trends_rollups_and_languages(spark, file_counts):
         ("genre", None, None, "ash", 4),
         ("genre", "verse", None, "elm", 4),
     )
-    lists = local_table(spark, [("a", "elm"), ("any", "oak"), ("any", "ash")], "list_name string, word string")
-    found = comparisons.top_words_per_language(file_counts.toDF("lang", "word", "cnt"), lists, "any")
+    entries = [("a", "elm"), ("any", "oak"), ("any", "ash")]
+    lists = local_table(spark, entries, "list_name string, word string")
+    by_language = file_counts.toDF("lang", "word", "cnt")
+    found = comparisons.top_words_per_language(by_language, lists, "any")
     expect(found, ("a", 1, "oak", 2), ("b", 1, "elm", 2))
 
 
@@ -175,7 +180,8 @@ def test_nearest_lists(file_counts):
 
 def test_pairs_and_neighbors(spark):
     text = lines(spark, "old oak", "old oak", "old elm", "red fir", "old 12 oak")
-    expect(phrases.associated_pairs(text, Rules(), min_count=2), ("old", "oak", 2, math.log2(4 / 3)))
+    found = phrases.associated_pairs(text, Rules(), min_count=2)
+    expect(found, ("old", "oak", 2, math.log2(4 / 3)))
     found = phrases.frequent_neighbors(lines(spark, "oak old elm"), Rules(), 1, min_count=1, k=1)
     expect(found, ("elm", 1, "old", 1), ("oak", 1, "old", 1), ("old", 1, "elm", 1))
 
@@ -183,7 +189,8 @@ def test_pairs_and_neighbors(spark):
 def test_matrix_and_its_blocks(spark, file_counts, output):
     names = local_table(spark, [(name,) for name in "abcd"], "file_name string")
     matrix = export_matrix(file_counts, names, f"{output}/whole")
-    expect(matrix, *((name, [0, 1], [2, 2], 0) for name in "ab"), ("c", [], [], 4), ("d", [], [], 0))
+    filled = [(name, [0, 1], [2, 2], 0) for name in "ab"]
+    expect(matrix, *filled, ("c", [], [], 4), ("d", [], [], 0))
     expect(spark.read.parquet(f"{output}/whole/vocabulary"), (0, "elm", 4, 2), (1, "oak", 4, 2))
     blocks = export_matrix_blocks(file_counts, f"{output}/cut", block_words=1)
     expect(blocks, *((name, n, [n], [2], 0) for name in "ab" for n in (0, 1)), ("c", 0, [], [], 4))
@@ -201,7 +208,8 @@ def test_rankings(spark, one_list, file_counts):
 def test_tuning(spark, one_list, file_counts):
     text = lines(spark, "oak oak yew elm")
     moves = tuning.compare_rules(text, Rules(), Rules(stop_words=["oak"]), F.lit("g"), k=1)
-    expect(moves.where("grp = 'g'"), ("group", "g", "elm", "entered", 1, 1), ("group", "g", "oak", "left", 2, 0))
+    own = moves.where("grp = 'g'").drop("scope", "grp")
+    expect(own, ("elm", "entered", 1, 1), ("oak", "left", 2, 0))
     expect(tuning.coverage(one_list, k=3), ("group", "g", 8, 4, 7 / 8, 1, 4))
     expect(tuning.length_profile(one_list), (3, 6, 2, 8, 4), (4, 2, 2, 2, 2))
     found = tuning.widespread_words(file_counts.withColumn("lang", F.lit("x")), "lang", 2 / 3)
@@ -228,17 +236,20 @@ def test_audits_of_words_and_names(spark):
     words = local_table(spark, [("b’’", 2), ("a’", 2), ("été", 9)], "word string, cnt long")
     expect(audits.stray_characters(words), (0x2019, 6, 2, "a’"))
     named = lines(spark, "x", file_name="a-ll.txt").union(lines(spark, "x", "y", file_name="all"))
-    expect(audits.label_collisions(named), ("a-ll.txt", "all", 1, 2, True), ("all", "all", 2, 2, True))
+    found = audits.label_collisions(named)
+    expect(found, ("a-ll.txt", "all", 1, 2, True), ("all", "all", 2, 2, True))
 
 
 def test_audits_of_rule_lists(spark):
     def listed(table, *entries):
-        return local_table(spark, [("l", *entry) for entry in enumerate(entries, 1)], SCHEMAS[table])
+        numbered = [("list", *entry) for entry in enumerate(entries, 1)]
+        return local_table(spark, numbered, SCHEMAS[table])
 
     text = lines(spark, "the oak, the elm", "oak")
-    found = audits.audit_stop_words(text, listed("stop_words", "the", "the", "The", "fir", ""), Rules())
+    stop_words = listed("stop_words", "the", "the", "The", "fir", "")
+    found = audits.audit_stop_words(text, stop_words, Rules())
     statuses = [("used", 2), ("repeat", 2), ("unmatchable", 0), ("unused", 0), ("empty", 0)]
     assert [row[3:5] for row in rows(found)] == statuses
     found = audits.audit_patterns(text, listed("skip_patterns", "oak|the", "oa", "oa", "(", None))
-    statuses = [("applied", 2, 4), *((name, 0, 0) for name in ("applied", "repeat", "invalid", "empty"))]
-    assert [row[2:] for row in rows(found)] == statuses
+    idle = [(status, 0, 0) for status in ("applied", "repeat", "invalid", "empty")]
+    assert [row[2:] for row in rows(found)] == [("applied", 2, 4), *idle]
