@@ -12,7 +12,6 @@ from termtally.llm.documents import ALPHANUMERIC_WORD, KEY, lower_words, whole_t
 from termtally.llm.license_notices import NOTICES, PHRASES
 from termtally.llm.set_index import BROADCAST_BYTES, SetIndex, build_index
 from termtally.operators.joins import attach
-from termtally.session import local_table
 from termtally.storage import pin_result
 from termtally.validation import require_positive
 
@@ -21,7 +20,8 @@ _TOKEN_WORDS = 2
 
 def default_templates(spark: SparkSession) -> DataFrame:
     """Return ``label, text`` of the built-in phrases and notices."""
-    return local_table(spark, PHRASES + NOTICES, "label string, text string")
+    pairs = F.array(*(F.struct(F.lit(label), F.lit(text)) for label, text in PHRASES + NOTICES))
+    return spark.range(1, numPartitions=1).select(F.inline(pairs).alias("label", "text"))
 
 
 @pin_result
