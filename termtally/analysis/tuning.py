@@ -11,9 +11,10 @@ from termtally.operators.ranking import DEFAULT_K, frequency_levels, top_k
 from termtally.operators.words import explode_words
 from termtally.rules import Rules
 from termtally.session import local_table
-from termtally.storage import pin, temporary_pins
+from termtally.storage import pin, pin_result
 
 _RESERVE_WORDS = 500
+_BANNED = "word string, round_no long, n_lists long"
 
 
 def compare_rules(
@@ -67,7 +68,7 @@ def widespread_words(
     )
 
 
-@temporary_pins()
+@pin_result
 def grow_stop_list(
     file_counts: DataFrame, k: int = 10, min_lists: int = 3, one_in: int = 20
 ) -> DataFrame:
@@ -77,22 +78,21 @@ def grow_stop_list(
     `one_in`. Returns ``word, round_no, n_lists``: the pass that banned it and its lists then.
 
     Passes work on each file's leading words only. The files are ranked again whenever so many
-    words were banned that a file could run out, which keeps the result exact.
+    words were banned that a file could run out, which keeps the result exact. The words banned so far
+    then move into a table, so only those since the last ranking are held in memory.
     """
     spark = file_counts.sparkSession
     n_files = file_counts.select("file_name").distinct().count()
     threshold = max(min_lists, -(-n_files // one_in))
-    banned: list[tuple[str, int, int]] = []
-    since_ranking: list[str] = []
-
-    def banned_table() -> DataFrame:
-        return local_table(spark, banned, "word string, round_no long, n_lists long")
-
+    banned = local_table(spark, [], _BANNED)
+    recent: list[tuple[str, int, int]] = []
     leaders = _leading_words(file_counts, k + _RESERVE_WORDS)
     for pass_no in count(1):
-        if len(since_ranking) > _RESERVE_WORDS:
-            allowed = attach(file_counts, banned_table().select("word"), ["word"], "left_anti")
-            leaders, since_ranking = _leading_words(allowed, k + _RESERVE_WORDS), []
+        if len(recent) > _RESERVE_WORDS:
+            banned, recent = pin(banned.union(local_table(spark, recent, _BANNED))), []
+            allowed = attach(file_counts, banned.select("word"), ["word"], "left_anti")
+            leaders = _leading_words(allowed, k + _RESERVE_WORDS)
+        since_ranking = [word for word, _, _ in recent]
         reachable = F.slice("words", 1, k + len(since_ranking))
         remaining = F.array_except(reachable, F.split(F.lit(" ".join(since_ranking)), " "))
         # The lists have k * n_files places, so at most k * one_in words reach the threshold.
@@ -105,9 +105,8 @@ def grow_stop_list(
         )
         if not crowding:
             break
-        banned.extend((row.word, pass_no, row.n_lists) for row in crowding)
-        since_ranking.extend(row.word for row in crowding)
-    return banned_table()
+        recent.extend((row.word, pass_no, row.n_lists) for row in crowding)
+    return banned.union(local_table(spark, recent, _BANNED))
 
 
 def _leading_words(file_counts: DataFrame, depth: int) -> DataFrame:

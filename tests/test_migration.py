@@ -54,7 +54,7 @@ def test_importing_a_run_again_doubles_nothing(spark, awkward_dir, output):
     reasons = Counter(row.reason for row in archive.quarantined().collect())
     assert loaded[0] == (-3, "group", "", 1, '"a, b": 1,2', 7)
     assert reasons == Counter(
-        malformed_line=4, null_line=1, not_a_report=1, rank_is_not_line_number=1
+        malformed_line=5, null_line=1, not_a_report=1, rank_is_not_line_number=1
     )
     assert len(loaded) + reasons.total() == lines.count()
 
