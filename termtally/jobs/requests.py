@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.patterns import distinct_patterns, glob_regex, regex_error
 from termtally.operators.joins import attach
-from termtally.operators.ranking import DEFAULT_K, top_k
+from termtally.operators.ranking import DEFAULT_K, top_k, trimming_limit
 from termtally.operators.words import without_integers
 from termtally.rules import DEFAULT_MIN_LENGTH, Rules
 from termtally.sources.reports import write_reports
@@ -83,11 +83,13 @@ class RequestBatch:
         counts = attach(self._count(selections, sorted(used_lists)), settings, ["selection"])
         entries = self._stop_words.select(F.col("list_name").alias("stop_list"), "word").distinct()
         words = attach(counts, entries, ["stop_list", "word"], "left_anti")
-        return (
-            top_k(words, largest_k or DEFAULT_K, ["request_id"])
-            .where(F.col("rnk") <= F.col("top_k"))
-            .select("request_id", "rnk", "word", "cnt")
-        )
+        # Long lists cannot be trimmed before the shuffle, and must not hinder that for the others.
+        longest, limit = largest_k or DEFAULT_K, trimming_limit(valid.sparkSession)
+        is_long = F.col("top_k") > limit
+        ranked = top_k(words.where(~is_long), max(1, min(longest, limit)), ["request_id"])
+        if longest > limit:
+            ranked = ranked.union(top_k(words.where(is_long), longest, ["request_id"]))
+        return ranked.where("rnk <= top_k").select("request_id", "rnk", "word", "cnt")
 
     def serve(self, output_path: str) -> None:
         """Write ``reports/request_id=<id>`` per valid request and the table ``rejected``."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtally.operators.counting import LIST, overall, word_totals
@@ -24,6 +24,11 @@ def by_frequency(tie_break: str = "word") -> Order:
     return [F.desc("cnt"), tie_break]
 
 
+def trimming_limit(spark: SparkSession) -> int:
+    """Return the largest k for which Spark trims each group before it shuffles."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_k(
     rows: DataFrame, k: int = DEFAULT_K, by: Sequence[str] = LIST, order: Order | None = None
 ) -> DataFrame:
@@ -34,8 +39,7 @@ def top_k(
     """
     require_positive("k", k)
     order = order or by_frequency()
-    window_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if k > (window_limit if by else _MAX_HEAP_ROWS):
+    if k > (trimming_limit(rows.sparkSession) if by else _MAX_HEAP_ROWS):
         ranked = number_rows(rows, by, order, "rnk")
     else:
         candidates = rows if by else rows.orderBy(*order).limit(k)
