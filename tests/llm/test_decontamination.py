@@ -68,6 +68,9 @@ def test_filters_lose_no_window_below_full_containment(spark, tenths, broadcast_
     draws = random.Random(tenths)
     docs = [(n, " ".join(draws.choices("abcde", k=draws.randint(0, 40)))) for n in range(30)]
     items = [(n, " ".join(draws.choices("abcdef", k=draws.randint(3, 9)))) for n in range(8)]
+    for number, (_, item) in enumerate(items * 3, 100):
+        edited = [word if draws.random() < 0.9 else "x" for word in item.split()]
+        docs.append((number, " ".join(edited + draws.choices("abcde", k=number % 3))))
     expected = set()
     for item_id, item in items:
         for passage in runs(item.split(), min(7, len(item.split()))):
