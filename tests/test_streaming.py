@@ -116,7 +116,7 @@ def test_every_line_is_in_four_windows_or_set_aside_whatever_its_age(spark, tmp_
 def test_lines_out_of_order_raise_and_withdraw_alerts(spark, tmp_path):
     days = [START + timedelta(day) for day in range(3)]
     job = TrendingWords(spark, str(tmp_path / "job"), Rules(), min_count=2, min_lift=4)
-    texts = ["oak " * 20, "elm elm", ""]
+    texts = ["oak " * 20, "elm elm", "fir"]
     in_order = [(number, text, None, days[number]) for number, text in enumerate(texts)]
     deliver_in_turn(job, tmp_path / "inbox", in_order)
     assert rows(job.read()) == [(days[1].date(), "elm", 2, 0, 20.0)]
