@@ -1,22 +1,27 @@
 """From raw documents to packed training sequences, in five stages.
 
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+
 Each stage is a function of ``(spark, docs, sf_dir)``, where `sf_dir` is the folder that holds
 ``documents.parquet`` and ``benchmark.parquet``. All but the last return documents with the columns
 they were given, whatever those are called. A null text counts as empty, a null id is an id like
 any other, texts of any length are processed whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.llm.decontamination import drop_contaminated, find_passages
 from termtally.llm.documents import SPACED_WORD, unused_name
 from termtally.llm.line_dedup import remove_repeated_lines
-from termtally.llm.packing import cut_pieces, pack_pieces
+from termtally.llm.packing import cut_pieces, join_sequences, pack_pieces
 from termtally.llm.quality_rules import drop_low_quality
 from termtally.llm.queries import table
 from termtally.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from termtally.storage import pin_result
+from termtally.session import build_session
+from termtally.storage import pin_result, require_new
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = pin_result(stage)(spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and save one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options, spark = parser.parse_args(), build_session()
+    require_new(spark, options.output)
+    join_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
