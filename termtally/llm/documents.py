@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space, or else of digits, ASCII letters and
 # anything outside ASCII.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SPACED_WORD = r"\S+"
+ALPHANUMERIC_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # What tells documents apart. The hash of the text matters only where ids are null or reused.
 KEY = ("doc_id", "text_hash")

@@ -77,12 +77,17 @@ def build_index(
 def _shingle_rows(docs: DataFrame, widths: list[int]) -> DataFrame:
     """Return every shingle of the given widths in the corpus, with its place."""
     words, width = F.col("words"), F.col("width")
+    offsets = range(max(widths, default=1))
+    # Zipping shifted copies of the words is compiled, whereas a lambda per word is interpreted.
+    runs = F.arrays_zip(*(F.slice(words, offset + 1, F.size(words)) for offset in offsets))
+    shingle = F.concat_ws(" ", *(F.when(width > n, F.col("run")[str(n)]) for n in offsets))
     return (
         keyed_texts(docs)
         .select(*KEY, lower_words(F.col("text"), ALPHANUMERIC_WORD).alias("words"))
+        .select(*KEY, F.size(words).alias("n_words"), F.posexplode(runs).alias("at", "run"))
         .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .withColumn("n_words", F.size(words))
-        .select(*KEY, "n_words", width, F.posexplode(shingles(words, width)).alias("at", "shingle"))
+        .where(F.col("at") + width <= F.col("n_words"))
+        .select(*KEY, "n_words", width, "at", shingle.alias("shingle"))
     )
 
 
