@@ -5,20 +5,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from termtally.llm.blocks import Batches, map_batches
-from termtally.llm.documents import (
-    KEY,
-    SPACED_WORD,
-    join_findings,
-    keyed_texts,
-    lower_words,
-    shingles,
-    unused_name,
-    without_documents,
-)
+from termtally.llm.blocks import Batches, Columns, map_batches, per_text, split_words, utf8_bytes
+from termtally.llm.documents import KEY, join_findings, keyed_texts, unused_name, without_documents
 from termtally.llm.hamming_trie import linked_groups
 from termtally.operators.graphs import connected_components
 from termtally.operators.joins import attach
@@ -26,9 +19,10 @@ from termtally.storage import pin, pin_result
 from termtally.validation import require_positive
 
 _BITS = 64
+_SEED = 42
+_BLOCK_BYTES = 1 << 18
 _MAX_DISTANCE = 8
 _TRIE = ("mask", "root")
-_HASHES_PER_STEP = 1 << 15
 _VALUES_PER_STEP = 1 << 15
 
 
@@ -40,20 +34,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     fewer words is one shingle, and a null text or one without words has the fingerprint 0.
     """
     require_positive("shingle_words", shingle_words)
-    words, width = F.col("words"), F.col("width")
-    hashes = F.transform(shingles(words, width), lambda shingle: F.xxhash64(shingle))
-    hashed = (
-        keyed_texts(docs)
-        .withColumn("words", lower_words(F.col("text"), SPACED_WORD))
-        .withColumn("width", F.least(F.size(words), F.lit(shingle_words)))
-        .select(*KEY, hashes.alias("hashes"))
-    )
 
-    def vote(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.select(KEY).append_column("fingerprint", _majority_bits(batch["hashes"]))
+    def vote(texts: pa.Array) -> Columns:
+        return {"fingerprint": _majority_bits(*_shingle_hashes(texts, shingle_words))}
 
-    return map_batches(hashed, vote, hashed.select(*KEY).schema.add("fingerprint", "long"))
+    found = per_text(docs.sparkSession, vote, "fingerprint long", _BLOCK_BYTES)
+    return keyed_texts(docs).select(*KEY, found["fingerprint"].alias("fingerprint"))
 
 
 @pin_result
@@ -187,18 +173,26 @@ def _trie_starts(rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)))
 
 
-def _majority_bits(hashes: pa.ListArray) -> pa.Array:
-    """Return the bits that are set in more than half of each list of 64-bit numbers."""
-    counts = hashes.value_lengths().to_numpy()
-    values, ends = hashes.flatten().to_numpy(), np.cumsum(counts)
-    votes = np.zeros((len(hashes), _BITS), np.int64)
-    for start in range(0, len(values), _HASHES_PER_STEP):
-        step = values[start : start + _HASHES_PER_STEP]
-        # With a byte per bit, one 64-bit addition counts eight bits, up to 255 times.
-        lanes = np.unpackbits(step.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-        inside = ends[(ends > start) & (ends < start + len(step))] - start
-        cuts = np.union1d(np.arange(0, len(step), 255), inside)
-        sums = np.add.reduceat(lanes, cuts).view(np.uint8).astype(np.int64)
-        owners, firsts = np.unique(np.searchsorted(ends, start + cuts, "right"), return_index=True)
-        votes[owners] += np.add.reduceat(sums, firsts)
-    return pa.array(np.packbits(2 * votes > counts[:, None], axis=1).view(np.int64).ravel())
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes of the shingles of all texts in a row, and how many each text has."""
+    words, owners = split_words(pc.ascii_lower(texts.cast(pa.string())))
+    # With one space after every word, each shingle is a stretch of these bytes.
+    data, bounds = utf8_bytes(pc.binary_join_element_wise(words, "", " "))
+    n_words = np.bincount(owners, minlength=len(texts))
+    beyond = np.arange(len(words)) + np.minimum(n_words, shingle_words)[owners]
+    fits = beyond <= np.cumsum(n_words)[owners]
+    spaced, spans = data.tobytes(), zip(bounds[:-1][fits].data, (bounds[beyond[fits]] - 1).data)
+    hashes = np.fromiter((xxh64_intdigest(spaced[a:b], _SEED) for a, b in spans), np.uint64)
+    return hashes, np.bincount(owners[fits], minlength=len(texts))
+
+
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Return the bits that are set in more than half of each run of `counts` hashes."""
+    ends = np.cumsum(counts)
+    # With a byte per bit, one 64-bit addition counts eight bits, up to 255 times.
+    lanes = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    cuts = np.union1d(np.arange(0, len(hashes), 255), ends[ends < len(hashes)])
+    votes = np.zeros((len(counts), _BITS), np.int64)
+    owners = np.searchsorted(ends, cuts, "right")
+    np.add.at(votes, owners, np.add.reduceat(lanes, cuts).view(np.uint8))
+    return np.packbits(2 * votes > counts[:, None], axis=1).view(np.int64).ravel()
