@@ -12,6 +12,8 @@ ALPHANUMERIC_WORD = r"[\p{Alnum}\P{ASCII}]+"
 KEY = ("doc_id", "text_hash")
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# A bitmap of ids has at most this many rows of 64 bits, however many ids it marks.
+_BITMAP_SLOTS = 1 << 21
 
 
 def whole_text() -> Column:
@@ -79,13 +81,27 @@ def unused_name(docs: DataFrame, name: str) -> str:
 def join_findings(docs: DataFrame, findings: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Join findings, one row per `KEY`, to the documents as a single struct column.
 
-    Documents keep all their columns. Their texts cross one shuffle, or none if Spark finds the
-    findings small enough to broadcast.
+    Documents keep all their columns. Most have no finding, so a broadcast bitmap of bounded size
+    first picks out those that may, and only their texts are shuffled. The more findings fill the
+    bitmap, the more texts take that way. Both sides are read twice, so pin the findings.
+
+    Args:
+        how: ``left``, ``left_anti`` or ``inner``.
     """
-    packed = findings.select(F.struct(*findings.columns).alias(name))
-    found = F.col(name)
+    found, id_hash = F.col(name), F.xxhash64("doc_id")
+    slot, bit = F.pmod(F.shiftright(id_hash, 6), F.lit(_BITMAP_SLOTS)), F.pmod(id_hash, F.lit(64))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = findings.groupBy(slot.alias("slot")).agg(F.bit_or(flag).alias("flags"))
+    marks = F.broadcast(bitmap.select(F.struct("*").alias(name)))
+    is_marked = (found["slot"] == slot) & (found["flags"].bitwiseAND(flag) != 0)
+
     same_id = F.col("doc_id").eqNullSafe(found["doc_id"])
-    return docs.join(packed, same_id & (F.xxhash64(whole_text()) == found["text_hash"]), how)
+    is_same = same_id & (F.xxhash64(whole_text()) == found["text_hash"])
+    packed = findings.select(F.struct("*").alias(name))
+    joined = docs.join(marks, is_marked, "left_semi").join(packed, is_same, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(docs.join(marks, is_marked, "left_anti"), allowMissingColumns=True)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
