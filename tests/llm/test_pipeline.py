@@ -56,6 +56,14 @@ def test_no_documents_give_no_rows_and_no_step_pairs_all_rows(spark, folder, que
     assert plans and not [step for step in banned for plan in plans if step in plan]
 
 
+def test_the_command_saves_whole_sequences(spark, folder, output, monkeypatch):
+    tables = folder(documents=[(1, prose(1, 30)), (2, prose(1, 30)), (3, prose(3, 50)), (4, None)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", tables, output])
+    corpus_pipeline.main()
+    assert rows(spark.read.parquet(output).select("doc_ids")) == [([3, 1],)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark, folder):
     found = queries.benchmark_overlap(spark, folder(documents=[(1, "two words")]))
     assert rows(found.drop("items_sha256")) == [(1, 2, 0, 0, False)]
