@@ -78,8 +78,8 @@ def grow_stop_list(
     `one_in`. Returns ``word, round_no, n_lists``: the pass that banned it and its lists then.
 
     Passes work on each file's leading words only. The files are ranked again whenever so many
-    words were banned that a file could run out, which keeps the result exact. The words banned so far
-    then move into a table, so only those since the last ranking are held in memory.
+    words were banned that a file could run out, which keeps the result exact. The words banned so
+    far then move into a table, so only those since the last ranking are held in memory.
     """
     spark = file_counts.sparkSession
     n_files = file_counts.select("file_name").distinct().count()
