@@ -127,6 +127,19 @@ def test_nearest_neighbors_with_many_blocks_and_vectors_cut_into_pieces(
     brute_force.assert_close_neighbors(rows(nearest_neighbors(table, k=5)), names, unit)
 
 
+def test_the_search_goes_on_until_it_has_the_quality(spark, uneven_vectors, monkeypatch, caplog):
+    monkeypatch.setattr(neighbors, "_ITEMS_PER_BLOCK", 8)
+    monkeypatch.setattr(neighbors, "_CHAMPIONS", 1)
+    monkeypatch.setattr(neighbors, "_CANDIDATES_PER_PLACE", 1)
+    unit = uneven_vectors[:60] / np.linalg.norm(uneven_vectors[:60], axis=1, keepdims=True)
+    cells = [(str(i), j, weight) for (i, j), weight in np.ndenumerate(unit) if weight]
+    table = local_table(spark, cells, "item string, feature long, weight double")
+    with caplog.at_level("INFO", neighbors.__name__):
+        found = rows(nearest_neighbors(table, k=3, quality=0.96))
+    assert len(caplog.records) > 1
+    assert sum(row[-1] for row in found) >= 0.96 * np.sort(unit @ unit.T)[:, -4:-1].sum()
+
+
 def test_block_products_equal_a_dense_product(uneven_vectors, monkeypatch):
     monkeypatch.setattr(block_products, "_DENSE_COLUMNS", 7)
     cells = np.nonzero(uneven_vectors)
