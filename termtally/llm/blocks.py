@@ -29,11 +29,18 @@ def block_bounds(texts: pa.Array, block_bytes: int) -> Iterable[tuple[int, int]]
     return pairwise([0, *cuts.tolist(), len(texts)]) if len(texts) else ()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_blocks(batches: Batches, block_bytes: int) -> Batches:
     """Cut batches with a `text` column into blocks of about `block_bytes`."""
     for batch in batches:
         for start, end in block_bounds(batch["text"], block_bytes):
             yield batch[start:end]
+        release_memory()
 
 
 def per_text(
@@ -49,6 +56,7 @@ def per_text(
                 found = compute(texts[start:end])
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            release_memory()
 
     return F.arrow_udf(apply, schema)(whole_text())
 

@@ -11,6 +11,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -121,13 +122,14 @@ def pack_pieces(
     n_shards = max(1, math.ceil(numbered.count() / pieces_per_shard))
 
     def pack(rows: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        rows = rows.sort_by([*order, (shard, "ascending")])
-        sequences, offsets = fit.place(rows["length"].to_numpy())
+        ties = [(name, "ascending") for name in ("doc_id", "piece", shard)]
+        # Only the lengths are put in order, so the tokens are never copied.
+        order = pc.sort_indices(rows, [("length", "descending"), *ties]).to_numpy()
+        sequences, offsets = fit.place(rows["length"].to_numpy()[order])
         # A sequence is named by the row number of the piece that opened it.
-        names = rows[shard].to_numpy()[offsets == 0]
-        placed = rows.drop_columns(shard).append_column("sequence_id", pa.array(names[sequences]))
-        return placed.append_column("offset", pa.array(offsets))
+        names, back = rows[shard].to_numpy()[order[offsets == 0]], np.argsort(order)
+        placed = rows.drop_columns(shard).append_column("sequence_id", [names[sequences[back]]])
+        return placed.append_column("offset", [offsets[back]])
 
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return numbered.groupBy(F.pmod(F.xxhash64(shard), F.lit(n_shards))).applyInArrow(pack, schema)

@@ -12,15 +12,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from termtally.llm.blocks import block_bounds, dense_ids, split_words
+from termtally.llm.blocks import block_bounds, dense_ids, release_memory, split_words
 from termtally.storage import read_small_file
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Large, because every block is compared with all remembered words.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _MAX_DEFINITION_BYTES = 64 << 20
-_MAX_REMEMBERED_BYTES = 96 << 20
+_MAX_REMEMBERED_BYTES = 32 << 20
 _BYTES_PER_CALL = 1 << 17
 _PROBE = " Two  Words,\tit's 42\r\nmore-words\x0b\x0cΣΑΣ ́e 日本 語\n\n."
 
@@ -49,6 +49,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, each followed by `end_id`, and their numbers."""
         ids, counts = _worker_encoder(self.definition.value, self.special_as_text).encode(texts)
+        release_memory()
         return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
 
@@ -67,13 +68,13 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
-        probe = pa.array([_PROBE], pa.large_string())
+        probe = pa.array([_PROBE])
         self._words = pc.unique(split_words(probe)[0])
         self._word_ids = self._tokenize(self._words)
         self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = texts.cast(pa.large_string())
+        texts = texts.cast(pa.string())
         return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +88,7 @@ class _Encoder:
         first_words = np.searchsorted(owners, np.arange(len(texts) + 1))
         return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[first_words])
 
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
         """Return the ids of distinct words, tokenizing and remembering the new ones."""
         if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
             half = len(self._words) // 2
@@ -103,7 +104,7 @@ class _Encoder:
         self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(places)
 
-    def _tokenize(self, texts: pa.Array) -> pa.LargeListArray:
+    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         ids, counts = [np.empty(0, np.uint32)], [0]
         for start, end in block_bounds(texts, _BYTES_PER_CALL):
             raw = texts[start:end].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -112,7 +113,7 @@ class _Encoder:
             lists = [encoding.ids for encoding in encoded]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts.extend(map(len, lists))
-        return pa.LargeListArray.from_arrays(np.cumsum(counts), np.concatenate(ids))
+        return pa.ListArray.from_arrays(np.cumsum(counts, dtype=np.int32), np.concatenate(ids))
 
 
 @lru_cache(maxsize=1)
