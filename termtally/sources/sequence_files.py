@@ -1,11 +1,10 @@
-"""The uncompressed SequenceFiles of text keys and integer counts that a MapReduce count leaves.
+"""The SequenceFiles of text keys and integer counts that a MapReduce count leaves.
 
 Spark reads this format only as an RDD of Python objects, without the file's name, and fails the
 job on one torn file. Here tasks stream whole files into Arrow batches instead.
 """
 
 import io
-import struct
 from collections.abc import Iterator
 from itertools import islice
 from typing import BinaryIO
@@ -19,32 +18,22 @@ from termtally.operators.joins import attach
 from termtally.session import task_count
 from termtally.shipping import ship_library
 from termtally.sources.folders import list_files, open_folder
+from termtally.sources.sequence_format import UnusableFile, count_records
 from termtally.storage import pin
 
-# Format version 6, and the classes of the keys and the values.
-_HEADER = b"SEQ\x06\x19org.apache.hadoop.io.Text\x20org.apache.hadoop.io.IntWritable"
-# Neither records nor blocks are compressed, and there is no metadata.
-_PLAIN = bytes(6)
-_SYNC = b"\xff\xff\xff\xff"
-_MARKER_BYTES = 16
-_MAX_RECORD_BYTES = 1 << 28
 _RECORDS_PER_BATCH = 50_000
 _ROWS = pa.schema(
     {"file_path": pa.string(), "key": pa.binary(), "cnt": pa.int64(), "reason": pa.string()}
 )
 
 
-class _Unusable(Exception):
-    """Says why a file is set aside."""
-
-
 def read_sequence_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read the visible files below a folder.
+    """Read the visible files below a folder, whether plain or compressed by record or by block.
 
     Returns:
         ``file_path, count_key, cnt`` for the records of the sound files, with undecodable bytes as
         U+FFFD; and ``file_path, reason`` for the others, none of whose records count. The reason
-        is ``not_a_count_file``, ``compressed_or_annotated``, ``cut_short`` or ``corrupt_record``.
+        is ``not_a_count_file``, ``unknown_codec``, ``cut_short`` or ``corrupt_record``.
     """
     files = list_files(spark, folder).where(~is_hidden(F.col("file_path")))
     file_system, root = open_folder(spark, folder)
@@ -64,36 +53,10 @@ def read_sequence_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
 
 
 def _batches(path: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
-    records = _records(stream)
+    records = count_records(stream)
     try:
         while some := list(islice(records, _RECORDS_PER_BATCH)):
             columns = [pa.repeat(path, len(some)), *zip(*some), pa.nulls(len(some), pa.string())]
             yield pa.record_batch(columns, schema=_ROWS)
-    except _Unusable as fault:
+    except UnusableFile as fault:
         yield pa.record_batch([[path], [None], [None], [str(fault)]], schema=_ROWS)
-
-
-def _records(stream: BinaryIO) -> Iterator[tuple[bytes, int]]:
-    def take(size: int, begun: bytes = b"") -> bytes:
-        if len(data := begun + stream.read(size - len(begun))) < size:
-            raise _Unusable("cut_short")
-        return data
-
-    if stream.read(len(_HEADER)) != _HEADER:
-        raise _Unusable("not_a_count_file")
-    if take(len(_PLAIN)) != _PLAIN:
-        raise _Unusable("compressed_or_annotated")
-    marker = take(_MARKER_BYTES)
-    while opening := stream.read(4):
-        if opening == _SYNC and take(_MARKER_BYTES) == marker:
-            continue
-        size, key_size = struct.unpack(">ii", take(8, opening))
-        if not 0 < key_size == size - 4 < _MAX_RECORD_BYTES:
-            raise _Unusable("corrupt_record")
-        record = take(size)
-        # A text starts with its length: one byte, or a byte that says how many more it takes.
-        skip = 1 if record[0] < 0x80 else 1 + 0x90 - record[0]
-        length = record[0] if skip == 1 else int.from_bytes(record[1:skip], "big")
-        if skip + length != key_size:
-            raise _Unusable("corrupt_record")
-        yield record[skip:key_size], int.from_bytes(record[key_size:], "big", signed=True)
