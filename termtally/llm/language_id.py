@@ -7,13 +7,13 @@ of its texts, and a text belongs to the language at the smallest angle.
 
 import sys
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.llm.blocks import (
@@ -26,11 +26,14 @@ from termtally.llm.blocks import (
     text_blocks,
 )
 from termtally.llm.documents import whole_text
+from termtally.llm.model_files import read_model, write_model
+from termtally.storage import require_new
 from termtally.validation import collect_settings
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
+_KIND = "language profiles"
 _BLOCK_BYTES = 1 << 19
 _GRAMS_PER_STEP = 512
 _GRAM_LETTERS = 3
@@ -121,6 +124,19 @@ class LanguageProfiles:
         learned = np.flatnonzero(sums.any(axis=1))
         return cls(encoder, tuple(names[number] for number in learned), _unit_rows(sums[learned]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageProfiles":
+        """Read profiles that `save` wrote."""
+        facts, arrays = read_model(spark, folder, _KIND)
+        encoder = Hypervectors(**facts["encoder"])
+        return cls(encoder, tuple(facts["languages"]), arrays["prototypes"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the profiles into a new folder."""
+        require_new(spark, folder)
+        facts = {"encoder": asdict(self.encoder), "languages": self.languages}
+        write_model(spark, folder, _KIND, facts, prototypes=self.prototypes)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id, lang_pred, score`` for every row, from its text alone.
 

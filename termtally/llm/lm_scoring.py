@@ -12,23 +12,26 @@ training counts, each raised by a half; an unseen word has the count 0.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.llm.blocks import Batches, average_over_tasks, map_batches, text_blocks, utf8_bytes
 from termtally.llm.documents import whole_text
 from termtally.llm.gru import END, Gru, GruSettings, Trainer
+from termtally.llm.model_files import read_model, write_model
 from termtally.operators.joins import attach
-from termtally.storage import pin
+from termtally.storage import pin, read_table, require_new
 from termtally.validation import require_positive
 
+_KIND = "a recurrent language model"
+_RARE_TABLE = "rare_counts"
 _SMOOTHING = 0.5
 _BLOCK_BYTES = 6 << 20
 _COUNTING_BLOCK_BYTES = 24 << 20
@@ -113,6 +116,46 @@ class RecurrentLanguageModel:
         rare = counts.where(~is_common).select("token", "count")
         return cls(network, shared, rare, masses, n_tokens, n_distinct)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RecurrentLanguageModel":
+        """Read a model that `save` wrote. It goes on reading its rare words from the folder."""
+        facts, arrays = read_model(spark, folder, _KIND)
+        network = Gru(GruSettings(**facts["settings"]), arrays["weights"])
+        buffers = [None, pa.py_buffer(arrays["word_bounds"]), pa.py_buffer(arrays["word_bytes"])]
+        words = pa.Array.from_buffers(pa.large_string(), len(arrays["word_counts"]), buffers)
+        sizes = facts["n_endings"], network.settings.symbols
+        lexicon = _Lexicon(words.cast(pa.string()), arrays["word_counts"], *sizes)
+        return cls(
+            network,
+            spark.sparkContext.broadcast(lexicon),
+            read_table(spark, f"{folder}/{_RARE_TABLE}", "token string, count long"),
+            arrays["symbol_masses"],
+            facts["train_tokens"],
+            facts["distinct_tokens"],
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder; the executors write the counts of its rare words."""
+        require_new(spark, folder)
+        # The table comes first, so a folder that was left half written cannot be loaded.
+        self.rare_counts.write.parquet(f"{folder}/{_RARE_TABLE}")
+        lexicon = self.lexicon.value
+        word_bytes, word_bounds = utf8_bytes(lexicon.words)
+        facts = {
+            "settings": asdict(self.network.settings),
+            "n_endings": lexicon.n_endings,
+            "train_tokens": self.train_tokens,
+            "distinct_tokens": self.distinct_tokens,
+        }
+        arrays = {
+            "weights": self.network.weights,
+            "symbol_masses": self.symbol_masses,
+            "word_bytes": word_bytes,
+            "word_bounds": word_bounds,
+            "word_counts": lexicon.counts,
+        }
+        write_model(spark, folder, _KIND, facts, **arrays)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id, n_tokens, n_known, unigram_score, score`` for every row.
 

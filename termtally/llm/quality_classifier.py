@@ -7,11 +7,11 @@ say much about quality.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.llm.blocks import (
@@ -23,10 +23,12 @@ from termtally.llm.blocks import (
     text_blocks,
 )
 from termtally.llm.documents import whole_text
+from termtally.llm.model_files import read_model, write_model
 from termtally.operators.joins import attach
-from termtally.storage import pin, temporary_pins
+from termtally.storage import pin, require_new, temporary_pins
 from termtally.validation import require_positive
 
+_KIND = "a subword classifier"
 _BLOCK_BYTES = 1 << 17
 _EXAMPLES_PER_TASK = 2500
 _SAMPLE_BROADCAST_BYTES = 32 << 20
@@ -101,6 +103,17 @@ class SubwordClassifier:
         dealt = examples.repartition(tasks).sortWithinPartitions("doc_id", "label")
         return cls(settings, average_over_tasks(dealt, train))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SubwordClassifier":
+        """Read a classifier that `save` wrote."""
+        settings, arrays = read_model(spark, folder, _KIND)
+        return cls(ClassifierSettings(**settings), arrays["weights"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier into a new folder."""
+        require_new(spark, folder)
+        write_model(spark, folder, _KIND, asdict(self.settings), weights=self.weights)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Return `doc_id` and the array of class `probabilities` for every row, from its text.
 
