@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--state DIR]
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where `sf_dir` is the folder that holds
 ``documents.parquet`` and ``benchmark.parquet``. All but the last return documents with the columns
@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.fingerprints import require_same_settings
 from termtally.llm.decontamination import drop_contaminated, find_passages
 from termtally.llm.documents import SPACED_WORD, unused_name
 from termtally.llm.line_dedup import remove_repeated_lines
@@ -21,7 +22,8 @@ from termtally.llm.quality_rules import drop_low_quality
 from termtally.llm.queries import table
 from termtally.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from termtally.session import build_session
-from termtally.storage import pin_result, require_new
+from termtally.sources.batches import BatchLog
+from termtally.storage import pin_result, read_table, require_new, temporary_pins, to_uri
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,14 +74,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, state_dir: str) -> DataFrame:
+    """Like `run`, but keep each stage's result in `state_dir` and skip the stages found there.
+
+    A stage is recorded only once it is written whole, so losing the application costs one stage
+    at most. A folder begun with other tables or stages is refused; edits to the tables' rows or
+    to a stage's code are not noticed.
+    """
+    docs, finished = table(spark, sf_dir), BatchLog(spark, state_dir)
+    require_same_settings(spark, state_dir, to_uri(spark, sf_dir), [name for name, _ in STAGES])
+    for name, stage in STAGES:
+        if (batch := finished.find(name)) is None:
+            with finished.writing(name) as batch, temporary_pins():
+                stage(spark, docs, sf_dir).write.parquet(finished.location(batch, name))
+        docs = read_table(spark, finished.location(batch, name))
+    return docs
+
+
 def main() -> None:
     """Run the pipeline and save one row per training sequence."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--state", help="a folder for the stages; give the same one to go on")
     options, spark = parser.parse_args(), build_session()
     require_new(spark, options.output)
-    join_sequences(run(spark, options.tables)).write.parquet(options.output)
+    if options.state:
+        pieces = resume(spark, options.tables, options.state)
+    else:
+        pieces = run(spark, options.tables)
+    join_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":

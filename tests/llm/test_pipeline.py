@@ -1,6 +1,7 @@
 """The whole pipeline, and what all the queries have in common."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from termtally.llm import queries
@@ -64,6 +65,34 @@ def test_the_command_saves_whole_sequences(spark, folder, output, monkeypatch):
     assert rows(spark.read.parquet(output).select("doc_ids")) == [([3, 1],)]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, output, monkeypatch):
+    tables = folder(documents=[(1, prose(1, 30)), (2, prose(1, 30)), (3, prose(3, 50)), (4, None)])
+    names, started, state = [name for name, _ in corpus_pipeline.STAGES], [], f"{output}-state"
+
+    def watched(name, stage):
+        def run_stage(spark, docs, tables):
+            started.append(name)
+            if started == names[:3]:
+                return docs.selectExpr("*", "string(raise_error('made-up crash')) AS fault")
+            return stage(spark, docs, tables)
+
+        return name, run_stage
+
+    stages = [watched(*stage) for stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", tables, output, "--state", state])
+    with pytest.raises(PySparkException, match="made-up crash"):
+        corpus_pipeline.main()
+    corpus_pipeline.main()
+    assert rows(spark.read.parquet(output).select("doc_ids")) == [([3, 1],)]
+    pieces = corpus_pipeline.resume(spark, tables, state)
+    assert rows(pieces.select("doc_id")) == [(1,), (3,)] and "batch" not in pieces.columns
+    assert started == names[:3] + names[2:]
+    with pytest.raises(ValueError, match="other rules or settings"):
+        corpus_pipeline.resume(spark, folder(), state)
+
+
 def test_an_empty_benchmark_flags_nothing(spark, folder):
     found = queries.benchmark_overlap(spark, folder(documents=[(1, "two words")]))
     assert rows(found.drop("items_sha256")) == [(1, 2, 0, 0, False)]
