@@ -17,6 +17,7 @@ DEFAULT_K = 100
 _MAX_HEAP_ROWS = 20_000
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
+_START_BITS = 32
 
 
 def by_frequency(tie_break: str = "word") -> Order:
@@ -61,21 +62,22 @@ def top_k_per_row(sequences: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
     def run(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get(starts, number + 1), F.size(words))
-        return F.struct((start - end).alias("minus_cnt"), start.alias("start"))
-
-    leaders = F.slice(F.sort_array(F.transform(starts, run)), 1, k)
-    entries = F.transform(
-        leaders,
-        lambda leader, number: F.struct(
-            (number + 1).cast("long").alias("rnk"),
-            words[leader["start"]].alias("word"),
-            (-leader["minus_cnt"]).cast("long").alias("cnt"),
-        ),
-    )
+        # Minus the length and then the start, in one number, which sorts faster than a struct.
+        return F.shiftleft((start - end).cast("long"), _START_BITS) + start
+
+    start = F.pmod("_run", F.lit(1 << _START_BITS)).cast("int")
     return (
         sequences.withColumn("words", F.sort_array(words))
         .withColumn("starts", changes)
-        .select(*sequences.drop("words").columns, F.inline(entries))
+        .withColumn("_runs", F.slice(F.sort_array(F.transform(starts, run)), 1, k))
+        # Before an inner explode Spark would compute the runs again, to see that there are some.
+        .select("*", F.posexplode_outer("_runs").alias("_place", "_run"))
+        .select(
+            *sequences.drop("words").columns,
+            (F.col("_place") + 1).cast("long").alias("rnk"),
+            words[start].alias("word"),
+            (-F.shiftright("_run", _START_BITS)).alias("cnt"),
+        )
     )
 
 
