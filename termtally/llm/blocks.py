@@ -125,6 +125,15 @@ def code_points(texts: pa.Array, margin: str) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.fromiter(map(len, padded), np.int64, len(padded))
 
 
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """Replace undecodable bytes, which Spark lets pass and Arrow's Unicode functions refuse."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in _as_bytes(texts)], texts.type)
+    return texts
+
+
 def _as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 

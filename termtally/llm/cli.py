@@ -13,9 +13,10 @@ from termtally.llm.line_dedup import remove_repeated_lines
 from termtally.llm.lm_scoring import RecurrentLanguageModel
 from termtally.llm.packing import BestFit, cut_pieces, join_sequences, pack_pieces
 from termtally.llm.quality_classifier import ClassifierSettings, SubwordClassifier
-from termtally.llm.quality_rules import drop_low_quality
+from termtally.llm.quality_rules import default_rules, drop_low_quality
 from termtally.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from termtally.llm.token_counts import count_tokens
+from termtally.llm.word_lists import learn_blocked_words
 from termtally.session import build_session
 from termtally.storage import read_table, require_new, temporary_pins
 
@@ -39,7 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _filter_quality(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the documents that pass every quality rule."""
-    return drop_low_quality(read_table(spark, options.input))
+    docs = read_table(spark, options.input)
+    learned = learn_blocked_words(docs, _labels(spark, options)) if options.labels else ()
+    return drop_low_quality(docs, default_rules(learned))
 
 
 def _dedup_lines(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -92,9 +95,8 @@ def _identify(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _fit_classifier(spark: SparkSession, options: Namespace) -> None:
     """Learn a text classifier from labelled documents."""
-    docs, labels = read_table(spark, options.input), read_table(spark, options.labels)
+    docs, labels = read_table(spark, options.input), _labels(spark, options)
     settings = ClassifierSettings(classes=options.classes, max_examples=options.max_examples)
-    labels = labels.select("doc_id", labels[options.label_column].alias("label"))
     SubwordClassifier.fit(docs, labels, settings).save(spark, options.output)
 
 
@@ -113,6 +115,11 @@ def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     return RecurrentLanguageModel.load(spark, options.model).score(read_table(spark, options.input))
 
 
+def _labels(spark: SparkSession, options: Namespace) -> DataFrame:
+    labels = read_table(spark, options.labels)
+    return labels.select("doc_id", labels[options.label_column].alias("label"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termtally.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -124,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("output", help="a new folder")
         return own.add_argument
 
-    command("filter-quality", _filter_quality)
+    option = command("filter-quality", _filter_quality)
+    option("--labels", help="a table of doc_id and a label, 1 for abuse, to learn insults from")
+    option("--label-column", default="toxic")
 
     option = command("dedup-lines", _dedup_lines)
     option("--window", type=int, default=3, help="how many lines in a row must repeat")

@@ -22,16 +22,14 @@ from termtally.llm.blocks import (
     per_text,
     text_blocks,
 )
-from termtally.llm.documents import whole_text
+from termtally.llm.labelled import choose_labels, labelled_texts
 from termtally.llm.model_files import read_model, write_model
-from termtally.operators.joins import attach
-from termtally.storage import pin, require_new, temporary_pins
+from termtally.storage import require_new, temporary_pins
 from termtally.validation import require_positive
 
 _KIND = "a subword classifier"
 _BLOCK_BYTES = 1 << 17
 _EXAMPLES_PER_TASK = 2500
-_SAMPLE_BROADCAST_BYTES = 32 << 20
 _GRAM_LENGTHS = (3, 4, 5)
 _MARGIN = " " * (max(_GRAM_LENGTHS) - 1)
 _GAP = ord(" ")
@@ -89,9 +87,8 @@ class SubwordClassifier:
         ignored, and an id that several documents share gives one example. Without examples all
         classes are equally likely.
         """
-        chosen = pin(_choose_labels(labels, settings))
-        texts = docs.select("doc_id", whole_text().alias("text"))
-        labelled = attach(texts, chosen, ["doc_id"], broadcast_bytes=_SAMPLE_BROADCAST_BYTES)
+        chosen = choose_labels(labels, settings.classes, settings.max_examples, settings.seed)
+        labelled = labelled_texts(docs, chosen)
         examples = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
         tasks = max(1, math.ceil(chosen.count() / _EXAMPLES_PER_TASK))
 
@@ -175,16 +172,6 @@ def hashed_features(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndar
     yield pairs >> shift, np.bincount(owners[1:][paired], minlength=len(texts))
 
 
-def _choose_labels(labels: DataFrame, settings: ClassifierSettings) -> DataFrame:
-    """Return the usable labels, or `max_examples` of them with the least hashes."""
-    usable = labels.select("doc_id", F.col("label").cast("int")).dropna()
-    usable = usable.where(F.col("label").between(0, settings.classes - 1))
-    # Thinning first keeps the final sort small however many labels there are.
-    share = min(1.0, (2 * settings.max_examples + 100) / max(usable.count(), 1))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(1 << 53)) / (1 << 53)
-    return usable.where(draw < share).orderBy(draw, "label").limit(settings.max_examples)
-
-
 def _examples(batches: Batches, bucket_bits: int) -> Iterator[Example]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         kinds = [

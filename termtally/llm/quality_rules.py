@@ -4,7 +4,6 @@ Which documents pass does not depend on the order of the rules, but the work doe
 times every rule on a sample and puts first the ones that reject most per second.
 """
 
-import re
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -60,13 +59,19 @@ def share_above(name: str, part: Measure, whole: Measure, percent: int) -> Rule:
 
 
 def blocked_words(name: str, words: Sequence[str], at_least: int = 2, one_in: int = 200) -> Rule:
-    """Make a rule that rejects a text if listed words are both repeated and frequent in it."""
-    pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"
-    counts = (partial(measures.n_matches, pattern=pattern), measures.n_words)
+    """Make a rule that rejects a text if listed words are both repeated and frequent in it.
+
+    Words match whole, in any case and script, whatever punctuation surrounds them. An entry that
+    is not one word is refused.
+    """
+    listed, entries = measures.bare_words(pa.array(words, pa.string()))
+    if not np.array_equal(entries, np.arange(len(words))):
+        raise ValueError(f"Every entry of the list {name!r} must be a single word")
+    counts = (partial(measures.n_listed, listed=listed), measures.n_words)
     return Rule(name, counts, lambda hits, n: (hits >= at_least) & (hits * one_in >= n))
 
 
-DEFAULT_RULES = (
+_SHAPE_RULES = (
     Rule("too_few_words", (measures.n_words,), lambda n_words: n_words < 20),
     share_above("repeated_passages", measures.n_repeat_words, measures.n_words, 30),
     share_above("repeated_lines", measures.dup_line_chars, measures.word_chars, 30),
@@ -74,10 +79,17 @@ DEFAULT_RULES = (
     share_above("capitals", measures.n_capitals, measures.word_chars, 40),
     share_above("digits", measures.n_digits, measures.word_chars, 50),
     Rule("long_words", (measures.word_chars, measures.n_words), lambda chars, n: chars > 20 * n),
-    blocked_words("insults", INSULTS),
 )
 
 
+def default_rules(more_insults: Sequence[str] = ()) -> tuple[Rule, ...]:
+    """Return the usual rules, with words besides `INSULTS`, as from `learn_blocked_words`."""
+    return *_SHAPE_RULES, blocked_words("insults", [*INSULTS, *more_insults])
+
+
+DEFAULT_RULES = default_rules()
+
+
 def plan_cascade(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 2000
 ) -> list[RuleEstimate]:

@@ -1,7 +1,7 @@
 """The operators wired to a folder of tables, as functions of ``(spark, data_dir)``.
 
 The folder holds ``documents.parquet`` (`doc_id`, `text`, `lang`), ``labels.parquet`` (`doc_id`,
-`quality`) and ``benchmark.parquet`` (`item_id`, `text`).
+`quality`, `toxic`) and ``benchmark.parquet`` (`item_id`, `text`).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +17,11 @@ from termtally.llm.line_dedup import remove_repeated_lines
 from termtally.llm.lm_scoring import RecurrentLanguageModel
 from termtally.llm.packing import cut_pieces, pack_pieces
 from termtally.llm.quality_classifier import SubwordClassifier
-from termtally.llm.quality_rules import judge_quality
+from termtally.llm.quality_rules import DEFAULT_RULES, Rule, default_rules, judge_quality
 from termtally.llm.simhash import near_duplicate_groups
+from termtally.llm.word_lists import learn_blocked_words
 from termtally.operators.joins import null_safe_join
-from termtally.storage import read_table
+from termtally.storage import exists, read_table
 
 GOOD_QUALITY_SCORE = 0.3
 
@@ -30,6 +31,17 @@ def table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFr
     return read_table(spark, f"{data_dir}/{name}.parquet")
 
 
+def rules_for(docs: DataFrame, data_dir: str) -> tuple[Rule, ...]:
+    """Return the quality rules, with the insults that the folder's `toxic` labels teach, if any."""
+    spark = docs.sparkSession
+    if not exists(spark, f"{data_dir}/labels.parquet"):
+        return DEFAULT_RULES
+    labels = table(spark, data_dir, "labels")
+    if "toxic" not in labels.columns:
+        return DEFAULT_RULES
+    return default_rules(learn_blocked_words(docs, labels.selectExpr("doc_id", "toxic AS label")))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 4,096 tokens, with its ids' checksum."""
     pieces = cut_pieces(table(spark, data_dir))
@@ -107,7 +119,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the quality rules, with its basic counts.
 
     `base_failed` marks the documents that are too short or too repetitive, whatever the other
-    rules say.
+    rules say. Labels only add words to the list of insults; a verdict follows from the text.
     """
     report = {
         "n_words": text_measures.n_words,
@@ -117,7 +129,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_repeat_words": text_measures.n_repeat_words,
     }
     base_failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
-    verdicts = judge_quality(table(spark, data_dir), report=report)
+    docs = table(spark, data_dir)
+    verdicts = judge_quality(docs, rules_for(docs, data_dir), report)
     return verdicts.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 

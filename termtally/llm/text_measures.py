@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from termtally.llm.blocks import dense_ids, split_words, utf8_bytes
+from termtally.llm.blocks import dense_ids, split_words, utf8_bytes, valid_utf8
 
 Measure = Callable[[pa.Array], np.ndarray]
 
@@ -20,6 +20,7 @@ REPEAT_WINDOW = 8
 
 _SPACE = string.whitespace.encode()
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_PUNCTUATION = r"[^\pL\pM\pN]+"
 
 
 def n_words(texts: pa.Array) -> np.ndarray:
@@ -51,9 +52,22 @@ def n_digits(texts: pa.Array) -> np.ndarray:
     return _n_bytes(texts, string.digits.encode())
 
 
-def n_matches(texts: pa.Array, pattern: str) -> np.ndarray:
-    """Count the matches of a regular expression in RE2 syntax."""
-    return pc.count_substring_regex(texts, pattern).to_numpy().astype(np.int64)
+def n_listed(texts: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Count the `bare_words` that are on a list."""
+    words, owners = bare_words(texts)
+    is_listed = pc.is_in(words, listed).to_numpy(zero_copy_only=False)
+    return np.bincount(owners[is_listed], minlength=len(texts))
+
+
+def bare_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Return the lowercased runs of letters, accents and digits of any script, and their texts."""
+    words, owners = split_words(texts)
+    # Each distinct spelling is cleaned once.
+    ids, distinct = dense_ids(words)
+    lowered = pc.utf8_lower(valid_utf8(distinct))
+    cleaned = pc.replace_substring_regex(lowered, _PUNCTUATION, " ")
+    bare, sources = split_words(cleaned.take(ids))
+    return bare, owners[sources]
 
 
 def n_dup_lines(texts: pa.Array) -> np.ndarray:

@@ -11,7 +11,7 @@ from tests.llm.corpus import Doc
 
 _SCHEMAS = {
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()}),
-    "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
+    "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
 }
 

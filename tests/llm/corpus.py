@@ -49,6 +49,11 @@ ODD: list[Doc] = [
 ]
 
 
+# A made-up word stands in for abuse. Only the first five of these texts have a label.
+RUDE: list[Doc] = [(n, prose(n, 30) + " Zörké! zörké" * (n not in (4, 6))) for n in range(7)]
+RUDE_LABELS = [(n, 1, int(n < 4)) for n in range(5)]
+
+
 def documents(spark: SparkSession, docs: list[Doc], partitions: int = 2) -> DataFrame:
     """Make a table of documents that also has a text column for every clashing name."""
     plain = local_table(spark, docs, "doc_id long, text string").coalesce(partitions)

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from termtally.llm.cli import main
-from tests.llm.corpus import prose
+from tests.llm.corpus import RUDE, RUDE_LABELS, prose
 from tests.support import sorted_rows, write_files
 
 # Made-up documents: two copies, one that quotes the benchmark, and a bare license notice.
@@ -45,6 +45,12 @@ def test_filters(run, tables):
     assert saved(clean, "doc_id") == [(1,), (2,), (4,)]
 
 
+def test_the_quality_filter_learns_insults_from_labels(run, folder):
+    rude = folder(documents=RUDE, labels=RUDE_LABELS)
+    labels, source = f"{rude}/labels.parquet", f"{rude}/documents.parquet"
+    assert saved(run("filter-quality", "--labels", labels, source=source), "doc_id") == [(4,), (6,)]
+
+
 def test_licenses(run):
     assert saved(run("scan-licenses"), "doc_id", "label") == [(4, "mit")]
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,11 +14,12 @@ from termtally.llm import text_measures as measures
 from termtally.llm.quality_rules import (
     DEFAULT_RULES,
     Rule,
+    blocked_words,
     drop_low_quality,
     plan_cascade,
     run_cascade,
 )
-from tests.llm.corpus import ODD, documents, ordered, prose, runs, spaced_words
+from tests.llm.corpus import ODD, RUDE, RUDE_LABELS, documents, ordered, prose, runs, spaced_words
 from tests.support import rows
 
 # Made-up junk and abuse, each text failing one rule alone.
@@ -73,6 +75,33 @@ def test_each_rule_rejects_its_own_case_in_any_order():
         assert run_cascade(texts, rules, {})["rejected_by"].tolist() == [*REJECTED, None, None]
 
 
+def test_blocked_words_match_whole_words_of_any_script():
+    # Made-up words; the last two texts are deliberately not valid UTF-8.
+    kept = {
+        "ты Жмурк и ЖМУРК".encode(): False,
+        "«zorké»,zorké".encode(): False,
+        "ñzork zorkñ zork2 zorks".encode(): True,
+        b"zork only once": True,
+        b"": True,
+        b"zork\xffzork": False,
+        b"\xc3": True,
+    }
+    texts = pa.array(list(kept), pa.binary()).view(pa.string())
+    rules = [blocked_words("rude", ["жмурк", "Zorké", "zork"]), blocked_words("none", [])]
+    assert run_cascade(texts, rules, {})["kept"].tolist() == list(kept.values())
+
+
+@pytest.mark.parametrize("entries", [["two words"], [""], ["one", "?"], ["a-b", ""]])
+def test_a_blocked_entry_must_be_one_word(entries):
+    with pytest.raises(ValueError, match="single word"):
+        blocked_words("rude", entries)
+
+
+def test_query_rejects_unlabelled_texts_with_learned_insults(spark, folder):
+    verdicts = queries.quality_verdicts(spark, folder(documents=RUDE, labels=RUDE_LABELS))
+    assert rows(verdicts.where("kept").select("doc_id")) == [(4,), (6,)]
+
+
 def test_later_rules_never_see_rejected_texts():
     seen = []
 
