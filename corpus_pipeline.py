@@ -19,7 +19,7 @@ from termtally.llm.documents import SPACED_WORD, unused_name
 from termtally.llm.line_dedup import remove_repeated_lines
 from termtally.llm.packing import cut_pieces, join_sequences, pack_pieces
 from termtally.llm.quality_rules import drop_low_quality
-from termtally.llm.queries import table
+from termtally.llm.queries import rules_for, table
 from termtally.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from termtally.session import build_session
 from termtally.sources.batches import BatchLog
@@ -27,8 +27,11 @@ from termtally.storage import pin_result, read_table, require_new, temporary_pin
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
-    return drop_low_quality(docs)
+    """Drop the documents that a quality rule rejects, null and empty texts among them.
+
+    If the folder has ``labels.parquet`` with a column `toxic`, further insults are learned from it.
+    """
+    return drop_low_quality(docs, rules_for(docs, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
