@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 import corpus_pipeline
 from termtally.llm import queries
 from termtally.storage import pin
-from tests.llm.corpus import ODD, documents, prose
+from tests.llm.corpus import ODD, RUDE, RUDE_LABELS, documents, prose
 from tests.support import PYTHON_STEPS, recorded_plans, rows
 
 NATIVE = [queries.deduplicated_lines, queries.benchmark_overlap, queries.license_labels]
@@ -49,6 +49,11 @@ def test_each_stage_removes_its_own_case(spark, folder):
     assert [doc_id for doc_id, *_ in rows(packed.where("piece = 0"))] == survivors[-1]
 
 
+def test_the_first_stage_drops_texts_with_learned_insults(spark, folder):
+    kept = corpus_pipeline.quality_rules(spark, documents(spark, RUDE), folder(labels=RUDE_LABELS))
+    assert rows(kept.select("doc_id")) == [(4,), (6,)]
+
+
 @pytest.mark.parametrize("query", NATIVE + OTHERS, ids=lambda query: query.__name__)
 def test_no_documents_give_no_rows_and_no_step_pairs_all_rows(spark, folder, query):
     with recorded_plans() as plans:
