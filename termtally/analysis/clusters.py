@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from termtally.analysis.search import tf_idf
 from termtally.functions.numbers import uniform_hash
 from termtally.operators.joins import attach
+from termtally.session import tasks_for
 from termtally.storage import pin, pin_result
 from termtally.validation import require_positive
 
 logger = logging.getLogger(__name__)
 
+_CELLS_PER_TASK = 20_000_000
+_WORDS_PER_TASK = 1_000_000
+_MEMBERS_BROADCAST_BYTES = 16 << 20
+
 
 @pin_result
 def cluster_files(
@@ -29,14 +34,33 @@ def cluster_files(
 
     The centres are a table with a row per word, so every word has a weight of its own. A file
     that shares no telling word with any other has no vector and gets no row.
+
+    The vectors are partitioned by word once and stay put, so a step shuffles only each task's
+    sums per file.
     """
     require_positive("clusters", clusters)
     scores = pin(tf_idf(file_counts, min_files=2).select("file_name", "word", "score"))
-    norms = pin(scores.groupBy("file_name").agg(F.sqrt(F.sum(F.pow("score", 2))).alias("norm")))
-    value = (F.col("score") / F.col("norm")).alias("value")
-    cells = pin(attach(scores, norms, ["file_name"]).select("file_name", "word", value))
+    norms = scores.groupBy("file_name").agg(F.sqrt(F.sum(F.pow("score", 2))).alias("norm"))
+    files = pin(norms.withColumn("file_no", F.monotonically_increasing_id()))
+    n_cells, n_words = scores.agg(F.count("*"), F.approx_count_distinct("word")).first()
+    tasks = tasks_for(scores.sparkSession, n_cells, _CELLS_PER_TASK)
+    cells = (
+        attach(scores, files, ["file_name"], hashed=True)
+        .select("file_no", "word", (F.col("score") / F.col("norm")).alias("value"))
+        .repartition(max(tasks, n_words // _WORDS_PER_TASK), "word")
+        .persist()
+    )
+    try:
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        cells.count()
+        return _settle(cells, files, clusters, tolerance).select("file_name", "cluster_no")
+    finally:
+        cells.unpersist()
+
+
+def _settle(cells: DataFrame, files: DataFrame, clusters: int, tolerance: float) -> DataFrame:
     dealt = F.pmod(F.hash("file_name"), F.lit(clusters)).alias("cluster_no")
-    grouping, share = _Grouping(cells, norms.select("file_name", dealt), clusters), 1.0
+    grouping, share = _Grouping(cells, files.select("file_no", "file_name", dealt), clusters), 1.0
     for step in count():
         may_move = uniform_hash("file_name", F.lit(step)) < share
         trial = _Grouping(cells, grouping.improved(may_move), clusters)
@@ -61,7 +85,9 @@ class _Grouping:
             F.expr(f"sum(if(cluster_no = {number}, value, 0)) AS {name}")
             for number, name in enumerate(self._names)
         )
-        self._centres = pin(attach(cells, self.members, ["file_name"]).groupBy("word").agg(*sums))
+        numbers = self.members.select("file_no", "cluster_no")
+        placed = attach(cells, numbers, ["file_no"], broadcast_bytes=_MEMBERS_BROADCAST_BYTES)
+        self._centres = placed.groupBy("word").agg(*sums)
         lengths = self._centres.selectExpr(*(f"sqrt(sum({name} * {name}))" for name in self._names))
         self._lengths = [length or 0.0 for length in lengths.first()]
         self.cohesion = sum(self._lengths)
@@ -69,8 +95,8 @@ class _Grouping:
     def improved(self, may_move: Column) -> DataFrame:
         """Put each file that may move into the cluster whose length it adds most to."""
         dots = F.expr(f"array({', '.join(f'sum(value * {name})' for name in self._names)})")
-        weighed = attach(self._cells, self._centres, ["word"])
-        files = weighed.groupBy("file_name").agg(dots.alias("dots"))
+        weighed = self._cells.join(self._centres.hint("shuffle_hash"), "word")
+        files = weighed.groupBy("file_no").agg(dots.alias("dots"))
 
         def added_length(dot: Column, number: Column) -> Column:
             length = F.lit(self._lengths)[number]
@@ -82,4 +108,4 @@ class _Grouping:
         gains = F.transform("dots", added_length)
         best = (F.array_position(gains, F.array_max(gains)) - 1).cast("int")
         chosen = F.when(may_move, best).otherwise(F.col("cluster_no")).alias("cluster_no")
-        return files.join(self.members, "file_name").select("file_name", chosen)
+        return files.join(self.members, "file_no").select("file_no", "file_name", chosen)

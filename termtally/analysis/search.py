@@ -135,4 +135,5 @@ def keywords(file_counts: DataFrame, k: int = 10) -> DataFrame:
 
 def _with_file_frequency(file_counts: DataFrame, min_files: int = 1) -> DataFrame:
     frequency = file_counts.groupBy("word").agg(F.count("*").alias("n_files"))
-    return attach(file_counts, frequency.where(F.col("n_files") >= min_files), ["word"])
+    shared = frequency.where(F.col("n_files") >= min_files)
+    return attach(file_counts, shared, ["word"], hashed=True)
