@@ -1,12 +1,21 @@
 """Connected components and PageRank on edge tables with the columns `src` and `dst`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.functions.arrays import both_ways
 from termtally.operators.joins import attach
+from termtally.operators.score_flows import (
+    INFLOWS,
+    SENT,
+    TILES,
+    pack_tile,
+    send_scores,
+    sum_inflows,
+)
 from termtally.session import tasks_for
-from termtally.storage import pin, pin_result
+from termtally.shipping import ship_library
+from termtally.storage import pin, pin_result, replacing_pin
 
 _EDGES_PER_SHARD = 200_000
 _EDGES_PER_TASK = 2_000_000
@@ -57,43 +66,60 @@ def _all_stars(links: DataFrame) -> bool:
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Return ``node, strength, score`` after a fixed number of steps from scores of 1.
 
-    `edges` has a `weight` and holds every link in both directions. The edges are partitioned
-    once and stay put, and each step shuffles scores only. A hub's edges are cut into shards that
-    each get a copy of its score.
+    `edges` has a `weight` and holds every link in both directions. The edges are packed into
+    tiles once and stay put, and each step shuffles scores only, as one array per tile and bucket
+    of nodes. A hub's edges are cut into shards that each get a copy of its score.
     """
+    ship_library(edges.sparkSession)
     edges = pin(edges)
     degrees = edges.groupBy(F.col("src").alias("node")).agg(
         F.sum("weight").alias("strength"),
         F.ceil(F.count("*") / _EDGES_PER_SHARD).cast("int").alias("shards"),
     )
     nodes = pin(degrees.withColumn("id", F.monotonically_increasing_id()))
-    tasks = tasks_for(edges.sparkSession, edges.count(), _EDGES_PER_TASK)
-    flows = _flows(edges, nodes).repartition(tasks, "from_id", "shard").persist()
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    inflow = F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("id", "shards", F.lit(1.0).alias("score"))
+    n_edges = edges.count()
+    tasks = tasks_for(edges.sparkSession, n_edges, _EDGES_PER_TASK)
+    tasks = min(tasks, n_edges // _EDGES_PER_SHARD + 1)
+
+    def tile(source: str) -> Column:
+        return F.pmod(F.xxhash64(source, "shard"), F.lit(tasks)).cast("int").alias("tile")
+
+    bucket = F.pmod(F.hash("id"), F.lit(tasks)).alias("bucket")
+    flows = _flows(edges, nodes).select(tile("from_id"), "from_id", "share", bucket, "id", "shards")
+    packed = pin(flows.repartition(tasks, "tile").groupBy("tile").applyInArrow(pack_tile, TILES))
+    tiles = packed.repartition(tasks, "tile").sortWithinPartitions("tile").persist()
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    scores, pin_latest = nodes.select("id", "shards", F.lit(1.0).alias("score")), replacing_pin()
     try:
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        tiles.count()
         for step in range(1, steps + 1):
-            sources = scores.select(F.col("id").alias("from_id"), shard, "score")
+            sources = scores.withColumn("shard", shard).select(tile("id"), "id", "score")
             scores = (
-                flows.join(sources.hint("shuffle_hash"), ["from_id", "shard"])
-                .groupBy("id", "shards")
-                .agg((1 - damping + damping * inflow).alias("score"))
+                tiles.toDF(*tiles.columns)
+                .groupBy("tile")
+                .cogroup(sources.repartition(tasks, "tile").groupBy("tile"))
+                .applyInArrow(send_scores, SENT)
+                .repartition(tasks, "bucket")
+                .groupBy("bucket")
+                .applyInArrow(sum_inflows, INFLOWS)
+                .select("id", "shards", (1 - damping + damping * F.col("inflow")).alias("score"))
             )
             if step % _STEPS_PER_PIN == 0 or step == steps:
-                scores = pin(scores)
+                scores = pin_latest(scores)
     finally:
-        flows.unpersist()
+        tiles.unpersist()
     return nodes.join(scores.select("id", "score"), "id").select("node", "strength", "score")
 
 
 def _flows(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Return the `share` of its score that each `shard` of `from_id` passes on to `id`."""
     sources = nodes.withColumnsRenamed({"node": "src", "id": "from_id"})
-    outgoing = attach(edges, sources, ["src"]).select(
+    outgoing = attach(edges, sources, ["src"], hashed=True).select(
         "from_id",
         F.pmod(F.hash("dst"), F.col("shards")).alias("shard"),
-        F.col("dst").alias("node"),
+        "dst",
         (F.col("weight") / F.col("strength")).alias("share"),
     )
-    return attach(outgoing, nodes.select("node", "id", "shards"), ["node"]).drop("node")
+    targets = nodes.select(F.col("node").alias("dst"), "id", "shards")
+    return attach(outgoing, targets, ["dst"], hashed=True, keys_from=edges).drop("dst")
