@@ -7,9 +7,11 @@ from termtally.functions.dates import utc_date
 from termtally.operators.counting import overall
 from termtally.operators.ordering import with_preceding
 from termtally.operators.ranking import DEFAULT_K, top_k
+from termtally.operators.spreading import pin_spread
 from termtally.operators.versions import (
     changed_versions,
     count_chosen,
+    counting_tasks,
     latest_stamps,
     newest_first,
     original_versions,
@@ -33,7 +35,7 @@ def word_deltas(files: DataFrame, changes: DataFrame, rules: Rules) -> DataFrame
     # A version's counts are the new side of its own change and the old side of the next one.
     none = F.lit(0).cast("long")
     sides = F.stack(F.lit(2), "change_id", none, "cnt", "next_id", "cnt", none)
-    return (
+    deltas = (
         count_chosen(versions, involved, rules, "file_path", "change_id", "next_id")
         .select("file_path", "word", sides.alias("change_id", "old_cnt", "new_cnt"))
         .where(F.col("change_id").isNotNull())
@@ -41,6 +43,7 @@ def word_deltas(files: DataFrame, changes: DataFrame, rules: Rules) -> DataFrame
         .agg(F.sum("old_cnt").alias("old_cnt"), F.sum("new_cnt").alias("new_cnt"))
         .where(F.col("old_cnt") != F.col("new_cnt"))
     )
+    return pin_spread(deltas, counting_tasks(versions))
 
 
 def daily_top_words(

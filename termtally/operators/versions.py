@@ -14,12 +14,15 @@ from termtally.functions.text import drop_byte_order_mark
 from termtally.operators.counting import count_words
 from termtally.operators.joins import attach
 from termtally.operators.ranking import top_k
+from termtally.operators.spreading import spread, tasks_by_input
 from termtally.operators.words import as_lines
 from termtally.rules import Rules
 
 STAMP = ("changed_at", "change_id")
 VERSION = ("file_path", *STAMP)
 
+_BODY_BYTES_PER_TASK = 4 << 20
+
 
 def original_versions(files: DataFrame) -> DataFrame:
     """Turn ``file_path, body`` rows into versions, leaving out hidden paths."""
@@ -54,9 +57,15 @@ def latest_stamps(stamps: DataFrame, *per: str) -> DataFrame:
     return top_k(stamps, 1, ["file_path", *per], newest_first()).drop("rnk")
 
 
+def counting_tasks(versions: DataFrame) -> int:
+    """Return how many tasks keep the counts per version and word small in each."""
+    return tasks_by_input(versions, _BODY_BYTES_PER_TASK)
+
+
 def count_chosen(versions: DataFrame, stamps: DataFrame, rules: Rules, *by: str) -> DataFrame:
-    """Count the versions that have a row in `stamps`; a body crosses one shuffle at most."""
-    return count_once(attach(versions, stamps, VERSION, null_safe=True), rules, *by)
+    """Count the versions that have a row in `stamps`, a bounded amount of text per task."""
+    chosen = attach(versions, stamps, VERSION, null_safe=True)
+    return count_once(spread(chosen, counting_tasks(versions)), rules, *by)
 
 
 def count_once(versions: DataFrame, rules: Rules, *by: str) -> DataFrame:
