@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from termtally.operators.counting import LIST, aggregate_lists
 from termtally.operators.joins import attach
-from termtally.operators.ranking import DEFAULT_K, frequency_levels, top_k
-from termtally.operators.words import explode_words
+from termtally.operators.ranking import DEFAULT_K, by_frequency, frequency_levels, top_k
+from termtally.operators.words import with_fate
 from termtally.rules import Rules
 from termtally.session import local_table
 from termtally.storage import pin, pin_result
@@ -22,26 +22,36 @@ def compare_rules(
 ) -> DataFrame:
     """Return the words that would have `entered` or `left` each top-`k` list under new rules."""
     grouped = lines.select(group.cast("string").alias("grp"), "line")
-    under_old, under_new = (
-        explode_words(grouped, rules, "grp").withColumn("is_new", F.lit(is_new))
-        for rules, is_new in ((old, False), (new, True))
+    counts = aggregate_lists(
+        _words_under_either(grouped, old, new),
+        old_cnt=F.count_if("in_old"),
+        new_cnt=F.count_if("in_new"),
     )
-    is_new = F.col("is_new")
-    counts = pin(
-        aggregate_lists(
-            under_old.union(under_new), old_cnt=F.count_if(~is_new), new_cnt=F.count_if(is_new)
-        )
+
+    # Most words count the same under both rule sets, and one entry then stands for both.
+    old_cnt, new_cnt = F.col("old_cnt"), F.col("new_cnt")
+    entries = (
+        counts.select("*", _once_if_equal(old_cnt, new_cnt, "cnt"))
+        .where(F.col("cnt") > 0)
+        .withColumn("list_hash", F.xxhash64(*LIST))
+    )
+    # A leading number sorts faster than names. Trimming leaves the window 3k entries per list.
+    by_list = ["list_hash", *LIST]
+    contenders = top_k(entries, k, [*by_list, "in_old", "in_new"])
+    so_far = (
+        Window.partitionBy(*by_list)
+        .orderBy(*by_frequency())
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
 
-    def listed(column: str, sign: int) -> DataFrame:
-        ranked = top_k(counts.where(F.col(column) > 0), k, LIST, [F.desc(column), "word"])
-        return ranked.withColumn("sign", F.lit(sign))
+    def listed(side: str) -> Column:
+        return (F.col(side) & (F.count_if(side).over(so_far) <= k)).cast("int")
 
     # A word that is listed under both rule sets cancels out.
     movement = F.when(F.col("balance") > 0, "entered").otherwise("left")
     return (
-        listed("old_cnt", -1)
-        .union(listed("new_cnt", 1))
+        contenders.withColumn("sign", listed("in_new") - listed("in_old"))
+        .where(F.col("sign") != 0)
         .groupBy(*counts.columns)
         .agg(F.sum("sign").alias("balance"))
         .where(F.col("balance") != 0)
@@ -49,6 +59,28 @@ def compare_rules(
     )
 
 
+def _words_under_either(lines: DataFrame, old: Rules, new: Rules) -> DataFrame:
+    """Return ``grp, word, in_old, in_new``; a line that both rule sets cut alike comes once."""
+    tokenized = lines.select(
+        "grp",
+        old.tokens(min_length=old.min_length).alias("old"),
+        new.tokens(min_length=new.min_length).alias("new"),
+    )
+    readings = tokenized.select("grp", _once_if_equal(F.col("old"), F.col("new"), "tokens"))
+    words = readings.select("grp", "in_old", "in_new", F.explode("tokens").alias("word"))
+    for side, rules in (("in_old", old), ("in_new", new)):
+        kept = F.col(side) & (F.col("fate") == "kept")
+        words = with_fate(words, rules).withColumn(side, kept).drop("fate")
+    return words.where(F.col("in_old") | F.col("in_new"))
+
+
+def _once_if_equal(old: Column, new: Column, name: str) -> Column:
+    """Generate a row `in_old` and one `in_new`; if equal, the first is both and the last null."""
+    equal, yes, no = old == new, F.lit(True), F.lit(False)
+    rows = F.stack(F.lit(2), old, yes, equal, F.when(~equal, new), no, yes)
+    return rows.alias(name, "in_old", "in_new")
+
+
 def widespread_words(
     file_counts: DataFrame, by: str, min_share: float = 0.25, min_files: int = 2
 ) -> DataFrame:
