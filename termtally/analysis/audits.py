@@ -1,13 +1,15 @@
 """What the current rules do to a collection."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.names import label
 from termtally.functions.numbers import most_frequent
-from termtally.functions.patterns import regex_error
+from termtally.functions.patterns import literal_start, matched_characters, regex_error
 from termtally.functions.text import split_tokens
 from termtally.operators.counting import CORPUS_NAME, word_totals
 from termtally.operators.joins import attach
@@ -18,6 +20,7 @@ from termtally.sources.rule_files import pattern_lists
 from termtally.storage import pin
 
 _PATTERNS_PER_PASS = 40
+_MAX_SOUGHT_CHARACTERS = 8
 
 
 def label_collisions(lines: DataFrame) -> DataFrame:
@@ -94,12 +97,7 @@ def audit_patterns(lines: DataFrame, patterns: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     entries = _classify_patterns(spark, patterns)
     applied = {step: entry for step, entry in enumerate(entries) if entry.status == "applied"}
-    hits = (
-        _matches_per_line(lines, applied)
-        .where(F.col("matches") > 0)
-        .groupBy("step")
-        .agg(F.count("*").alias("n_lines"), F.sum("matches").alias("n_matches"))
-    )
+    hits = _pattern_hits(lines, applied)
     statuses = local_table(
         spark,
         [(step, each.list_name, each.line_no, each.status) for step, each in enumerate(entries)],
@@ -124,14 +122,14 @@ def _classify_patterns(spark: SparkSession, patterns: DataFrame) -> list[_Patter
     return entries
 
 
-def _matches_per_line(lines: DataFrame, applied: dict[int, _Pattern]) -> DataFrame:
-    """Return ``step, matches`` for every line and pattern.
+def _pattern_hits(lines: DataFrame, applied: dict[int, _Pattern]) -> DataFrame:
+    """Return ``step, n_lines, n_matches`` for every pattern.
 
     One pass carries the text through many patterns. To keep plans shallow, more patterns than
     that go on from a pinned copy of the partly scrubbed text.
     """
     texts = lines.select(F.lower("line").alias("original")).dropna()
-    results = texts.limit(0).select(F.lit(0).alias("step"), F.lit(0).alias("matches"))
+    results = local_table(lines.sparkSession, [], "step int, n_lines long, n_matches long")
     steps, current_list = list(applied), None
     while steps:
         batch, steps = steps[:_PATTERNS_PER_PASS], steps[_PATTERNS_PER_PASS:]
@@ -141,16 +139,34 @@ def _matches_per_line(lines: DataFrame, applied: dict[int, _Pattern]) -> DataFra
             current_list = entry.list_name
             matches = f"matches_{step}"
             scrubbed = F.when(F.col(matches) > 0, F.regexp_replace(text, entry.regex, " "))
-            texts = texts.withColumn(matches, F.regexp_count(text, F.lit(entry.regex)))
+            texts = texts.withColumn(matches, _count_matches(text, entry.regex))
             texts = texts.withColumn("text", scrubbed.otherwise(text))
         if steps:
             texts = pin(texts)
-        found = texts.select(F.posexplode(F.array(*(f"matches_{step}" for step in batch))))
-        results = results.union(found.select(F.get(F.lit(batch), "pos"), "col"))
+        # Summing the columns where they are spares a row for every line and pattern.
+        totals = (
+            F.struct(
+                F.lit(step).alias("step"),
+                F.count_if(F.col(f"matches_{step}") > 0).alias("n_lines"),
+                F.sum(f"matches_{step}").alias("n_matches"),
+            )
+            for step in batch
+        )
+        found = texts.agg(F.array(*totals).alias("totals"))
+        results = results.union(found.select(F.inline_outer("totals")))
         texts = texts.select("original", "text")
     return results
 
 
+def _count_matches(text: Column, regex: str) -> Column:
+    """Count matches, sparing the regex a text that lacks what any match must begin with."""
+    matches = F.regexp_count(text, F.lit(regex))
+    sought = list(matched_characters(regex)) or [literal_start(regex)]
+    if not all(sought) or len(sought) > _MAX_SOUGHT_CHARACTERS:
+        return matches
+    return F.when(reduce(or_, map(text.contains, sought)), matches).otherwise(0)
+
+
 def stray_characters(word_counts: DataFrame) -> DataFrame:
     """Tally the code points in words that are no letter, mark or number."""
     strays = F.regexp_extract_all("word", F.lit(r"[^\p{L}\p{M}\p{N}]"), 0)

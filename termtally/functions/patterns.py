@@ -12,6 +12,7 @@ ASCII_PUNCTUATION = r"\p{Punct}"
 
 _ESCAPED_MARK = rf"\\[{re.escape(string.punctuation)}]"
 _LONE_CHARACTER = re.compile(rf"({_ESCAPED_MARK}|[^\\^$.|?*+()\[\]{{}}])")
+_LITERAL_START = re.compile(rf"(?:{_LONE_CHARACTER.pattern}(?![?*]|\{{0))*")
 _PLAIN_CLASS = re.compile(rf"\[(?!\^)((?:{_ESCAPED_MARK}|(?!&&)[^\\\[\]-])+)\]")
 
 
@@ -41,6 +42,13 @@ def matched_characters(pattern: str) -> str:
     return re.sub(r"\\(.)", r"\1", match.group(1)) if match else ""
 
 
+def literal_start(pattern: str) -> str:
+    """Return a text with which every match of a pattern plainly begins, or else ''."""
+    if "|" in pattern or r"\Q" in pattern:
+        return ""
+    return re.sub(r"\\(.)", r"\1", _LITERAL_START.match(pattern).group())
+
+
 def fuse_patterns(patterns: Iterable[str]) -> list[str]:
     """Merge each run of one-character patterns into one class.
 
