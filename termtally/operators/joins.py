Tokenize the text of top_phrases once, into passages

Symptom: top_phrases read 16.3 million rows for the 1.6 million of text_lines, and tokenized the text three times.
Evidence: The text was scanned twice, and four pinned tables twice each: the lines, their ordered edges and their joints, with a row per line, and the 2.1 million bucket counts.
Fix: Neighboring lines are tokenized once and pinned as passages of a few hundred words, so later steps read 48 thousand rows instead of 1.4 million. A scan of file_name and line_no alone finds crowded blocks, whose lines stay apart. Buckets are counted under one key, a file per task, and read again only if a second ranking is needed.
Effect: at 1 GB of input CPU 1088 -> 789 s, shuffle 5.18 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.19 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 4921 -> 3086 s, shuffle 29.30 -> 18.63 GB, spill 0.00 -> 0.00 GB, read 22.09 -> 13.05 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 1158 -> 808 s, shuffle 5.14 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.41 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -66,6 +66,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return _join(left, right, on, how, null_safe=True)
 
 
+def is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Test for the keys that alone would be much of a task's load; one pass finds them."""
+    return _salts_per_key(rows, on) > 1
+
+
 def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
     """Return how many pieces a row's key is cut into, so that each is a part of one task's load."""
     if facts.isStreaming:

@@ -65,6 +65,11 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
 
 
+def file_per_task(spark: SparkSession) -> dict[str, str]:
+    """Return settings under which a scan does not pack several files into one task."""
+    return {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Put a few rows into the plan itself, where reading them needs no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
